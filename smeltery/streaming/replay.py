@@ -1,0 +1,53 @@
+"""Backfilling: running a stream over stored history."""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from smeltery.session import run_concurrently, scratch_folder
+from smeltery.sources.feeds import Feed
+from smeltery.sources.raw import raw_table_path, read_raw
+from smeltery.sources.stage import FileKind, staged_files
+from smeltery.storage import filesystem
+from smeltery.storage.warehouse import Warehouse
+
+DELIVERIES = 2
+
+Follower = Callable[[str, Warehouse], StreamingQuery]
+
+
+def replay_raw(spark: SparkSession, folder: str, feeds: list[Feed], follow: Follower, deliveries: int) -> Warehouse:
+    """Replay the feeds' raw tables through `follow`, and return the new warehouse that it filled."""
+    inbox = scratch_folder(spark, "inbox")
+    tables = {raw_table_path(inbox, feed): read_raw(spark, folder, feed) for feed in feeds}
+    return _replay(spark, inbox, tables, follow, deliveries)
+
+
+def replay_stage(spark: SparkSession, folder: str, kind: FileKind, follow: Follower, deliveries: int) -> Warehouse:
+    """Replay the stage's files of one kind through `follow`, and return the new warehouse that it filled."""
+    inbox = scratch_folder(spark, "inbox")
+    tables = {kind.packed_table(inbox): staged_files(spark, folder, kind).whole()}
+    return _replay(spark, inbox, tables, follow, deliveries)
+
+
+def _replay(
+    spark: SparkSession, inbox: str, tables: Mapping[str, DataFrame], follow: Follower, deliveries: int
+) -> Warehouse:
+    """Deal all rows of each table out into deliveries, and restart the stream after handing it each of them."""
+
+    def deal(path: str) -> None:
+        turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(deliveries))
+        tables[path].withColumn("delivery", turn).write.parquet(f"{path}.held", partitionBy="delivery")
+        filesystem.make_folder(spark, path)
+
+    run_concurrently(spark, deal, tables)
+    warehouse = Warehouse(spark)
+    for delivery in range(deliveries):
+        for path in tables:
+            held = f"{path}.held/delivery={delivery}"
+            if filesystem.exists(spark, held):
+                filesystem.move(spark, held, f"{path}/delivery-{delivery}")
+        follow(inbox, warehouse).awaitTermination()
+    return warehouse
