@@ -41,9 +41,10 @@ def validity_periods(rows: DataFrame, keys: Sequence[str], time: str, tracked: S
     at_edge = (F.col("place") == 1) | F.col("valid_to").isNull()
 
     all_days = Window.partitionBy(*keys).orderBy("valid_from")
+    starts_period = (F.col("place") > 1) | _state_changed(all_days)
     joined = (
         daily.where(at_edge)
-        .withColumn("period", F.count_if(_state_changed(all_days)).over(all_days))
+        .withColumn("period", F.count_if(starts_period).over(all_days))
         .groupBy(*keys, "period", "state")
         .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
         .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(all_days)))

@@ -14,11 +14,11 @@ LINE_SCHEMA = """
         OrderDate: string,
         Customer: struct<CustomerID: string, Name: struct<FirstName: string, LastName: string>, Email: string>
     >,
-    Items struct<Item: array<struct<
-        SKU: string, Description: string, Quantity: string, UnitPrice: struct<value: string, currency: string>
-    >>>,
+    Items struct<Item: array<string>>,
     Payment struct<Method: string, Amount: string>
 """
+# The first item is parsed on its own, because one malformed item would make Spark drop the whole list.
+ITEM_SCHEMA = "SKU string, Description string, Quantity string, UnitPrice struct<value: string, currency: string>"
 _MEMBERS = {
     "trans_id": "record.TransactionID",
     "order_id": "record.Order.OrderID",
@@ -61,7 +61,7 @@ def parse_json(files: FileSet) -> DataFrame:
         files.lines()
         .withColumn("reason", F.when(~is_one_object(line), "broken_json"))
         .withColumn("record", F.when(F.isnull("reason"), F.from_json(line, LINE_SCHEMA, _STANDARD_JSON)))
-        .withColumn("item", F.get("record.Items.Item", 0))
+        .withColumn("item", F.from_json(F.get("record.Items.Item", 0), ITEM_SCHEMA))
     )
     fields = record_columns({field: F.col(member) for field, member in _MEMBERS.items()})
     return with_numbers(parsed.select("file_name", "line_no", *fields, "landed_at", "line_text", "reason"))

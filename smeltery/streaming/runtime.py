@@ -12,7 +12,8 @@ from smeltery.sources.stage import FileKind, FileSet, LooseFiles, PackedFiles
 from smeltery.storage import filesystem
 from smeltery.storage.table import Table
 
-MAX_FILES_PER_BATCH = 10_000
+# By default Spark would skip, without a word, files that were modified a week before the newest one it has seen.
+_SOURCE_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
 
 def start(
@@ -55,18 +56,19 @@ def follow_stage(
         return start(bundles, lambda batch, _: load(PackedFiles(batch)), target, interval)
 
     def load_listed(batch: DataFrame, _: int) -> None:
-        entries = [filesystem.Entry(*row) for row in batch.collect()]
+        # At most maxFilesPerTrigger files, which Spark lists more than once if a name holds a bracket.
+        entries = sorted(filesystem.Entry(*row) for row in batch.distinct().collect())
         load(LooseFiles(spark, stage_folder, kind, entries).ending_in(kind.endings))
 
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(filesystem.literal_path(stage_folder), maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        .load(filesystem.literal_path(stage_folder), **_SOURCE_OPTIONS)
         .select(F.substring_index("path", "/", -1), F.lit(True), "length", F.unix_millis("modificationTime"))
     )
     return start(listing, load_listed, target, interval)
 
 
 def _parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_SOURCE_OPTIONS)
     return reader.parquet(filesystem.literal_path(folder))
