@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.operators.relational import stack
+
 ROWS_PER_SPLIT = 200_000
 TOP_VALUES = 256
 SKETCH_COUNTERS = 20_000
@@ -68,17 +70,35 @@ def salted_join(
     """
     keys = list(on)
     if splits:
-        key = F.col(keys[0])
-        by_value = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
-        n_splits = F.when(key.isin(*splits), by_value[key]).otherwise(1)
-        left = left.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_splits))
-        rights = [right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_splits - 1))) for right in rights]
+        n_splits = _splits_of(on[0], splits)
+        left = left.withColumn(_SALT, _one_split(n_splits, spread_by))
+        rights = [right.withColumn(_SALT, _every_split(n_splits)) for right in rights]
         keys.append(_SALT)
     for right in rights:
         left = left.join(right, keys, how)
     return left.drop(_SALT)
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, rows_per_split: int
+) -> DataFrame:
+    """An inner join for a key that may repeat heavily on either side, or on both.
+
+    Each side of a hot key is cut into slices by a hash of its id column, and every pair of slices is joined on
+    its own. The shuffle is explicit, as the optimizer would judge the work by the small input and not the output.
+    """
+    both = stack([left.select(F.col(key).alias("left")), right.select(F.col(key).alias("right"))])
+    splits = plan_splits(both, ["left", "right"], rows_per_split)
+    if not any(splits.values()):
+        return left.join(right, key)
+    n_rows, n_columns = (_splits_of(key, splits[side]) for side in ("left", "right"))
+    left = left.withColumn("_row", _one_split(n_rows, [left_id])).withColumn("_column", _every_split(n_columns))
+    right = right.withColumn("_column", _one_split(n_columns, [right_id])).withColumn("_row", _every_split(n_rows))
+    cell = [key, "_row", "_column"]
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell).drop("_row", "_column")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -90,8 +110,21 @@ def with_group_totals(
     `totals` maps each new column to `F.sum`, `F.min` or `F.max` and the value it applies to. A group is
     aggregated in up to `GROUP_SALTS` slices, and only the slices' results meet. Keys must not be null.
     """
-    sliced = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(GROUP_SALTS)))
+    sliced = rows.withColumn(_SALT, _one_split(F.lit(GROUP_SALTS), spread_by))
     slices = sliced.groupBy(*keys, _SALT).agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
     group = Window.partitionBy(*keys)
     groups = slices.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
     return sliced.join(groups, [*keys, _SALT]).drop(_SALT)
+
+
+def _splits_of(key: str, splits: Mapping[str, int]) -> Column:
+    by_value = F.map_from_arrays(F.lit(list(splits)).cast("array<string>"), F.lit(list(splits.values())))
+    return F.when(F.col(key).isin(list(splits)), by_value[F.col(key)]).otherwise(1)
+
+
+def _one_split(n_splits: Column, spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*spread_by), n_splits)
+
+
+def _every_split(n_splits: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_splits - 1))

@@ -10,5 +10,5 @@ SELECT table_name,
     count(*) AS n_rows,
     count(DISTINCT nullif(@repaired_address(raw_value), '')) AS n_addresses
 FROM raw_cells
-WHERE column_name = 'email'
+WHERE column_name = 'email' AND file_name IS NOT NULL
 GROUP BY ALL

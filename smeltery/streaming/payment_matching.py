@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.text import fingerprint, is_blank
 from smeltery.operators.dedup import Preference
 from smeltery.operators.relational import stack
-from smeltery.operators.skew import plan_splits, salted_join
+from smeltery.operators.skew import grid_join, plan_splits, salted_join
 from smeltery.sources.feeds import PAYMENTS, TRANSACTIONS
 from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
@@ -61,20 +61,21 @@ class PaymentMatches:
         """Match a batch of `sightings` with each other and with all earlier ones. A repeat changes no match."""
         earlier = self._spans.read()
         new = self._spans.scan([self._spans.append(_merge_spans(batch)).folder])
-        splits = plan_splits(stack([earlier, new]), ["order_id"], self._spans_per_split)["order_id"]
+        splits = plan_splits(earlier, ["order_id"])["order_id"]
         touched = new.select("order_id").distinct()
         earlier = salted_join(earlier, touched, on=["order_id"], how="left_semi", splits=splits, spread_by=["id"])
 
         # New payments meet new sales from the sales' side only, so no pair is built twice.
         known = _merge_spans(stack([earlier, new.where("not is_sale")]))
-        seeking = new.select(
-            "order_id",
-            (~F.col("is_sale")).alias("is_sale"),
-            F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period"),
-            F.struct("id", "first", "last").alias("partner"),
+        seeking = new.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+        pairs = grid_join(
+            known.withColumn("slot", _slot(F.col("is_sale"))),
+            seeking.select(_slot(~F.col("is_sale")).alias("slot"), F.struct("id", "first", "last").alias("partner")),
+            "slot",
+            left_id="id",
+            right_id="partner.id",
+            rows_per_split=self._spans_per_split,
         )
-        on = ["order_id", "period", "is_sale"]
-        pairs = salted_join(known, seeking, on=on, how="inner", splits=splits, spread_by=["id"])
         self.matches.merge(_within_window(pairs), Preference(smallest=("matched_at",)))
 
 
@@ -96,6 +97,10 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _slot(is_sale: Column) -> Column:
+    return F.concat_ws("/", is_sale, "period", "order_id")
+
+
 def _within_window(pairs: DataFrame) -> DataFrame:
     matched_at = F.greatest("first", "partner.first")
     gap = matched_at - F.least("last", "partner.last")

@@ -12,7 +12,7 @@ from smeltery.operators.components import connected_groups
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.expand import ROWS_PER_BATCH, expand_documents
 from smeltery.operators.relational import literal_rows
-from smeltery.operators.skew import plan_splits, salted_join, with_group_totals
+from smeltery.operators.skew import grid_join, plan_splits, salted_join, with_group_totals
 from smeltery.operators.temporal import validity_periods
 from tests.support.compare import assert_same_rows, values
 
@@ -60,6 +60,15 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, fixed_partitions):
     assert per_task.total() == 1000 and max(per_task.values()) < 500
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(3000, 3), (3, 3000), (300, 300)])
+def test_grid_join_spreads_the_output_whichever_side_is_hot(skewed, n_left, n_right):
+    left, right = skewed.where(F.col("id") < n_left), skewed.where(F.col("id") < n_right).toDF("other", "key")
+    joined = grid_join(left, right, "key", "id", "other", rows_per_split=10)
+    assert_same_rows(joined, left.join(right, "key"))
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_group_totals_reach_every_row_while_the_group_stays_spread(skewed, fixed_partitions):
     totals = {"size": (F.sum, F.lit(1)), "last": (F.max, F.col("id"))}
     result = with_group_totals(skewed.dropna(), ["key"], totals, spread_by=["id"])
