@@ -1,42 +1,116 @@
-"""The command line: `python -m smeltery list` and `python -m smeltery run JOB FOLDER`."""
+"""The command line: list and run jobs, and look into a warehouse."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
+from smeltery.catalog import register_views, stored_tables
 from smeltery.jobs import JOBS, JOBS_BY_AREA
 from smeltery.session import build_session
+from smeltery.sources.feeds import ALL_FEEDS, Feed
+from smeltery.sources.stage import ALL_KINDS, FileKind
+from smeltery.storage.warehouse import Warehouse
+
+# How a job's option is read from text, by its annotation. All others stay text.
+_OPTION_READERS = {
+    int: int,
+    bool: {"true": True, "false": False}.__getitem__,
+    Feed: {feed.name: feed for feed in ALL_FEEDS}.__getitem__,
+    FileKind: {kind.name: kind for kind in ALL_KINDS}.__getitem__,
+    Sequence[str] | None: lambda text: text.split(","),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one."""
+    """Carry out one command."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("smeltery").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
+
+
+def _parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="the Spark master, if not started by spark-submit")
+    with_result = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    with_result.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+
     parser = argparse.ArgumentParser(prog="smeltery", description="Refine sales feeds into a star schema.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe every job")
-    run = commands.add_parser("run", help="run one job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="describe every job").set_defaults(command=_list_jobs)
+
+    run = commands.add_parser("run", parents=[with_result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("folder", help="the folder with the stage or the raw tables")
+    run.add_argument("folder", help="the input: a stage, a folder of raw tables or a warehouse")
     run.add_argument("--output-root", help="the warehouse to store tables in (default: a new scratch folder)")
-    run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
-    run.add_argument("--master", help="the Spark master, if not started by spark-submit")
-    options = parser.parse_args(arguments)
+    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="another option of the job")
+    run.set_defaults(command=_run_job)
 
-    if options.command == "list":
-        _print_catalog()
-        return
-    job = JOBS[options.job]
-    stored = {"output_root": options.output_root} if options.output_root else {}
-    if stored and "output_root" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} takes no --output-root; use --save to keep its result")
-    result = job(build_session(options.master), options.folder, **stored)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
+    tables = commands.add_parser("tables", parents=[on_spark], help="list a warehouse's tables and their versions")
+    tables.add_argument("warehouse")
+    tables.add_argument("--unused", action="store_true", help="list the folders that no table needs any more instead")
+    tables.set_defaults(command=_list_tables)
 
+    sql = commands.add_parser("sql", parents=[with_result], help="query a warehouse's tables, as in gold_fact_sales")
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+    sql.set_defaults(command=_run_sql)
+    return parser
 
-def _print_catalog() -> None:
+
+def _list_jobs(_: argparse.Namespace) -> None:
     for area, jobs in JOBS_BY_AREA.items():
         print(area)
         for job in jobs:
-            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+            settable = "".join(f" [{name}]" for name in _parameters(job))
+            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}{settable}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    assignments = options.set + ([f"output_root={options.output_root}"] if options.output_root else [])
+    settings = dict(_read_option(job, assignment) for assignment in assignments)
+    _deliver(job(build_session(options.master), options.folder, **settings), options.save)
+
+
+def _list_tables(options: argparse.Namespace) -> None:
+    for name, table in stored_tables(Warehouse(build_session(options.master), options.warehouse)).items():
+        for line in table.unused_folders() if options.unused else [f"{name:40}version {table.version()}"]:
+            print(line)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    register_views(Warehouse(spark, options.warehouse))
+    _deliver(spark.sql(options.query), options.save)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+
+
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """The job's parameters after the session and the folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _read_option(job: Callable, assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    known = _parameters(job)
+    if name not in known:
+        advice = "use --save to keep its result" if name == "output_root" else f"it has: {', '.join(known) or 'none'}"
+        raise argparse.ArgumentError(None, f"{job.__name__} has no option {name}; {advice}")
+    try:
+        return name, _OPTION_READERS.get(known[name].annotation, str)(text)
+    except (KeyError, ValueError):
+        raise argparse.ArgumentError(None, f"{text!r} is no value for {name}") from None

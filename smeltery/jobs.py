@@ -59,6 +59,7 @@ JOBS_BY_AREA = {
         gold_refresh.files_to_star_schema,
         gold_refresh.gold_fact_transactions,
         incremental.gold_fact_incremental,
+        incremental.files_to_fact_incremental,
     ),
     "reports": (
         sales.sales_by_channel,

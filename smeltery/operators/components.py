@@ -10,11 +10,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import ROWS_PER_SPLIT, plan_splits, salted_join, with_group_totals
+from smeltery.operators.skew import Splits, plan_splits, salted_join, with_group_totals
 from smeltery.session import materialize
 
 
-def connected_groups(members: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def connected_groups(members: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Group the text `node`s of `members` that share a `link` value, directly or through other nodes.
 
     Gives `node`, `group_id` (the group's smallest node) and `group_size` for every node that is linked to
@@ -36,7 +36,7 @@ def connected_groups(members: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -
     roots = edges.select("node", F.col("neighbour").alias("root"))
     for parents, splits in reversed(passes):
         above = salted_join(
-            parents, roots.toDF("parent", "root"), on=["parent"], how="left", splits=splits, spread_by=["node"]
+            parents, roots.toDF("parent", "root"), key="parent", how="left", splits=splits, spread_by=["node"]
         )
         roots = above.select("node", F.coalesce("root", "parent").alias("root"))
 
@@ -54,10 +54,10 @@ def _store_edges(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.where("node <> neighbour").select(both_ways).distinct())
 
 
-def _contract(edges: DataFrame, parents: DataFrame, splits: dict[str, int]) -> DataFrame:
+def _contract(edges: DataFrame, parents: DataFrame, splits: Splits) -> DataFrame:
     """Replace both ends of every edge by their parents, turning the edge over after each end."""
     edges = edges.where("node < neighbour")
     for _ in range(2):
-        joined = salted_join(edges, parents, on=["node"], how="inner", splits=splits, spread_by=["neighbour"])
+        joined = salted_join(edges, parents, key="node", how="inner", splits=splits, spread_by=["neighbour"])
         edges = joined.select(F.col("neighbour").alias("node"), F.col("parent").alias("neighbour"))
     return edges

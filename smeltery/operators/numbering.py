@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BLOCKS = 200_000
+from smeltery.session import materialize
 
+# At 128 MB per block this covers 128 TB of input.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
-def number_rows(rows: DataFrame, name: str, n_blocks: int, within: Sequence[str] = ()) -> DataFrame:
+
+def number_rows(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in the order of their `block` and `offset` columns, anew for each `within` group.
 
     A block is a run of rows that one task reads, such as a file split, and offsets are consecutive inside it.
-    Only one count per block is sorted. `n_blocks` bounds their number and decides whether they are broadcast.
+    Only one count per block is sorted. The rows themselves are shuffled only beyond `MAX_BROADCAST_BLOCKS`.
     """
     block = [*within, "block"]
     sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.max("offset").alias("last_offset"))
     last_number = F.sum("size").over(Window.partitionBy(*within).orderBy("block"))
-    shifts = sizes.select(*block, (last_number - F.col("last_offset")).alias("shift"))
-    if n_blocks <= MAX_BROADCAST_BLOCKS:
+    shifts = materialize(sizes.select(*block, (last_number - F.col("last_offset")).alias("shift")))
+    if shifts.count() <= MAX_BROADCAST_BLOCKS:
         shifts = F.broadcast(shifts)
     numbered = rows.join(shifts, block).withColumn(name, F.col("offset") + F.col("shift"))
     return numbered.drop("block", "offset", "shift")

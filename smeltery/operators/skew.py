@@ -4,20 +4,26 @@ Adaptive execution splits a skewed join only when both sides come straight from
 just deduplicated on the join key does not, so hot keys are found and salted explicitly.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
+from smeltery.operators.sizing import estimated_bytes, fits_broadcast, shuffle_tasks
 
-ROWS_PER_SPLIT = 200_000
-TOP_VALUES = 256
+# The session setting for the number of rows that a key must exceed to be split, and its default.
+MIN_SPLIT_SETTING = "spark.smeltery.minRowsPerSplit"
+MIN_ROWS_PER_SPLIT = 50_000
+TOP_VALUES = 2000
 SKETCH_COUNTERS = 20_000
 GROUP_SALTS = 4096
 
+Splits = Mapping[str, int]
+"""The hot values of a key, each with the number of tasks to split it over."""
+
 _SALT = "_salt"
+_BYTES_PER_KEY = 32
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,37 +46,37 @@ def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def plan_splits(
-    rows: DataFrame, columns: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT
-) -> dict[str, dict[str, int]]:
-    """Per column, the values too frequent for one task, each with the number of tasks to split it over.
+def plan_splits(rows: DataFrame, columns: Sequence[str], rows_per_split: int | None = None) -> dict[str, Splits]:
+    """Per column, the values with more than `rows_per_split` rows; at most `TOP_VALUES`, whatever the input.
 
-    At most `TOP_VALUES` values per column are collected, whatever the size of `rows`.
+    By default that is half of what a task gets from an even shuffle. A small input, such as a micro-batch, is then
+    not examined, because that would take longer than its skew can.
     """
-    hot = frequent_values(rows, columns).where(F.col("approx_rows") > rows_per_split).dropna()
     splits = {name: {} for name in columns}
-    for value in hot.collect():
-        splits[value.column_name][value.key_value] = math.ceil(value.approx_rows / rows_per_split)
+    limit = F.lit(rows_per_split)
+    if rows_per_split is None:
+        least = int(rows.sparkSession.conf.get(MIN_SPLIT_SETTING, str(MIN_ROWS_PER_SPLIT)))
+        if estimated_bytes(rows.select(*columns)) < least * _BYTES_PER_KEY:
+            return splits
+        limit = F.greatest(F.lit(least), F.col("total_rows") / (2 * shuffle_tasks(rows)))
+    counted = frequent_values(rows, columns).withColumn("n_splits", F.ceil(F.col("approx_rows") / limit))
+    for value in counted.where("n_splits > 1 AND key_value IS NOT NULL").collect():
+        splits[value.column_name][value.key_value] = value.n_splits
     return splits
 
 
 def salted_join(
-    left: DataFrame,
-    *rights: DataFrame,
-    on: Sequence[str],
-    how: str,
-    splits: Mapping[str, int],
-    spread_by: Sequence[str],
+    left: DataFrame, *rights: DataFrame, key: str, how: str, splits: Splits, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Inner, left, semi or anti joins that spread hot values of the first key over several tasks.
+    """Inner, left, semi or anti joins that spread the hot values of a text key over several tasks.
 
     `splits` comes from `plan_splits`. A hot key's left rows pick a task by a hash of `spread_by`, which unlike
     a random number is the same when a task is retried; its right rows are copied to each of those tasks. The
     left side is shuffled once for all right sides.
     """
-    keys = list(on)
+    keys = [key]
     if splits:
-        n_splits = _splits_of(on[0], splits)
+        n_splits = _splits_of(key, splits)
         left = left.withColumn(_SALT, _one_split(n_splits, spread_by))
         rights = [right.withColumn(_SALT, _every_split(n_splits)) for right in rights]
         keys.append(_SALT)
@@ -79,6 +85,17 @@ def salted_join(
     return left.drop(_SALT)
 
 
+def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """A `salted_join` that finds the hot keys itself, unless a broadcast spares the left side its shuffle."""
+    splits = {} if fits_broadcast(right) else plan_splits(left, [key])[key]
+    return salted_join(left, right, key=key, how=how, splits=splits, spread_by=spread_by)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`. It may be hot on both sides."""
+    return balanced_join(rows, wanted.select(key).distinct(), key, "left_semi", spread_by)
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, rows_per_split: int
 ) -> DataFrame:
@@ -95,7 +112,7 @@ def grid_join(
     left = left.withColumn("_row", _one_split(n_rows, [left_id])).withColumn("_column", _every_split(n_columns))
     right = right.withColumn("_column", _one_split(n_columns, [right_id])).withColumn("_row", _every_split(n_rows))
     cell = [key, "_row", "_column"]
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_tasks(left)
     return left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell).drop("_row", "_column")
 
 
@@ -117,7 +134,7 @@ def with_group_totals(
     return sliced.join(groups, [*keys, _SALT]).drop(_SALT)
 
 
-def _splits_of(key: str, splits: Mapping[str, int]) -> Column:
+def _splits_of(key: str, splits: Splits) -> Column:
     by_value = F.map_from_arrays(F.lit(list(splits)).cast("array<string>"), F.lit(list(splits.values())))
     return F.when(F.col(key).isin(list(splits)), by_value[F.col(key)]).otherwise(1)
 

@@ -27,7 +27,7 @@ def drop_header_rows(spark: SparkSession, folder: str, output_root: str | None =
     """Delete the header lines that were loaded as data from a stored copy of client C's customers."""
     location = Warehouse(spark, output_root).folder("bronze/customers_c_without_headers")
     table = Table(spark, location, CUSTOMERS_C.schema)
-    if not table.live_writes():
+    if not table.exists():
         table.replace(read_raw(spark, folder, CUSTOMERS_C))
     table.delete(is_header_row(["customer_id", "customer_name", "email"]))
     return table.read()

@@ -18,11 +18,16 @@ from smeltery.storage.warehouse import Warehouse
 DIALECT_CUSTOMERS = replace(CUSTOMERS_C, name="customers_dialects", endings=DIALECTS.endings)
 
 
-def load_json_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
-    """Append new JSON Lines files as flat records; broken lines go to the rejects with their text."""
+def json_table(warehouse: Warehouse) -> LoadTable:
+    """The Bronze table of the JSON transactions, which are stored as flat records."""
     rows = f"file_name string, line_no bigint, {RECORD_SCHEMA}, ingested_at timestamp_ntz"
     folder = warehouse.folder("bronze/transactions_json")
-    table = LoadTable(warehouse.spark, folder, {ROWS: rows, REJECTS: REJECTED_LINES})
+    return LoadTable(warehouse.spark, folder, {ROWS: rows, REJECTS: REJECTED_LINES})
+
+
+def load_json_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
+    """Append new JSON Lines files; broken lines go to the rejects with their text."""
+    table = json_table(warehouse)
     table.load(files, lambda new: route_lines(parse_json(new), arrival_time()))
     return table
 

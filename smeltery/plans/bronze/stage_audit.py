@@ -18,13 +18,13 @@ from smeltery.storage.warehouse import Warehouse
 def stage_manifest(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Store a list of every landed file with its size, arrival, feed and number of identical deliveries.
 
-    Contents are read once and compared by their SHA-256, so only digests are shuffled.
+    Contents are read once and compared by their SHA-256, so only digests are shuffled. A file too large to be
+    read whole is compared with no other.
     """
 
     def describe(kind: FileKind, feed: Column) -> DataFrame:
-        files = staged_files(spark, folder, kind).whole()
-        size, digest = F.octet_length("content").cast("bigint"), F.sha2("content", 256)
-        return _of_kind(files, kind).withColumns({"size_bytes": size, "feed": feed, "digest": digest})
+        files = _of_kind(staged_files(spark, folder, kind).with_sizes(), kind)
+        return files.withColumns({"feed": feed, "digest": F.coalesce(F.sha2("content", 256), "file_name")})
 
     columns = ["file_kind", "file_name", "size_bytes", "landed_at", "feed"]
     feeds = {

@@ -1,38 +1,40 @@
 """Keeping the sales fact current by recomputing only the rows that new input can affect."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import moment
-from smeltery.functions.text import fingerprint
 from smeltery.operators.relational import stack
-from smeltery.operators.skew import plan_splits, salted_join
+from smeltery.operators.skew import rows_with_keys
+from smeltery.plans.bronze.loading import arrival_time, load_stage
 from smeltery.plans.gold import facts
 from smeltery.plans.gold.lookups import ALL_LOOKUPS
-from smeltery.plans.silver.layer import Silver
+from smeltery.plans.inputs import feeds_of
+from smeltery.plans.silver.layer import LOOKUP_KEYS, Silver
 from smeltery.plans.silver.transactions import comparable_id
 from smeltery.plans.silver.upserts import MERGE_RULES, ROW_KEY, MergedSilver
 from smeltery.session import materialize, run_concurrently
-from smeltery.sources.raw import FeedRows, raw_feeds
+from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
 from smeltery.storage.warehouse import Warehouse
 
 FACT_KEY = "fact_key"
-_LOOKUP_KEYS = {lookup.table: lookup.key for lookup in ALL_LOOKUPS}
+_KEY_OF_TABLE = {lookup.table: lookup.key for lookup in ALL_LOOKUPS}
 
 
 class IncrementalFact:
-    """A stored sales fact that equals a full rebuild over all rows applied so far.
+    """A stored sales fact that equals a full rebuild over all rows merged into its `silver` so far.
 
-    Each stored row remembers the sale, customer and product that it came from, so that the rows to recompute
-    follow from the new input alone. An update can therefore be repeated after a stop at any point, and the fact
-    itself changes in one atomic write.
+    Each stored row remembers the sale, customer and product that it came from, and each write the Silver versions
+    that it reflects. So the rows to recompute follow from Silver's changes alone, also after a stop at any point,
+    and the fact itself changes in one atomic write.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._silver = MergedSilver(warehouse)
-        schema = f"{facts.SCHEMA}, {FACT_KEY} binary, {ROW_KEY} binary, customer_id string, sku string"
+        self.silver = MergedSilver(warehouse)
+        schema = f"{facts.SCHEMA}, {FACT_KEY} string, {ROW_KEY} binary, customer_id string, sku string"
         self.table = KeyedTable(warehouse.spark, warehouse.folder("gold/fact_sales_merged"), schema, FACT_KEY)
 
     def read(self) -> DataFrame:
@@ -41,34 +43,39 @@ class IncrementalFact:
 
     def apply(self, raw: FeedRows) -> None:
         """Take in uncleaned rows of all feeds. Applying rows again changes nothing."""
-        merged = run_concurrently(self._spark, lambda name: self._silver.merge(name, raw), MERGE_RULES)
-        sales = _with_fact_key(self._silver.keyed("transactions").read())
-        if not self.table.exists():
-            self.table.upsert(_stored_rows(facts.first_sale_per_order(sales), self._silver))
+        run_concurrently(self.table.spark, lambda name: self.silver.merge(name, raw), MERGE_RULES)
+        self._follow_silver()
+
+    def apply_new_loads(self) -> None:
+        """Take in what was loaded into the warehouse's Bronze tables since the last call."""
+        run_concurrently(self.table.spark, self.silver.merge_new_loads, MERGE_RULES)
+        self._follow_silver()
+
+    def _follow_silver(self) -> None:
+        sources = {name: self.silver.keyed(name) for name in MERGE_RULES}
+        versions = tuple(source.version() for source in sources.values())
+        reflected = self.table.progress()
+        if versions == reflected:
+            return
+        sales = _with_fact_key(sources["transactions"].read())
+        if not reflected:
+            self.table.upsert(_stored_rows(facts.first_sale_per_order(sales), self.silver), versions)
             return
-        stale = materialize(self._stale_keys(dict(zip(MERGE_RULES, merged))))
-        splits = plan_splits(sales, ["order_id"])["order_id"]
-        contenders = salted_join(
-            sales, stale, on=["order_id", FACT_KEY], how="left_semi", splits=splits, spread_by=[ROW_KEY]
-        )
-        winners = materialize(facts.first_sale_per_order(contenders))
-        self.table.synchronize(stale, _stored_rows(winners, _ReferredTo(winners, self._silver)))
-
-    def _stale_keys(self, arrivals: dict[str, DataFrame]) -> DataFrame:
-        """The fact rows that a new sale may fill or leave, or whose looked-up attributes may have changed."""
+
+        changes = {name: sources[name].written_rows(after) for name, after in zip(sources, reflected)}
+        stale = materialize(self._stale_keys(changes))
+        winners = materialize(facts.first_sale_per_order(rows_with_keys(sales, stale, FACT_KEY, spread_by=[ROW_KEY])))
+        self.table.synchronize(stale, _stored_rows(winners, _ReferredTo(winners, self.silver)), versions)
+
+    def _stale_keys(self, changes: Mapping[str, DataFrame]) -> DataFrame:
+        """The fact rows that a changed sale may fill or leave, or whose looked-up attributes may have changed."""
         stored = self.table.read()
-        keys = list(dict.fromkeys(_LOOKUP_KEYS.values()))
-        splits = plan_splits(stored, keys)
-        new_sales = arrivals["transactions"]
-        stale = [_with_fact_key(new_sales), stored.join(new_sales.select(ROW_KEY).distinct(), ROW_KEY, "left_semi")]
-        for key in keys:
-            touched = stack(arrivals[table].select(key) for table in _LOOKUP_KEYS if _LOOKUP_KEYS[table] == key)
-            stale.append(
-                salted_join(
-                    stored, touched.distinct(), on=[key], how="left_semi", splits=splits[key], spread_by=[FACT_KEY]
-                )
-            )
-        return stack(rows.select("order_id", FACT_KEY) for rows in stale).distinct()
+        new_sales = changes["transactions"]
+        stale = [_with_fact_key(new_sales), stored.join(new_sales.select(ROW_KEY), ROW_KEY, "left_semi")]
+        for key in LOOKUP_KEYS:
+            touched = stack(changes[table].select(key) for table, its_key in _KEY_OF_TABLE.items() if its_key == key)
+            stale.append(rows_with_keys(stored, touched, key, spread_by=[FACT_KEY]))
+        return stack(rows.select(FACT_KEY) for rows in stale).distinct()
 
 
 class _ReferredTo(Silver):
@@ -81,8 +88,11 @@ class _ReferredTo(Silver):
     def table(self, name: str) -> DataFrame:
         if name == "transactions":
             return self._sales
-        key = _LOOKUP_KEYS[name]
-        return self._silver.table(name).join(self._sales.select(key).distinct(), key, "left_semi")
+        rows = self._silver.table(name)
+        return rows_with_keys(rows, self._sales, _KEY_OF_TABLE[name], spread_by=rows.columns)
+
+    def has_one_row_per_key(self, name: str) -> bool:
+        return self._silver.has_one_row_per_key(name)
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -101,7 +111,7 @@ def gold_fact_incremental(
 
     The first run builds the starting fact from the rows loaded earlier.
     """
-    raw = raw_feeds(spark, folder)
+    raw = feeds_of(spark, folder)
     is_new = F.col("ingested_at") >= moment(since)
     fact = IncrementalFact(Warehouse(spark, output_root))
     if not fact.table.exists():
@@ -111,12 +121,25 @@ def gold_fact_incremental(
     return label_changes(before, fact.read())
 
 
+def files_to_fact_incremental(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Take only the newly landed XML and CSV files through Bronze and Silver into the stored fact, and return it.
+
+    The fact is the one that `files_to_star_schema` builds from all files.
+    """
+    warehouse = Warehouse(spark, output_root)
+    load_stage(folder, warehouse, arrival_time())
+    fact = IncrementalFact(warehouse)
+    fact.apply_new_loads()
+    return fact.read()
+
+
 def _filtered(raw: FeedRows, condition: Column) -> FeedRows:
     return lambda feed: raw(feed).where(condition)
 
 
 def _with_fact_key(sales: DataFrame) -> DataFrame:
-    return sales.withColumn(FACT_KEY, fingerprint(*facts.GRAIN))
+    """Add the grain as one text. The order id's length comes first, so that no two grains read the same."""
+    return sales.withColumn(FACT_KEY, F.concat_ws("/", F.length("order_id"), *facts.GRAIN))
 
 
 def _stored_rows(sales: DataFrame, silver: Silver) -> DataFrame:

@@ -8,10 +8,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import Preference, keep_first
-from smeltery.operators.skew import ROWS_PER_SPLIT, plan_splits, salted_join
+from smeltery.operators.skew import salted_join
 from smeltery.plans.silver import orders, payments, products
 from smeltery.plans.silver.layer import Silver
 
@@ -27,8 +26,15 @@ class Lookup:
 
     def choose(self, rows: DataFrame) -> DataFrame:
         """The key and the attributes of the one row that stands for each key."""
-        chosen = keep_first(rows, [self.key], self.preference.order())
-        return chosen.select(self.key, *[F.col(column).alias(name) for column, name in self.attributes.items()])
+        return self._attributes(keep_first(rows, [self.key], self.preference.order()))
+
+    def offered_by(self, silver: Silver) -> DataFrame:
+        """Like `choose`, for the lookup's table in `silver`."""
+        rows = silver.table(self.table)
+        return self._attributes(rows) if silver.has_one_row_per_key(self.table) else self.choose(rows)
+
+    def _attributes(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(self.key, *[f"{column} AS {name}" for column, name in self.attributes.items()])
 
 
 CUSTOMER = Lookup(
@@ -47,18 +53,16 @@ ALL_LOOKUPS = (CUSTOMER, ORDER, PRODUCT, PAYMENT)
 _TELLS_SALES_APART = ("transaction_id", "order_id", "customer_id", "sku", "amount")
 
 
-def enrich(
-    sales: DataFrame, silver: Silver, lookups: Sequence[Lookup] = ALL_LOOKUPS, rows_per_split: int = ROWS_PER_SPLIT
-) -> DataFrame:
+def enrich(sales: DataFrame, silver: Silver, lookups: Sequence[Lookup] = ALL_LOOKUPS) -> DataFrame:
     """Add the lookups' attributes to clean transactions, null where there is no match.
 
     An attribute replaces the sale's own column of that name. Hot keys, such as a walk-in customer or a
     placeholder, are split over tasks.
     """
     keys = list(dict.fromkeys(lookup.key for lookup in lookups))
-    splits = plan_splits(silver.key_traffic(), keys, rows_per_split)
+    splits = silver.hot_keys(keys)
     sales = sales.drop(*[name for lookup in lookups for name in lookup.attributes.values()])
     for key in keys:
-        chosen = [lookup.choose(silver.table(lookup.table)) for lookup in lookups if lookup.key == key]
-        sales = salted_join(sales, *chosen, on=[key], how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
+        chosen = [lookup.offered_by(silver) for lookup in lookups if lookup.key == key]
+        sales = salted_join(sales, *chosen, key=key, how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
     return sales

@@ -7,11 +7,12 @@ from smeltery.operators.relational import literal_rows, stack
 from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_stage
 from smeltery.plans.gold.dimensions import dim_customers, dim_products
 from smeltery.plans.gold.facts import fact_sales, fact_transactions
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.documents import FLAT_TABLE
 from smeltery.plans.silver.layer import TABLE_NAMES, StoredSilver, silver_of
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import TRANSACTIONS, Feed
-from smeltery.sources.raw import FeedRows, raw_feeds, with_stored_origin
+from smeltery.sources.raw import FeedRows, with_stored_origin
 from smeltery.sources.xml.extraction import flatten
 from smeltery.storage.warehouse import Warehouse
 
@@ -66,7 +67,7 @@ def gold_fact_transactions(spark: SparkSession, folder: str, output_root: str |
 def warehouse_full_refresh(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Rebuild every Silver and Gold table from the raw tables, and summarize what is stored."""
     warehouse = Warehouse(spark, output_root)
-    refresh_star_schema(raw_feeds(spark, folder), warehouse)
+    refresh_star_schema(feeds_of(spark, folder), warehouse)
     return table_summary(warehouse)
 
 
@@ -85,5 +86,5 @@ def files_to_star_schema(spark: SparkSession, folder: str, output_root: str | No
 
 def _refresh(spark: SparkSession, folder: str, output_root: str | None, name: str) -> DataFrame:
     warehouse = Warehouse(spark, output_root)
-    refresh_star_schema(raw_feeds(spark, folder), warehouse, (name,))
+    refresh_star_schema(feeds_of(spark, folder), warehouse, (name,))
     return warehouse.table(f"gold/{name}").read()

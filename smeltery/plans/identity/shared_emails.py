@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import is_blank, is_usable_email, repaired_email
 from smeltery.operators.components import connected_groups
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
-from smeltery.sources.raw import raw_feeds
 
 
 def id_conflicts(customers: DataFrame) -> DataFrame:
@@ -47,12 +47,12 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 
 def customer_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find the customer ids used by both clients, which the combined table would mix up."""
-    return id_conflicts(stack_customers(raw_feeds(spark, folder)))
+    return id_conflicts(stack_customers(feeds_of(spark, folder)))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the customer ids that belong together through shared email addresses, across both clients."""
-    return identity_groups(stack_customers(raw_feeds(spark, folder)))
+    return identity_groups(stack_customers(feeds_of(spark, folder)))
 
 
 def _addresses(customers: DataFrame) -> DataFrame:

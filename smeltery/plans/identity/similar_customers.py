@@ -15,9 +15,9 @@ from smeltery.functions.text import fold_accents, is_blank
 from smeltery.operators.components import connected_groups
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.relational import stack
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
 from smeltery.session import materialize
-from smeltery.sources.raw import raw_feeds
 
 # Shorter values, such as initials or 'n/a', are no evidence of anything.
 MIN_NAME_LENGTH = 4
@@ -44,7 +44,8 @@ def likely_same_people(customers: DataFrame) -> DataFrame:
     """
     records = customers.where(~is_blank("customer_id")).withColumn("node", F.concat_ws(":", *_CUSTOMER))
     spellings = materialize(
-        records.select("node", plain_name("full_name").alias("name"), plain_mailbox("email").alias("mailbox")).distinct()
+        records.select("node", plain_name("full_name").alias("name"), plain_mailbox("email").alias("mailbox"))
+        .distinct()
     ).where((F.length("name") >= MIN_NAME_LENGTH) & (F.length("mailbox") >= MIN_MAILBOX_LENGTH))
     keys = stack([_match_keys(spellings, "mailbox", "name"), _match_keys(spellings, "name", "mailbox")])
     latest = keep_first(records, ["node"], Preference("ingested_at", ("full_name", "email")).order())
@@ -55,7 +56,7 @@ def likely_same_people(customers: DataFrame) -> DataFrame:
 
 def match_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Find customers of either client who are probably one person, whatever their ids."""
-    return likely_same_people(stack_customers(raw_feeds(spark, folder)))
+    return likely_same_people(stack_customers(feeds_of(spark, folder)))
 
 
 def _match_keys(spellings: DataFrame, exact: str, fuzzy: str) -> DataFrame:

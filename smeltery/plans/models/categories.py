@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_first
-from smeltery.operators.skew import plan_splits, salted_join, with_group_totals
+from smeltery.operators.skew import balanced_join, salted_join, with_group_totals
 from smeltery.plans.silver.layer import Silver, silver_of
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.session import materialize
@@ -33,10 +33,7 @@ def suggest_categories(descriptions: DataFrame, products: DataFrame) -> DataFram
     """Add `predicted_category` to distinct `description`s. Without a known word, it is the commonest category."""
     labelled = products.where("product_name IS NOT NULL AND category IS NOT NULL")
     words = descriptions.select("description", _words("description"))
-    splits = plan_splits(words, ["word"])["word"]
-    ballots = salted_join(
-        words, train_votes(labelled), on=["word"], how="inner", splits=splits, spread_by=["description"]
-    )
+    ballots = balanced_join(words, train_votes(labelled), "word", "inner", spread_by=["description"])
     tallies = ballots.groupBy("description", "category").agg(F.sum("vote").alias("votes"))
     elected = keep_first(tallies, ["description"], [F.desc("votes"), F.asc("category")])
     commonest = labelled.groupBy("category").count().agg(F.min_by("category", F.struct(-F.col("count"), "category")))
@@ -49,9 +46,9 @@ def uncategorized_descriptions(silver: Silver) -> DataFrame:
     """The descriptions of sales whose product has no category in the catalog, with `n_transactions`."""
     categorized = silver.table("products").where("category IS NOT NULL").select("sku").distinct()
     described = silver.table("transactions").where(F.col("description") != TRANSACTION_PLACEHOLDERS["description"])
-    splits = plan_splits(silver.key_traffic(), ["sku"])["sku"]
+    splits = silver.hot_keys(["sku"])["sku"]
     return (
-        salted_join(described, categorized, on=["sku"], how="left_anti", splits=splits, spread_by=["transaction_id"])
+        salted_join(described, categorized, key="sku", how="left_anti", splits=splits, spread_by=["transaction_id"])
         .groupBy("description")
         .agg(F.count("*").alias("n_transactions"))
     )

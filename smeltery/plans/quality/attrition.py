@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import money_sum, to_money
 from smeltery.operators.relational import stack
 from smeltery.plans.gold.facts import first_sale_per_order
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver import customers, transactions
 from smeltery.plans.silver.orders import is_control_row, stack_orders
 from smeltery.plans.silver.products import is_active_product
 from smeltery.sources.feeds import PAYMENTS, PRODUCTS, TRANSACTIONS
-from smeltery.sources.raw import FeedRows, raw_feeds
+from smeltery.sources.raw import FeedRows
 
 
 def row_outcomes(raw: FeedRows) -> DataFrame:
@@ -74,12 +75,12 @@ def revenue_outcomes(records: DataFrame) -> DataFrame:
 
 def silver_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every raw row: kept in Silver, or dropped and by which rule."""
-    return row_outcomes(raw_feeds(spark, folder))
+    return row_outcomes(feeds_of(spark, folder))
 
 
 def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Explain per currency where revenue goes between the raw transactions and the sales fact."""
-    return revenue_outcomes(raw_feeds(spark, folder)(TRANSACTIONS))
+    return revenue_outcomes(feeds_of(spark, folder)(TRANSACTIONS))
 
 
 def _judge(rows: DataFrame, key: str, verdict: Column) -> DataFrame:
@@ -94,4 +95,8 @@ def _judge(rows: DataFrame, key: str, verdict: Column) -> DataFrame:
 
 def _revenue_measures() -> list[Column]:
     amount = F.col("amount")
-    return [F.count("*").alias("n_rows"), F.count(to_money(amount)).alias("n_amounts"), money_sum(amount).alias("total")]
+    return [
+        F.count("*").alias("n_rows"),
+        F.count(to_money(amount)).alias("n_amounts"),
+        money_sum(amount).alias("total"),
+    ]

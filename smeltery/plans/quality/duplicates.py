@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
-from smeltery.sources.raw import raw_feeds
 
 
 def copies_per_load(customers: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def copies_per_load(customers: DataFrame) -> DataFrame:
 
 def duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count how often each customer was repeated within one load of one client."""
-    return copies_per_load(stack_customers(raw_feeds(spark, folder)))
+    return copies_per_load(stack_customers(feeds_of(spark, folder)))
 
 
 def singleton_groups(spark: SparkSession, folder: str) -> DataFrame:

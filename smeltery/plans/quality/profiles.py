@@ -10,8 +10,8 @@ from smeltery.functions.numbers import parse_integer, parse_number
 from smeltery.functions.text import is_blank, is_usable_email, normal_email, repaired_email
 from smeltery.operators.quantiles import histogram_percentiles
 from smeltery.operators.relational import literal_rows, stack
+from smeltery.plans.inputs import read_feed
 from smeltery.sources.feeds import ALL_FEEDS, CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C, TRANSACTIONS, Feed
-from smeltery.sources.raw import read_raw
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def load_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Measure per month of loading how many days after their order date transactions arrive."""
     load_date, order_date = F.col("ingested_at").cast("date"), parse_date("order_date")
     lags = (
-        read_raw(spark, folder, TRANSACTIONS)
+        read_feed(spark, folder, TRANSACTIONS)
         .groupBy(load_date.alias("load_date"), "order_date")
         .count()
         .withColumns({"order_date": order_date, "load_month": month_start("load_date")})
@@ -107,7 +107,8 @@ def load_lag_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cells(spark: SparkSession, folder: str, feed: Feed, fields: Sequence[str]) -> DataFrame:
     """One row per raw row and field: `table_name`, `column_name`, `raw_value` and the lineage."""
-    cells = read_raw(spark, folder, feed).unpivot(["file_name", "ingested_at"], list(fields), "column_name", "raw_value")
+    rows = read_feed(spark, folder, feed)
+    cells = rows.unpivot(["file_name", "ingested_at"], list(fields), "column_name", "raw_value")
     return cells.withColumn("table_name", F.lit(_table_name(feed)))
 
 

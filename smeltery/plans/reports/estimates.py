@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import month_start
 from smeltery.operators.relational import require_key
 from smeltery.operators.skew import frequent_values
+from smeltery.plans.inputs import read_feed
 from smeltery.plans.silver.layer import lookup_keys, silver_of
 from smeltery.sources.feeds import TRANSACTIONS
-from smeltery.sources.raw import read_raw
 
 # 2**14 registers give a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
@@ -62,5 +62,5 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the customers, orders and products that stand on about 1% or more of the raw transactions."""
-    keys = lookup_keys(read_raw(spark, folder, TRANSACTIONS))
+    keys = lookup_keys(read_feed(spark, folder, TRANSACTIONS))
     return frequent_values(keys, keys.columns).where(F.col("approx_rows") >= F.col("total_rows") * HOT_SHARE)

@@ -19,7 +19,7 @@ def best_sellers(silver: Silver, top: int) -> DataFrame:
     per_product = sales_by(silver.table("transactions").where("amount IS NOT NULL"), "sku")
     ranking = Window.partitionBy("category", "currency").orderBy(F.desc("total_amount"), "sku")
     return (
-        per_product.join(PRODUCT.choose(silver.table("products")), "sku")
+        per_product.join(PRODUCT.offered_by(silver), "sku")
         .withColumn("sales_rank", F.row_number().over(ranking))
         .where(F.col("sales_rank") <= top)
         .select("category", "currency", "sales_rank", "sku", "product_name", "n_sales", "total_amount")
@@ -41,7 +41,7 @@ def customer_summary(silver: Silver) -> DataFrame:
         silver.table("transactions")
         .groupBy("customer_id", "currency")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .join(CUSTOMER.choose(silver.table("customers")), "customer_id", "left")
+        .join(CUSTOMER.offered_by(silver), "customer_id", "left")
         .select("customer_id", "currency", "loyalty_tier", *measures)
     )
 

@@ -15,7 +15,7 @@ def export_sorted(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame
     """
     stored = warehouse.store(name, rows.orderBy(*map(F.asc_nulls_last, rows.columns)))
     placed = stored.withColumns({"block": F.col("_metadata.file_name"), "offset": F.col("_metadata.row_index")})
-    return number_rows(placed, "sort_position", len(stored.inputFiles())).select("sort_position", *rows.columns)
+    return number_rows(placed, "sort_position").select("sort_position", *rows.columns)
 
 
 def sorted_output(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

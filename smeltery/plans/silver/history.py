@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.relational import require_key
 from smeltery.operators.temporal import validity_periods
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
-from smeltery.sources.raw import raw_feeds
 from smeltery.storage.warehouse import Warehouse
 
 TRACKED = ("loyalty_tier", "is_active")
@@ -24,5 +24,5 @@ def customer_versions(customers: DataFrame) -> DataFrame:
 
 def customer_history(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Store each customer's tier and active flag over time, where the dimension keeps only the latest."""
-    versions = customer_versions(stack_customers(raw_feeds(spark, folder)))
+    versions = customer_versions(stack_customers(feeds_of(spark, folder)))
     return Warehouse(spark, output_root).store("silver/customer_history", versions)

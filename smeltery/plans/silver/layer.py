@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.relational import fill_blanks
+from smeltery.operators.skew import Splits, plan_splits
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import clean_customers, stack_customers
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.plans.silver.orders import clean_orders, stack_orders
@@ -14,7 +16,7 @@ from smeltery.plans.silver.products import clean_products
 from smeltery.plans.silver.transactions import clean_transactions
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import PAYMENTS, PRODUCTS, TRANSACTIONS
-from smeltery.sources.raw import FeedRows, raw_feeds
+from smeltery.sources.raw import FeedRows
 from smeltery.storage.warehouse import Warehouse
 
 _CLEANERS = {
@@ -25,6 +27,7 @@ _CLEANERS = {
     "payments": lambda raw: clean_payments(raw(PAYMENTS)),
 }
 TABLE_NAMES = tuple(_CLEANERS)
+LOOKUP_KEYS = ("customer_id", "order_id", "sku")
 
 # The first column is the promised order. The others let Spark divide a very common value among tasks.
 _STORED_ORDER = {
@@ -35,8 +38,7 @@ _STORED_ORDER = {
 
 def lookup_keys(transactions: DataFrame) -> DataFrame:
     """The keys by which raw or clean transactions refer to the other tables, in their clean form."""
-    keys = ("customer_id", "order_id", "sku")
-    return fill_blanks(transactions.select(*keys), {key: TRANSACTION_PLACEHOLDERS[key] for key in keys})
+    return fill_blanks(transactions.select(*LOOKUP_KEYS), {key: TRANSACTION_PLACEHOLDERS[key] for key in LOOKUP_KEYS})
 
 
 class Silver(ABC):
@@ -46,9 +48,17 @@ class Silver(ABC):
     def table(self, name: str) -> DataFrame:
         """One of the `TABLE_NAMES`."""
 
-    def key_traffic(self) -> DataFrame:
-        """The transactions' `lookup_keys` from the cheapest source, good enough to tell which keys are hot."""
-        return lookup_keys(self.table("transactions"))
+    def has_one_row_per_key(self, name: str) -> bool:
+        """Whether the table holds only the rows that sales are matched with, so that a lookup need not choose."""
+        return False
+
+    def hot_keys(self, keys: Sequence[str]) -> dict[str, Splits]:
+        """The values of the keys that are too frequent among the transactions for one task to join."""
+        return plan_splits(lookup_keys(self._all_copies()), keys)
+
+    def _all_copies(self) -> DataFrame:
+        """The transactions in their cheapest form, with or without their duplicates."""
+        return self.table("transactions")
 
 
 class DerivedSilver(Silver):
@@ -60,8 +70,8 @@ class DerivedSilver(Silver):
     def table(self, name: str) -> DataFrame:
         return _CLEANERS[name](self._raw)
 
-    def key_traffic(self) -> DataFrame:
-        return lookup_keys(self._raw(TRANSACTIONS))
+    def _all_copies(self) -> DataFrame:
+        return self._raw(TRANSACTIONS)
 
 
 class StoredSilver(Silver):
@@ -73,6 +83,10 @@ class StoredSilver(Silver):
     def table(self, name: str) -> DataFrame:
         return self._warehouse.table(f"silver/{name}").read()
 
+    def is_complete(self) -> bool:
+        """Whether all tables have been stored."""
+        return all(self._warehouse.table(f"silver/{name}").exists() for name in TABLE_NAMES)
+
     def refresh(self, raw: FeedRows, names: Sequence[str] = TABLE_NAMES) -> "StoredSilver":
         """Replace the named tables, side by side."""
 
@@ -86,5 +100,6 @@ class StoredSilver(Silver):
 
 
 def silver_of(spark: SparkSession, folder: str) -> Silver:
-    """Silver computed on demand from the raw tables in `folder`."""
-    return DerivedSilver(raw_feeds(spark, folder))
+    """The Silver tables that `folder` stores, or else Silver computed on demand from its uncleaned rows."""
+    stored = StoredSilver(Warehouse(spark, folder))
+    return stored if stored.is_complete() else DerivedSilver(feeds_of(spark, folder))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.layer import StoredSilver
 from smeltery.plans.silver.transactions import clean_keeping_missing_ids
 from smeltery.sources.feeds import TRANSACTIONS
-from smeltery.sources.raw import raw_feeds
 from smeltery.storage.warehouse import Warehouse
 
 
@@ -36,8 +36,8 @@ def silver_transactions(spark: SparkSession, folder: str, output_root: str | Non
 
 def transactions_keep_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the transactions, also keeping sales that have an amount but no id at all."""
-    return clean_keeping_missing_ids(raw_feeds(spark, folder)(TRANSACTIONS))
+    return clean_keeping_missing_ids(feeds_of(spark, folder)(TRANSACTIONS))
 
 
 def _refresh(spark: SparkSession, folder: str, output_root: str | None, name: str) -> DataFrame:
-    return StoredSilver(Warehouse(spark, output_root)).refresh(raw_feeds(spark, folder), [name]).table(name)
+    return StoredSilver(Warehouse(spark, output_root)).refresh(feeds_of(spark, folder), [name]).table(name)

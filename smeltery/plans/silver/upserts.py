@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.functions.text import fingerprint
 from smeltery.operators.dedup import Preference
 from smeltery.operators.relational import require_key
-from smeltery.plans.bronze.loading import arrival_time, load_csv_feed
+from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, load_documents
 from smeltery.plans.silver import customers, orders, payments, products, transactions
-from smeltery.plans.silver.documents import staged_documents
 from smeltery.plans.silver.layer import DerivedSilver, Silver
 from smeltery.session import materialize, run_concurrently
-from smeltery.sources.feeds import CUSTOMERS_A, CUSTOMERS_C, TRANSACTIONS
+from smeltery.sources.feeds import CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C, PAYMENTS, PRODUCTS, TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows, raw_feeds
-from smeltery.sources.stage import CSV, staged_files
-from smeltery.sources.xml.extraction import traced_sales_records
+from smeltery.sources.stage import CSV, XML, staged_files
+from smeltery.sources.xml.extraction import traced_children, traced_sales_records
 from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.table import Progress
 from smeltery.storage.warehouse import Warehouse
 
 # Duplicates are judged on values as delivered, which cleaning loses, so their fingerprint is stored beside it.
@@ -39,26 +39,41 @@ def keyed_transactions(raw: FeedRows) -> DataFrame:
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How one table takes in new rows: which `candidates` they give, and which one wins per `key`."""
+    """How one table takes in new rows of its `feeds`: which `candidates` they give, and which one wins per `key`."""
 
+    feeds: tuple[Feed, ...]
+    candidates: Callable[[FeedRows], DataFrame]
     schema: str
     key: str
     preference: Preference
-    candidates: Callable[[FeedRows], DataFrame]
 
 
 def _cleaned(name: str) -> Callable[[FeedRows], DataFrame]:
     return lambda raw: DerivedSilver(raw).table(name)
 
 
+def _payments_of_orders(raw: FeedRows) -> DataFrame:
+    return require_key(payments.clean_payments(raw(PAYMENTS)), "order_id")
+
+
 MERGE_RULES = {
     "transactions": MergeRule(
-        f"{transactions.SCHEMA}, {ROW_KEY} binary", ROW_KEY, transactions.LATEST_COPY, keyed_transactions
+        (TRANSACTIONS,),
+        keyed_transactions,
+        f"{transactions.SCHEMA}, {ROW_KEY} binary",
+        ROW_KEY,
+        transactions.LATEST_COPY,
     ),
-    "customers": MergeRule(f"{customers.SCHEMA}, {ROW_KEY} binary", ROW_KEY, customers.LATEST_VERSION, keyed_customers),
-    "orders": MergeRule(orders.SCHEMA, "order_id", orders.CURRENT_ROW, _cleaned("orders")),
-    "products": MergeRule(products.SCHEMA, "sku", products.CURRENT_ROW, _cleaned("products")),
-    "payments": MergeRule(payments.SCHEMA, "order_id", payments.FIRST_PAYMENT, _cleaned("payments")),
+    "customers": MergeRule(
+        (CUSTOMERS_A, CUSTOMERS_C),
+        keyed_customers,
+        f"{customers.SCHEMA}, {ROW_KEY} binary",
+        ROW_KEY,
+        customers.LATEST_VERSION,
+    ),
+    "orders": MergeRule((ORDERS_A, ORDERS_C), _cleaned("orders"), orders.SCHEMA, "order_id", orders.CURRENT_ROW),
+    "products": MergeRule((PRODUCTS,), _cleaned("products"), products.SCHEMA, "sku", products.CURRENT_ROW),
+    "payments": MergeRule((PAYMENTS,), _payments_of_orders, payments.SCHEMA, "order_id", payments.FIRST_PAYMENT),
 }
 
 
@@ -78,39 +93,59 @@ class MergedSilver(Silver):
         rule = MERGE_RULES[name]
         return KeyedTable(self._warehouse.spark, self._warehouse.folder(f"silver/{name}_merged"), rule.schema, rule.key)
 
-    def merge(self, name: str, raw: FeedRows) -> DataFrame:
-        """Merge uncleaned rows into one table, atomically, and return the candidates that they gave."""
-        rule = MERGE_RULES[name]
-        candidates = rule.candidates(raw)
-        self.keyed(name).merge(candidates, rule.preference)
-        return candidates
-
     def start(self, name: str, raw: FeedRows) -> None:
         """Create a table from `raw`, unless it exists."""
         if not self.keyed(name).exists():
             self.merge(name, raw)
 
+    def merge(self, name: str, raw: FeedRows, progress: Progress = ()) -> None:
+        """Merge uncleaned rows into one table, atomically."""
+        rule = MERGE_RULES[name]
+        self.keyed(name).merge(rule.candidates(raw), rule.preference, progress)
+
+    def merge_new_loads(self, name: str, extract: Callable[[DataFrame], DataFrame] = traced_children) -> None:
+        """Merge what was loaded into Bronze since the last call. `extract` turns XML documents into records."""
+        table = self.keyed(name)
+        sources = {feed: bronze_table(self._warehouse, feed) for feed in MERGE_RULES[name].feeds}
+        versions = tuple(source.version() for source in sources.values())
+        merged = table.progress()
+        if versions == merged:
+            return
+
+        def new_rows(feed: Feed) -> DataFrame:
+            rows = sources[feed].read(after=dict(zip(sources, merged)).get(feed, 0))
+            return materialize(extract(rows)) if feed is TRANSACTIONS else rows
+
+        self.merge(name, new_rows, versions)
+
     def table(self, name: str) -> DataFrame:
         rows = self.keyed(name).read().drop(ROW_KEY)
         return rows.where(customers.is_active_customer()) if name == "customers" else rows
 
+    def has_one_row_per_key(self, name: str) -> bool:
+        return MERGE_RULES[name].key != ROW_KEY
+
+    def _all_copies(self) -> DataFrame:
+        return self.keyed("transactions").written_rows()
+
 
 def silver_customers_upsert(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Merge the staged customer files into the stored customers, which the first run builds from the raw tables."""
+    """Merge newly landed customer files into the stored customers, which the first run builds from the raw tables."""
     warehouse = Warehouse(spark, output_root)
     silver = MergedSilver(warehouse)
     silver.start("customers", raw_feeds(spark, folder))
     files = staged_files(spark, folder, CSV)
-    feeds = (CUSTOMERS_A, CUSTOMERS_C)
-    landed = run_concurrently(spark, lambda feed: load_csv_feed(files, feed, warehouse, arrival_time()).read(), feeds)
-    silver.merge("customers", dict(zip(feeds, landed)).get)
+    feeds = MERGE_RULES["customers"].feeds
+    run_concurrently(spark, lambda feed: load_csv_feed(files, feed, warehouse, arrival_time()), feeds)
+    silver.merge_new_loads("customers")
     return silver.table("customers")
 
 
 def silver_transactions_upsert(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Merge the staged XML sales into the stored transactions, which the first run builds from the raw table."""
-    silver = MergedSilver(Warehouse(spark, output_root))
+    """Merge newly landed XML sales into the stored transactions, which the first run builds from the raw table."""
+    warehouse = Warehouse(spark, output_root)
+    silver = MergedSilver(warehouse)
     silver.start("transactions", raw_feeds(spark, folder))
-    records = materialize(traced_sales_records(staged_documents(spark, folder)))
-    silver.merge("transactions", {TRANSACTIONS: records}.get)
+    load_documents(staged_files(spark, folder, XML), warehouse, arrival_time())
+    silver.merge_new_loads("transactions", traced_sales_records)
     return silver.table("transactions")

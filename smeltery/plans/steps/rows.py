@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from smeltery.operators.relational import require_key, stack
 from smeltery.plans.gold import lookups
 from smeltery.plans.gold.facts import first_sale_per_order
+from smeltery.plans.inputs import feeds_of, read_feed
 from smeltery.plans.silver import customers, orders, products, transactions
 from smeltery.plans.silver.layer import silver_of
 from smeltery.sources.feeds import CUSTOMERS_C, PRODUCTS, TRANSACTIONS
-from smeltery.sources.raw import raw_feeds, read_raw
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Rename and pad client C's customer columns to the shared layout."""
-    return customers.conform_client_c(read_raw(spark, folder, CUSTOMERS_C))
+    return customers.conform_client_c(read_feed(spark, folder, CUSTOMERS_C))
 
 
 def union_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Stack both clients' raw customers, repeats included."""
-    return customers.stack_customers(raw_feeds(spark, folder))
+    return customers.stack_customers(feeds_of(spark, folder))
 
 
 def union_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stack both clients' raw orders, repeats included."""
-    return orders.stack_orders(raw_feeds(spark, folder))
+    return orders.stack_orders(feeds_of(spark, folder))
 
 
 def require_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_active(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the raw customers and products that count as active, which is stricter for customers."""
     active = {
         "customer_id": union_customers(spark, folder).where(customers.is_active_customer()),
-        "sku": read_raw(spark, folder, PRODUCTS).where(products.is_active_product()),
+        "sku": read_feed(spark, folder, PRODUCTS).where(products.is_active_product()),
     }
     return stack(
         rows.select(F.lit(key).alias("key_name"), F.col(key).alias("key_value"), "is_active", "ingested_at")
@@ -56,7 +56,7 @@ def dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest copy of each sale, with the texts that were compared still as delivered."""
-    identified = transactions.identify(require_key(raw_feeds(spark, folder)(TRANSACTIONS), "trans_id"))
+    identified = transactions.identify(require_key(feeds_of(spark, folder)(TRANSACTIONS), "trans_id"))
     return transactions.latest_copies(identified).select(_sale_id(), *TRANSACTIONS.fields[1:], "ingested_at")
 
 

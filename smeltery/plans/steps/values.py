@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import numbers, text
 from smeltery.operators import relational
+from smeltery.plans.inputs import feeds_of, read_feed
 from smeltery.plans.silver import transactions
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.plans.silver.orders import order_date_or_default, stack_orders
 from smeltery.sources.feeds import CUSTOMERS_A, TRANSACTIONS
-from smeltery.sources.raw import raw_feeds, read_raw
 from smeltery.sources.records import with_numbers
 
 
 def build_full_name(spark: SparkSession, folder: str) -> DataFrame:
     """Join client A's first and last names."""
-    names = read_raw(spark, folder, CUSTOMERS_A).select("customer_id", "first_name", "last_name")
+    names = read_feed(spark, folder, CUSTOMERS_A).select("customer_id", "first_name", "last_name")
     return names.withColumn("full_name", text.full_name("first_name", "last_name"))
 
 
 def validate_email(spark: SparkSession, folder: str) -> DataFrame:
     """Normalize client A's usable email addresses, and null the others."""
-    emails = read_raw(spark, folder, CUSTOMERS_A).select("customer_id", "email")
+    emails = read_feed(spark, folder, CUSTOMERS_A).select("customer_id", "email")
     return emails.withColumn("clean_email", text.validated_email("email"))
 
 
@@ -52,7 +52,7 @@ def force_positive(spark: SparkSession, folder: str) -> DataFrame:
 
 def default_missing_date(spark: SparkSession, folder: str) -> DataFrame:
     """Read the orders' dates, with the placeholder date for missing and malformed ones."""
-    dates = stack_orders(raw_feeds(spark, folder)).select("order_id", "order_date")
+    dates = stack_orders(feeds_of(spark, folder)).select("order_id", "order_date")
     return dates.withColumn("parsed", order_date_or_default())
 
 
@@ -63,7 +63,7 @@ def parse_date_or_default(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Give every raw transaction an id: its own, or a generated one."""
-    records = raw_feeds(spark, folder)(TRANSACTIONS)
+    records = feeds_of(spark, folder)(TRANSACTIONS)
     return records.select("trans_id", "order_id", transactions.transaction_id().alias("transaction_id"))
 
 
@@ -74,4 +74,4 @@ def flag_amount_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    return read_raw(spark, folder, TRANSACTIONS).select("trans_id", *fields)
+    return read_feed(spark, folder, TRANSACTIONS).select("trans_id", *fields)

@@ -16,6 +16,11 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a call site per column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The order stream keeps state for every order, which the default store would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.sizing import spread
 from smeltery.sources.records import record_columns, with_numbers
 from smeltery.sources.stage import FileSet
 
@@ -58,7 +59,7 @@ def parse_json(files: FileSet) -> DataFrame:
     """
     line = F.col("line_text")
     parsed = (
-        files.lines()
+        spread(files.lines(), "file_name", "line_no")
         .withColumn("reason", F.when(~is_one_object(line), "broken_json"))
         .withColumn("record", F.when(F.isnull("reason"), F.from_json(line, LINE_SCHEMA, _STANDARD_JSON)))
         .withColumn("item", F.from_json(F.get("record.Items.Item", 0), ITEM_SCHEMA))

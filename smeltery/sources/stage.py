@@ -8,18 +8,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.relational import conform, stack
+from smeltery.operators.relational import conform, literal_rows, stack
 from smeltery.session import materialize
 from smeltery.sources.feeds import TRANSACTIONS, name_ends_in
 from smeltery.storage import filesystem
 
 _ARRIVAL = "file_name string, landed_at timestamp_ntz"
+_IN_UTC = "timestampadd(MILLISECOND, {}, TIMESTAMP_NTZ'1970-01-01')"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ JSON = FileKind("json", (".json", ".jsonl"))
 DIALECTS = FileKind(
     "dialects", (".dat",), f"{_ARRIVAL}, field_sep string, quote_char string, charset string, content binary"
 )
+ALL_KINDS = (XML, CSV, JSON, DIALECTS)
 
 
 class FileSet(ABC):
@@ -52,7 +53,14 @@ class FileSet(ABC):
 
     @abstractmethod
     def whole(self) -> DataFrame:
-        """One row per file, empty files included, in the schema of the files' kind."""
+        """One row per file, empty files included, in the schema of the files' kind.
+
+        `content` is null for a file that is too large for one value.
+        """
+
+    def with_sizes(self) -> DataFrame:
+        """Like `whole`, with each file's `size_bytes`."""
+        return self.whole().withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
     @abstractmethod
     def lines(self) -> DataFrame:
@@ -103,21 +111,28 @@ class PackedFiles(FileSet):
 
 
 class LooseFiles(FileSet):
-    """Ordinary files in a folder. A large file's lines are read by many tasks."""
+    """The named ordinary files of a folder. A large file's lines are read by many tasks.
+
+    The names are fixed from the start, so a file that lands during a load is neither read nor recorded by it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, kind: FileKind, entries: Sequence[filesystem.Entry]):
+    def __init__(self, spark: SparkSession, folder: str, kind: FileKind, names: Sequence[str]):
         self._spark = spark
         self._folder = folder
         self._kind = kind
-        self._entries = entries
+        self._names = names
 
     def names(self) -> DataFrame:
-        return self._listing(self._entries).select("file_name")
+        return literal_rows(self._spark, [(name,) for name in self._names], "file_name string")
 
     def whole(self) -> DataFrame:
-        schema = StructType.fromDDL(self._kind.schema)
-        empty = self._listing([entry for entry in self._entries if not entry.size]).withColumn("content", F.lit(b""))
-        return conform(stack([self._read("binaryFile"), empty]), schema)
+        return self.with_sizes().drop("size_bytes")
+
+    def with_sizes(self) -> DataFrame:
+        files = self._read("binaryFile").withColumnRenamed("length", "size_bytes")
+        fits = F.col("size_bytes") <= int(self._spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+        parts = [files.where(fits), files.where(~fits).drop("content"), self._empty_files(files)]
+        return conform(stack(parts), StructType.fromDDL(f"{self._kind.schema}, size_bytes bigint"))
 
     def lines(self) -> DataFrame:
         lines = self._read("text", lineSep="\n").select(
@@ -127,32 +142,31 @@ class LooseFiles(FileSet):
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("offset"),
         )
-        most_splits = sum(1 + entry.size // 2**22 for entry in self._entries)
-        return number_rows(lines, "line_no", most_splits, within=["file_name"]).where("line_text <> ''")
+        return number_rows(lines, "line_no", within=["file_name"]).where("line_text <> ''")
 
     def ending_in(self, endings: tuple[str, ...]) -> FileSet:
-        return self._only([entry for entry in self._entries if entry.name.endswith(endings)])
+        return self._only([name for name in self._names if name.endswith(endings)])
 
     def named(self, names: DataFrame) -> FileSet:
         # This collects part of a listing that is in memory already, and the other files are never opened.
-        wanted = {row.file_name for row in self.names().join(names, "file_name", "left_semi").collect()}
-        return self._only([entry for entry in self._entries if entry.name in wanted])
+        return self._only([row.file_name for row in self.names().join(names, "file_name", "left_semi").collect()])
 
-    def _only(self, entries: Sequence[filesystem.Entry]) -> FileSet:
-        return LooseFiles(self._spark, self._folder, self._kind, entries)
+    def _only(self, names: Sequence[str]) -> FileSet:
+        return LooseFiles(self._spark, self._folder, self._kind, names)
 
-    def _listing(self, entries: Sequence[filesystem.Entry]) -> DataFrame:
-        names = pa.array([entry.name for entry in entries], pa.string())
-        times = pa.array([entry.modified_ms * 1000 for entry in entries], pa.timestamp("us"))
-        return self._spark.createDataFrame(pa.table({"file_name": names, "landed_at": times}), _ARRIVAL)
+    def _empty_files(self, others: DataFrame) -> DataFrame:
+        """Spark's readers give no row for an empty file, so these are found by elimination."""
+        names = [row.file_name for row in self.names().join(others, "file_name", "left_anti").collect()]
+        times = [(name, filesystem.modified_ms(self._spark, f"{self._folder}/{name}")) for name in names]
+        return literal_rows(self._spark, times, "file_name string, modified_ms bigint").selectExpr(
+            "file_name", f"{_IN_UTC.format('modified_ms')} AS landed_at", "X'' AS content", "0L AS size_bytes"
+        )
 
     def _read(self, file_format: str, **options: str) -> DataFrame:
-        paths = [filesystem.literal_path(f"{self._folder}/{entry.name}") for entry in self._entries]
+        paths = [filesystem.literal_path(f"{self._folder}/{name}") for name in self._names]
         # Spark reports names percent-encoded, but leaves plus signs as they are.
         name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        landed_at = F.expr(
-            "timestampadd(MILLISECOND, unix_millis(_metadata.file_modification_time), TIMESTAMP_NTZ'1970-01-01')"
-        )
+        landed_at = F.expr(_IN_UTC.format("unix_millis(_metadata.file_modification_time)"))
         files = self._spark.read.load(paths, file_format, **options)
         return files.withColumns({"file_name": name, "landed_at": landed_at})
 
@@ -161,11 +175,10 @@ def staged_files(spark: SparkSession, stage_folder: str, kind: FileKind) -> File
     """The stage's files of one kind.
 
     A loose file's arrival time is its modification time in UTC. Names that start with a dot or an underscore
-    are taken for unfinished uploads and left out.
+    are taken for unfinished uploads and left out, and so are sub-folders.
     """
     packed = kind.packed_table(stage_folder)
     if filesystem.exists(spark, packed):
         return PackedFiles(spark.read.schema(kind.schema).parquet(filesystem.literal_path(packed)))
-    entries = filesystem.list_folder(spark, stage_folder)
-    landed = [entry for entry in entries if entry.is_file and not entry.name.startswith((".", "_"))]
-    return LooseFiles(spark, stage_folder, kind, landed).ending_in(kind.endings)
+    listing = spark.read.load(filesystem.literal_path(stage_folder), "binaryFile")
+    return LooseFiles(spark, stage_folder, kind, filesystem.scanned_names(listing)).ending_in(kind.endings)

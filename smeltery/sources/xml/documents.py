@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.sizing import spread
 from smeltery.sources.xml.parsing import first_fault
 
 LOADED = "loaded"
@@ -36,7 +37,7 @@ def triage(files: DataFrame, rescue: bool = True) -> DataFrame:
     With `rescue`, a file that parses once its envelope is cut away is recovered. Nothing else is repaired.
     """
     content = F.col("content")
-    faults = {"fault": parse_fault(content)}
+    faults = {"fault": F.when(content.isNull(), "too large for one document").otherwise(parse_fault(content))}
     outcome = F.when(F.isnull("fault"), LOADED)
     src = F.when(F.isnull("fault"), content)
     if rescue:
@@ -45,7 +46,7 @@ def triage(files: DataFrame, rescue: bool = True) -> DataFrame:
         outcome = outcome.when(F.isnull("cut_fault"), RECOVERED)
         src = src.when(F.isnull("cut_fault"), strip_envelope(content))
     verdicts = {"outcome": outcome.otherwise(QUARANTINED), "src": src}
-    return files.withColumns(faults).withColumns(verdicts).drop("cut_fault")
+    return spread(files, "file_name").withColumns(faults).withColumns(verdicts).drop("cut_fault")
 
 
 def usable_documents(triaged: DataFrame) -> DataFrame:

@@ -45,9 +45,14 @@ def resolved_fields() -> dict[str, Column]:
     return {field: F.coalesce(*candidates) for field, candidates in places.items()}
 
 
+def child_texts(documents: DataFrame) -> DataFrame:
+    """The place and the fields, as text, of every child element. A top-level record repeats once per child."""
+    return child_elements(documents).select(*RECORD_PLACE, *record_columns(resolved_fields()), "ingested_at")
+
+
 def flatten(documents: DataFrame) -> DataFrame:
-    """The flat row of every child element, so a top-level record repeats once per child."""
-    return with_numbers(child_elements(documents).select("file_name", *record_columns(resolved_fields()), "ingested_at"))
+    """`child_texts` with the numbers parsed, placed only by their file."""
+    return with_numbers(child_texts(documents).drop("record_tag", "record_pos"))
 
 
 def sales_records(documents: DataFrame) -> DataFrame:
@@ -56,9 +61,14 @@ def sales_records(documents: DataFrame) -> DataFrame:
     return with_numbers(record_elements(documents).select(*RECORD_PLACE, *record_columns(resolved_fields()), *others))
 
 
+def traced_children(documents: DataFrame) -> DataFrame:
+    """The rows of `flatten` with the `origin` that cleaning needs."""
+    return with_origin(with_numbers(child_texts(documents)), F.lit("xml"), *RECORD_PLACE)
+
+
 def traced_sales_records(documents: DataFrame) -> DataFrame:
     """`sales_records` with the `origin` that cleaning needs."""
-    return with_origin(sales_records(documents), F.lit("xml"), *RECORD_PLACE, "ingested_at")
+    return with_origin(sales_records(documents), F.lit("xml"), *RECORD_PLACE)
 
 
 def line_items(documents: DataFrame) -> DataFrame:
@@ -83,5 +93,5 @@ def _elements(documents: DataFrame, with_items: bool = False) -> DataFrame:
         item_paths=[path.split("/") for path in ITEM_FIELDS.values()] if with_items else [],
     )
     record, item = (", ".join(f"{field}: string" for field in fields) for fields in (RECORD_FIELDS, ITEM_FIELDS))
-    schema = f"record_tag string, record_pos int, own struct<{record}>, top struct<{record}>, items array<struct<{item}>>"
-    return expand_documents(documents, "src", generate, schema)
+    values = f"own struct<{record}>, top struct<{record}>, items array<struct<{item}>>"
+    return expand_documents(documents, "src", generate, f"record_tag string, record_pos int, {values}")

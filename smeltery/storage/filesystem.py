@@ -1,18 +1,9 @@
-"""Folder operations on any file system that the session's Hadoop configuration can reach."""
+"""Looking at any file system that the session's Hadoop configuration can reach."""
 
 import re
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-
-
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_file: bool
-    size: int
-    modified_ms: int
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,26 +12,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The folder's entries by name. Unlike Spark's file readers, this also finds empty files."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder, in order; none if the folder is missing."""
     system, location = _locate(spark, folder)
-    return sorted(
-        Entry(status.getPath().getName(), status.isFile(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-    )
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
 
+def scanned_names(scan: DataFrame) -> list[str]:
+    """The names of the files behind a scan, also of the empty ones that give it no row.
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create the folder and its parents if they are missing."""
+    They leave the JVM in one piece, where `DataFrame.inputFiles` makes a call per file.
+    """
+    paths = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
+    return [unquote(path.rpartition("/")[2]) for path in paths.split("\n") if path]
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under the folder."""
     system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    return system.getContentSummary(location).getLength()
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that does not exist yet."""
-    system, location = _locate(spark, source)
-    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Cannot move {source} to {target}")
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When the file was last changed, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
 
 
 def literal_path(path: str) -> str:

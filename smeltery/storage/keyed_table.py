@@ -1,88 +1,91 @@
 """Upserts and deletes that write only the rows they change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.dedup import Preference, keep_first
-from smeltery.storage.table import Table
-
-MAX_CHANGE_SETS = 32
+from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write
 
 
-class KeyedTable:
+class KeyedTable(TableFolder):
     """A table with one row per value of `key`, which is never null.
 
-    Every change is one atomic append of the changed rows, which hide the stored rows with the same keys. The
-    table is rewritten only when `max_change_sets` of them have piled up.
+    Its first write holds plain rows. Every later one holds only changed rows, which hide the stored rows with the
+    same keys.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: str, max_change_sets: int = MAX_CHANGE_SETS
+        self, spark: SparkSession, folder: str, schema: str, key: str, max_live_writes: int = MAX_LIVE_WRITES
     ):
+        super().__init__(spark, folder, max_live_writes)
         self.key = key
-        self.storage = Table(spark, folder, schema)
-        self.columns = self.storage.schema.names
-        self._change_schema = StructType.fromDDL(f"{schema}, _change_no int, _deleted boolean")
-        self._max_change_sets = max_change_sets
-
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return bool(self.storage.live_writes())
+        self._stored_schema = StructType.fromDDL(f"{schema}, _change_no int, _deleted boolean")
+        self.columns = self._stored_schema.names[:-2]
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = [write.folder for write in self.storage.live_writes()]
-        base = self.storage.scan(folders[:1])
-        if len(folders) <= 1:
-            return base
-        changes = self.storage.scan(folders[1:], self._change_schema)
-        changed = keep_first(changes, [self.key], [F.desc("_change_no")]).where("not _deleted")
-        untouched = base.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.select(self.columns).union(changed.select(self.columns))
+        return self._current(self.live_writes())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the given keys. When those are few, Spark finds them without a shuffle."""
         return self.read().join(keys.select(self.key), self.key, "left_semi")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def written_rows(self, after: int = 0) -> DataFrame:
+        """At least the rows stored since a version, be they current or not. This takes a plain scan of those writes."""
+        return self._stored(self.live_writes(after)).where("_deleted IS NOT TRUE").select(self.columns)
+
+    def upsert(self, rows: DataFrame, progress: Progress = ()) -> None:
         """Store `rows`, one per key, in place of whatever their keys held."""
-        self._apply(rows.withColumn("_deleted", F.lit(False)))
+        self._apply(rows.withColumn("_deleted", F.lit(False)), progress)
 
-    def merge(self, rows: DataFrame, preference: Preference) -> None:
+    def merge(self, rows: DataFrame, preference: Preference, progress: Progress = ()) -> None:
         """Keep for each key the preferred row among the stored one and `rows`.
 
         The outcome is the same in whatever order and grouping rows are merged, and however often.
         """
-        self.upsert(self.improvements(rows, preference))
+        self.upsert(self.improvements(rows, preference), progress)
 
     def improvements(self, rows: DataFrame, preference: Preference) -> DataFrame:
-        """The rows that `merge` would store: each key's best, if its key is new or it beats the stored row."""
-        best = keep_first(rows.select(self.columns), [self.key], preference.order())
-        if not self.exists():
-            return best
+        """The rows that `merge` would store: each key's best, if its key is new or it beats the stored row.
+
+        `replaced` is added: the rank of that stored row, or null for a new key.
+        """
+        best = keep_first(rows, [self.key], preference.order())
         rank = preference.rank()
-        rivals = self.rows_for(rows.select(self.key).distinct()).select(self.key, rank.alias("_rival"))
-        wins = F.col("_rival").isNull() | (rank < F.col("_rival"))
-        return best.join(rivals, self.key, "left").where(wins).select(self.columns)
+        if not self.exists():
+            return best.withColumn("replaced", F.when(F.lit(False), rank))
+        rivals = self.rows_for(rows.select(self.key).distinct()).select(self.key, rank.alias("replaced"))
+        return best.join(rivals, self.key, "left").where(F.isnull("replaced") | (rank < F.col("replaced")))
 
-    def synchronize(self, keys: DataFrame, rows: DataFrame) -> None:
+    def synchronize(self, keys: DataFrame, rows: DataFrame, progress: Progress = ()) -> None:
         """Make the table hold exactly `rows` for the given `keys`, by inserting, updating and deleting."""
         whole_row = F.struct(*self.columns)
         old = self.rows_for(keys).select(self.key, whole_row.alias("_old"))
         new = rows.select(*self.columns, F.lit(True).alias("_wanted"))
         paired = new.join(old, self.key, "full").withColumn("_deleted", F.isnull("_wanted"))
-        self._apply(paired.where(F.col("_deleted") | ~whole_row.eqNullSafe(F.col("_old"))))
-
-    def compact(self) -> None:
-        """Rewrite the table as plain rows, with all changes applied."""
-        self.storage.replace(self.read())
-
-    def _apply(self, changes: DataFrame) -> None:
-        change_no = len(self.storage.live_writes())
-        if change_no == 0:
-            self.storage.replace(changes.where("not _deleted").select(self.columns))
-            return
-        self.storage.append(changes.select(*self.columns, F.lit(change_no).alias("_change_no"), "_deleted"))
-        if change_no >= self._max_change_sets:
-            self.compact()
+        self._apply(paired.where(F.col("_deleted") | ~whole_row.eqNullSafe(F.col("_old"))), progress)
+
+    def _apply(self, changes: DataFrame, progress: Progress) -> None:
+        version = self.version()
+        numbered = changes.selectExpr(*self.columns, f"{version + 1} AS _change_no", "_deleted")
+        self._commit(numbered, replace=version == 0, progress=progress)
+
+    def _combined(self, writes: Sequence[Write]) -> DataFrame:
+        return self._current(writes) if writes[0].first == 1 else self._last_changes(writes)
+
+    def _current(self, writes: Sequence[Write]) -> DataFrame:
+        base, changes = self._stored(writes[:1]).select(self.columns), writes[1:]
+        if not changes:
+            return base
+        untouched = base.join(self._stored(changes).select(self.key), self.key, "left_anti")
+        return self._last_changes(changes).where("NOT _deleted").select(self.columns).unionByName(untouched)
+
+    def _last_changes(self, writes: Sequence[Write]) -> DataFrame:
+        changes = self._stored(writes)
+        return changes if len(writes) == 1 else keep_first(changes, [self.key], [F.desc("_change_no")])
+
+    def _stored(self, writes: Sequence[Write]) -> DataFrame:
+        return self._scan([write.folder for write in writes], self._stored_schema)

@@ -1,6 +1,6 @@
 """A table that is loaded from files, each file exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from smeltery.operators.relational import stack
 from smeltery.sources.stage import FileSet
 from smeltery.storage import filesystem
-from smeltery.storage.table import Table
+from smeltery.storage.table import MAX_LIVE_WRITES, TableFolder, Write
 
 SECTION = "section"
 ROWS = "rows"
@@ -17,44 +17,46 @@ REJECTS = "rejects"
 FILES = "files"
 
 
-class LoadTable:
+class LoadTable(TableFolder):
     """Loaded rows, rejected input and the record of loaded files, kept in step.
 
     They are sections of one table: sub-folders that a single Spark job writes, each with its own schema. So
     the input is parsed once, and a file is either in all of them or, after a stopped load, in none.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]):
-        self.storage = Table(spark, folder)
-        self._schemas = {**schemas, FILES: "file_name string"}
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, str], max_live_writes: int = MAX_LIVE_WRITES
+    ):
+        super().__init__(spark, folder, max_live_writes)
+        self.schemas = {**schemas, FILES: "file_name string"}
 
-    def read(self, section: str = ROWS) -> DataFrame:
-        """One section: the loaded rows by default."""
-        folders = [f"{write.folder}/{SECTION}={section}" for write in self.storage.live_writes()]
-        written = [folder for folder in folders if filesystem.exists(self.storage.spark, folder)]
-        return self.storage.scan(written, StructType.fromDDL(self._schemas[section]))
+    def read(self, section: str = ROWS, after: int = 0) -> DataFrame:
+        """One section, by default the loaded rows; with `after`, at least what was loaded since that version."""
+        return self._section(self.live_writes(after), section)
 
     def load(self, files: FileSet, parse: Callable[[FileSet], DataFrame], reset: bool = False) -> None:
         """Append the files whose names were never loaded; with `reset`, forget earlier loads and take all.
 
         `parse` turns files into rows with a `SECTION` column that says where each belongs.
         """
-        if not reset and self.storage.live_writes():
+        if not reset and self.exists():
             files = files.without(self.read(FILES))
             if files.names().isEmpty():
                 return
-        self._write(parse(files), files.names(), reset)
+        self._store(parse(files), files.names(), reset)
 
     def adopt(self, rows: DataFrame) -> None:
         """Start a new table from rows loaded by other means, so that their files count as loaded."""
-        if not self.storage.live_writes():
-            self._write(rows.withColumn(SECTION, F.lit(ROWS)), rows.select("file_name").distinct(), reset=True)
+        if not self.exists():
+            self._store(rows.withColumn(SECTION, F.lit(ROWS)), rows.select("file_name").distinct(), reset=True)
 
-    def compact(self) -> None:
-        """Rewrite many small loads as one."""
-        sections = stack(self.read(name).withColumn(SECTION, F.lit(name)) for name in self._schemas)
-        self.storage.replace(sections, partition_by=SECTION)
+    def _store(self, parsed: DataFrame, names: DataFrame, reset: bool) -> None:
+        self._commit(stack([parsed, names.withColumn(SECTION, F.lit(FILES))]), replace=reset, partition_by=SECTION)
 
-    def _write(self, parsed: DataFrame, names: DataFrame, reset: bool) -> None:
-        write = self.storage.replace if reset else self.storage.append
-        write(stack([parsed, names.withColumn(SECTION, F.lit(FILES))]), partition_by=SECTION)
+    def _combined(self, writes: Sequence[Write]) -> DataFrame:
+        return stack(self._section(writes, name).withColumn(SECTION, F.lit(name)) for name in self.schemas)
+
+    def _section(self, writes: Sequence[Write], section: str) -> DataFrame:
+        folders = [f"{write.folder}/{SECTION}={section}" for write in writes]
+        written = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        return self._scan(written, StructType.fromDDL(self.schemas[section]))

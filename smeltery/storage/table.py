@@ -1,11 +1,14 @@
 """A Parquet table that is replaced or appended to atomically.
 
-Each write goes to a new numbered folder, such as `00000007-append`, and counts once Spark has put its
-`_SUCCESS` marker there. Readers take the last finished `replace` and the appends after it. A stopped write is
-thus invisible and can simply be run again, and a DataFrame read earlier stays valid. One writer at a time.
+Writes are numbered, and each goes to a new folder named for the range of writes that it stands for:
+`00000007-00000007` is an append, and `00000001-00000008` takes the place of all before it. A folder counts once
+Spark has put its `_SUCCESS` marker there. A stopped write is thus invisible and can simply be run again, and a
+DataFrame read earlier stays valid. One writer at a time.
 """
 
+import logging
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,77 +18,144 @@ from pyspark.sql.types import StructType
 from smeltery.operators.relational import conform
 from smeltery.storage import filesystem
 
-_WRITE_FOLDER = re.compile(r"(\d+)-(replace|append)(?:-(.+))?")
+MAX_LIVE_WRITES = 32
+
+Progress = tuple[int, ...]
+"""How far a writer had read each of its inputs. It is part of the folder's name, so it commits with the rows."""
+
+_WRITE_FOLDER = re.compile(r"(?P<first>\d+)-(?P<number>\d+)(?P<progress>(?:_\d+)*)")
+_log = logging.getLogger(__name__)
 
 
 class Write(NamedTuple):
-    """One write to a table. Its label, if any, names the input that it came from."""
+    """A folder that holds the outcome of the writes from `first` to `number`."""
 
+    first: int
     number: int
-    mode: str
-    label: str | None
+    progress: Progress
     folder: str
 
 
-class Table:
-    """The table in `folder`. With a declared `schema`, it reads as empty before its first write."""
+class TableFolder(ABC):
+    """The writes under `folder`, which every kind of table is made of.
+
+    When more than `max_live_writes` pile up, as under a stream, the small ones are rewritten as one.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, max_live_writes: int = MAX_LIVE_WRITES):
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def replace(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> Write:
-        """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._write(rows, "replace", label, partition_by)
-
-    def append(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> Write:
-        """Add `rows`, leaving the stored files as they are."""
-        return self._write(rows, "append", label, partition_by)
-
-    def delete(self, condition: Column) -> None:
-        """Remove the rows for which `condition` is true; those where it is null stay."""
-        self.replace(self.read().where(~condition.eqNullSafe(True)))
+        self._max_live_writes = max_live_writes
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.scan([write.folder for write in self.live_writes()])
 
-    def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        """Read some of the table's folders."""
-        schema = schema or self.schema
-        if folders:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*map(filesystem.literal_path, folders))
-        if schema:
-            return conform(self.spark.range(0).drop("id"), schema)
-        raise FileNotFoundError(f"No table has been written to {self.folder}")
+    def exists(self) -> bool:
+        """Whether a write has finished."""
+        return bool(self.live_writes())
+
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return max((write.number for write in self.live_writes()), default=0)
 
-    def live_writes(self) -> list[Write]:
-        """The finished writes that make up the table, oldest first."""
+    def progress(self) -> Progress:
+        """The progress that was last recorded; empty if none was."""
+        live = self.live_writes()
+        return live[-1].progress if live else ()
+
+    def live_writes(self, after: int = 0) -> list[Write]:
+        """The finished writes that make up the table, oldest first; with `after`, those that version lacked."""
         live = []
-        for write in reversed(self._all_writes()):
-            if filesystem.exists(self.spark, f"{write.folder}/_SUCCESS"):
+        for write in self._newest_first():
+            hidden = live and write.number >= live[-1].first
+            if write.number > after and not hidden and filesystem.exists(self.spark, f"{write.folder}/_SUCCESS"):
                 live.append(write)
-                if write.mode == "replace":
-                    break
         return live[::-1]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, for a retention job to remove once no reader needs them."""
-        live = set(self.live_writes())
+        live = self.live_writes()
         newest = max((write.number for write in live), default=0)
-        return [write.folder for write in self._all_writes() if write not in live and write.number < newest]
+        return sorted(write.folder for write in self._newest_first() if write not in live and write.number < newest)
 
-    def _all_writes(self) -> list[Write]:
-        if not filesystem.exists(self.spark, self.folder):
-            return []
-        names = (_WRITE_FOLDER.fullmatch(entry.name) for entry in filesystem.list_folder(self.spark, self.folder))
-        return [Write(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names if name]
+    @abstractmethod
+    def _combined(self, writes: Sequence[Write]) -> DataFrame:
+        """What one write must hold to stand for these consecutive ones."""
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: str | None) -> Write:
-        number = max((write.number for write in self._all_writes()), default=0) + 1
-        folder = f"{self.folder}/{number:08d}-{mode}" + (f"-{label}" if label else "")
+    def _scan(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        if folders:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(*map(filesystem.literal_path, folders))
+        if schema:
+            return conform(self.spark.range(0).drop("id"), schema)
+        raise FileNotFoundError(f"No table has been written to {self.folder}")
+
+    def _commit(self, rows: DataFrame, replace: bool, progress: Progress = (), partition_by: str | None = None) -> None:
+        live = self.live_writes()
+        number = max((write.number for write in self._newest_first()), default=0) + 1
+        progress = progress or (live[-1].progress if live else ())
+        self._write(rows, 1 if replace else number, number, progress, partition_by)
+        if not replace and len(live) >= self._max_live_writes:
+            tail = self._small_tail(live)
+            self._write(self._combined(tail), tail[0].first, tail[-1].number, tail[-1].progress, partition_by)
+
+    def _small_tail(self, writes: Sequence[Write]) -> Sequence[Write]:
+        """The writes to combine: from the oldest that the later ones outweigh, so large ones are rarely rewritten."""
+        sizes = [filesystem.total_size(self.spark, write.folder) for write in writes]
+        outweighed = (place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :]))
+        return writes[next(outweighed, -2) :]
+
+    def _newest_first(self) -> list[Write]:
+        writes = [
+            Write(
+                int(name["first"]),
+                int(name["number"]),
+                tuple(map(int, name["progress"].split("_")[1:])),
+                f"{self.folder}/{name[0]}",
+            )
+            for name in map(_WRITE_FOLDER.fullmatch, filesystem.list_names(self.spark, self.folder))
+            if name
+        ]
+        return sorted(writes, key=lambda write: (-write.number, write.first))
+
+    def _write(self, rows: DataFrame, first: int, number: int, progress: Progress, partition_by: str | None) -> None:
+        folder = f"{self.folder}/{first:08d}-{number:08d}" + "".join(f"_{step}" for step in progress)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="errorifexists", partitionBy=partition_by)
-        return Write(number, mode, label, folder)
+        _log.info("Wrote %s", folder)
+
+
+class Table(TableFolder):
+    """A bag of rows. With a declared `schema`, it reads as empty before its first write."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        max_live_writes: int = MAX_LIVE_WRITES,
+    ):
+        super().__init__(spark, folder, max_live_writes)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def read(self, after: int = 0) -> DataFrame:
+        """The table as it is now; with `after`, at least the rows written since that version."""
+        return self._combined(self.live_writes(after))
+
+    def replace(self, rows: DataFrame, progress: Progress = ()) -> None:
+        """Make `rows` the whole table. They may be computed from the table itself."""
+        self._commit(rows, replace=True, progress=progress)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, leaving the stored ones as they are."""
+        self._commit(rows, replace=False)
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows for which `condition` is true; those where it is null stay. No match, no rewrite."""
+        rows = self.read()
+        if not rows.where(condition).isEmpty():
+            self.replace(rows.where(~condition.eqNullSafe(True)))
+
+    def _combined(self, writes: Sequence[Write]) -> DataFrame:
+        return self._scan([write.folder for write in writes], self.schema)

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.session import scratch_folder
+from smeltery.storage import filesystem
 from smeltery.storage.table import Table
 
+LAYERS = ("bronze", "silver", "gold", "quarantine", "audit", "export")
+
 
 class Warehouse:
     """Tables named like `silver/orders` under `root`; without a root, under a new shared scratch folder."""
@@ -19,6 +22,10 @@ class Warehouse:
         """Where the named table lies."""
         return f"{self.root}/{name}"
 
+    def table_names(self) -> list[str]:
+        """The tables that have a folder in one of the `LAYERS`."""
+        return [f"{layer}/{name}" for layer in LAYERS for name in filesystem.list_names(self.spark, self.folder(layer))]
+
     def table(self, name: str) -> Table:
         """The named table, which need not exist yet."""
         return Table(self.spark, self.folder(name), self._known_schemas.get(name))

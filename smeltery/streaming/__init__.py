@@ -2,7 +2,7 @@
 
 A `follow_*` function starts a stream over a live folder and keeps tables of a warehouse current. Without an
 `interval`, it handles what has arrived and stops; either way it resumes from its saved progress. The matching
-`stream_*` job backfills a new warehouse by replaying stored tables through that stream.
+`stream_*` job waits for that stream to end and returns its table.
 
 There are no watermarks, because corrections arrive months late and none may be dropped.
 """

@@ -14,74 +14,89 @@ from smeltery.plans.gold.lookups import ORDER
 from smeltery.plans.silver.layer import silver_of
 from smeltery.plans.silver.transactions import LATEST_COPY
 from smeltery.plans.silver.upserts import ROW_KEY, keyed_transactions
-from smeltery.sources.feeds import TRANSACTIONS
 from smeltery.storage.keyed_table import KeyedTable
 from smeltery.storage.table import Table
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.replay import DELIVERIES, replay_raw
 from smeltery.streaming.runtime import raw_streams, start
 
 _GROUP = ("order_date", "channel", "currency")
 _TOTALS = f"order_date date, channel string, currency string, n_sales bigint, n_amounts bigint, total_amount {MONEY}"
+_CHANNELS = "order_id string, channel string"
 _COUNTED = (
-    f"{ROW_KEY} binary, ingested_at timestamp_ntz, order_id string, order_date date, currency string, amount double"
+    f"{ROW_KEY} binary, ingested_at timestamp_ntz, order_id string, order_date date, currency string, amount double, "
+    "replaced_order_id string, replaced_order_date date"
 )
 
 
 class ChannelSales:
-    """The stored totals, and the sales that they count."""
+    """The stored totals, the sales that they count, and the channel that each order is counted under."""
 
     def __init__(self, warehouse: Warehouse):
         self.totals = Table(warehouse.spark, warehouse.folder("gold/channel_sales"), _TOTALS)
         self.counted = KeyedTable(warehouse.spark, warehouse.folder("gold/channel_sales_counted"), _COUNTED, ROW_KEY)
+        self.channels = Table(warehouse.spark, warehouse.folder("gold/order_channels"), _CHANNELS)
 
     def read(self) -> DataFrame:
         """`n_sales` and `total_amount` per order date, channel and currency."""
-        total = F.when(F.col("n_amounts") > 0, F.col("total_amount"))
-        return self.totals.read().select(*_GROUP, "n_sales", total.alias("total_amount"))
-
-    def apply(self, copies: DataFrame, batch_no: int, orders: DataFrame) -> None:
-        """Count one batch of keyed transactions.
-
-        The totals are written first and labelled with the batch. A replay thus either finds nothing written, or
-        finds the label and only finishes the second write.
-        """
-        label = f"batch{batch_no}"
-        winners = self.counted.improvements(copies, LATEST_COPY).persist()
-        try:
-            if label not in [write.label for write in self.totals.live_writes()]:
-                moves = stack([_signed(winners, 1), _signed(self.counted.rows_for(winners), -1)])
-                channels = ORDER.choose(orders.join(winners.select("order_id").distinct(), "order_id", "left_semi"))
-                changes = _summed(moves, "order_id", "order_date", "currency").join(channels, "order_id", "left")
-                self.totals.replace(_summed(stack([self.totals.read(), changes]), *_GROUP).where("n_sales > 0"), label)
-            self.counted.upsert(winners)
-        finally:
-            winners.unpersist()
+        return self.totals.read().drop("n_amounts")
+
+    def apply(self, copies: DataFrame, batch_no: int) -> None:
+        """Count one batch of keyed transactions. Both writes record the batch, so a replay skips what is done."""
+        done = (batch_no,)
+        if self.counted.progress() != done:
+            replaced = {f"replaced_{column}": F.col(f"replaced.{column}") for column in LATEST_COPY.smallest}
+            self.counted.upsert(self.counted.improvements(copies, LATEST_COPY).withColumns(replaced), done)
+        if self.totals.progress() != done:
+            moves = _moves(self.counted.written_rows(after=self.counted.version() - 1))
+            channels = self.channels.read().join(moves.select("order_id").distinct(), "order_id", "left_semi")
+            changes = _summed(moves, "order_id", "order_date", "currency").join(channels, "order_id", "left")
+            totals = _summed(stack([self.totals.read(), changes]), *_GROUP).where("n_sales > 0")
+            unless_no_amounts = F.when(F.col("n_amounts") > 0, F.col("total_amount"))
+            self.totals.replace(totals.withColumn("total_amount", unless_no_amounts), done)
 
 
 def follow_channel_sales(
     folder: str, warehouse: Warehouse, orders: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `ChannelSales` current from raw transactions, given clean `orders` that do not change."""
-    sales = ChannelSales(warehouse)
-    copies = keyed_transactions(raw_streams(warehouse.spark, folder)).select(sales.counted.columns)
-    return start(copies, lambda batch, batch_no: sales.apply(batch, batch_no, orders), sales.totals, interval)
-
-
-def stream_sales_by_channel(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the raw transactions into daily sales per channel, counting resent sales once."""
-    orders = silver_of(spark, folder).table("orders")
-
-    def follow(inbox: str, warehouse: Warehouse) -> StreamingQuery:
-        return follow_channel_sales(inbox, warehouse, orders)
+    """Keep `ChannelSales` current from raw transactions.
 
-    return ChannelSales(replay_raw(spark, folder, [TRANSACTIONS], follow, deliveries)).read()
-
-
-def _signed(sales: DataFrame, sign: int) -> DataFrame:
-    amount = to_money(F.col("amount") * sign)
-    return sales.withColumns(
-        {"n_sales": F.lit(sign), "n_amounts": F.when(amount.isNull(), 0).otherwise(sign), "total_amount": amount}
+    The clean `orders` are read on the first start only, so that a sale is always subtracted where it was added.
+    """
+    sales = ChannelSales(warehouse)
+    if not sales.channels.exists():
+        sales.channels.replace(ORDER.choose(orders).select("order_id", "channel"))
+    copies = keyed_transactions(raw_streams(warehouse.spark, folder))
+    needed = copies.select([column for column in copies.columns if column in sales.counted.columns])
+    return start(needed, sales.apply, sales.totals, interval)
+
+
+def stream_sales_by_channel(
+    spark: SparkSession,
+    folder: str,
+    output_root: str | None = None,
+    interval: str | None = None,
+    orders_folder: str | None = None,
+) -> DataFrame:
+    """Stream the raw transactions into daily sales per channel, counting resent sales once.
+
+    The orders are read once, from `orders_folder` or else from the transactions' own folder.
+    """
+    warehouse = Warehouse(spark, output_root)
+    orders = silver_of(spark, orders_folder or folder).table("orders")
+    follow_channel_sales(folder, warehouse, orders, interval).awaitTermination()
+    return ChannelSales(warehouse).read()
+
+
+def _moves(winners: DataFrame) -> DataFrame:
+    """Each winning copy counted in, and the copy that it replaces, if any, counted out."""
+    entries = winners.selectExpr(
+        "stack(2, 1, order_id, order_date, -1, replaced_order_id, replaced_order_date) AS (sign, order_id, order_date)",
+        "currency",
+        "amount",
+    )
+    sign, amount = F.col("sign"), to_money(F.col("sign") * F.col("amount"))
+    return entries.where("order_id IS NOT NULL").withColumns(
+        {"n_sales": sign, "n_amounts": F.when(amount.isNull(), 0).otherwise(sign), "total_amount": amount}
     )
 
 

@@ -5,23 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.plans.silver import orders
-from smeltery.plans.silver.upserts import MergedSilver
-from smeltery.sources.feeds import ORDERS_A, ORDERS_C, TRANSACTIONS
+from smeltery.plans.silver.transactions import LATEST_COPY
+from smeltery.plans.silver.upserts import MergedSilver, keyed_transactions
 from smeltery.storage.keyed_table import KeyedTable
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.replay import DELIVERIES, replay_raw
 from smeltery.streaming.runtime import raw_streams, start
 
 
 def follow_transactions(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Merge raw transactions into `MergedSilver`. The table is the only state, and merging twice is harmless."""
-    silver = MergedSilver(warehouse)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        silver.merge("transactions", {TRANSACTIONS: batch}.get)
-
-    records = raw_streams(warehouse.spark, folder)(TRANSACTIONS)
-    return start(records, merge, silver.keyed("transactions").storage, interval)
+    table = MergedSilver(warehouse).keyed("transactions")
+    copies = keyed_transactions(raw_streams(warehouse.spark, folder))
+    return start(copies, lambda batch, _: table.merge(batch, LATEST_COPY), table, interval)
 
 
 def order_status(clean_orders: DataFrame) -> DataFrame:
@@ -44,15 +39,22 @@ def follow_orders(folder: str, warehouse: Warehouse, interval: str | None = None
     """Aggregate both clients' orders in the state store, and upsert only the orders that a batch touched."""
     table = order_status_table(warehouse)
     status = order_status(orders.clean_orders(orders.stack_orders(raw_streams(warehouse.spark, folder))))
-    return start(status, lambda changed, _: table.upsert(changed), table.storage, interval, "update")
+    return start(status, lambda changed, _: table.upsert(changed), table, interval, "update")
 
 
-def stream_transactions_dedup(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_transactions_dedup(
+    spark: SparkSession, folder: str, output_root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream the raw transactions into the clean table, the latest copy of each sale winning."""
-    warehouse = replay_raw(spark, folder, [TRANSACTIONS], follow_transactions, deliveries)
+    warehouse = Warehouse(spark, output_root)
+    follow_transactions(folder, warehouse, interval).awaitTermination()
     return MergedSilver(warehouse).table("transactions")
 
 
-def stream_order_status(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, folder: str, output_root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream both clients' orders into a table of each order's current status."""
-    return order_status_table(replay_raw(spark, folder, [ORDERS_A, ORDERS_C], follow_orders, deliveries)).read()
+    warehouse = Warehouse(spark, output_root)
+    follow_orders(folder, warehouse, interval).awaitTermination()
+    return order_status_table(warehouse).read()

@@ -13,7 +13,6 @@ from smeltery.sources.xml.documents import quarantined_files, triage, usable_doc
 from smeltery.sources.xml.extraction import flatten
 from smeltery.storage.load_table import REJECTS, ROWS, SECTION, LoadTable
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.replay import DELIVERIES, replay_stage
 from smeltery.streaming.runtime import follow_stage
 
 
@@ -25,7 +24,7 @@ def follow_csv_feed(
     def load(files: FileSet) -> None:
         load_csv_feed(files, feed, warehouse, load_time())
 
-    return follow_stage(stage_folder, CSV, load, bronze_table(warehouse, feed).storage, interval)
+    return follow_stage(stage_folder, CSV, load, bronze_table(warehouse, feed), interval)
 
 
 def flat_table(warehouse: Warehouse) -> LoadTable:
@@ -43,14 +42,22 @@ def follow_xml_files(stage_folder: str, warehouse: Warehouse, interval: str | No
         sections = {ROWS: flatten(usable_documents(triaged)), REJECTS: quarantined_files(triaged)}
         return stack(rows.withColumn(SECTION, F.lit(name)) for name, rows in sections.items())
 
-    return follow_stage(stage_folder, XML, lambda files: table.load(files, route), table.storage, interval)
+    return follow_stage(stage_folder, XML, lambda files: table.load(files, route), table, interval)
 
 
-def stream_ingest(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the staged payment files into Bronze, each once, across restarts."""
-    return bronze_table(replay_stage(spark, folder, CSV, follow_csv_feed, deliveries), PAYMENTS).read()
+def stream_ingest(
+    spark: SparkSession, folder: str, output_root: str | None = None, interval: str | None = None, feed: Feed = PAYMENTS
+) -> DataFrame:
+    """Stream the staged files of a CSV feed, by default the payments, into Bronze, each once, across restarts."""
+    warehouse = Warehouse(spark, output_root)
+    follow_csv_feed(folder, warehouse, interval, feed).awaitTermination()
+    return bronze_table(warehouse, feed).read()
 
 
-def stream_xml_flatten(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_xml_flatten(
+    spark: SparkSession, folder: str, output_root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream the staged XML files into flat rows, setting bad files aside."""
-    return flat_table(replay_stage(spark, folder, XML, follow_xml_files, deliveries)).read()
+    warehouse = Warehouse(spark, output_root)
+    follow_xml_files(folder, warehouse, interval).awaitTermination()
+    return flat_table(warehouse).read()

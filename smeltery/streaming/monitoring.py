@@ -9,7 +9,6 @@ from smeltery.functions.text import is_blank
 from smeltery.sources.feeds import TRANSACTIONS
 from smeltery.storage.table import Table
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.replay import DELIVERIES, replay_raw
 from smeltery.streaming.runtime import raw_streams, start
 
 SCHEMA = (
@@ -41,6 +40,10 @@ def follow_quality(folder: str, warehouse: Warehouse, interval: str | None = Non
     return start(days, lambda rows, _: table.replace(rows), table, interval, "complete")
 
 
-def stream_quality_by_day(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_quality_by_day(
+    spark: SparkSession, folder: str, output_root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream the raw transactions into daily counts of missing ids, bad dates and doubtful amounts."""
-    return daily_quality_table(replay_raw(spark, folder, [TRANSACTIONS], follow_quality, deliveries)).read()
+    warehouse = Warehouse(spark, output_root)
+    follow_quality(folder, warehouse, interval).awaitTermination()
+    return daily_quality_table(warehouse).read()

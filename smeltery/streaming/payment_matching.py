@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.text import fingerprint, is_blank
 from smeltery.operators.dedup import Preference
 from smeltery.operators.relational import stack
-from smeltery.operators.skew import grid_join, plan_splits, salted_join
+from smeltery.operators.skew import grid_join, rows_with_keys
+from smeltery.session import materialize
 from smeltery.sources.feeds import PAYMENTS, TRANSACTIONS
 from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
 from smeltery.storage.table import Table
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.replay import DELIVERIES, replay_raw
 from smeltery.streaming.runtime import raw_streams, start
 
 WINDOW_DAYS = 30
@@ -59,11 +59,10 @@ class PaymentMatches:
 
     def apply(self, batch: DataFrame) -> None:
         """Match a batch of `sightings` with each other and with all earlier ones. A repeat changes no match."""
-        earlier = self._spans.read()
-        new = self._spans.scan([self._spans.append(_merge_spans(batch)).folder])
-        splits = plan_splits(earlier, ["order_id"])["order_id"]
-        touched = new.select("order_id").distinct()
-        earlier = salted_join(earlier, touched, on=["order_id"], how="left_semi", splits=splits, spread_by=["id"])
+        earlier, version = self._spans.read(), self._spans.version()
+        self._spans.append(_merge_spans(batch))
+        new = self._spans.read(after=version)
+        earlier = rows_with_keys(earlier, new, "order_id", spread_by=["id"])
 
         # New payments meet new sales from the sales' side only, so no pair is built twice.
         known = _merge_spans(stack([earlier, new.where("not is_sale")]))
@@ -76,19 +75,23 @@ class PaymentMatches:
             right_id="partner.id",
             rows_per_split=self._spans_per_split,
         )
-        self.matches.merge(_within_window(pairs), Preference(smallest=("matched_at",)))
+        self.matches.merge(materialize(_within_window(pairs)), Preference(smallest=("matched_at",)))
 
 
 def follow_payments(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep `PaymentMatches` current from raw transactions and payments."""
     stored = PaymentMatches(warehouse)
     both_feeds = sightings(raw_streams(warehouse.spark, folder))
-    return start(both_feeds, lambda batch, _: stored.apply(batch), stored.matches.storage, interval)
+    return start(both_feeds, lambda batch, _: stored.apply(batch), stored.matches, interval)
 
 
-def stream_payment_match(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_payment_match(
+    spark: SparkSession, folder: str, output_root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream transactions and payments, matching those of one order that were loaded within 30 days of each other."""
-    return PaymentMatches(replay_raw(spark, folder, [TRANSACTIONS, PAYMENTS], follow_payments, deliveries)).read()
+    warehouse = Warehouse(spark, output_root)
+    follow_payments(folder, warehouse, interval).awaitTermination()
+    return PaymentMatches(warehouse).read()
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

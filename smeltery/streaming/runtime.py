@@ -10,7 +10,7 @@ from smeltery.sources.feeds import Feed
 from smeltery.sources.raw import FeedRows, raw_table_path, ready_to_clean
 from smeltery.sources.stage import FileKind, FileSet, LooseFiles, PackedFiles
 from smeltery.storage import filesystem
-from smeltery.storage.table import Table
+from smeltery.storage.table import TableFolder
 
 # By default Spark would skip, without a word, files that were modified a week before the newest one it has seen.
 _SOURCE_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
@@ -19,7 +19,7 @@ _SOURCE_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    target: Table,
+    target: TableFolder,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -42,7 +42,7 @@ def raw_streams(spark: SparkSession, folder: str) -> FeedRows:
 
 
 def follow_stage(
-    stage_folder: str, kind: FileKind, load: Callable[[FileSet], object], target: Table, interval: str | None
+    stage_folder: str, kind: FileKind, load: Callable[[FileSet], object], target: TableFolder, interval: str | None
 ) -> StreamingQuery:
     """Pass newly landed files of one kind, packed or loose, to `load`.
 
@@ -56,19 +56,23 @@ def follow_stage(
         return start(bundles, lambda batch, _: load(PackedFiles(batch)), target, interval)
 
     def load_listed(batch: DataFrame, _: int) -> None:
-        # At most maxFilesPerTrigger files, which Spark lists more than once if a name holds a bracket.
-        entries = sorted(filesystem.Entry(*row) for row in batch.distinct().collect())
-        load(LooseFiles(spark, stage_folder, kind, entries).ending_in(kind.endings))
+        # At most maxFilesPerTrigger names, which Spark lists more than once if they hold a bracket.
+        names = sorted({row.file_name for row in batch.collect()})
+        load(LooseFiles(spark, stage_folder, kind, names).ending_in(kind.endings))
 
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(filesystem.literal_path(stage_folder), **_SOURCE_OPTIONS)
-        .select(F.substring_index("path", "/", -1), F.lit(True), "length", F.unix_millis("modificationTime"))
+        .select(F.substring_index("path", "/", -1).alias("file_name"))
     )
     return start(listing, load_listed, target, interval)
 
 
-def _parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def _parquet_stream(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    if not filesystem.exists(spark, table):
+        raise FileNotFoundError(f"There is no table at {table}")
+    # A table may be a single file, which a stream accepts only as a glob pattern.
+    parent, _, name = filesystem.literal_path(table).rpartition("/")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_SOURCE_OPTIONS)
-    return reader.parquet(filesystem.literal_path(folder))
+    return reader.parquet(f"{parent}/{{{name}}}")

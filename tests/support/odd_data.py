@@ -106,6 +106,7 @@ def tables(seed):
     """Rows for every input table."""
     dice = random.Random(seed)
     raw = {f"raw_{feed.name}": _raw_rows(dice, feed, 500 if feed is TRANSACTIONS else 90) for feed in ALL_FEEDS}
+    raw["raw_customers_c"] += [{field: field} for field in CUSTOMERS_C.fields] + [{"email": "Email"}]
     sales = raw["raw_transactions"][:60]
     csv_names = [ending for feed in CSV_FEEDS for ending in feed.endings] * 3 + ["customer.csv", "unknown.csv"]
     landed_csv = _files(dice, [(name, _csv_text(dice, name)) for name in csv_names] + [("Orders.csv", "")])
@@ -186,8 +187,9 @@ def _xml_text(dice, sales):
 
     def item(sale):
         currency = f' currency="{sale["currency"]}"' if sale["currency"] else ""
-        fields = leaf("SKU", sale["sku"]) + leaf("Description", sale["description"]) + leaf("Quantity", sale["quantity"])
-        return f"<Item>{fields}{leaf('UnitPrice', sale['unit_price'], currency)}</Item>"
+        product = leaf("SKU", sale["sku"]) + leaf("Description", sale["description"])
+        numbers = leaf("Quantity", sale["quantity"]) + leaf("UnitPrice", sale["unit_price"], currency)
+        return f"<Item>{product}{numbers}</Item>"
 
     def order(sale):
         first, last = _name_parts(sale)

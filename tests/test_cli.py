@@ -4,7 +4,7 @@ import pytest
 
 from smeltery.cli import main
 from smeltery.jobs import JOBS
-from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.compare import assert_same_rows, sql_rows, values
 
 
 def test_list_describes_every_job(capsys):
@@ -24,3 +24,27 @@ def test_a_report_refuses_an_output_root(odd_folder, capsys):
     with pytest.raises(SystemExit):
         main(["run", "sales_cube", odd_folder, "--output-root", "anywhere"])
     assert "--save" in capsys.readouterr().err
+
+
+def test_options_reach_the_job_with_their_types(spark, odd_folder, tmp_path):
+    saved = str(tmp_path / "result")
+    main(["run", "top_products_by_category", odd_folder, "--set", "top=2", "--save", saved])
+    assert set(values(spark.read.parquet(saved), "sales_rank")) == {(1,), (2,)}
+
+
+@pytest.mark.parametrize(("assignment", "message"), [("feed=invoices", "no value for feed"), ("top=1", "it has: feed")])
+def test_bad_options_are_explained(odd_folder, capsys, assignment, message):
+    with pytest.raises(SystemExit):
+        main(["run", "scan_table", odd_folder, "--set", assignment])
+    assert message in capsys.readouterr().err
+
+
+def test_a_warehouse_can_be_listed_and_queried(spark, odd_folder, warehouse, capsys):
+    for _ in range(2):
+        n_payments = JOBS["bronze_payments"](spark, odd_folder, warehouse.root).count()
+    main(["tables", warehouse.root])
+    assert capsys.readouterr().out.split() == ["bronze/payments", "version", "2"]
+    main(["tables", warehouse.root, "--unused"])
+    assert capsys.readouterr().out.split() == [warehouse.folder("bronze/payments/00000001-00000001")]
+    main(["sql", warehouse.root, "SELECT count(*) FROM bronze_payments"])
+    assert f" {n_payments}|" in capsys.readouterr().out

@@ -59,7 +59,8 @@ def test_a_key_with_one_percent_stands_out_among_more_values_than_the_sketch_hol
 def test_every_uncategorized_description_gets_a_known_category(spark, folder):
     categorized = [product for product in sql_rows("silver_products", folder) if product["category"] is not None]
     skus = {product["sku"] for product in categorized}
-    expected = Counter(sale["description"] for sale in sql_rows("silver_transactions", folder) if sale["sku"] not in skus)
+    sales = sql_rows("silver_transactions", folder)
+    expected = Counter(sale["description"] for sale in sales if sale["sku"] not in skus)
     del expected["no description"]
     rows = JOBS["predict_product_category"](spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(expected.items())

@@ -3,7 +3,10 @@
 import pytest
 
 from smeltery.jobs import JOBS
+from smeltery.plans.bronze.loading import bronze_table
+from smeltery.sources.feeds import TRANSACTIONS
 from smeltery.sources.stage import CSV, staged_files
+from smeltery.storage.load_table import REJECTS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, values
 from tests.support.tables import land, read_table
@@ -48,3 +51,19 @@ def test_files_are_picked_by_exact_name_and_uploads_in_progress_are_not(spark, t
     stage = land(tmp_path, [{"file_name": name, "content": "header"} for name in names])
     picked = JOBS["load_named_files"](spark, stage, ["Customer.csv", "_Customer.csv", "absent.csv"])
     assert values(picked, "file_name") == [("Customer.csv",)]
+
+
+def test_a_file_too_large_for_one_value_is_set_aside_and_still_listed(spark, configure, warehouse, tmp_path):
+    configure({"spark.sql.sources.binaryFile.maxLength": "100"})
+    contents = {"small.xml": "<SalesData/>", "large.xml": f"<SalesData>{' ' * 100}</SalesData>"}
+    stage = land(tmp_path / "stage", [{"file_name": name, "content": text} for name, text in contents.items()])
+    report = JOBS["bronze_load_all"](spark, stage, warehouse.root)
+    assert values(report, "file_name", "rows_loaded") == [("large.xml", 0), ("small.xml", 1)]
+    assert values(bronze_table(warehouse, TRANSACTIONS).read(REJECTS), "fault") == [("too large for one document",)]
+    assert values(JOBS["stage_manifest"](spark, stage), "size_bytes", "copies") == [(12, 1), (123, 1)]
+
+
+def test_sub_folders_are_not_part_of_the_stage(spark, tmp_path):
+    stage = land(tmp_path, [{"file_name": "Orders.csv", "content": "header"}])
+    land(tmp_path / "archive.csv", [{"file_name": "old_Orders.csv", "content": "header"}])
+    assert values(staged_files(spark, stage, CSV).names(), "file_name") == [("Orders.csv",)]

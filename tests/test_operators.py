@@ -12,7 +12,7 @@ from smeltery.operators.components import connected_groups
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.expand import ROWS_PER_BATCH, expand_documents
 from smeltery.operators.relational import literal_rows
-from smeltery.operators.skew import grid_join, plan_splits, salted_join, with_group_totals
+from smeltery.operators.skew import MIN_SPLIT_SETTING, grid_join, plan_splits, salted_join, with_group_totals
 from smeltery.operators.temporal import validity_periods
 from tests.support.compare import assert_same_rows, values
 
@@ -46,16 +46,22 @@ def test_only_keys_too_large_for_a_task_are_split(skewed):
     assert plan_splits(skewed, ["key"]) == {"key": {}}
 
 
+@pytest.mark.parametrize(("tasks", "expected"), [(1, {}), (4, {"hot": 3}), (30, {"hot": 20}), (3000, {"hot": 40})])
+def test_splits_follow_the_width_of_the_shuffle(skewed, configure, tasks, expected):
+    configure({MIN_SPLIT_SETTING: "25", "spark.sql.shuffle.partitions": str(tasks)})
+    assert plan_splits(skewed, ["key"]) == {"key": expected}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
     right = literal_rows(spark, [("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("absent", 5)], "key string, value int")
-    salted = salted_join(skewed, right, on=["key"], how=how, splits={"hot": 10, "8": 3}, spread_by=["id"])
+    salted = salted_join(skewed, right, key="key", how=how, splits={"hot": 10, "8": 3}, spread_by=["id"])
     assert_same_rows(salted, skewed.join(right, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, fixed_partitions):
     right = literal_rows(spark, [("hot",)], "key string")
-    joined = salted_join(skewed, right, on=["key"], how="inner", splits={"hot": 40}, spread_by=["id"])
+    joined = salted_join(skewed, right, key="key", how="inner", splits={"hot": 40}, spread_by=["id"])
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 1000 and max(per_task.values()) < 500
 
@@ -97,7 +103,8 @@ def test_components_follow_long_chains_and_huge_links(spark):
     chain = [(f"chain{node:04}", f"link{node + side}") for node in range(1000) for side in (0, 1)]
     crowd = [(f"crowd{node:04}", "shared") for node in range(2000)] + [("crowd0007", "side"), ("aside", "side")]
     alone = [("alone", "own"), ("alone", "own")]
-    groups = connected_groups(literal_rows(spark, chain + crowd + alone, "node string, link string"), rows_per_split=200)
+    members = literal_rows(spark, chain + crowd + alone, "node string, link string")
+    groups = connected_groups(members, rows_per_split=200)
     assert Counter(values(groups, "group_id", "group_size")) == {("chain0000", 1000): 1000, ("aside", 2001): 2001}
 
 

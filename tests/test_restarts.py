@@ -6,18 +6,19 @@ from pathlib import Path
 import pytest
 
 from smeltery.jobs import JOBS
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed
+from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, route_lines
 from smeltery.plans.bronze.strict_load import LoadAborted
 from smeltery.plans.gold.incremental import IncrementalFact
 from smeltery.plans.silver.upserts import MergedSilver
+from smeltery.sources.csv_lines import parse_csv
 from smeltery.sources.feeds import ALL_FEEDS, CSV_FEEDS, ORDERS_A, PRODUCTS
 from smeltery.sources.raw import raw_feeds
 from smeltery.sources.stage import CSV, staged_files
-from smeltery.storage.load_table import FILES, REJECTS, ROWS
+from smeltery.storage.load_table import FILES, REJECTS, ROWS, LoadTable
 from tests.support import brute_force
 from tests.support.compare import as_rows, assert_same_rows, sql_rows
 from tests.support.faults import stopping_at
-from tests.support.tables import read_table, write_tables
+from tests.support.tables import deliver, read_table, write_tables
 
 
 @pytest.mark.parametrize(
@@ -61,9 +62,9 @@ def test_merges_in_any_grouping_and_order_equal_a_rebuild(spark, odd_folder, war
     for name in ("customers", "transactions"):
         assert_same_rows(MergedSilver(warehouse).table(name), sql_rows(f"silver_{name}", odd_folder))
 
-    stored_rows = fact.table.storage.read().count()
+    stored_rows = fact.table.written_rows().count()
     fact.apply(raw_feeds(spark, str(tmp_path / "part0")))
-    assert fact.table.storage.read().count() == stored_rows
+    assert fact.table.written_rows().count() == stored_rows
 
 
 def test_a_second_append_writes_nothing_and_a_reload_replaces(spark, odd_folder, warehouse):
@@ -79,16 +80,35 @@ def test_reload_forgets_earlier_rows(spark, folder):
 
 
 def test_compaction_keeps_rows_rejects_and_the_record_of_files(spark, odd_folder, warehouse, tmp_path):
-    files = read_table(odd_folder, "landed_csv")
-    for size in (10, len(files)):
-        stage = write_tables(tmp_path / f"stage{size}", landed_csv=files[:size])
-        table = load_csv_feed(staged_files(spark, stage, CSV), ORDERS_A, warehouse, arrival_time())
-    before = {section: as_rows(table.read(section)) for section in (ROWS, REJECTS, FILES)}
-    assert_same_rows(before[ROWS], brute_force.feed_rows(files, ORDERS_A))
-    table.compact()
-    assert len(table.storage.live_writes()) == 1
-    for section, rows in before.items():
-        assert_same_rows(table.read(section), rows)
+    at_once = load_csv_feed(staged_files(spark, odd_folder, CSV), ORDERS_A, warehouse, arrival_time())
+    files = [file for file in read_table(odd_folder, "landed_csv") if brute_force.feed_of(file) is ORDERS_A]
+    table = LoadTable(spark, str(tmp_path / "table"), at_once.schemas, max_live_writes=2)
+    for file in files:
+        stage = staged_files(spark, deliver(tmp_path / "stage", landed_csv=[file]), CSV)
+        table.load(stage, lambda new: route_lines(parse_csv(new, ORDERS_A), arrival_time()))
+    assert len(table.live_writes()) == 2 < len(files)
+    assert_same_rows(table.read(), brute_force.feed_rows(files, ORDERS_A))
+    for section in (ROWS, REJECTS, FILES):
+        assert_same_rows(table.read(section), at_once.read(section))
+
+
+@pytest.mark.parametrize("job", ["silver_customers_upsert", "silver_transactions_upsert", "files_to_fact_incremental"])
+def test_each_run_merges_only_the_files_that_landed_since(spark, odd_folder, warehouse, tmp_path, job):
+    raw = {f"raw_{feed.name}": read_table(odd_folder, f"raw_{feed.name}") for feed in ALL_FEEDS}
+    landed = {name: read_table(odd_folder, name) for name in ("landed_xml", "landed_csv")}
+    first = write_tables(tmp_path / "first", **raw, **{name: files[::2] for name, files in landed.items()})
+    JOBS[job](spark, first, warehouse.root)
+
+    # Reading the raw tables or the earlier Bronze rows again would now fail.
+    for data_file in Path(warehouse.root, "bronze").glob("*/*/section=rows/*.parquet"):
+        data_file.write_text("made unreadable by the test")
+    second = deliver(tmp_path / "second", **landed)
+    rebuilt = JOBS["files_to_star_schema" if job == "files_to_fact_incremental" else job](spark, odd_folder)
+    assert_same_rows(JOBS[job](spark, second, warehouse.root), rebuilt)
+
+    written = set(Path(warehouse.root).glob("*/*/*"))
+    JOBS[job](spark, second, warehouse.root)
+    assert set(Path(warehouse.root).glob("*/*/*")) == written
 
 
 def test_strict_load_accounts_for_every_line(spark, odd_folder, warehouse):

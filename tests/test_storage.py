@@ -30,7 +30,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, f"{tmp_path}/table", SCHEMA, "key", max_change_sets=3)
+    return KeyedTable(spark, f"{tmp_path}/table", SCHEMA, "key", max_live_writes=3)
 
 
 def contents(table):
@@ -40,7 +40,7 @@ def contents(table):
 
 
 def last_change(keyed):
-    return sorted(row.key for row in keyed.storage.scan([keyed.storage.live_writes()[-1].folder]).collect())
+    return sorted(row.key for row in keyed.spark.read.parquet(keyed.live_writes()[-1].folder).collect())
 
 
 def test_unwritten_table_is_empty_or_missing(spark, table):
@@ -50,8 +50,9 @@ def test_unwritten_table_is_empty_or_missing(spark, table):
 
 
 def test_replace_hides_earlier_writes_but_not_from_their_readers(table, rows):
-    earlier = [table.append(rows(a=1)), table.append(rows(b=2))]
-    snapshot = table.read()
+    table.append(rows(a=1))
+    table.append(rows(b=2))
+    earlier, snapshot = table.live_writes(), table.read()
     table.replace(table.read().withColumn("value", F.col("value") * 10))
     table.append(rows(c=3))
     assert contents(table) == {"a": 10, "b": 20, "c": 3}
@@ -74,6 +75,8 @@ def test_delete_keeps_rows_where_the_condition_is_null(table, rows):
     table.append(rows(a=1, b=2, c=None))
     table.delete(F.col("value") == 1)
     assert contents(table) == {"b": 2, "c": None}
+    table.delete(F.col("value") == 1)
+    assert table.version() == 2
 
 
 def test_merge_writes_only_improvements(keyed, rows):
@@ -99,7 +102,47 @@ def test_piled_up_changes_are_compacted(keyed, rows):
         keyed.upsert(rows(**changes))
         expected |= changes
         assert contents(keyed) == expected
-        assert len(keyed.storage.live_writes()) <= 3
+        assert len(keyed.live_writes()) <= 3
+
+
+def test_small_changes_are_combined_without_rewriting_a_large_table(spark, keyed, rows):
+    keyed.upsert(spark.range(5000).selectExpr("concat('k', id) AS key", "int(id) AS value"))
+    base, expected = keyed.live_writes()[0], contents(keyed)
+    for step in range(6):
+        keyed.synchronize(rows(**{"a": 0, f"k{step}": 0}), rows(a=step))
+        expected = {key: value for key, value in expected.items() if key != f"k{step}"} | {"a": step}
+    assert contents(keyed) == expected
+    assert keyed.live_writes()[0] == base and len(keyed.live_writes()) <= 3
+
+
+def test_a_reader_that_keeps_up_sees_every_append_once(spark, table, rows):
+    table = Table(spark, table.folder, SCHEMA, max_live_writes=2)
+    for step in range(5):
+        version = table.version()
+        table.append(rows(**{f"k{step}": step}))
+        assert values(table.read(after=version), "value") == [(step,)]
+    assert len(contents(table)) == 5 and len(table.live_writes()) == 2
+    assert {(3,), (4,)} <= set(values(table.read(after=3), "value"))
+
+
+def test_a_stop_while_combining_writes_loses_and_repeats_nothing(spark, table, rows):
+    table = Table(spark, table.folder, SCHEMA, max_live_writes=2)
+    table.append(rows(a=1))
+    table.append(rows(b=2))
+    with stopping_at("table", skip=1):
+        table.append(rows(c=3))
+    assert contents(table) == {"a": 1, "b": 2, "c": 3}
+    table.append(rows(d=4))
+    assert contents(table) == {"a": 1, "b": 2, "c": 3, "d": 4} and len(table.live_writes()) == 2
+
+
+def test_progress_commits_with_the_rows_and_outlasts_other_writes(keyed, rows):
+    keyed.upsert(rows(a=1), progress=(0, 7))
+    with stopping_at("table"):
+        keyed.upsert(rows(a=2), progress=(1, 8))
+    for step in range(4):
+        keyed.upsert(rows(b=step))
+    assert keyed.progress() == (0, 7) and contents(keyed) == {"a": 1, "b": 3}
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

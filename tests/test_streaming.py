@@ -76,7 +76,7 @@ def test_channel_totals_survive_a_crash_at_every_point(spark, odd_folder, wareho
     inbox = str(tmp_path / "inbox")
     orders = silver_of(spark, odd_folder).table("orders")
     for delivered in deliveries(odd_folder, inbox, ["raw_transactions"]):
-        for table in ("channel_sales", "channel_sales_counted"):
+        for table in ("channel_sales_counted", "channel_sales"):
             with stopping_at(table):
                 follow_channel_sales(inbox, warehouse, orders).awaitTermination()
         run_with_replay(lambda: follow_channel_sales(inbox, warehouse, orders))

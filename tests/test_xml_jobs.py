@@ -83,7 +83,8 @@ def test_every_item_of_the_first_list_gives_a_row(spark, folder, files):
     for place, _, child, top in brute_force.xml_records(files):
         ids = {field: brute_force.xml_texts(child, top)[field] for field in ("trans_id", "order_id")}
         for item_no, item in enumerate((top if child is None else child).findall("Items[1]/Item"), 1):
-            count, price = brute_force.quantity(text_at(item, "Quantity")), brute_force.number(text_at(item, "UnitPrice"))
+            count = brute_force.quantity(text_at(item, "Quantity"))
+            price = brute_force.number(text_at(item, "UnitPrice"))
             fields = {
                 "item_no": item_no,
                 "sku": text_at(item, "SKU"),
