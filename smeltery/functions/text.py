@@ -48,6 +48,11 @@ def repaired_email(email: Column | str) -> Column:
     return F.regexp_replace(normal_email(email), r"([.@])\1++", "$1")
 
 
+def text_key(*columns: Column | str) -> Column:
+    """Several values as one text that no others give, as each follows its length; null if any of them is."""
+    return F.concat(*[part for column in columns for part in (F.length(column), F.lit(":"), column)])
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """A SHA-256 of several values, for use as one narrow key that is never null.
 

@@ -1,12 +1,21 @@
 """The catalog of jobs. Each takes `(spark, folder)` and returns a DataFrame."""
 
-from smeltery.plans.bronze import damaged_xml, feed_loads, maintenance, other_formats, stage_audit, strict_load
-from smeltery.plans.gold import incremental
+from smeltery.plans.bronze import damaged_xml, feed_loads, headers, maintenance, other_formats, stage_audit, strict_load
+from smeltery.plans.gold import incremental, line_items
 from smeltery.plans.gold import refresh as gold_refresh
 from smeltery.plans.identity import shared_emails, similar_customers
 from smeltery.plans.models import amounts, categories
-from smeltery.plans.quality import attrition, duplicates, flags, integrity, profiles, reconciliation
-from smeltery.plans.reports import estimates, rankings, sales
+from smeltery.plans.quality import (
+    attrition,
+    corrections,
+    duplicates,
+    flags,
+    integrity,
+    profiles,
+    reconciliation,
+    refunds,
+)
+from smeltery.plans.reports import estimates, over_time, rankings, sales
 from smeltery.plans.silver import documents, export, history, upserts
 from smeltery.plans.silver import refresh as silver_refresh
 from smeltery.plans.steps import markup, reading, rows, storing, values
@@ -25,6 +34,7 @@ JOBS_BY_AREA = {
         feed_loads.bronze_load_all,
         stage_audit.stage_manifest,
         stage_audit.quarantine_bad_files,
+        headers.csv_header_check,
         maintenance.load_idempotent,
         maintenance.drop_header_rows,
         strict_load.load_continue_on_error,
@@ -58,6 +68,7 @@ JOBS_BY_AREA = {
         gold_refresh.warehouse_full_refresh,
         gold_refresh.files_to_star_schema,
         gold_refresh.gold_fact_transactions,
+        line_items.gold_fact_line_items,
         incremental.gold_fact_incremental,
         incremental.files_to_fact_incremental,
     ),
@@ -69,6 +80,8 @@ JOBS_BY_AREA = {
         sales.sales_by_category_month,
         rankings.top_products_by_category,
         rankings.customer_sales_summary,
+        over_time.sales_by_segment_at_purchase,
+        over_time.order_status_transitions,
         estimates.approx_distinct_buyers,
         estimates.approx_amount_quantiles,
         estimates.approx_hot_keys,
@@ -88,6 +101,9 @@ JOBS_BY_AREA = {
         integrity.join_fanout_audit,
         reconciliation.payment_reconciliation,
         reconciliation.catalog_price_check,
+        refunds.negative_amount_review,
+        corrections.sale_corrections,
+        corrections.placeholder_suggestions,
     ),
     "identity": (
         shared_emails.customer_id_conflicts,

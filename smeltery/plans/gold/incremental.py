@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import moment
+from smeltery.functions.text import text_key
 from smeltery.operators.relational import stack
 from smeltery.operators.skew import rows_with_keys
 from smeltery.plans.bronze.loading import arrival_time, load_stage
@@ -138,8 +139,7 @@ def _filtered(raw: FeedRows, condition: Column) -> FeedRows:
 
 
 def _with_fact_key(sales: DataFrame) -> DataFrame:
-    """Add the grain as one text. The order id's length comes first, so that no two grains read the same."""
-    return sales.withColumn(FACT_KEY, F.concat_ws("/", F.length("order_id"), *facts.GRAIN))
+    return sales.withColumn(FACT_KEY, text_key(*facts.GRAIN))
 
 
 def _stored_rows(sales: DataFrame, silver: Silver) -> DataFrame:

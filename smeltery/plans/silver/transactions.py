@@ -96,5 +96,5 @@ def clean_keeping_missing_ids(records: DataFrame) -> DataFrame:
 
 def clean_across_formats(records: DataFrame) -> DataFrame:
     """Like `clean_transactions` for records with a `source_format`, which is kept and only breaks the last tie."""
-    preference = Preference(LATEST_COPY.latest, (*LATEST_COPY.smallest, "source_format"))
+    preference = LATEST_COPY.then("source_format")
     return tidy_transactions(latest_copies(identify(require_key(records, "trans_id")), preference), "source_format")

@@ -55,10 +55,14 @@ def flatten(documents: DataFrame) -> DataFrame:
     return with_numbers(child_texts(documents).drop("record_tag", "record_pos"))
 
 
-def sales_records(documents: DataFrame) -> DataFrame:
-    """One flat row per sales record: its place in the file, its fields and the documents' other columns."""
-    others = documents.drop("src", "file_name").columns
-    return with_numbers(record_elements(documents).select(*RECORD_PLACE, *record_columns(resolved_fields()), *others))
+def sales_records(documents: DataFrame, with_items: bool = False) -> DataFrame:
+    """One flat row per sales record: its place in the file, its fields and the documents' other columns.
+
+    `with_items` adds `items`, the texts of all its items.
+    """
+    others = documents.drop("src", "file_name").columns + (["items"] if with_items else [])
+    records = record_elements(documents, with_items)
+    return with_numbers(records.select(*RECORD_PLACE, *record_columns(resolved_fields()), *others))
 
 
 def traced_children(documents: DataFrame) -> DataFrame:
@@ -66,9 +70,9 @@ def traced_children(documents: DataFrame) -> DataFrame:
     return with_origin(with_numbers(child_texts(documents)), F.lit("xml"), *RECORD_PLACE)
 
 
-def traced_sales_records(documents: DataFrame) -> DataFrame:
+def traced_sales_records(documents: DataFrame, with_items: bool = False) -> DataFrame:
     """`sales_records` with the `origin` that cleaning needs."""
-    return with_origin(sales_records(documents), F.lit("xml"), *RECORD_PLACE)
+    return with_origin(sales_records(documents, with_items), F.lit("xml"), *RECORD_PLACE)
 
 
 def line_items(documents: DataFrame) -> DataFrame:
