@@ -28,17 +28,19 @@ class Dialect:
         return (F.length(self.separator) == 1) & (F.length(self.quote) == 1) & (self.separator != self.quote)
 
     def split(self, line: Column) -> Column:
-        """The line's fields, still quoted; null if a field opens with the quote but does not end with it."""
+        """The line's fields without their quotes; null if a field opens with the quote but does not end with it."""
         separator, quote = _regex_literal(self.separator), _regex_literal(self.quote)
         terminated = F.concat(line, self.separator)
-        return F.when(~line.contains(self.quote), F.split(line, separator)).when(
+        return F.when(~F.contains(line, self.quote), F.split(line, separator)).when(
             F.rlike(terminated, F.format_string(_LINE, separator, quote)),
-            F.regexp_extract_all(terminated, F.format_string(_FIELD, separator, quote)),
+            F.transform(F.regexp_extract_all(terminated, F.format_string(_FIELD, separator, quote)), self._unquote),
         )
 
-    def value(self, fields: Column | str, position: int) -> Column:
-        """One field of `split`, unquoted; null if it is empty or the line is too short."""
-        field = F.get(fields, position)
-        inside = F.substring(field, 2, F.length(field) - 2)
-        unquoted = F.replace(inside, F.repeat(self.quote, 2), self.quote)
-        return F.nullif(F.when(field.startswith(self.quote), unquoted).otherwise(field), F.lit(""))
+    def _unquote(self, field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.repeat(self.quote, 2), self.quote)
+        return F.when(F.startswith(field, self.quote), inside).otherwise(field)
+
+
+def field_at(fields: str, position: int) -> Column:
+    """One field of a column that `Dialect.split` made; null if it is empty or the line is too short."""
+    return F.expr(f"nullif(get({fields}, {position}), '')")

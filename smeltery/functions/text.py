@@ -45,7 +45,9 @@ def validated_email(email: Column | str) -> Column:
 
 def repaired_email(email: Column | str) -> Column:
     """The normal form with every run of dots or of at signs collapsed to one. Nothing is validated."""
-    return F.regexp_replace(normal_email(email), r"([.@])\1++", "$1")
+    normal = normal_email(email)
+    has_run = normal.contains("..") | normal.contains("@@")
+    return F.when(has_run, F.regexp_replace(normal, r"([.@])\1++", "$1")).otherwise(normal)
 
 
 def text_key(*columns: Column | str) -> Column:

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import moment
-
 
 @dataclass(frozen=True)
 class Preference:
@@ -27,10 +25,9 @@ class Preference:
 
     def rank(self) -> Column:
         """The preference as one comparable value, smaller for the better row."""
-        parts = [(moment("1970-01-01") - F.col(self.latest)).alias("age")] if self.latest else []
-        for name in self.smallest:
-            parts += [F.isnull(name).alias(f"{name}_is_null"), name]
-        return F.struct(*parts)
+        age = [f"TIMESTAMP_NTZ'1970-01-01' - {self.latest} AS age"] if self.latest else []
+        ties = [f"{name} IS NULL AS {name}_is_null, {name}" for name in self.smallest]
+        return F.expr(f"struct({', '.join(age + ties)})")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:

@@ -19,8 +19,11 @@ def bronze_transactions(spark: SparkSession, folder: str, output_root: str | Non
 
 
 def bronze_xml_rescue(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Reload the XML files with the rescue on, and list those that failed as recovered or quarantined."""
-    table = load_documents(staged_files(spark, folder, XML), Warehouse(spark, output_root), load_time(), reset=True)
+    """Append the XML files that Bronze still lacks, and list those that were recovered or quarantined.
+
+    After `bronze_transactions`, these are just the files that failed there.
+    """
+    table = load_documents(staged_files(spark, folder, XML), Warehouse(spark, output_root), load_time())
     recovered = table.read(RESCUED).withColumn("outcome", F.lit(RECOVERED))
     quarantined = table.read(REJECTS).withColumn("outcome", F.lit(QUARANTINED))
     return stack([recovered, quarantined]).select("file_name", "outcome", "src", "content")

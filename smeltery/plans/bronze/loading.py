@@ -3,18 +3,21 @@
 Every loader takes `ingested_at`, the time to stamp rows with: `load_time()` or `arrival_time()`.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import moment
+from smeltery.operators.relational import stack
 from smeltery.session import run_concurrently
 from smeltery.sources.csv_lines import parse_csv
 from smeltery.sources.feeds import ALL_FEEDS, LINEAGE, TRANSACTIONS, Feed
 from smeltery.sources.stage import CSV, XML, FileSet, staged_files
 from smeltery.sources.xml.documents import LOADED, RECOVERED, triage
-from smeltery.storage.load_table import REJECTS, ROWS, SECTION, LoadTable
+from smeltery.storage.load_table import FILES, REJECTS, ROWS, SECTION, LoadTable, in_sections
 from smeltery.storage.warehouse import Warehouse
 
 REJECTED_LINES = "file_name string, line_no bigint, line_text string, reason string"
@@ -55,33 +58,53 @@ def route_lines(parsed: DataFrame, ingested_at: Column) -> DataFrame:
     return parsed.withColumns(routed).drop("landed_at")
 
 
+def load_lines(
+    files: FileSet, parse: Callable[[FileSet], DataFrame], table: LoadTable, ingested_at: Column, reset: bool = False
+) -> LoadTable:
+    """Load files whose lines `parse` accepts or rejects one by one. Every file counts as loaded, even an empty one."""
+
+    def route(new: FileSet) -> DataFrame:
+        return stack([route_lines(parse(new), ingested_at), in_sections({FILES: new.names()})])
+
+    table.load(files, route, reset)
+    return table
+
+
 def load_csv_feed(
     files: FileSet, feed: Feed, warehouse: Warehouse, ingested_at: Column, reset: bool = False, strict: bool = False
 ) -> LoadTable:
     """Load those of the CSV files that belong to the feed into its Bronze table."""
-    table = bronze_table(warehouse, feed)
-    table.load(files.ending_in(feed.endings), lambda new: route_lines(parse_csv(new, feed, strict), ingested_at), reset)
-    return table
+    parse = partial(parse_csv, feed=feed, strict=strict)
+    return load_lines(files.ending_in(feed.endings), parse, bronze_table(warehouse, feed), ingested_at, reset)
 
 
 def load_documents(
     files: FileSet, warehouse: Warehouse, ingested_at: Column, reset: bool = False, rescue: bool = True
 ) -> LoadTable:
-    """Load XML files whole, and quarantine those that do not parse.
+    """Load XML files whole, rescuing or quarantining those that do not parse.
 
-    A rescued file loads without its envelope, and its original text is kept in the `RESCUED` section.
+    A rescued file loads without its envelope, and its original text is kept in the `RESCUED` section. Without
+    `rescue`, files that do not parse stay unloaded, for a later load to deal with.
     """
 
     def route(new: FileSet) -> DataFrame:
         outcome = F.col("outcome")
-        sections = (
-            F.when(outcome == LOADED, F.lit([ROWS]))
-            .when(outcome == RECOVERED, F.lit([ROWS, RESCUED]))
-            .otherwise(F.lit([REJECTS]))
+        sections = F.when(outcome == LOADED, F.lit([ROWS, FILES]))
+        if rescue:
+            recovered = sections.when(outcome == RECOVERED, F.lit([ROWS, RESCUED, FILES]))
+            sections = recovered.otherwise(F.lit([REJECTS, FILES]))
+        return (
+            triage(new.whole(), rescue)
+            .withColumns({SECTION: F.explode(sections), "ingested_at": ingested_at})
+            .selectExpr(
+                f"if({SECTION} = '{FILES}', NULL, src) AS src",
+                f"if({SECTION} IN ('{ROWS}', '{FILES}'), NULL, content) AS content",
+                "file_name",
+                "ingested_at",
+                "fault",
+                SECTION,
+            )
         )
-        routed = triage(new.whole(), rescue).withColumn(SECTION, F.explode(sections))
-        original = F.when(F.col(SECTION) != ROWS, F.col("content")).alias("content")
-        return routed.select("src", "file_name", ingested_at.alias("ingested_at"), original, "fault", SECTION)
 
     table = bronze_table(warehouse, TRANSACTIONS)
     table.load(files, route, reset)

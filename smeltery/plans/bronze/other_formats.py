@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
-from smeltery.plans.bronze.loading import REJECTED_LINES, arrival_time, bronze_table, route_lines
+from smeltery.plans.bronze.loading import REJECTED_LINES, arrival_time, bronze_table, load_lines
 from smeltery.sources.csv_lines import declared_dialect, decode_declared, parse_csv
 from smeltery.sources.feeds import CUSTOMERS_C
 from smeltery.sources.json_lines import parse_json
@@ -27,9 +27,7 @@ def json_table(warehouse: Warehouse) -> LoadTable:
 
 def load_json_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
     """Append new JSON Lines files; broken lines go to the rejects with their text."""
-    table = json_table(warehouse)
-    table.load(files, lambda new: route_lines(parse_json(new), arrival_time()))
-    return table
+    return load_lines(files, parse_json, json_table(warehouse), arrival_time())
 
 
 def load_dialect_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
@@ -42,11 +40,9 @@ def load_dialect_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
         texts, unreadable = decode_declared(new)
         lines = parse_csv(texts, DIALECT_CUSTOMERS, dialect=declared_dialect())
         refused = unreadable.select("file_name", "landed_at", F.lit("bad_dialect").alias("reason"))
-        return route_lines(stack([lines, refused]), arrival_time())
+        return stack([lines, refused])
 
-    table = bronze_table(warehouse, DIALECT_CUSTOMERS)
-    table.load(files, parse)
-    return table
+    return load_lines(files, parse, bronze_table(warehouse, DIALECT_CUSTOMERS), arrival_time())
 
 
 def load_json(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.delimited import Dialect
 from smeltery.operators.relational import stack
 from smeltery.operators.skew import with_group_totals
 from smeltery.session import materialize
@@ -40,7 +39,7 @@ def stage_manifest(spark: SparkSession, folder: str, output_root: str | None = N
 
 def bad_files(xml_files: FileSet, csv_files: FileSet, json_files: FileSet) -> DataFrame:
     """XML files beyond rescue, and CSV and JSON files with the number and the first of their broken lines."""
-    broken_csv = data_lines(csv_files, Dialect()).where("fields IS NULL")
+    broken_csv = data_lines(csv_files).where("fields IS NULL")
     broken_json = json_files.lines().where(~is_one_object(F.col("line_text")))
     with_broken_lines = (
         stack([_of_kind(broken_csv, CSV), _of_kind(broken_json, JSON)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
-from smeltery.plans.bronze.loading import load_csv_feed, load_time
+from smeltery.plans.bronze.loading import bronze_table, load_csv_feed, load_time
 from smeltery.session import run_concurrently
 from smeltery.sources.csv_lines import parse_csv
 from smeltery.sources.feeds import CSV_FEEDS, Feed
@@ -28,7 +28,7 @@ def load_continue_on_error(
     """Load the CSV feeds strictly, and return every rejected line with its reason.
 
     Beside broken quotes, this rejects wrong field counts and unreadable numbers. With `on_error="abort"`, one
-    bad line in any feed raises `LoadAborted` before anything is written.
+    bad line in any new file raises `LoadAborted` before anything is written.
     """
     if on_error not in ("continue", "abort"):
         raise ValueError(f"on_error must be 'continue' or 'abort', not {on_error!r}")
@@ -36,7 +36,7 @@ def load_continue_on_error(
     warehouse = Warehouse(spark, output_root)
     now = load_time()
     if on_error == "abort":
-        _require_clean(files)
+        _require_clean(files, warehouse)
 
     def load(feed: Feed) -> DataFrame:
         table = load_csv_feed(files, feed, warehouse, now, strict=True)
@@ -45,8 +45,9 @@ def load_continue_on_error(
     return stack(run_concurrently(spark, load, CSV_FEEDS))
 
 
-def _require_clean(files: FileSet) -> None:
-    lines = stack(parse_csv(files.ending_in(feed.endings), feed, strict=True) for feed in CSV_FEEDS)
+def _require_clean(files: FileSet, warehouse: Warehouse) -> None:
+    new = {feed: bronze_table(warehouse, feed).new_files(files.ending_in(feed.endings)) for feed in CSV_FEEDS}
+    lines = stack(parse_csv(its_files, feed, strict=True) for feed, its_files in new.items())
     bad = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason").first()
     if bad:
         raise LoadAborted(f"{bad.reason} in {bad.file_name}, line {bad.line_no}")

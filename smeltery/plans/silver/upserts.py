@@ -11,7 +11,7 @@ from smeltery.operators.relational import require_key
 from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, load_documents
 from smeltery.plans.silver import customers, orders, payments, products, transactions
 from smeltery.plans.silver.layer import DerivedSilver, Silver
-from smeltery.session import materialize, run_concurrently
+from smeltery.session import run_concurrently
 from smeltery.sources.feeds import CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C, PAYMENTS, PRODUCTS, TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows, raw_feeds
 from smeltery.sources.stage import CSV, XML, staged_files
@@ -114,7 +114,7 @@ class MergedSilver(Silver):
 
         def new_rows(feed: Feed) -> DataFrame:
             rows = sources[feed].read(after=dict(zip(sources, merged)).get(feed, 0))
-            return materialize(extract(rows)) if feed is TRANSACTIONS else rows
+            return extract(rows) if feed is TRANSACTIONS else rows
 
         self.merge(name, new_rows, versions)
 

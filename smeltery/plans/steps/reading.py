@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.delimited import Dialect
+from smeltery.functions.delimited import field_at
 from smeltery.operators.relational import literal_rows, stack
 from smeltery.plans.bronze.loading import arrival_time, route_lines
 from smeltery.sources.csv_lines import data_lines, parse_csv
@@ -26,9 +26,8 @@ def load_named_files(spark: SparkSession, folder: str, names: Sequence[str] | No
 
 def load_csv(spark: SparkSession, folder: str, width: int = 7) -> DataFrame:
     """Split the unbroken data lines of every CSV file, of a known feed or not, into `width` numbered fields."""
-    dialect = Dialect()
-    fields = [dialect.value("fields", position).alias(f"field_{position + 1}") for position in range(width)]
-    lines = data_lines(staged_files(spark, folder, CSV), dialect).where("fields IS NOT NULL")
+    fields = [field_at("fields", position).alias(f"field_{position + 1}") for position in range(width)]
+    lines = data_lines(staged_files(spark, folder, CSV)).where("fields IS NOT NULL")
     return lines.select("file_name", "line_no", F.array_size("fields").alias("n_fields"), *fields)
 
 

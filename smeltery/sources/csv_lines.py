@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.charsets import CHARSETS, decode
-from smeltery.functions.delimited import Dialect
+from smeltery.functions.delimited import Dialect, field_at
 from smeltery.functions.numbers import parse_number
 from smeltery.functions.text import is_blank
 from smeltery.sources.feeds import Feed
 from smeltery.sources.stage import FileSet, PackedFiles
 
 
-def data_lines(files: FileSet, dialect: Dialect) -> DataFrame:
+def data_lines(files: FileSet, dialect: Dialect | None = None) -> DataFrame:
     """The non-empty lines after each file's header, with their `fields`: null if the line is broken."""
-    return files.lines().where("line_no > 1").withColumn("fields", dialect.split(F.col("line_text")))
+    return files.lines().where("line_no > 1").withColumn("fields", (dialect or Dialect()).split(F.col("line_text")))
 
 
 def parse_csv(files: FileSet, feed: Feed, strict: bool = False, dialect: Dialect | None = None) -> DataFrame:
@@ -22,8 +22,7 @@ def parse_csv(files: FileSet, feed: Feed, strict: bool = False, dialect: Dialect
     A broken quote always rejects a line. Otherwise missing fields and unreadable numbers become null and extra
     fields are ignored, unless the load is `strict`.
     """
-    dialect = dialect or Dialect()
-    texts = {field: dialect.value("fields", position) for position, field in enumerate(feed.fields)}
+    texts = {field: field_at("fields", position) for position, field in enumerate(feed.fields)}
     numbers = {field: parse_number(F.col(field)) for field in feed.numbers}
     reason = F.when(F.isnull("fields"), "broken_quote")
     if strict:

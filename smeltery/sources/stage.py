@@ -18,6 +18,9 @@ from smeltery.session import materialize
 from smeltery.sources.feeds import TRANSACTIONS, name_ends_in
 from smeltery.storage import filesystem
 
+# The lines of a loose file up to this size are read by one task.
+MAX_UNSPLIT_BYTES = 32 * 2**20
+
 _ARRIVAL = "file_name string, landed_at timestamp_ntz"
 _IN_UTC = "timestampadd(MILLISECOND, {}, TIMESTAMP_NTZ'1970-01-01')"
 
@@ -103,13 +106,25 @@ class PackedFiles(FileSet):
         )
 
     def ending_in(self, endings: tuple[str, ...]) -> FileSet:
-        return PackedFiles(self._files.where(name_ends_in(endings)))
+        return type(self)(self._files.where(name_ends_in(endings)))
 
     def named(self, names: DataFrame) -> FileSet:
         # Once Spark knows that the names are few, it picks out their files without shuffling any content.
         return PackedFiles(self._files.join(materialize(names.select("file_name")), "file_name", "left_semi"))
 
 
+class PackedTable(PackedFiles):
+    """Files held in a stored table, so that picking some of them need not read the others."""
+
+    def named(self, names: DataFrame) -> FileSet:
+        bundle = F.col("_metadata.file_name")
+        places = self._files.select("file_name", bundle.alias("bundle"))
+        wanted = materialize(places.join(names, "file_name", "left_semi"))
+        # These are some of the table's Parquet files, whose listing is in memory already.
+        bundles = [row.bundle for row in wanted.select("bundle").distinct().collect()]
+        return PackedFiles(self._files.where(bundle.isin(bundles)).join(wanted, "file_name", "left_semi"))
+
+
 class LooseFiles(FileSet):
     """The named ordinary files of a folder. A large file's lines are read by many tasks.
 
@@ -135,14 +150,11 @@ class LooseFiles(FileSet):
         return conform(stack(parts), StructType.fromDDL(f"{self._kind.schema}, size_bytes bigint"))
 
     def lines(self) -> DataFrame:
-        lines = self._read("text", lineSep="\n").select(
-            "file_name",
-            "landed_at",
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("offset"),
-        )
-        return number_rows(lines, "line_no", within=["file_name"]).where("line_text <> ''")
+        files = self._read("binaryFile")
+        is_small = F.col("length") <= MAX_UNSPLIT_BYTES
+        lines = PackedFiles(conform(files.where(is_small), StructType.fromDDL(self._kind.schema))).lines()
+        large = [row.file_name for row in files.where(~is_small).select("file_name").collect()]
+        return stack([lines, self._only(large)._split_lines()]) if large else lines
 
     def ending_in(self, endings: tuple[str, ...]) -> FileSet:
         return self._only([name for name in self._names if name.endswith(endings)])
@@ -151,9 +163,20 @@ class LooseFiles(FileSet):
         # This collects part of a listing that is in memory already, and the other files are never opened.
         return self._only([row.file_name for row in self.names().join(names, "file_name", "left_semi").collect()])
 
-    def _only(self, names: Sequence[str]) -> FileSet:
+    def _only(self, names: Sequence[str]) -> "LooseFiles":
         return LooseFiles(self._spark, self._folder, self._kind, names)
 
+    def _split_lines(self) -> DataFrame:
+        lines = self._read("text", lineSep="\n").select(
+            "file_name",
+            "landed_at",
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("offset"),
+        )
+        # Numbering reads the lines twice, and Spark would split the files anew if executors had come or gone.
+        return number_rows(materialize(lines), "line_no", within=["file_name"]).where("line_text <> ''")
+
     def _empty_files(self, others: DataFrame) -> DataFrame:
         """Spark's readers give no row for an empty file, so these are found by elimination."""
         names = [row.file_name for row in self.names().join(others, "file_name", "left_anti").collect()]
@@ -179,6 +202,6 @@ def staged_files(spark: SparkSession, stage_folder: str, kind: FileKind) -> File
     """
     packed = kind.packed_table(stage_folder)
     if filesystem.exists(spark, packed):
-        return PackedFiles(spark.read.schema(kind.schema).parquet(filesystem.literal_path(packed)))
+        return PackedTable(spark.read.schema(kind.schema).parquet(filesystem.literal_path(packed)))
     listing = spark.read.load(filesystem.literal_path(stage_folder), "binaryFile")
     return LooseFiles(spark, stage_folder, kind, filesystem.scanned_names(listing)).ending_in(kind.endings)

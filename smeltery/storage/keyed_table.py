@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.dedup import Preference, keep_first
+from smeltery.session import materialize
 from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write
 
 
@@ -57,7 +58,8 @@ class KeyedTable(TableFolder):
         rank = preference.rank()
         if not self.exists():
             return best.withColumn("replaced", F.when(F.lit(False), rank))
-        rivals = self.rows_for(rows.select(self.key).distinct()).select(self.key, rank.alias("replaced"))
+        best = materialize(best)
+        rivals = self.rows_for(best).select(self.key, rank.alias("replaced"))
         return best.join(rivals, self.key, "left").where(F.isnull("replaced") | (rank < F.col("replaced")))
 
     def synchronize(self, keys: DataFrame, rows: DataFrame, progress: Progress = ()) -> None:

@@ -17,6 +17,11 @@ REJECTS = "rejects"
 FILES = "files"
 
 
+def in_sections(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The parts as one DataFrame, each marked with the section that it is for."""
+    return stack(rows.withColumn(SECTION, F.lit(name)) for name, rows in parts.items())
+
+
 class LoadTable(TableFolder):
     """Loaded rows, rejected input and the record of loaded files, kept in step.
 
@@ -34,27 +39,30 @@ class LoadTable(TableFolder):
         """One section, by default the loaded rows; with `after`, at least what was loaded since that version."""
         return self._section(self.live_writes(after), section)
 
+    def new_files(self, files: FileSet) -> FileSet:
+        """Those of the files whose names were never loaded."""
+        return files.without(self.read(FILES)) if self.exists() else files
+
     def load(self, files: FileSet, parse: Callable[[FileSet], DataFrame], reset: bool = False) -> None:
-        """Append the files whose names were never loaded; with `reset`, forget earlier loads and take all.
+        """Append the new files; with `reset`, forget earlier loads and take all.
 
-        `parse` turns files into rows with a `SECTION` column that says where each belongs.
+        `parse` turns files into rows with a `SECTION` column that says where each belongs. A file counts as loaded
+        once it has a row in `FILES`; the next load is offered the others again.
         """
         if not reset and self.exists():
-            files = files.without(self.read(FILES))
+            files = self.new_files(files)
             if files.names().isEmpty():
                 return
-        self._store(parse(files), files.names(), reset)
+        self._commit(parse(files), replace=reset, partition_by=SECTION)
 
     def adopt(self, rows: DataFrame) -> None:
         """Start a new table from rows loaded by other means, so that their files count as loaded."""
         if not self.exists():
-            self._store(rows.withColumn(SECTION, F.lit(ROWS)), rows.select("file_name").distinct(), reset=True)
-
-    def _store(self, parsed: DataFrame, names: DataFrame, reset: bool) -> None:
-        self._commit(stack([parsed, names.withColumn(SECTION, F.lit(FILES))]), replace=reset, partition_by=SECTION)
+            adopted = in_sections({ROWS: rows, FILES: rows.select("file_name").distinct()})
+            self._commit(adopted, replace=True, partition_by=SECTION)
 
     def _combined(self, writes: Sequence[Write]) -> DataFrame:
-        return stack(self._section(writes, name).withColumn(SECTION, F.lit(name)) for name in self.schemas)
+        return in_sections({name: self._section(writes, name) for name in self.schemas})
 
     def _section(self, writes: Sequence[Write], section: str) -> DataFrame:
         folders = [f"{write.folder}/{SECTION}={section}" for write in writes]

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.operators.relational import stack
 from smeltery.plans.bronze.loading import QUARANTINED_FILES, bronze_table, load_csv_feed, load_time
+from smeltery.session import materialize
 from smeltery.sources.feeds import PAYMENTS, Feed
 from smeltery.sources.records import RECORD_SCHEMA
 from smeltery.sources.stage import CSV, XML, FileSet
 from smeltery.sources.xml.documents import quarantined_files, triage, usable_documents
 from smeltery.sources.xml.extraction import flatten
-from smeltery.storage.load_table import REJECTS, ROWS, SECTION, LoadTable
+from smeltery.storage.load_table import FILES, REJECTS, ROWS, LoadTable, in_sections
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.runtime import follow_stage
 
@@ -38,9 +38,10 @@ def follow_xml_files(stage_folder: str, warehouse: Warehouse, interval: str | No
     table = flat_table(warehouse)
 
     def route(files: FileSet) -> DataFrame:
-        triaged = triage(files.whole())
-        sections = {ROWS: flatten(usable_documents(triaged)), REJECTS: quarantined_files(triaged)}
-        return stack(rows.withColumn(SECTION, F.lit(name)) for name, rows in sections.items())
+        only_if_quarantined = F.when(F.isnull("src"), F.col("content"))
+        triaged = materialize(triage(files.whole()).withColumn("content", only_if_quarantined))
+        rows, rejects = flatten(usable_documents(triaged)), quarantined_files(triaged)
+        return in_sections({ROWS: rows, REJECTS: rejects, FILES: triaged.select("file_name")})
 
     return follow_stage(stage_folder, XML, lambda files: table.load(files, route), table, interval)
 

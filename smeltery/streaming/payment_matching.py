@@ -65,7 +65,7 @@ class PaymentMatches:
         earlier = rows_with_keys(earlier, new, "order_id", spread_by=["id"])
 
         # New payments meet new sales from the sales' side only, so no pair is built twice.
-        known = _merge_spans(stack([earlier, new.where("not is_sale")]))
+        known = materialize(_merge_spans(stack([earlier, new.where("not is_sale")])))
         seeking = new.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
         pairs = grid_join(
             known.withColumn("slot", _slot(F.col("is_sale"))),
@@ -75,7 +75,7 @@ class PaymentMatches:
             right_id="partner.id",
             rows_per_split=self._spans_per_split,
         )
-        self.matches.merge(materialize(_within_window(pairs)), Preference(smallest=("matched_at",)))
+        self.matches.merge(_within_window(pairs), Preference(smallest=("matched_at",)))
 
 
 def follow_payments(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import text
 from smeltery.functions.charsets import CHARSETS, decode
 from smeltery.functions.dates import parse_date
-from smeltery.functions.delimited import Dialect
+from smeltery.functions.delimited import Dialect, field_at
 from smeltery.functions.numbers import parse_integer, parse_number, to_money
 from smeltery.operators.relational import literal_rows
 from tests.support import brute_force
@@ -78,18 +78,13 @@ def test_fingerprints_tell_nulls_and_boundaries_apart(spark):
 
 
 def test_every_short_line_splits_as_a_character_by_character_reader_does(evaluate):
-    dialect = Dialect()
     lines = ["".join(characters) for size in range(7) for characters in product('x,"', repeat=size)]
+    assert evaluate(Dialect().split, lines) == {line: brute_force.csv_fields(line) for line in lines}
 
-    def first_fields(line):
-        fields = dialect.split(line)
-        return F.when(fields.isNotNull(), F.array(*[dialect.value(fields, position) for position in range(4)]))
 
-    def expected(line):
-        fields = brute_force.csv_fields(line)
-        return fields and [field or None for field in (fields + [""] * 3)[:4]]
-
-    assert evaluate(first_fields, lines) == {line: expected(line) for line in lines}
+def test_empty_and_missing_fields_are_null(spark):
+    fields = spark.sql("SELECT array('a', '', ' ') AS fields")
+    assert fields.select([field_at("fields", position) for position in range(4)]).first() == ("a", None, " ", None)
 
 
 def test_very_long_lines_do_not_overflow_the_stack(evaluate):

@@ -38,12 +38,18 @@ def test_an_empty_stage_gives_empty_tables(spark, tmp_path):
     assert JOBS["files_to_star_schema"](spark, str(tmp_path)).isEmpty()
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, configure, tmp_path):
+def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr("smeltery.sources.stage.MAX_UNSPLIT_BYTES", 4096)
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
-    content = "".join(f"line {n}\r\n" if n % 7 else "\n" for n in range(5000))
-    lines = staged_files(spark, land(tmp_path, [{"file_name": "big.csv", "content": content}]), CSV).lines()
+    contents = {"big.csv": "".join(f"line {n}\r\n" if n % 7 else "\n" for n in range(5000)), "small.csv": "a\n\nb"}
+    stage = land(tmp_path, [{"file_name": name, "content": text} for name, text in contents.items()])
+    lines = staged_files(spark, stage, CSV).lines()
     assert lines.rdd.getNumPartitions() > 5
-    assert sorted(values(lines, "line_no", "line_text")) == brute_force.lines(content)
+
+    # Spark splits files differently from here on, as it does when the cluster changes size.
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    expected = [(name, *line) for name, text in contents.items() for line in brute_force.lines(text)]
+    assert sorted(values(lines, "file_name", "line_no", "line_text")) == expected
 
 
 def test_files_are_picked_by_exact_name_and_uploads_in_progress_are_not(spark, tmp_path):

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from smeltery.jobs import JOBS
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, route_lines
+from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, load_lines
 from smeltery.plans.bronze.strict_load import LoadAborted
 from smeltery.plans.gold.incremental import IncrementalFact
 from smeltery.plans.silver.upserts import MergedSilver
 from smeltery.sources.csv_lines import parse_csv
-from smeltery.sources.feeds import ALL_FEEDS, CSV_FEEDS, ORDERS_A, PRODUCTS
+from smeltery.sources.feeds import ALL_FEEDS, CSV_FEEDS, ORDERS_A, PRODUCTS, TRANSACTIONS
 from smeltery.sources.raw import raw_feeds
 from smeltery.sources.stage import CSV, staged_files
 from smeltery.storage.load_table import FILES, REJECTS, ROWS, LoadTable
@@ -74,6 +74,16 @@ def test_a_second_append_writes_nothing_and_a_reload_replaces(spark, odd_folder,
         assert len(list(Path(warehouse.folder(f"bronze/{job}")).iterdir())) == n_writes
 
 
+def test_the_rescue_appends_only_the_files_that_the_plain_load_skipped(spark, odd_folder, warehouse):
+    n_loaded = JOBS["bronze_transactions"](spark, odd_folder, warehouse.root).count()
+    outcomes = as_rows(JOBS["bronze_xml_rescue"](spark, odd_folder, warehouse.root))
+    assert_same_rows(outcomes, JOBS["bronze_xml_rescue"](spark, odd_folder))
+    recovered = [row for row in outcomes if row["outcome"] == "recovered"]
+    table = bronze_table(warehouse, TRANSACTIONS)
+    assert_same_rows(table.read(after=1), recovered, ignore=["ingested_at", "outcome", "content"])
+    assert recovered and table.read().count() == n_loaded + len(recovered)
+
+
 def test_reload_forgets_earlier_rows(spark, folder):
     expected = brute_force.feed_rows(read_table(folder, "landed_csv"), PRODUCTS)
     assert_same_rows(JOBS["reset_and_reload"](spark, folder), expected)
@@ -85,7 +95,7 @@ def test_compaction_keeps_rows_rejects_and_the_record_of_files(spark, odd_folder
     table = LoadTable(spark, str(tmp_path / "table"), at_once.schemas, max_live_writes=2)
     for file in files:
         stage = staged_files(spark, deliver(tmp_path / "stage", landed_csv=[file]), CSV)
-        table.load(stage, lambda new: route_lines(parse_csv(new, ORDERS_A), arrival_time()))
+        load_lines(stage, lambda new: parse_csv(new, ORDERS_A), table, arrival_time())
     assert len(table.live_writes()) == 2 < len(files)
     assert_same_rows(table.read(), brute_force.feed_rows(files, ORDERS_A))
     for section in (ROWS, REJECTS, FILES):
