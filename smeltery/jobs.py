@@ -1,6 +1,15 @@
 """The catalog of jobs. Each takes `(spark, folder)` and returns a DataFrame."""
 
-from smeltery.plans.bronze import damaged_xml, feed_loads, headers, maintenance, other_formats, stage_audit, strict_load
+from smeltery.plans.bronze import (
+    damaged_xml,
+    feed_loads,
+    headers,
+    maintenance,
+    other_formats,
+    packing,
+    stage_audit,
+    strict_load,
+)
 from smeltery.plans.gold import incremental, line_items
 from smeltery.plans.gold import refresh as gold_refresh
 from smeltery.plans.identity import shared_emails, similar_customers
@@ -32,6 +41,7 @@ JOBS_BY_AREA = {
         feed_loads.bronze_payments,
         feed_loads.bronze_xml_rescue,
         feed_loads.bronze_load_all,
+        packing.pack_stage,
         stage_audit.stage_manifest,
         stage_audit.quarantine_bad_files,
         headers.csv_header_check,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.skew import Splits, plan_splits, salted_join, with_group_totals
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 
 def connected_groups(members: DataFrame, rows_per_split: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 # At 128 MB per block this covers 128 TB of input.
 MAX_BROADCAST_BLOCKS = 1_000_000

@@ -24,25 +24,26 @@ Splits = Mapping[str, int]
 
 _SALT = "_salt"
 _BYTES_PER_KEY = 32
+_MERGING_TASKS = 512
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate the `TOP_VALUES` most frequent values of each text column, in one pass and fixed memory.
 
     Gives `column_name`, `key_value`, `approx_rows` and the exact `total_rows`. An estimate is off by at most
-    3.5 / `SKETCH_COUNTERS` of the total.
+    3.5 / `SKETCH_COUNTERS` of the total. The tasks' sketches are merged in two stages, as a large table has too
+    many of them for one task.
     """
-    tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k(`{name}`, {TOP_VALUES}, {SKETCH_COUNTERS})").alias("top"),
-        )
-        for name in columns
-    ]
+    sketches = ", ".join(f"struct('{name}', approx_top_k_accumulate({name}, {SKETCH_COUNTERS}))" for name in columns)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_COUNTERS}), {TOP_VALUES})"
     return (
-        rows.agg(F.array(*tops).alias("tops"), F.count("*").alias("total_rows"))
-        .select(F.inline("tops"), "total_rows")
-        .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
+        rows.select(*columns, F.expr(f"pmod(spark_partition_id(), {_MERGING_TASKS}) AS merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"array({sketches}) AS sketches"), F.count("*").alias("n_rows"))
+        .selectExpr("inline(sketches) AS (column_name, sketch)", "n_rows")
+        .groupBy("column_name")
+        .agg(F.expr(top).alias("top"), F.sum("n_rows").alias("total_rows"))
+        .selectExpr("column_name", "inline(top) AS (key_value, approx_rows)", "total_rows")
     )
 
 

@@ -30,17 +30,17 @@ def load_json_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
     return load_lines(files, parse_json, json_table(warehouse), arrival_time())
 
 
-def load_dialect_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
-    """Append new customer files, each read by the dialect that it declares, all in one pass.
+def load_dialect_files(files: FileSet, warehouse: Warehouse, defaults: dict[str, str]) -> LoadTable:
+    """Append new customer files, each read by the dialect that it declares or else the `defaults`, in one pass.
 
-    A file whose declaration cannot be read is rejected as a whole, with no line number.
+    A file that cannot be decoded is rejected as a whole, with no line number.
     """
 
     def parse(new: FileSet) -> DataFrame:
-        texts, unreadable = decode_declared(new)
+        texts, unreadable = decode_declared(new.whole().fillna(defaults))
         lines = parse_csv(texts, DIALECT_CUSTOMERS, dialect=declared_dialect())
-        refused = unreadable.select("file_name", "landed_at", F.lit("bad_dialect").alias("reason"))
-        return stack([lines, refused])
+        reason = F.when(F.isnull("content"), "too_large").otherwise("bad_dialect")
+        return stack([lines, unreadable.select("file_name", "landed_at", reason.alias("reason"))])
 
     return load_lines(files, parse, bronze_table(warehouse, DIALECT_CUSTOMERS), arrival_time())
 
@@ -50,6 +50,18 @@ def load_json(spark: SparkSession, folder: str, output_root: str | None = None)
     return load_json_files(staged_files(spark, folder, JSON), Warehouse(spark, output_root)).read()
 
 
-def load_csv_dialects(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Load customer files that differ in separator, quote and character set into one Bronze table."""
-    return load_dialect_files(staged_files(spark, folder, DIALECTS), Warehouse(spark, output_root)).read()
+def load_csv_dialects(
+    spark: SparkSession,
+    folder: str,
+    output_root: str | None = None,
+    field_sep: str = ",",
+    quote_char: str = '"',
+    charset: str = "UTF-8",
+) -> DataFrame:
+    """Load customer files that differ in separator, quote and character set into one Bronze table.
+
+    The options stand in for what a file does not declare. Loose files declare nothing.
+    """
+    files = staged_files(spark, folder, DIALECTS)
+    defaults = {"field_sep": field_sep, "quote_char": quote_char, "charset": charset}
+    return load_dialect_files(files, Warehouse(spark, output_root), defaults).read()

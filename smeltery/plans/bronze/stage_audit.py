@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
 from smeltery.operators.skew import with_group_totals
-from smeltery.session import materialize
 from smeltery.sources.csv_lines import data_lines
 from smeltery.sources.feeds import CUSTOMERS_C, TRANSACTIONS, csv_feed_name
 from smeltery.sources.json_lines import is_one_object
 from smeltery.sources.stage import CSV, DIALECTS, JSON, XML, FileKind, FileSet, staged_files
 from smeltery.sources.xml.documents import QUARANTINED, triage
+from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
 
+@scratch_scope()
 def stage_manifest(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Store a list of every landed file with its size, arrival, feed and number of identical deliveries.
 

@@ -16,9 +16,10 @@ from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.layer import LOOKUP_KEYS, Silver
 from smeltery.plans.silver.transactions import comparable_id
 from smeltery.plans.silver.upserts import MERGE_RULES, ROW_KEY, MergedSilver
-from smeltery.session import materialize, run_concurrently
+from smeltery.session import run_concurrently
 from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
 FACT_KEY = "fact_key"
@@ -52,6 +53,7 @@ class IncrementalFact:
         run_concurrently(self.table.spark, self.silver.merge_new_loads, MERGE_RULES)
         self._follow_silver()
 
+    @scratch_scope()
     def _follow_silver(self) -> None:
         sources = {name: self.silver.keyed(name) for name in MERGE_RULES}
         versions = tuple(source.version() for source in sources.values())

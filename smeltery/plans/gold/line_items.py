@@ -15,11 +15,11 @@ from smeltery.plans.gold.lookups import PRODUCT
 from smeltery.plans.silver import transactions
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.plans.silver.products import clean_products
-from smeltery.session import materialize
 from smeltery.sources.feeds import PRODUCTS
 from smeltery.sources.records import with_numbers
 from smeltery.sources.stage import CSV, XML, staged_files
 from smeltery.sources.xml.extraction import traced_sales_records
+from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
 _SALE = ("transaction_id", "order_id", "order_date", "customer_id", "currency")
@@ -61,6 +61,7 @@ def share_amounts(items: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def gold_fact_line_items(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Load the stage's XML sales and products, and store one row per sold item with its share of the amount."""
     warehouse = Warehouse(spark, output_root)

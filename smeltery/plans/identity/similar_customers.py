@@ -17,7 +17,7 @@ from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.relational import stack
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 # Shorter values, such as initials or 'n/a', are no evidence of anything.
 MIN_NAME_LENGTH = 4

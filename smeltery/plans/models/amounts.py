@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import moment
 from smeltery.operators.quantiles import histogram_percentiles
 from smeltery.plans.silver.layer import silver_of
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 # Sales are alike if their items' values lie in the same band; each band spans a factor of e.
 MIN_SALES_PER_BAND = 30
@@ -50,12 +50,12 @@ def estimate_amounts(sales: DataFrame, train_before: str) -> DataFrame:
 
     `missing` rows have no amount. `test` rows were loaded later and have one, which shows how good the model is.
     """
-    priced = sales.where("quantity > 0 AND unit_price > 0")
+    shown = ["transaction_id", "order_id", "sku", "quantity", "unit_price", "currency", "amount", "ingested_at"]
+    priced = materialize(sales.where("quantity > 0 AND unit_price > 0").select(shown))
     is_paid, is_early = F.col("amount") > 0, F.col("ingested_at") < moment(train_before)
     markups = materialize(train_markups(priced.where(is_paid & is_early)))
     role = F.when(F.isnull("amount"), "missing").when(is_paid & ~is_early, "test")
-    shown = ["transaction_id", "order_id", "sku", "quantity", "unit_price", "currency", "amount", "ingested_at"]
-    return with_estimates(priced.select(*shown, role.alias("row_role")).where("row_role IS NOT NULL"), markups)
+    return with_estimates(priced.withColumn("row_role", role).where("row_role IS NOT NULL"), markups)
 
 
 def estimate_missing_amounts(spark: SparkSession, folder: str, train_before: str = "2024-11-01") -> DataFrame:

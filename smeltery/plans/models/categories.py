@@ -12,7 +12,7 @@ from smeltery.operators.dedup import keep_first
 from smeltery.operators.skew import balanced_join, salted_join, with_group_totals
 from smeltery.plans.silver.layer import Silver, silver_of
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 # A word's shares are taken as if it had been seen this many more times, in no category.
 DAMPING = 2

@@ -9,7 +9,7 @@ from smeltery.operators.relational import stack
 from smeltery.operators.skew import balanced_join
 from smeltery.plans.silver.layer import Silver, silver_of
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 
 def explain_negative_amounts(silver: Silver) -> DataFrame:

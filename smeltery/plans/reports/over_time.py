@@ -11,7 +11,7 @@ from smeltery.plans.inputs import feeds_of
 from smeltery.plans.reports.sales import sales_by
 from smeltery.plans.silver.customers import stack_customers
 from smeltery.plans.silver.layer import silver_of
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize
 
 
 def sales_by_tier_of_the_day(sales: DataFrame, customers: DataFrame) -> DataFrame:

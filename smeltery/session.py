@@ -1,19 +1,17 @@
-"""Session set-up, shared scratch space and concurrent submission of Spark jobs."""
+"""Session set-up and concurrent submission of Spark jobs."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # These only make jobs faster; results are the same in any session.
 TUNING = {
     # Loads write rows and rejects side by side, which otherwise costs a sort in every task.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A lookup table's partitions are small enough to hash, which spares sorting the sales for every join.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a call site per column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The order stream keeps state for every order, which the default store would hold on the heap.
@@ -30,27 +28,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach, under `spark.checkpoint.dir`."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return f"{shared.rstrip('/')}/smeltery-{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space.
-
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def run_concurrently(spark: SparkSession, step: Callable, items: Iterable) -> list:
     """Call `step` on every item at once, so that their Spark jobs share the cluster.
 

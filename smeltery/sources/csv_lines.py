@@ -34,16 +34,15 @@ def parse_csv(files: FileSet, feed: Feed, strict: bool = False, dialect: Dialect
 
 
 def declared_dialect() -> Dialect:
-    """The dialect that each file declares in `field_sep` and `quote_char`, by default comma and double quote."""
-    return Dialect(F.coalesce("field_sep", F.lit(",")), F.coalesce("quote_char", F.lit('"')))
+    """The dialect that each file declares in `field_sep` and `quote_char`."""
+    return Dialect(F.col("field_sep"), F.col("quote_char"))
 
 
-def decode_declared(files: FileSet) -> tuple[FileSet, DataFrame]:
-    """Binary files as text, each by its declared `charset` (by default UTF-8).
+def decode_declared(files: DataFrame) -> tuple[FileSet, DataFrame]:
+    """Whole binary files as text, each by its declared `charset`.
 
-    The second result holds the files left out, because their character set or dialect cannot be read.
+    The second result holds the files left out, because they are too large or their declaration cannot be read.
     """
-    charset = F.coalesce("charset", F.lit("UTF-8"))
-    readable = charset.isin(*CHARSETS) & declared_dialect().is_valid()
-    texts = files.whole().where(readable).withColumn("content", decode(F.col("content"), charset))
-    return PackedFiles(texts), files.whole().where(~readable)
+    readable = F.isnotnull("content") & F.col("charset").isin(*CHARSETS) & declared_dialect().is_valid()
+    texts = files.where(readable).withColumn("content", decode(F.col("content"), F.col("charset")))
+    return PackedFiles(texts), files.where(~readable)

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.numbering import number_rows
 from smeltery.operators.relational import conform, literal_rows, stack
-from smeltery.session import materialize
 from smeltery.sources.feeds import TRANSACTIONS, name_ends_in
 from smeltery.storage import filesystem
+from smeltery.storage.scratch import materialize
 
 # The lines of a loose file up to this size are read by one task.
 MAX_UNSPLIT_BYTES = 32 * 2**20

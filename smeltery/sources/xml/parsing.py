@@ -1,12 +1,15 @@
-"""Reading one XML document inside a task. Only a few records are held as a tree at any time."""
+"""Reading one XML document inside a task. Of a large one, only a few records are held as a tree at any time."""
 
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import Element, TreeBuilder
+from contextlib import suppress
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from xml.parsers import expat
 
+_WHOLE_TREE_BYTES = 2**20
 _CHUNK_BYTES = 16_384
+_NAMESPACE = re.compile(rb"xml(?:ns|:)")
 _START_TAG = re.compile(rb"<[^!?/]")
 _SECOND_ROOT = expat.errors.codes[expat.errors.XML_ERROR_JUNK_AFTER_DOC_ELEMENT]
 
@@ -90,6 +93,15 @@ def _text_at(element: Element, path: Path) -> str | None:
 
 def _children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
     """(top-level element, finished child) in document order, and (top-level element, None) at its end."""
+    if len(data) <= _WHOLE_TREE_BYTES and not _NAMESPACE.search(data):
+        # Twice as fast for the usual document, but it would rename tags by namespace and refuses a second root.
+        with suppress(ParseError):
+            top = fromstring(data, XMLParser(encoding="utf-8"))
+            return ((top, child) for child in [*top, None])
+    return _streamed_children(data)
+
+
+def _streamed_children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
     builder = TreeBuilder()
     document = builder.start("document", {})
     for finished in _parse(data, builder):

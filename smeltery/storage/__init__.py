@@ -1 +1 @@
-"""Parquet tables whose writes are all or nothing. Nothing here ever deletes a file."""
+"""Parquet tables whose writes are all or nothing, and scratch space. No file of a table is ever deleted."""

@@ -3,41 +3,39 @@
 import re
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder, in order; none if the folder is missing."""
-    system, location = _locate(spark, folder)
+    """The names in a folder, in order; none if the folder is missing."""
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    return sorted(_base_names(spark, paths))
 
 
 def scanned_names(scan: DataFrame) -> list[str]:
-    """The names of the files behind a scan, also of the empty ones that give it no row.
-
-    They leave the JVM in one piece, where `DataFrame.inputFiles` makes a call per file.
-    """
-    paths = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
-    return [unquote(path.rpartition("/")[2]) for path in paths.split("\n") if path]
+    """The names of the files behind a scan, also of the empty ones that give it no row."""
+    return [unquote(name) for name in _base_names(scan.sparkSession, scan._jdf.inputFiles())]
 
 
 def total_size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under the folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
 def modified_ms(spark: SparkSession, path: str) -> int:
     """When the file was last changed, in milliseconds since 1970."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime()
 
 
@@ -46,6 +44,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _base_names(spark: SparkSession, paths: JavaObject) -> list[str]:
+    """The last part of each path in a Java array, which is fetched in one piece and not with a call per element."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.dedup import Preference, keep_first
-from smeltery.session import materialize
+from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write
 
 
@@ -42,6 +42,7 @@ class KeyedTable(TableFolder):
         """Store `rows`, one per key, in place of whatever their keys held."""
         self._apply(rows.withColumn("_deleted", F.lit(False)), progress)
 
+    @scratch_scope()
     def merge(self, rows: DataFrame, preference: Preference, progress: Progress = ()) -> None:
         """Keep for each key the preferred row among the stored one and `rows`.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from smeltery.operators.relational import stack
 from smeltery.sources.stage import FileSet
 from smeltery.storage import filesystem
+from smeltery.storage.scratch import scratch_scope
 from smeltery.storage.table import MAX_LIVE_WRITES, TableFolder, Write
 
 SECTION = "section"
@@ -43,6 +44,7 @@ class LoadTable(TableFolder):
         """Those of the files whose names were never loaded."""
         return files.without(self.read(FILES)) if self.exists() else files
 
+    @scratch_scope()
     def load(self, files: FileSet, parse: Callable[[FileSet], DataFrame], reset: bool = False) -> None:
         """Append the new files; with `reset`, forget earlier loads and take all.
 

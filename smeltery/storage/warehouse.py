@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smeltery.session import scratch_folder
 from smeltery.storage import filesystem
+from smeltery.storage.scratch import scratch_folder
 from smeltery.storage.table import Table
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit", "export")

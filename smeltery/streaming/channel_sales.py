@@ -15,6 +15,7 @@ from smeltery.plans.silver.layer import silver_of
 from smeltery.plans.silver.transactions import LATEST_COPY
 from smeltery.plans.silver.upserts import ROW_KEY, keyed_transactions
 from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.scratch import scratch_scope
 from smeltery.storage.table import Table
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.runtime import raw_streams, start
@@ -40,6 +41,7 @@ class ChannelSales:
         """`n_sales` and `total_amount` per order date, channel and currency."""
         return self.totals.read().drop("n_amounts")
 
+    @scratch_scope()
     def apply(self, copies: DataFrame, batch_no: int) -> None:
         """Count one batch of keyed transactions. Both writes record the batch, so a replay skips what is done."""
         done = (batch_no,)

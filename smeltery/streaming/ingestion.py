@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.plans.bronze.loading import QUARANTINED_FILES, bronze_table, load_csv_feed, load_time
-from smeltery.session import materialize
 from smeltery.sources.feeds import PAYMENTS, Feed
 from smeltery.sources.records import RECORD_SCHEMA
 from smeltery.sources.stage import CSV, XML, FileSet
 from smeltery.sources.xml.documents import quarantined_files, triage, usable_documents
 from smeltery.sources.xml.extraction import flatten
 from smeltery.storage.load_table import FILES, REJECTS, ROWS, LoadTable, in_sections
+from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.runtime import follow_stage
 

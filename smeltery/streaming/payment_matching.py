@@ -14,10 +14,10 @@ from smeltery.functions.text import fingerprint, is_blank
 from smeltery.operators.dedup import Preference
 from smeltery.operators.relational import stack
 from smeltery.operators.skew import grid_join, rows_with_keys
-from smeltery.session import materialize
 from smeltery.sources.feeds import PAYMENTS, TRANSACTIONS
 from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.table import Table
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.runtime import raw_streams, start
@@ -57,6 +57,7 @@ class PaymentMatches:
         """One row per order, transaction and payment that match, with the earliest `matched_at`."""
         return self.matches.read().drop("match_key")
 
+    @scratch_scope()
     def apply(self, batch: DataFrame) -> None:
         """Match a batch of `sightings` with each other and with all earlier ones. A repeat changes no match."""
         earlier, version = self._spans.read(), self._spans.version()

@@ -154,10 +154,12 @@ def usable_files(files):
 
 def text_at(element, path):
     path, _, attribute = path.partition("@")
-    found = None if element is None else element.find("/".join(f"{tag}[1]" for tag in path.split("/")))
-    if found is None:
+    found = [] if element is None else [element]
+    for tag in path.split("/"):
+        found = [child for parent in found[:1] for child in parent.findall(tag)]
+    if not found:
         return None
-    return found.get(attribute) if attribute else "".join(found.itertext())
+    return found[0].get(attribute) if attribute else "".join(found[0].itertext())
 
 
 def xml_texts(child, top):

@@ -8,7 +8,7 @@ from smeltery.sources.feeds import TRANSACTIONS
 from smeltery.sources.stage import CSV, staged_files
 from smeltery.storage.load_table import REJECTS
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, sql_rows, values
 from tests.support.tables import land, read_table
 
 
@@ -67,9 +67,28 @@ def test_a_file_too_large_for_one_value_is_set_aside_and_still_listed(spark, con
     assert values(report, "file_name", "rows_loaded") == [("large.xml", 0), ("small.xml", 1)]
     assert values(bronze_table(warehouse, TRANSACTIONS).read(REJECTS), "fault") == [("too large for one document",)]
     assert values(JOBS["stage_manifest"](spark, stage), "size_bytes", "copies") == [(12, 1), (123, 1)]
+    with pytest.raises(Exception, match="large.xml is too large to pack"):
+        JOBS["pack_stage"](spark, stage)
 
 
 def test_sub_folders_are_not_part_of_the_stage(spark, tmp_path):
     stage = land(tmp_path, [{"file_name": "Orders.csv", "content": "header"}])
     land(tmp_path / "archive.csv", [{"file_name": "old_Orders.csv", "content": "header"}])
     assert values(staged_files(spark, stage, CSV).names(), "file_name") == [("Orders.csv",)]
+
+
+def test_loose_files_are_read_in_the_dialect_that_the_job_is_given(spark, tmp_path):
+    content = "header\nC1;'Éva; Ng'".encode("ISO-8859-1")
+    stage = land(tmp_path, [{"file_name": "Customer.dat", "content": content}])
+    rows = JOBS["load_csv_dialects"](spark, stage, field_sep=";", quote_char="'", charset="ISO-8859-1")
+    assert values(rows, "customer_id", "customer_name") == [("C1", "Éva; Ng")]
+
+
+def test_packing_in_two_runs_restores_every_file_once(spark, odd_folder, loose_folder, tmp_path):
+    packed = str(tmp_path / "packed")
+    JOBS["pack_stage"](spark, land(tmp_path / "early", read_table(odd_folder, "landed_csv")[:9]), packed)
+    listing = JOBS["pack_stage"](spark, loose_folder, packed)
+    assert_same_rows(listing, sql_rows("stage_manifest", odd_folder), ignore=["feed", "copies"])
+    for table in ("landed_xml", "landed_csv", "landed_json", "landed_dialects"):
+        declaration = ["field_sep", "quote_char", "charset"]
+        assert_same_rows(read_table(packed, table), read_table(odd_folder, table), ignore=declaration)

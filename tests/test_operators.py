@@ -12,7 +12,14 @@ from smeltery.operators.components import connected_groups
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.expand import ROWS_PER_BATCH, expand_documents
 from smeltery.operators.relational import literal_rows
-from smeltery.operators.skew import MIN_SPLIT_SETTING, grid_join, plan_splits, salted_join, with_group_totals
+from smeltery.operators.skew import (
+    MIN_SPLIT_SETTING,
+    frequent_values,
+    grid_join,
+    plan_splits,
+    salted_join,
+    with_group_totals,
+)
 from smeltery.operators.temporal import validity_periods
 from tests.support.compare import assert_same_rows, values
 
@@ -41,6 +48,13 @@ def test_rank_and_order_prefer_the_same_row(spark):
     assert_same_rows(keep_first(table, ["key"], preference.order()), by_rank)
 
 
+def test_sketches_merge_across_tasks_of_which_some_are_empty(skewed, fixed_partitions):
+    counts = frequent_values(skewed.repartition(200, "key"), ["key"])
+    assert set(values(counts, "column_name", "total_rows")) == {("key", 3000)}
+    assert values(counts, "key_value", "approx_rows") == values(skewed.groupBy("key").count(), "key", "count")
+    assert frequent_values(skewed.coalesce(1), ["key"]).count() == counts.count()
+
+
 def test_only_keys_too_large_for_a_task_are_split(skewed):
     assert plan_splits(skewed, ["key"], rows_per_split=100) == {"key": {"hot": 10}}
     assert plan_splits(skewed, ["key"]) == {"key": {}}

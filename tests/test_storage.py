@@ -2,14 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import Preference
 from smeltery.operators.relational import literal_rows
-from smeltery.session import run_concurrently, scratch_folder
+from smeltery.session import run_concurrently
 from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.scratch import materialize, scratch_folder, scratch_scope
 from smeltery.storage.table import Table
 from tests.support.compare import values
 from tests.support.faults import stopping_at
@@ -150,6 +152,20 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def test_a_scope_removes_only_the_scratch_that_was_made_in_it(rows):
+    def folder_of(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path).parent
+
+    lasting = folder_of(materialize(rows(a=1)))
+    with scratch_scope():
+        outer = folder_of(materialize(rows(a=1)))
+        with pytest.raises(KeyError), scratch_scope():
+            inner = folder_of(materialize(rows(a=1)))
+            raise KeyError
+        assert outer.exists() and not inner.exists()
+    assert lasting.exists() and not outer.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -26,6 +27,14 @@ from tests.support.tables import SCHEMAS, arrow_table, deliver, land, read_table
 STREAMED_TABLES = ("raw_transactions", "raw_orders_a", "raw_orders_c", "raw_payments")
 
 
+@pytest.fixture(autouse=True)
+def streams_leave_no_scratch_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    yield
+    assert set(shared.iterdir()) == before
+
+
 def deliveries(source, inbox, names):
     """Deliver the named tables in three shuffled parts, yielding everything delivered so far after each."""
     dice = random.Random(0)

@@ -9,7 +9,7 @@ from smeltery.jobs import JOBS
 from tests.support import brute_force
 from tests.support.brute_force import PATHS, cut, text_at, top_level_elements, usable_text
 from tests.support.compare import as_rows, assert_same_rows
-from tests.support.tables import read_table
+from tests.support.tables import read_table, write_tables
 
 
 @pytest.fixture
@@ -154,3 +154,20 @@ def test_intact_records_are_salvaged_from_quarantined_files(spark, folder, files
             amount = brute_force.number(text_at(record, PATHS["amount"]))
             expected.append({"file_name": file["file_name"], "record_no": record_no, **fields, "amount": amount})
     assert_same_rows(JOBS["xml_salvage_records"](spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("opening", "n_records"),
+    [
+        ("<SalesData>", 30_000),
+        ('<SalesData xmlns="urn:sales">', 2),
+        ('<SalesData till:id="7">', 2),
+        ('<?xml version="1.0" encoding="ISO-8859-1"?><SalesData>', 2),
+    ],
+)
+def test_size_namespaces_and_declarations_change_no_record(spark, tmp_path, opening, n_records):
+    records = "".join(f"<Entry><TransactionID>é{n}</TransactionID></Entry>" for n in range(n_records))
+    content = f"{opening}{records}<Order><OrderID>shared</OrderID></Order></SalesData>"
+    stage = write_tables(tmp_path, landed_xml=[{"file_name": "sales.xml", "content": content}])
+    found = JOBS["keep_record_tags"](spark, stage).select("record_pos", "trans_id", "order_id").collect()
+    assert sorted(found) == [(n, f"é{n}", "shared") for n in range(n_records)]
