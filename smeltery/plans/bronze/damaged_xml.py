@@ -12,7 +12,7 @@ from smeltery.sources.xml.documents import RECOVERED, parse_fault, quarantined_f
 from smeltery.sources.xml.extraction import sales_records
 from smeltery.sources.xml.layout import RECORD_FIELDS, parent_tags
 from smeltery.sources.xml.mending import BARE_AMPERSAND, mend
-from smeltery.sources.xml.parsing import fragment_values
+from smeltery.sources.xml.parsing import Paths, fragment_values
 from smeltery.storage.warehouse import Warehouse
 
 ADVICE = {
@@ -59,7 +59,7 @@ def salvage(quarantine: DataFrame) -> DataFrame:
         .withColumn("piece", F.regexp_extract("piece", r"(?s)\A<(Transaction|Entry)>.*?</\1\s*>", 0))
         .where("piece <> ''")
     )
-    read_fields = partial(fragment_values, paths=[RECORD_FIELDS[field].split("/") for field in SALVAGED_FIELDS])
+    read_fields = partial(fragment_values, fields=Paths(RECORD_FIELDS[field] for field in SALVAGED_FIELDS))
     intact = expand_documents(candidates, "piece", read_fields, ", ".join(f"{f} string" for f in SALVAGED_FIELDS))
     record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("position"))
     return with_numbers(intact.select("file_name", record_no.alias("record_no"), *SALVAGED_FIELDS))

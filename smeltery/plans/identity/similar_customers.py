@@ -15,6 +15,7 @@ from smeltery.functions.text import fold_accents, is_blank
 from smeltery.operators.components import connected_groups
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.relational import stack
+from smeltery.operators.skew import with_group_totals
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
 from smeltery.storage.scratch import materialize
@@ -43,11 +44,10 @@ def likely_same_people(customers: DataFrame) -> DataFrame:
     A customer is an id at one client. `person_id` names the smallest customer of its group of `n_customers`.
     """
     records = customers.where(~is_blank("customer_id")).withColumn("node", F.concat_ws(":", *_CUSTOMER))
-    spellings = materialize(
-        records.select("node", plain_name("full_name").alias("name"), plain_mailbox("email").alias("mailbox"))
-        .distinct()
-    ).where((F.length("name") >= MIN_NAME_LENGTH) & (F.length("mailbox") >= MIN_MAILBOX_LENGTH))
-    keys = stack([_match_keys(spellings, "mailbox", "name"), _match_keys(spellings, "name", "mailbox")])
+    plain = records.select("node", plain_name("full_name").alias("name"), plain_mailbox("email").alias("mailbox"))
+    long_enough = (F.length("name") >= MIN_NAME_LENGTH) & (F.length("mailbox") >= MIN_MAILBOX_LENGTH)
+    spellings = materialize(plain.distinct()).where(long_enough)
+    keys = materialize(stack([_match_keys(spellings, "mailbox", "name"), _match_keys(spellings, "name", "mailbox")]))
     latest = keep_first(records, ["node"], Preference("ingested_at", ("full_name", "email")).order())
     return latest.join(connected_groups(keys), "node").select(
         F.col("group_id").alias("person_id"), F.col("group_size").alias("n_customers"), *_CUSTOMER, "full_name", "email"
@@ -62,13 +62,22 @@ def match_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
 def _match_keys(spellings: DataFrame, exact: str, fuzzy: str) -> DataFrame:
     """One `link` per record and way of dropping at most one letter from its `fuzzy` value.
 
-    Digits are never dropped, because a different number in an address usually means a different person.
+    Digits are never dropped, because a different number in an address usually means a different person. So letters
+    need dropping only where another spelling has the same digits and `exact` value, which spares most records.
     """
+    spelling = F.xxhash64(fuzzy)
+    ranges = with_group_totals(
+        spellings.withColumn("kin", F.xxhash64(exact, F.regexp_replace(fuzzy, r"\p{L}+", ""))),
+        ["kin"],
+        {"lowest": (F.min, spelling), "highest": (F.max, spelling)},
+        spread_by=["node"],
+    )
+    last_to_drop = F.when(F.col("lowest") < F.col("highest"), F.length(fuzzy)).otherwise(0)
     dropped = F.col("dropped")
     is_letter = F.substring(fuzzy, dropped, 1).rlike(r"\p{L}")
     shortened = F.when(dropped == 0, F.col(fuzzy)).otherwise(F.overlay(fuzzy, F.lit(""), dropped, 1))
     return (
-        spellings.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length(fuzzy))))
+        ranges.withColumn("dropped", F.explode(F.sequence(F.lit(0), last_to_drop)))
         .where((dropped == 0) | is_letter)
         .select("node", F.unhex(F.md5(F.concat_ws(":", F.lit(exact), exact, shortened))).alias("link"))
     )

@@ -1,6 +1,6 @@
 """Profiles of the raw tables, before any cleaning. Each table is scanned once per report."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +9,47 @@ from smeltery.functions.dates import month_start, parse_date
 from smeltery.functions.numbers import parse_integer, parse_number
 from smeltery.functions.text import is_blank, is_usable_email, normal_email, repaired_email
 from smeltery.operators.quantiles import histogram_percentiles
-from smeltery.operators.relational import literal_rows, stack
+from smeltery.operators.relational import stack
 from smeltery.plans.inputs import read_feed
 from smeltery.sources.feeds import ALL_FEEDS, CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C, TRANSACTIONS, Feed
 
 
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per text column of the named tables: rows, nulls, blanks, distinct values, longest and most common value.
+
+    Columns go by number until the end, because their names would outweigh the values in the shuffle.
+    """
+    names, cells = [], []
+    for table, rows in tables.items():
+        exploded = rows.select(F.posexplode(F.array(*rows.columns)))
+        cells.append(exploded.selectExpr(f"pos + {len(names)} AS column_no", "col AS value"))
+        names += [(table, column) for column in rows.columns]
+    counts = stack(cells).groupBy("column_no", "value").count()
+    even_if_empty = counts.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS column_no", "0L AS count")
+
+    count, present = F.col("count"), F.isnotnull("value")
+    measures = {
+        "n_rows": F.sum(count),
+        "n_null": F.sum(F.when(~present, count).otherwise(0)),
+        "n_blank": F.sum(F.when(present & is_blank("value"), count).otherwise(0)),
+        "n_distinct": F.count("value"),
+        "max_length": F.max(F.length("value")),
+        "top_value": F.min(F.when(present, F.struct(-count, "value")))["value"],
+        "top_count": F.max(F.when(present, count).otherwise(0)),
+    }
+    table_name, column_name = (F.get(F.lit(list(labels)), "column_no") for labels in zip(*names))
+    return (
+        stack([counts, even_if_empty])
+        .groupBy("column_no")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .select(table_name.alias("table_name"), column_name.alias("column_name"), *measures)
+    )
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every text field of the raw tables: nulls, blanks, distinct values, longest and most common value."""
-    text_fields = {feed: [field for field in feed.fields if field not in feed.numbers] for feed in ALL_FEEDS}
-    cells = stack(_cells(spark, folder, feed, fields) for feed, fields in text_fields.items())
-    even_if_empty = literal_rows(
-        spark,
-        [(_table_name(feed), field, 0) for feed, fields in text_fields.items() for field in fields],
-        "table_name string, column_name string, count bigint",
-    )
-    values = stack([cells.groupBy("table_name", "column_name", "raw_value").count(), even_if_empty])
-
-    count, present = F.col("count"), F.isnotnull("raw_value")
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum(count).alias("n_rows"),
-        F.sum(F.when(~present, count).otherwise(0)).alias("n_null"),
-        F.sum(F.when(present & is_blank("raw_value"), count).otherwise(0)).alias("n_blank"),
-        F.count("raw_value").alias("n_distinct"),
-        F.max(F.length("raw_value")).alias("max_length"),
-        F.min(F.when(present, F.struct(-count, "raw_value")))["raw_value"].alias("top_value"),
-        F.max(F.when(present, count).otherwise(0)).alias("top_count"),
-    )
+    tables = {feed: read_feed(spark, folder, feed).select(*feed.fields) for feed in ALL_FEEDS}
+    return profile_columns({_table_name(feed): rows.drop(*feed.numbers) for feed, rows in tables.items()})
 
 
 def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:

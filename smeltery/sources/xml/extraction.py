@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.expand import expand_documents
 from smeltery.sources.records import record_columns, with_numbers, with_origin
 from smeltery.sources.xml.layout import BATCH_FIELDS, ITEM_FIELDS, ITEM_PATH, RECORD_FIELDS, RECORD_TAGS
-from smeltery.sources.xml.parsing import child_rows
+from smeltery.sources.xml.parsing import Paths, child_rows
 
 RECORD_PLACE = ("file_name", "record_tag", "record_pos")
 _TOP_LEVEL_RECORD = ""
@@ -92,9 +92,9 @@ def _elements(documents: DataFrame, with_items: bool = False) -> DataFrame:
     generate = partial(
         child_rows,
         record_tags=RECORD_TAGS,
-        paths=[path.split("/") for path in RECORD_FIELDS.values()],
-        item_path=ITEM_PATH.split("/"),
-        item_paths=[path.split("/") for path in ITEM_FIELDS.values()] if with_items else [],
+        fields=Paths(RECORD_FIELDS.values()),
+        item_path=ITEM_PATH,
+        item_fields=Paths(ITEM_FIELDS.values()) if with_items else None,
     )
     record, item = (", ".join(f"{field}: string" for field in fields) for fields in (RECORD_FIELDS, ITEM_FIELDS))
     values = f"own struct<{record}>, top struct<{record}>, items array<struct<{item}>>"

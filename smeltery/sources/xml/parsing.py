@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from xml.parsers import expat
@@ -13,7 +13,35 @@ _NAMESPACE = re.compile(rb"xml(?:ns|:)")
 _START_TAG = re.compile(rb"<[^!?/]")
 _SECOND_ROOT = expat.errors.codes[expat.errors.XML_ERROR_JUNK_AFTER_DOC_ELEMENT]
 
-Path = Sequence[str]
+
+class Paths:
+    """Paths such as `Items/Item/UnitPrice/@currency`, read together so that the steps they share are taken once."""
+
+    def __init__(self, paths: Iterable[str]):
+        self._steps: dict[tuple[int, str], int] = {}
+        self._ends: list[tuple[int, str]] = []
+        for path in paths:
+            tags, _, attribute = path.partition("/@")
+            step = 0
+            for tag in tags.split("/"):
+                step = self._steps.setdefault((step, tag), len(self._steps) + 1)
+            self._ends.append((step, attribute))
+        self.first_tags = {tag for previous, tag in self._steps if previous == 0}
+
+    def read(self, element: Element) -> tuple[str | None, ...]:
+        """The text at each path under the element, or None where there is nothing."""
+        found = [element]
+        for previous, tag in self._steps:
+            found.append(None if found[previous] is None else found[previous].find(tag))
+        texts = []
+        for step, attribute in self._ends:
+            if (end := found[step]) is None:
+                texts.append(None)
+            elif attribute:
+                texts.append(end.get(attribute))
+            else:
+                texts.append("".join(end.itertext()) if len(end) else end.text or "")
+        return tuple(texts)
 
 
 def first_fault(data: bytes, builder: TreeBuilder | None = None) -> str | None:
@@ -27,43 +55,40 @@ def first_fault(data: bytes, builder: TreeBuilder | None = None) -> str | None:
 
 
 def child_rows(
-    data: bytes, record_tags: Sequence[str], paths: Sequence[Path], item_path: Path, item_paths: Sequence[Path]
+    data: bytes, record_tags: Sequence[str], fields: Paths, item_path: str, item_fields: Paths | None
 ) -> Iterator[tuple]:
     """(tag, position among that tag, own values, top-level element's values, items) per top-level element's child.
 
     A top-level element that has fields but no child tagged as a record adds a row for itself, tagged ''.
     """
-
-    def values(element: Element, wanted: Sequence[Path]) -> tuple:
-        return tuple(_text_at(element, path) for path in wanted)
+    list_tag, item_tag = item_path.split("/")
 
     def items(element: Element) -> list[tuple]:
-        holder = element.find(item_path[0]) if item_paths else None
-        return [] if holder is None else [values(item, item_paths) for item in holder.findall(item_path[1])]
+        holder = element.find(list_tag) if item_fields else None
+        return [] if holder is None else [item_fields.read(item) for item in holder.findall(item_tag)]
 
-    field_tags = {path[0] for path in paths}
     positions, rows, first_of_tag = Counter(), [], {}
     for top, child in _children(data):
         if child is not None:
             first_of_tag.setdefault(child.tag, child)
-            rows.append((child.tag, values(child, paths), items(child)))
+            rows.append((child.tag, fields.read(child), items(child)))
             continue
         top[:] = first_of_tag.values()
-        if first_of_tag.keys() & field_tags and first_of_tag.keys().isdisjoint(record_tags):
+        if first_of_tag.keys() & fields.first_tags and first_of_tag.keys().isdisjoint(record_tags):
             rows.append(("", None, items(top)))
-        shared = values(top, paths)
+        shared = fields.read(top)
         for tag, own, own_items in rows:
             yield tag, positions[tag], own, shared, own_items
             positions[tag] += 1
         rows, first_of_tag = [], {}
 
 
-def fragment_values(data: bytes, paths: Sequence[Path]) -> Iterator[tuple]:
+def fragment_values(data: bytes, fields: Paths) -> Iterator[tuple]:
     """The values under a fragment's element if it is one well-formed element, and nothing otherwise."""
     builder = TreeBuilder()
     fragment = builder.start("fragment", {})
     if first_fault(data, builder) is None and len(fragment) == 1:
-        yield tuple(_text_at(fragment[0], path) for path in paths)
+        yield fields.read(fragment[0])
 
 
 def path_counts(data: bytes) -> Iterator[tuple[str, int]]:
@@ -81,16 +106,6 @@ def path_counts(data: bytes) -> Iterator[tuple[str, int]]:
     return iter(counts.items())
 
 
-def _text_at(element: Element, path: Path) -> str | None:
-    for step in path:
-        if step[0] == "@":
-            return element.get(step[1:])
-        element = element.find(step)
-        if element is None:
-            return None
-    return "".join(element.itertext()) if len(element) else element.text or ""
-
-
 def _children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
     """(top-level element, finished child) in document order, and (top-level element, None) at its end."""
     if len(data) <= _WHOLE_TREE_BYTES and not _NAMESPACE.search(data):
