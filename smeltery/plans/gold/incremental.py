@@ -60,19 +60,20 @@ class IncrementalFact:
         reflected = self.table.progress()
         if versions == reflected:
             return
-        sales = _with_fact_key(sources["transactions"].read())
+        sales = sources["transactions"]
         if not reflected:
-            self.table.upsert(_stored_rows(facts.first_sale_per_order(sales), self.silver), versions)
+            self.table.upsert(_stored_rows(facts.first_sale_per_order(sales.read()), self.silver), versions)
             return
 
         changes = {name: sources[name].written_rows(after) for name, after in zip(sources, reflected)}
         stale = materialize(self._stale_keys(changes))
-        winners = materialize(facts.first_sale_per_order(rows_with_keys(sales, stale, FACT_KEY, spread_by=[ROW_KEY])))
+        contenders = sales.read(lambda rows: rows_with_keys(_with_fact_key(rows), stale, FACT_KEY, spread_by=[ROW_KEY]))
+        winners = materialize(facts.first_sale_per_order(contenders))
         self.table.synchronize(stale, _stored_rows(winners, _ReferredTo(winners, self.silver)), versions)
 
     def _stale_keys(self, changes: Mapping[str, DataFrame]) -> DataFrame:
         """The fact rows that a changed sale may fill or leave, or whose looked-up attributes may have changed."""
-        stored = self.table.read()
+        stored = self.table.written_rows()
         new_sales = changes["transactions"]
         stale = [_with_fact_key(new_sales), stored.join(new_sales.select(ROW_KEY), ROW_KEY, "left_semi")]
         for key in LOOKUP_KEYS:
@@ -84,15 +85,15 @@ class IncrementalFact:
 class _ReferredTo(Silver):
     """Some sales and only the Silver rows that they refer to, so that a small update shuffles little."""
 
-    def __init__(self, sales: DataFrame, silver: Silver):
+    def __init__(self, sales: DataFrame, silver: MergedSilver):
         self._sales = sales
         self._silver = silver
 
     def table(self, name: str) -> DataFrame:
         if name == "transactions":
             return self._sales
-        rows = self._silver.table(name)
-        return rows_with_keys(rows, self._sales, _KEY_OF_TABLE[name], spread_by=rows.columns)
+        key = _KEY_OF_TABLE[name]
+        return self._silver.table(name, lambda rows: rows_with_keys(rows, self._sales, key, spread_by=rows.columns))
 
     def has_one_row_per_key(self, name: str) -> bool:
         return self._silver.has_one_row_per_key(name)
@@ -145,4 +146,4 @@ def _with_fact_key(sales: DataFrame) -> DataFrame:
 
 
 def _stored_rows(sales: DataFrame, silver: Silver) -> DataFrame:
-    return facts.as_fact(sales, silver, FACT_KEY, ROW_KEY, "customer_id", "sku")
+    return facts.as_fact(_with_fact_key(sales), silver, FACT_KEY, ROW_KEY, "customer_id", "sku")

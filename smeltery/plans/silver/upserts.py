@@ -16,7 +16,7 @@ from smeltery.sources.feeds import CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C,
 from smeltery.sources.raw import FeedRows, raw_feeds
 from smeltery.sources.stage import CSV, XML, staged_files
 from smeltery.sources.xml.extraction import traced_children, traced_sales_records
-from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.keyed_table import KeyedTable, RowFilter
 from smeltery.storage.table import Progress
 from smeltery.storage.warehouse import Warehouse
 
@@ -118,8 +118,8 @@ class MergedSilver(Silver):
 
         self.merge(name, new_rows, versions)
 
-    def table(self, name: str) -> DataFrame:
-        rows = self.keyed(name).read().drop(ROW_KEY)
+    def table(self, name: str, pick: RowFilter | None = None) -> DataFrame:
+        rows = self.keyed(name).read(pick).drop(ROW_KEY)
         return rows.where(customers.is_active_customer()) if name == "customers" else rows
 
     def has_one_row_per_key(self, name: str) -> bool:

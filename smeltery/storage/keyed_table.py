@@ -1,6 +1,6 @@
 """Upserts and deletes that write only the rows they change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from smeltery.operators.dedup import Preference, keep_first
 from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable(TableFolder):
     """A table with one row per value of `key`, which is never null.
 
-    Its first write holds plain rows. Every later one holds only changed rows, which hide the stored rows with the
-    same keys.
+    A write holds only changed rows, which hide the earlier rows with the same keys.
     """
 
     def __init__(
@@ -26,17 +27,20 @@ class KeyedTable(TableFolder):
         self._stored_schema = StructType.fromDDL(f"{schema}, _change_no int, _deleted boolean")
         self.columns = self._stored_schema.names[:-2]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self.live_writes())
+    def read(self, pick: RowFilter | None = None) -> DataFrame:
+        """The current row of every key, or those that `pick` lets through.
+
+        `pick` is applied to the plain scan, so that only the picked rows are checked against later changes.
+        """
+        return self._latest(self.live_writes(), pick).where("NOT _deleted").selectExpr(*self.columns)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the given keys. When those are few, Spark finds them without a shuffle."""
-        return self.read().join(keys.select(self.key), self.key, "left_semi")
+        """The stored rows of the given distinct keys. When those are few, Spark finds them without a shuffle."""
+        return self.read(lambda rows: rows.join(keys.select(self.key), self.key, "left_semi"))
 
     def written_rows(self, after: int = 0) -> DataFrame:
         """At least the rows stored since a version, be they current or not. This takes a plain scan of those writes."""
-        return self._stored(self.live_writes(after)).where("_deleted IS NOT TRUE").select(self.columns)
+        return self._stored(self.live_writes(after)).where("NOT _deleted").selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, progress: Progress = ()) -> None:
         """Store `rows`, one per key, in place of whatever their keys held."""
@@ -77,18 +81,15 @@ class KeyedTable(TableFolder):
         self._commit(numbered, replace=version == 0, progress=progress)
 
     def _combined(self, writes: Sequence[Write]) -> DataFrame:
-        return self._current(writes) if writes[0].first == 1 else self._last_changes(writes)
-
-    def _current(self, writes: Sequence[Write]) -> DataFrame:
-        base, changes = self._stored(writes[:1]).select(self.columns), writes[1:]
-        if not changes:
-            return base
-        untouched = base.join(self._stored(changes).select(self.key), self.key, "left_anti")
-        return self._last_changes(changes).where("NOT _deleted").select(self.columns).unionByName(untouched)
-
-    def _last_changes(self, writes: Sequence[Write]) -> DataFrame:
-        changes = self._stored(writes)
-        return changes if len(writes) == 1 else keep_first(changes, [self.key], [F.desc("_change_no")])
+        nothing_left_to_hide = writes[0].first == 1
+        return self._latest(writes).where("NOT _deleted") if nothing_left_to_hide else self._latest(writes)
+
+    def _latest(self, writes: Sequence[Write], pick: RowFilter | None = None) -> DataFrame:
+        rows = pick(self._stored(writes)) if pick else self._stored(writes)
+        if len(writes) <= 1:
+            return rows
+        changes = self._stored(writes[1:]).selectExpr(f"{self.key} AS _changed_key", "_change_no AS _changed_in")
+        return rows.join(changes, F.expr(f"{self.key} = _changed_key AND _change_no < _changed_in"), "left_anti")
 
     def _stored(self, writes: Sequence[Write]) -> DataFrame:
         return self._scan([write.folder for write in writes], self._stored_schema)
