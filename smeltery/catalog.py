@@ -5,8 +5,9 @@ from smeltery.plans.bronze.other_formats import DIALECT_CUSTOMERS, json_table
 from smeltery.plans.gold.incremental import IncrementalFact
 from smeltery.plans.silver.upserts import MERGE_RULES, MergedSilver
 from smeltery.sources.feeds import ALL_FEEDS
+from smeltery.storage.filesystem import literal_path
 from smeltery.storage.load_table import ROWS, LoadTable
-from smeltery.storage.table import TableFolder
+from smeltery.storage.table import Table, TableFolder
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.channel_sales import ChannelSales
 from smeltery.streaming.current_state import order_status_table
@@ -45,3 +46,20 @@ def register_views(warehouse: Warehouse) -> list[str]:
     for view, rows in views.items():
         rows.createOrReplaceTempView(view)
     return list(views)
+
+
+def publish(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Point lasting views, such as `gold.fact_sales`, at the plain tables as they are now, and return their names.
+
+    Each layer is a schema of the session's catalog, with `prefix` before its name. Other sessions keep seeing these
+    rows through a later refresh, until that is published in turn.
+    """
+    views = []
+    for name, table in stored_tables(warehouse).items():
+        if isinstance(table, Table):
+            layer, _, view = name.partition("/")
+            scans = [f"SELECT * FROM parquet.`{literal_path(write.folder)}`" for write in table.live_writes()]
+            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}`")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{view}` AS {' UNION ALL '.join(scans)}")
+            views.append(f"{prefix}{layer}.{view}")
+    return views

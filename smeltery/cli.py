@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from smeltery.catalog import register_views, stored_tables
+from smeltery.catalog import publish, register_views, stored_tables
 from smeltery.jobs import JOBS, JOBS_BY_AREA
 from smeltery.session import build_session
 from smeltery.sources.feeds import ALL_FEEDS, Feed
@@ -62,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse")
     sql.add_argument("query")
     sql.set_defaults(command=_run_sql)
+
+    views = commands.add_parser("publish", parents=[on_spark], help="create catalog views, such as gold.fact_sales")
+    views.add_argument("warehouse")
+    views.add_argument("--prefix", default="", help="put this before the name of each layer's schema")
+    views.set_defaults(command=_publish)
     return parser
 
 
@@ -92,6 +97,11 @@ def _run_sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.query), options.save)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    for view in publish(Warehouse(build_session(options.master), options.warehouse), options.prefix):
+        print(view)
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.expand import expand_documents
+from smeltery.plans.bronze.loading import arrival_time, load_documents
 from smeltery.sources.records import with_numbers
-from smeltery.sources.stage import XML, staged_files
+from smeltery.sources.stage import XML, PackedFiles, staged_files
 from smeltery.sources.xml.documents import RECOVERED, parse_fault, quarantined_files, strip_envelope, triage
 from smeltery.sources.xml.extraction import sales_records
 from smeltery.sources.xml.layout import RECORD_FIELDS, parent_tags
@@ -86,13 +87,21 @@ def xml_salvage_records(spark: SparkSession, folder: str) -> DataFrame:
     return salvage(_quarantine(spark, folder))
 
 
-def xml_repair_unclosed_tags(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+def xml_repair_unclosed_tags(
+    spark: SparkSession, folder: str, output_root: str | None = None, accept: bool = False
+) -> DataFrame:
     """Repair quarantined XML files and return their sales records, the damaged ones included.
 
-    A repair is a guess, so the mended documents are stored for review and kept out of the Bronze transactions.
+    A repair is a guess, so the mended documents are stored for review. With `accept`, they are also loaded into
+    the Bronze transactions, once each, under their file's name followed by `.repaired`.
     """
-    repairs = Warehouse(spark, output_root).store("quarantine/xml_repairs", repair(_quarantine(spark, folder)))
-    return sales_records(repairs.where("fault IS NULL").drop("fault"))
+    warehouse = Warehouse(spark, output_root)
+    repairs = warehouse.store("quarantine/xml_repairs", repair(_quarantine(spark, folder)))
+    mended = repairs.where("fault IS NULL").drop("fault")
+    if accept:
+        files = mended.selectExpr("file_name || '.repaired' AS file_name", "ingested_at AS landed_at", "src AS content")
+        load_documents(PackedFiles(files), warehouse, arrival_time())
+    return sales_records(mended)
 
 
 def _quarantine(spark: SparkSession, folder: str) -> DataFrame:

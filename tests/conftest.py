@@ -14,6 +14,7 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -48,3 +48,16 @@ def test_a_warehouse_can_be_listed_and_queried(spark, odd_folder, warehouse, cap
     assert capsys.readouterr().out.split() == [warehouse.folder("bronze/payments/00000001-00000001")]
     main(["sql", warehouse.root, "SELECT count(*) FROM bronze_payments"])
     assert f" {n_payments}|" in capsys.readouterr().out
+
+
+def test_other_sessions_see_a_refresh_once_it_is_published(spark, warehouse, capsys):
+    def published_rows():
+        return spark.newSession().table("shop_gold.fact_sales").count()
+
+    warehouse.store("gold/fact_sales", spark.range(3))
+    main(["publish", warehouse.root, "--prefix", "shop_"])
+    assert capsys.readouterr().out.split() == ["shop_gold.fact_sales"]
+    warehouse.store("gold/fact_sales", spark.range(5))
+    assert published_rows() == 3
+    main(["publish", warehouse.root, "--prefix", "shop_"])
+    assert published_rows() == 5

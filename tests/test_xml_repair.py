@@ -73,3 +73,12 @@ def test_every_quarantined_file_with_an_intact_record_is_repaired(spark, sample_
         for job in ("xml_repair_unclosed_tags", "xml_salvage_records")
     )
     assert salvaged and salvaged < repaired
+
+
+def test_a_repaired_sale_reaches_the_fact_only_once_it_is_accepted(spark, warehouse, tmp_path):
+    content = "<SalesData><Entry><TransactionID>T1</TransactionID><Payment><Amount>5</Amount></Entry>"
+    stage = write_tables(tmp_path / "stage", landed_xml=[{"file_name": "cut.xml", "content": content}])
+    for accept, expected in ((False, []), (True, [("T1", 5.0)])):
+        JOBS["xml_repair_unclosed_tags"](spark, stage, warehouse.root, accept)
+        fact = JOBS["files_to_star_schema"](spark, stage, warehouse.root)
+        assert fact.select("transaction_id", "amount").collect() == expected
