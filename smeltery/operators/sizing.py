@@ -4,9 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-# A Parquet row group, which one task must read, is up to this large.
-_ROW_GROUP_BYTES = 128 * 2**20
 _MIN_BYTES_PER_TASK = 2**18
+_AMPLE_BYTES_PER_CORE = 32 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,10 +28,10 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are costly to parse out by their keys, if their scan could leave cores idle.
 
-    Input with a row group for every core is left where it is, as the shuffle would gain nothing.
+    A small table has few row groups, each read by one task. Larger input is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if _MIN_BYTES_PER_TASK < size < cores * _ROW_GROUP_BYTES:
+    if _MIN_BYTES_PER_TASK < size < cores * _AMPLE_BYTES_PER_CORE:
         return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)), *keys)
     return rows

@@ -7,6 +7,7 @@ from smeltery.operators.relational import stack
 from smeltery.session import run_concurrently
 from smeltery.sources.stage import ALL_KINDS, FileKind, FileSet, staged_files
 from smeltery.storage import filesystem
+from smeltery.storage.parquet import writer_for
 from smeltery.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -17,7 +18,7 @@ def pack_files(spark: SparkSession, files: FileSet, kind: FileKind, packed_stage
     if filesystem.exists(spark, table):
         files = files.without(staged_files(spark, packed_stage, kind).names())
     too_large = F.raise_error(F.concat("file_name", F.lit(" is too large to pack")))
-    files.whole().withColumn("content", F.coalesce("content", too_large)).write.parquet(table, mode="append")
+    writer_for(files.whole().withColumn("content", F.coalesce("content", too_large))).parquet(table, mode="append")
 
 
 def pack_stage(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

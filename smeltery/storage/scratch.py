@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.storage import filesystem
+from smeltery.storage.parquet import writer_for
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, mode="errorifexists")
+    writer_for(rows).parquet(folder, mode="errorifexists")
     _made_in_scope.get([]).append((spark, folder))
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(folder))
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.relational import conform
 from smeltery.storage import filesystem
+from smeltery.storage.parquet import writer_for
 
 MAX_LIVE_WRITES = 32
 
@@ -121,8 +122,7 @@ class TableFolder(ABC):
 
     def _write(self, rows: DataFrame, first: int, number: int, progress: Progress, partition_by: str | None) -> None:
         folder = f"{self.folder}/{first:08d}-{number:08d}" + "".join(f"_{step}" for step in progress)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+        writer_for(rows).parquet(folder, mode="errorifexists", partitionBy=partition_by)
         _log.info("Wrote %s", folder)
 
 
