@@ -25,12 +25,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(table, declared)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give `rows` exactly the columns of `schema`, padding those it lacks with nulls."""
-    present = set(rows.columns)
-    return rows.select(
-        [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
-    )
+def conform(rows: DataFrame, schema: StructType, **defaults: object) -> DataFrame:
+    """Give `rows` exactly the columns of `schema`. One that they lack takes its default, or else null."""
+    values = {name: F.lit(defaults.get(name)) for name in schema.names} | {name: F.col(name) for name in rows.columns}
+    return rows.select([values[field.name].cast(field.dataType).alias(field.name) for field in schema])
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

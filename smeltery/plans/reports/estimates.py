@@ -15,6 +15,8 @@ BUYER_SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
 PERCENTS = (1, 25, 50, 75, 99)
+# A group's sketches meet in one task, so no more tasks than this build them.
+MAX_SKETCHING_TASKS = 8192
 # Far enough below 1% that the sketch's error can hide no key with that share.
 HOT_SHARE = 0.0075
 
@@ -25,6 +27,7 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), BUYER_SKETCH_BITS)
     return (
         require_key(orders, "customer_id")
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy(month_start("order_date").alias("order_month"), "channel")
         .agg(F.count("*").alias("n_rows"), sketch.alias("buyers"))
         .cube("order_month", "channel")
@@ -43,6 +46,7 @@ def amount_percentiles(sales: DataFrame) -> DataFrame:
     by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "amounts")).alias("pct", "approx_amount")
     return (
         sales.where("amount IS NOT NULL")
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy("currency", "payment_method")
         .agg(F.count("*").alias("n_amounts"), amounts.alias("amounts"))
         .select("*", by_percent)

@@ -1,5 +1,7 @@
 """The steps from an XML file to its fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,16 @@ from smeltery.plans.silver.documents import staged_documents
 from smeltery.sources.stage import XML, staged_files
 from smeltery.sources.xml.documents import parse_fault, strip_envelope, triage
 from smeltery.sources.xml.extraction import RECORD_PLACE, child_elements, record_elements, resolved_fields
+from smeltery.sources.xml.layout import RECORD_FIELDS
+
 
+def xml_try_parse(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Try to parse every XML file; a malformed one keeps its row, with a `fault` in place of its `src`.
 
-def xml_try_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Try to parse every XML file; a malformed one keeps its row, with a `fault` in place of its `src`."""
-    return triage(staged_files(spark, folder, XML).whole(), rescue=False).select("file_name", "src", "fault")
+    If `strict`, a malformed file fails the job instead.
+    """
+    parsed = triage(staged_files(spark, folder, XML).whole(), rescue=False).select("file_name", "src", "fault")
+    return parsed.where("assert_true(fault IS NULL, file_name || ': ' || fault) IS NULL") if strict else parsed
 
 
 def xml_strip_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +32,13 @@ def flatten_children(spark: SparkSession, folder: str) -> DataFrame:
     return child_elements(staged_documents(spark, folder)).select(*RECORD_PLACE)
 
 
-def xml_extract_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the text that each field's path finds under each child, before any fallback or parsing."""
-    return child_elements(staged_documents(spark, folder)).select(*RECORD_PLACE, "own.*")
+def xml_extract_paths(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Show the text that each field's path finds under each child, before any fallback or parsing.
+
+    Other `paths`, such as `Order/Customer/LoyaltyCard` or `@id`, give columns named after themselves.
+    """
+    named = {path: path for path in paths} if paths else RECORD_FIELDS
+    return child_elements(staged_documents(spark, folder), named).select(*RECORD_PLACE, "own.*")
 
 
 def xml_extract_attribute(spark: SparkSession, folder: str) -> DataFrame:

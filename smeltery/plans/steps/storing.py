@@ -17,11 +17,11 @@ def scan_table(spark: SparkSession, folder: str, feed: Feed = TRANSACTIONS) -> D
     return read_raw(spark, folder, feed)
 
 
-def append_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Append both clients' raw orders to one new table; the column that client C omits is null."""
+def append_table(spark: SparkSession, folder: str, default_channel: str | None = None) -> DataFrame:
+    """Append both clients' raw orders to one new table; the channel, which client C omits, takes its default."""
     table = Table(spark, Warehouse(spark).folder("bronze/orders"), ORDERS_A.schema)
     for feed in (ORDERS_A, ORDERS_C):
-        table.append(conform(read_raw(spark, folder, feed), table.schema))
+        table.append(conform(read_raw(spark, folder, feed), table.schema, channel=default_channel))
     return table.read()
 
 

@@ -4,6 +4,7 @@ Senders either wrap many records in one top-level element or send the record its
 field is therefore looked up in both places. An absent element gives null and an empty one gives ''.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,13 @@ RECORD_PLACE = ("file_name", "record_tag", "record_pos")
 _TOP_LEVEL_RECORD = ""
 
 
-def child_elements(documents: DataFrame) -> DataFrame:
+def child_elements(documents: DataFrame, paths: Mapping[str, str] = RECORD_FIELDS) -> DataFrame:
     """One row per child, of any tag, of each top-level element.
 
-    Beside its `RECORD_PLACE`, a row holds the text of all `RECORD_FIELDS` in two structs: `own` as found under
+    Beside its `RECORD_PLACE`, a row holds the text at all named `paths` in two structs: `own` as found under
     the child, and `top` as found under the top-level element.
     """
-    return _elements(documents).where(F.col("record_tag") != _TOP_LEVEL_RECORD)
+    return _elements(documents, paths).where(F.col("record_tag") != _TOP_LEVEL_RECORD)
 
 
 def record_elements(documents: DataFrame, with_items: bool = False) -> DataFrame:
@@ -33,7 +34,8 @@ def record_elements(documents: DataFrame, with_items: bool = False) -> DataFrame
     That is a child with one of the `RECORD_TAGS`, or else a top-level element that itself has a record's
     fields. The latter has the tag '' and no `own` values.
     """
-    return _elements(documents, with_items).where(F.col("record_tag").isin(*RECORD_TAGS, _TOP_LEVEL_RECORD))
+    elements = _elements(documents, RECORD_FIELDS, with_items)
+    return elements.where(F.col("record_tag").isin(*RECORD_TAGS, _TOP_LEVEL_RECORD))
 
 
 def resolved_fields() -> dict[str, Column]:
@@ -88,14 +90,14 @@ def line_items(documents: DataFrame) -> DataFrame:
     return with_numbers(numbered).withColumn("line_amount", F.col("quantity") * F.col("unit_price"))
 
 
-def _elements(documents: DataFrame, with_items: bool = False) -> DataFrame:
+def _elements(documents: DataFrame, paths: Mapping[str, str], with_items: bool = False) -> DataFrame:
     generate = partial(
         child_rows,
         record_tags=RECORD_TAGS,
-        fields=Paths(RECORD_FIELDS.values()),
+        fields=Paths(paths.values()),
         item_path=ITEM_PATH,
         item_fields=Paths(ITEM_FIELDS.values()) if with_items else None,
     )
-    record, item = (", ".join(f"{field}: string" for field in fields) for fields in (RECORD_FIELDS, ITEM_FIELDS))
+    record, item = (", ".join(f"`{field}`: string" for field in fields) for fields in (paths, ITEM_FIELDS))
     values = f"own struct<{record}>, top struct<{record}>, items array<struct<{item}>>"
     return expand_documents(documents, "src", generate, f"record_tag string, record_pos int, {values}")

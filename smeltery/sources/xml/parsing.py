@@ -21,9 +21,9 @@ class Paths:
         self._steps: dict[tuple[int, str], int] = {}
         self._ends: list[tuple[int, str]] = []
         for path in paths:
-            tags, _, attribute = path.partition("/@")
+            tags, _, attribute = path.partition("@")
             step = 0
-            for tag in tags.split("/"):
+            for tag in filter(None, tags.split("/")):
                 step = self._steps.setdefault((step, tag), len(self._steps) + 1)
             self._ends.append((step, attribute))
         self.first_tags = {tag for previous, tag in self._steps if previous == 0}

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.jobs import JOBS
 from smeltery.operators.dedup import Preference
 from smeltery.operators.relational import literal_rows
 from smeltery.session import run_concurrently
@@ -15,6 +16,7 @@ from smeltery.storage.scratch import materialize, scratch_folder, scratch_scope
 from smeltery.storage.table import Table
 from tests.support.compare import values
 from tests.support.faults import stopping_at
+from tests.support.tables import write_tables
 
 SCHEMA = "key string, value int"
 SMALLEST = Preference(smallest=("value",))
@@ -177,3 +179,9 @@ def test_a_failing_step_does_not_stop_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, lambda divisor: done.append(6 // divisor), [0, 1, 2])
     assert sorted(done) == [3, 6]
+
+
+def test_only_an_omitted_column_takes_its_default(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_orders_a=[{"order_id": "A"}], raw_orders_c=[{"order_id": "C"}])
+    appended = JOBS["append_table"](spark, folder, default_channel="Store")
+    assert values(appended, "order_id", "channel") == [("A", None), ("C", "Store")]

@@ -171,3 +171,21 @@ def test_size_namespaces_and_declarations_change_no_record(spark, tmp_path, open
     stage = write_tables(tmp_path, landed_xml=[{"file_name": "sales.xml", "content": content}])
     found = JOBS["keep_record_tags"](spark, stage).select("record_pos", "trans_id", "order_id").collect()
     assert sorted(found) == [(n, f"é{n}", "shared") for n in range(n_records)]
+
+
+def test_any_path_can_be_extracted(spark, tmp_path):
+    content = '<SalesData><Entry id="7"><Card kind="gold">A</Card><Card>B</Card></Entry><Entry/></SalesData>'
+    stage = write_tables(tmp_path, landed_xml=[{"file_name": "sales.xml", "content": content}])
+    found = JOBS["xml_extract_paths"](spark, stage, ["@id", "Card", "Card/@kind"]).drop("file_name", "record_tag")
+    assert as_rows(found) == [
+        {"record_pos": 0, "@id": "7", "Card": "A", "Card/@kind": "gold"},
+        {"record_pos": 1, "@id": None, "Card": None, "Card/@kind": None},
+    ]
+
+
+def test_a_strict_parse_fails_on_a_malformed_file_only(spark, tmp_path):
+    good, bad = {"file_name": "good.xml", "content": "<a/>"}, {"file_name": "bad.xml", "content": "<a>\n</b>"}
+    parse = JOBS["xml_try_parse"]
+    assert parse(spark, write_tables(tmp_path / "good", landed_xml=[good]), strict=True).count() == 1
+    with pytest.raises(Exception, match="bad.xml: mismatched tag at line 2"):
+        parse(spark, write_tables(tmp_path / "bad", landed_xml=[good, bad]), strict=True).count()
