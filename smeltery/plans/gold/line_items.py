@@ -18,7 +18,7 @@ from smeltery.plans.silver.products import clean_products
 from smeltery.sources.feeds import PRODUCTS
 from smeltery.sources.records import with_numbers
 from smeltery.sources.stage import CSV, XML, staged_files
-from smeltery.sources.xml.extraction import traced_sales_records
+from smeltery.sources.xml.extraction import sales_records, traced
 from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def sold_items(documents: DataFrame) -> DataFrame:
 
     A sale without items keeps one row with placeholders, so that no revenue is lost.
     """
-    copies = transactions.identify(require_key(traced_sales_records(documents, with_items=True), "trans_id"))
+    copies = transactions.identify(require_key(traced(sales_records(documents, with_items=True)), "trans_id"))
     sales = transactions.latest_copies(copies, transactions.LATEST_COPY.then("origin"))
     items = (
         transactions.tidy_transactions(sales, "origin", "items")

@@ -8,12 +8,12 @@ from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_stage
 from smeltery.plans.gold.dimensions import dim_customers, dim_products
 from smeltery.plans.gold.facts import fact_sales, fact_transactions
 from smeltery.plans.inputs import feeds_of
-from smeltery.plans.silver.documents import FLAT_TABLE
+from smeltery.plans.silver.flat import refresh_flat_table
 from smeltery.plans.silver.layer import TABLE_NAMES, StoredSilver, silver_of
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import TRANSACTIONS, Feed
-from smeltery.sources.raw import FeedRows, with_stored_origin
-from smeltery.sources.xml.extraction import flatten
+from smeltery.sources.raw import FeedRows
+from smeltery.sources.xml.extraction import traced
 from smeltery.storage.warehouse import Warehouse
 
 # Each Gold table with its builder and the Silver tables that it reads.
@@ -77,8 +77,7 @@ def files_to_star_schema(spark: SparkSession, folder: str, output_root: str | No
     load_stage(folder, warehouse, arrival_time())
 
     def from_bronze(feed: Feed) -> DataFrame:
-        rows = bronze_table(warehouse, feed).read()
-        return with_stored_origin(warehouse.store(FLAT_TABLE, flatten(rows))) if feed is TRANSACTIONS else rows
+        return traced(refresh_flat_table(warehouse)) if feed is TRANSACTIONS else bronze_table(warehouse, feed).read()
 
     refresh_star_schema(from_bronze, warehouse)
     return warehouse.table("gold/fact_sales").read()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.bronze.loading import bronze_table
+from smeltery.plans.silver.flat import flat_records
 from smeltery.sources.feeds import TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows, raw_feeds, read_raw
-from smeltery.sources.xml.extraction import child_texts, traced_children
+from smeltery.sources.xml.extraction import child_texts, traced
 from smeltery.storage.warehouse import Warehouse
 
 
@@ -20,11 +21,12 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 def feeds_of(spark: SparkSession, folder: str) -> FeedRows:
     """The folder's feeds, ready to be cleaned. Only those that are asked for need to exist."""
+    warehouse = Warehouse(spark, folder)
 
     def ready(feed: Feed) -> DataFrame:
-        bronze = bronze_table(Warehouse(spark, folder), feed)
+        bronze = bronze_table(warehouse, feed)
         if not bronze.exists():
             return raw_feeds(spark, folder)(feed)
-        return traced_children(bronze.read()) if feed is TRANSACTIONS else bronze.read()
+        return traced(flat_records(warehouse)) if feed is TRANSACTIONS else bronze.read()
 
     return ready

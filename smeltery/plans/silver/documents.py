@@ -7,17 +7,16 @@ from smeltery.operators.expand import expand_documents
 from smeltery.operators.relational import stack
 from smeltery.plans.bronze.loading import arrival_time, load_documents
 from smeltery.plans.bronze.other_formats import load_json_files
+from smeltery.plans.silver.flat import refresh_flat_table
 from smeltery.plans.silver.transactions import clean_across_formats
 from smeltery.session import run_concurrently
 from smeltery.sources.records import with_origin
 from smeltery.sources.stage import JSON, XML, FileKind, staged_files
 from smeltery.sources.xml.documents import triage, usable_documents
-from smeltery.sources.xml.extraction import flatten, line_items, sales_records, traced_sales_records
+from smeltery.sources.xml.extraction import PLACE_IN_FILE, line_items, sales_records, traced
 from smeltery.sources.xml.parsing import path_counts
 from smeltery.storage.warehouse import Warehouse
 
-FLAT_TABLE = "silver/xml_flatten"
-
 
 def staged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The stage's XML files that parse or can be recovered."""
@@ -35,8 +34,8 @@ def path_census(documents: DataFrame) -> DataFrame:
 def silver_xml_flatten(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Load new XML files into Bronze, and store all Bronze documents as flat rows, one per child element."""
     warehouse = Warehouse(spark, output_root)
-    bronze = load_documents(staged_files(spark, folder, XML), warehouse, arrival_time())
-    return warehouse.store(FLAT_TABLE, flatten(bronze.read()))
+    load_documents(staged_files(spark, folder, XML), warehouse, arrival_time())
+    return refresh_flat_table(warehouse).drop(*PLACE_IN_FILE)
 
 
 def keep_record_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +60,7 @@ def transactions_all_formats(spark: SparkSession, folder: str, output_root: str
     def load(kind: FileKind) -> DataFrame:
         files = staged_files(spark, folder, kind)
         if kind is XML:
-            records = traced_sales_records(load_documents(files, warehouse, arrival_time()).read())
+            records = traced(sales_records(load_documents(files, warehouse, arrival_time()).read()))
         else:
             records = with_origin(load_json_files(files, warehouse).read(), F.lit("json"), "file_name", "line_no")
         return records.withColumn("source_format", F.lit(kind.name))

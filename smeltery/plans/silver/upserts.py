@@ -15,7 +15,7 @@ from smeltery.session import run_concurrently
 from smeltery.sources.feeds import CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C, PAYMENTS, PRODUCTS, TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows, raw_feeds
 from smeltery.sources.stage import CSV, XML, staged_files
-from smeltery.sources.xml.extraction import traced_children, traced_sales_records
+from smeltery.sources.xml.extraction import child_records, sales_records, traced
 from smeltery.storage.keyed_table import KeyedTable, RowFilter
 from smeltery.storage.table import Progress
 from smeltery.storage.warehouse import Warehouse
@@ -103,7 +103,7 @@ class MergedSilver(Silver):
         rule = MERGE_RULES[name]
         self.keyed(name).merge(rule.candidates(raw), rule.preference, progress)
 
-    def merge_new_loads(self, name: str, extract: Callable[[DataFrame], DataFrame] = traced_children) -> None:
+    def merge_new_loads(self, name: str, extract: Callable[[DataFrame], DataFrame] = child_records) -> None:
         """Merge what was loaded into Bronze since the last call. `extract` turns XML documents into records."""
         table = self.keyed(name)
         sources = {feed: bronze_table(self._warehouse, feed) for feed in MERGE_RULES[name].feeds}
@@ -114,7 +114,7 @@ class MergedSilver(Silver):
 
         def new_rows(feed: Feed) -> DataFrame:
             rows = sources[feed].read(after=dict(zip(sources, merged)).get(feed, 0))
-            return extract(rows) if feed is TRANSACTIONS else rows
+            return traced(extract(rows)) if feed is TRANSACTIONS else rows
 
         self.merge(name, new_rows, versions)
 
@@ -147,5 +147,5 @@ def silver_transactions_upsert(spark: SparkSession, folder: str, output_root: st
     silver = MergedSilver(warehouse)
     silver.start("transactions", raw_feeds(spark, folder))
     load_documents(staged_files(spark, folder, XML), warehouse, arrival_time())
-    silver.merge_new_loads("transactions", traced_sales_records)
+    silver.merge_new_loads("transactions", sales_records)
     return silver.table("transactions")

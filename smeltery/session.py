@@ -6,14 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only make jobs faster; results are the same in any session.
+# These only save time and memory; results are the same in any session.
 TUNING = {
     # Loads write rows and rejects side by side, which otherwise costs a sort in every task.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A lookup table's partitions are small enough to hash, which spares sorting the sales for every join.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a call site per column expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The order stream keeps state for every order, which the default store would hold on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,9 +21,14 @@ TUNING = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. Without `master`, the one given to `spark-submit` is used."""
-    builder = SparkSession.builder.appName("smeltery").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the `TUNING` that neither `settings` nor `spark-submit` decide otherwise."""
+    # Recording a call site per column expression doubles the time it takes to build a plan.
+    builder = SparkSession.builder.appName("smeltery").config("spark.python.sql.dataFrameDebugging.enabled", False)
+    spark = (builder.master(master) if master else builder).config(map=dict(settings or {})).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, step: Callable, items: Iterable) -> list:

@@ -15,7 +15,8 @@ from smeltery.sources.records import record_columns, with_numbers, with_origin
 from smeltery.sources.xml.layout import BATCH_FIELDS, ITEM_FIELDS, ITEM_PATH, RECORD_FIELDS, RECORD_TAGS
 from smeltery.sources.xml.parsing import Paths, child_rows
 
-RECORD_PLACE = ("file_name", "record_tag", "record_pos")
+PLACE_IN_FILE = ("record_tag", "record_pos")
+RECORD_PLACE = ("file_name", *PLACE_IN_FILE)
 _TOP_LEVEL_RECORD = ""
 
 
@@ -52,9 +53,9 @@ def child_texts(documents: DataFrame) -> DataFrame:
     return child_elements(documents).select(*RECORD_PLACE, *record_columns(resolved_fields()), "ingested_at")
 
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """`child_texts` with the numbers parsed, placed only by their file."""
-    return with_numbers(child_texts(documents).drop("record_tag", "record_pos"))
+def child_records(documents: DataFrame) -> DataFrame:
+    """`child_texts` with the numbers parsed."""
+    return with_numbers(child_texts(documents))
 
 
 def sales_records(documents: DataFrame, with_items: bool = False) -> DataFrame:
@@ -67,14 +68,9 @@ def sales_records(documents: DataFrame, with_items: bool = False) -> DataFrame:
     return with_numbers(records.select(*RECORD_PLACE, *record_columns(resolved_fields()), *others))
 
 
-def traced_children(documents: DataFrame) -> DataFrame:
-    """The rows of `flatten` with the `origin` that cleaning needs."""
-    return with_origin(with_numbers(child_texts(documents)), F.lit("xml"), *RECORD_PLACE)
-
-
-def traced_sales_records(documents: DataFrame, with_items: bool = False) -> DataFrame:
-    """`sales_records` with the `origin` that cleaning needs."""
-    return with_origin(sales_records(documents, with_items), F.lit("xml"), *RECORD_PLACE)
+def traced(records: DataFrame) -> DataFrame:
+    """Add the `origin` that cleaning needs. It is the record's place, so generated ids outlast any rebuild."""
+    return with_origin(records, F.lit("xml"), *RECORD_PLACE)
 
 
 def line_items(documents: DataFrame) -> DataFrame:

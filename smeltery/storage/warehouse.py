@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.storage import filesystem
 from smeltery.storage.scratch import scratch_folder
-from smeltery.storage.table import Table
+from smeltery.storage.table import Progress, Table
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit", "export")
 
@@ -30,8 +30,8 @@ class Warehouse:
         """The named table, which need not exist yet."""
         return Table(self.spark, self.folder(name), self._known_schemas.get(name))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, progress: Progress = ()) -> DataFrame:
         """Replace the named table in full and return its rows as read back."""
-        self.table(name).replace(rows)
+        self.table(name).replace(rows, progress)
         self._known_schemas[name] = rows.schema
         return self.table(name).read()

@@ -9,7 +9,7 @@ from smeltery.sources.feeds import PAYMENTS, Feed
 from smeltery.sources.records import RECORD_SCHEMA
 from smeltery.sources.stage import CSV, XML, FileSet
 from smeltery.sources.xml.documents import quarantined_files, triage, usable_documents
-from smeltery.sources.xml.extraction import flatten
+from smeltery.sources.xml.extraction import PLACE_IN_FILE, child_records
 from smeltery.storage.load_table import FILES, REJECTS, ROWS, LoadTable, in_sections
 from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
@@ -40,7 +40,7 @@ def follow_xml_files(stage_folder: str, warehouse: Warehouse, interval: str | No
     def route(files: FileSet) -> DataFrame:
         only_if_quarantined = F.when(F.isnull("src"), F.col("content"))
         triaged = materialize(triage(files.whole()).withColumn("content", only_if_quarantined))
-        rows, rejects = flatten(usable_documents(triaged)), quarantined_files(triaged)
+        rows, rejects = child_records(usable_documents(triaged)).drop(*PLACE_IN_FILE), quarantined_files(triaged)
         return in_sections({ROWS: rows, REJECTS: rejects, FILES: triaged.select("file_name")})
 
     return follow_stage(stage_folder, XML, lambda files: table.load(files, route), table, interval)

@@ -56,8 +56,8 @@ def follow_stage(
         return start(bundles, lambda batch, _: load(PackedFiles(batch)), target, interval)
 
     def load_listed(batch: DataFrame, _: int) -> None:
-        # At most maxFilesPerTrigger names, which Spark lists more than once if they hold a bracket.
-        names = sorted({row.file_name for row in batch.collect()})
+        # At most maxFilesPerTrigger names. Spark lists one more than once if it holds a bracket.
+        names = [row.file_name for row in batch.distinct().collect()]
         load(LooseFiles(spark, stage_folder, kind, names).ending_in(kind.endings))
 
     listing = (

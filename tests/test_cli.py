@@ -4,6 +4,7 @@ import pytest
 
 from smeltery.cli import main
 from smeltery.jobs import JOBS
+from smeltery.session import TUNING, build_session
 from tests.support.compare import assert_same_rows, sql_rows, values
 
 
@@ -61,3 +62,10 @@ def test_other_sessions_see_a_refresh_once_it_is_published(spark, warehouse, cap
     assert published_rows() == 3
     main(["publish", warehouse.root, "--prefix", "shop_"])
     assert published_rows() == 5
+
+
+def test_tuning_gives_way_to_the_users_own_settings(spark, configure):
+    name, *others = TUNING
+    configure({name: "2"})
+    assert build_session().conf.get(name) == "2"
+    assert all(spark.conf.get(other) == TUNING[other] for other in others)

@@ -4,10 +4,11 @@ import pytest
 
 from smeltery.catalog import register_views
 from smeltery.jobs import JOBS
+from smeltery.plans.bronze.loading import arrival_time, load_stage
 from smeltery.plans.inputs import read_feed
 from smeltery.sources.feeds import ALL_FEEDS
 from tests.support.compare import as_rows, assert_same_rows, sql_rows
-from tests.support.tables import write_tables
+from tests.support.tables import read_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,8 @@ def bronze_as_raw_tables(spark, root, tmp_path_factory):
         ("sales_by_category_month", "gold"),
         ("orphan_keys", "silver"),
         ("payment_reconciliation", "silver"),
-        ("revenue_bridge", "bronze"),
+        ("revenue_bridge", "silver"),
+        ("duplicate_counts", "bronze"),
         ("column_profile", "bronze"),
     ],
 )
@@ -41,7 +43,16 @@ def test_a_report_reads_the_latest_layer_that_can_answer_it(spark, root, bronze_
 
 
 def test_the_fact_can_be_rebuilt_from_bronze_without_the_stage(spark, root, odd_folder):
-    assert_same_rows(JOBS["gold_fact_sales"](spark, root), JOBS["files_to_star_schema"](spark, odd_folder))
+    rebuilt, original = JOBS["gold_fact_sales"](spark, root), JOBS["files_to_star_schema"](spark, odd_folder)
+    assert_same_rows(rebuilt, original)
+    assert sorted(rebuilt.select("transaction_id").collect()) == sorted(original.select("transaction_id").collect())
+
+
+def test_audits_see_documents_loaded_after_the_flat_table_was_stored(spark, odd_folder, root, warehouse, tmp_path):
+    early = write_tables(tmp_path / "early", landed_xml=read_table(odd_folder, "landed_xml")[:30])
+    JOBS["silver_xml_flatten"](spark, early, warehouse.root)
+    load_stage(odd_folder, warehouse, arrival_time())
+    assert_same_rows(JOBS["revenue_bridge"](spark, warehouse.root), JOBS["revenue_bridge"](spark, root))
 
 
 def test_reports_read_an_incrementally_kept_fact(spark, root, odd_folder, warehouse):
