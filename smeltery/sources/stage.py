@@ -47,6 +47,11 @@ DIALECTS = FileKind(
 ALL_KINDS = (XML, CSV, JSON, DIALECTS)
 
 
+def kind_of(file_name: str) -> FileKind:
+    """A loose file's kind. One with an unknown ending counts as CSV of no feed, so that audits still list it."""
+    return next((kind for kind in ALL_KINDS if file_name.endswith(kind.endings)), CSV)
+
+
 class FileSet(ABC):
     """Some landed files. Names are unique, and a landed file never changes."""
 
@@ -126,7 +131,7 @@ class PackedTable(PackedFiles):
 
 
 class LooseFiles(FileSet):
-    """The named ordinary files of a folder. A large file's lines are read by many tasks.
+    """Those of a folder's named files that are of one kind. A large file's lines are read by many tasks.
 
     The names are fixed from the start, so a file that lands during a load is neither read nor recorded by it.
     """
@@ -135,7 +140,7 @@ class LooseFiles(FileSet):
         self._spark = spark
         self._folder = folder
         self._kind = kind
-        self._names = names
+        self._names = [name for name in names if kind_of(name) is kind]
 
     def names(self) -> DataFrame:
         return literal_rows(self._spark, [(name,) for name in self._names], "file_name string")
@@ -204,4 +209,4 @@ def staged_files(spark: SparkSession, stage_folder: str, kind: FileKind) -> File
     if filesystem.exists(spark, packed):
         return PackedTable(spark.read.schema(kind.schema).parquet(filesystem.literal_path(packed)))
     listing = spark.read.load(filesystem.literal_path(stage_folder), "binaryFile")
-    return LooseFiles(spark, stage_folder, kind, filesystem.scanned_names(listing)).ending_in(kind.endings)
+    return LooseFiles(spark, stage_folder, kind, filesystem.scanned_names(listing))

@@ -58,7 +58,7 @@ def follow_stage(
     def load_listed(batch: DataFrame, _: int) -> None:
         # At most maxFilesPerTrigger names. Spark lists one more than once if it holds a bracket.
         names = [row.file_name for row in batch.distinct().collect()]
-        load(LooseFiles(spark, stage_folder, kind, names).ending_in(kind.endings))
+        load(LooseFiles(spark, stage_folder, kind, names))
 
     listing = (
         spark.readStream.format("binaryFile")

@@ -4,7 +4,7 @@ import pytest
 
 from smeltery.jobs import JOBS
 from smeltery.plans.bronze.loading import bronze_table
-from smeltery.sources.feeds import TRANSACTIONS
+from smeltery.sources.feeds import ORDERS_C, TRANSACTIONS
 from smeltery.sources.stage import CSV, staged_files
 from smeltery.storage.load_table import REJECTS
 from tests.support import brute_force
@@ -92,3 +92,10 @@ def test_packing_in_two_runs_restores_every_file_once(spark, odd_folder, loose_f
     for table in ("landed_xml", "landed_csv", "landed_json", "landed_dialects"):
         declaration = ["field_sep", "quote_char", "charset"]
         assert_same_rows(read_table(packed, table), read_table(odd_folder, table), ignore=declaration)
+
+
+def test_a_file_with_an_unknown_ending_is_listed_but_not_loaded(spark, tmp_path):
+    stage = land(tmp_path, [{"file_name": "Order.csv.bak", "content": ",".join(ORDERS_C.fields) + "\nO1"}])
+    assert values(JOBS["stage_manifest"](spark, stage), "file_name", "feed") == [("Order.csv.bak", None)]
+    assert values(JOBS["csv_header_check"](spark, stage), "header_feed", "verdict") == [("orders_c", "misnamed")]
+    assert JOBS["bronze_orders_c"](spark, stage).isEmpty()
