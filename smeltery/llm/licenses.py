@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
 from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,11 @@ from smeltery.llm.ragged import merge_spans
 from smeltery.llm.tasks import add_columns
 
 WINNERS = 8
+MAX_NOTICE_WORDS = 16
 WORDS_PER_DIFFERENCE = 10
 
+# Lower levels do not search the last bytes of a block, which may be all that tells two notices apart.
+_LEVEL = 13
 _WORD = re.compile(r"[^\W_]+")
 _SCHEMA = (
     "licenses array<string>, findings array<struct<license: string, start: long, end: long, saved_bytes: long, "
@@ -47,104 +51,120 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cu
 
 def _scan(templates: Sequence[Template], cues: Sequence[str], texts: pa.Array) -> tuple:
     scanner = LicenseScanner(templates, cues)
-    findings = [list(scanner.findings(text or "")) for text in texts.to_pylist()]
+    findings = [scanner.findings(text or "") for text in texts.to_pylist()]
     return [sorted({finding["license"] for finding in own}) for own in findings], findings
 
 
+class LicenseScanner:
+    """Scans texts within one task.
+
+    In a long block, the few bytes that a short template saves are lost in the noise of entropy coding. So notices and
+    whole paragraphs are ranked apart, each on blocks of their own size.
+    """
+
+    def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: Sequence[str] = CUES):
+        self._cues = cues
+        self._cue = re.compile("|".join(map(re.escape, cues)), re.IGNORECASE)
+        notices = [template for template in templates if len(_words(template.text)) <= MAX_NOTICE_WORDS]
+        paragraphs = [template for template in templates if template not in notices]
+        self._rankers = [_Ranker(group, self._cue) for group in (paragraphs, notices) if group]
+
+    def findings(self, text: str) -> list[dict]:
+        """The confirmed matches in a text, which do not overlap."""
+        lowered = text.lower()
+        if not any(cue in lowered for cue in self._cues):
+            return []
+        cues = np.array([cue.span() for cue in self._cue.finditer(text)], int).reshape(-1, 2)
+        taken, kept = np.zeros(len(text), bool), []
+        for match in sorted((match for ranker in self._rankers for match in ranker.matches(text, cues)), key=_precedence):
+            if not taken[match.start : match.end].any():
+                taken[match.start : match.end] = True
+                kept.append(match)
+        return [match._asdict() | {"verbatim": not match.differences} for match in sorted(kept, key=attrgetter("start"))]
+
+
 class _Match(NamedTuple):
-    """A template aligned with the words `start:end`. `merit` is the number of equal words less the differing ones."""
+    """A template aligned with `start:end`. `merit` is the number of equal words less the differing ones."""
 
     merit: int
     template: int
+    license: str
     start: int
     end: int
     saved_bytes: int
     differences: list[tuple[str, str]]
 
 
-class LicenseScanner:
-    """Holds one compressor per template."""
+class _Ranker:
+    """Templates of similar length, each with its compressor."""
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: Sequence[str] = CUES):
-        self._templates, self._cues = templates, cues
-        self._wordings = [_WORD.findall(template.text.lower()) for template in templates]
-        self._cue = re.compile("|".join(map(re.escape, cues)), re.IGNORECASE)
+    def __init__(self, templates: Sequence[Template], cue: re.Pattern):
+        self._templates = templates
+        self._wordings = [_words(template.text) for template in templates]
         # Twice the longest stretch of a template without a cue, which leaves room for comment marks and changes.
-        self._reach = 2 * max(len(part) for template in templates for part in self._cue.split(template.text))
+        self._reach = 2 * max(len(part) for template in templates for part in cue.split(template.text))
         self._stride = 2 * max(map(len, self._wordings))
         self._plain = _compressor([])
         self._primed = [_compressor(wording) for wording in self._wordings]
 
-    def findings(self, text: str) -> Iterator[dict]:
-        """The confirmed matches in a text, which do not overlap."""
-        for block in self._candidate_blocks(text):
+    def matches(self, text: str, cues: np.ndarray) -> Iterator[_Match]:
+        """Take the best confirmed template of each block, and go on with what is left on either side of it.
+
+        A long block is read in overlapping parts, so that every template lies wholly within one of them.
+        """
+        for block in zip(*merge_spans(np.maximum(cues[:, 0] - self._reach, 0), cues[:, 1] + self._reach)):
             places = list(_WORD.finditer(text, *block))
-            for match in self._matches([place[0].lower() for place in places]):
-                yield {
-                    "license": self._templates[match.template].license,
-                    "start": places[match.start].start(),
-                    "end": places[match.end - 1].end(),
-                    "saved_bytes": match.saved_bytes,
-                    "verbatim": not match.differences,
-                    "differences": match.differences,
-                }
-
-    def ranking(self, words: Sequence[str]) -> list[tuple[int, int]]:
+            starts = range(0, max(len(places) - self._stride, 1), self._stride)
+            parts = [places[start : start + 2 * self._stride] for start in starts]
+            while parts:
+                part = parts.pop()
+                words = [place[0].lower() for place in part]
+                aligned = (self._align(number, saved, words) for number, saved in self._ranking(words)[:WINNERS])
+                if best := min(filter(None, aligned), key=_precedence, default=None):
+                    yield best._replace(start=part[best.start].start(), end=part[best.end - 1].end())
+                    parts += [part[: best.start], part[best.end :]]
+
+    def _ranking(self, words: Sequence[str]) -> list[tuple[int, int]]:
         """The number of each template that shortens the compressed words and the bytes that it saves, best first."""
         block = _spelled(words)
         alone = len(self._plain.compress(block))
         savings = [(number, alone - len(primed.compress(block))) for number, primed in enumerate(self._primed)]
         return sorted((saving for saving in savings if saving[1] > 0), key=lambda saving: -saving[1])
 
-    def _candidate_blocks(self, text: str) -> list[tuple[int, int]]:
-        lowered = text.lower()
-        if not any(cue in lowered for cue in self._cues):
-            return []
-        starts, ends = np.array([cue.span() for cue in self._cue.finditer(text)], int).reshape(-1, 2).T
-        return list(zip(*merge_spans(np.maximum(starts - self._reach, 0), ends + self._reach)))
-
-    def _matches(self, words: list[str]) -> list[_Match]:
-        """A long block is read in overlapping parts, so that every template lies wholly within one of them."""
-        parts = [(start, start + 2 * self._stride) for start in range(0, max(len(words) - self._stride, 1), self._stride)]
-        found = []
-        while parts:
-            start, end = parts.pop()
-            part = words[start:end]
-            aligned = (self._align(number, saved, part, start) for number, saved in self.ranking(part)[:WINNERS])
-            if best := min(filter(None, aligned), key=_precedence, default=None):
-                found.append(best)
-                parts += [(start, best.start), (best.end, end)]
-        taken, kept = np.zeros(len(words), bool), []
-        for match in sorted(found, key=_precedence):
-            if not taken[match.start : match.end].any():
-                taken[match.start : match.end] = True
-                kept.append(match)
-        return sorted(kept, key=lambda match: match.start)
-
-    def _align(self, template: int, saved_bytes: int, words: list[str], offset: int) -> _Match | None:
-        """Compare a template with the words around its longest verbatim run."""
+    def _align(self, template: int, saved_bytes: int, words: list[str]) -> _Match | None:
+        """Compare a template with the words around its longest verbatim run. Positions are counted in words."""
         wording = self._wordings[template]
         allowed = len(wording) // WORDS_PER_DIFFERENCE
+        if len(set(wording).difference(words)) > allowed:
+            return None
         run = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
         first = max(run.b - run.a - allowed, 0)
         near = words[first : run.b - run.a + len(wording) + allowed]
         equal = SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks()[:-1]
-        if not equal:
-            return None
         gaps = [(wording[a.a + a.size : b.a], near[a.b + a.size : b.b]) for a, b in pairwise(equal)]
         gaps = [(wording[: equal[0].a], []), *gaps, (wording[equal[-1].a + equal[-1].size :], [])]
         n_different = sum(max(map(len, gap)) for gap in gaps)
         if n_different > allowed:
             return None
-        differences = [(" ".join(expected), " ".join(found)) for expected, found in gaps if expected or found]
-        start, end = offset + first + equal[0].b, offset + first + equal[-1].b + equal[-1].size
-        return _Match(sum(block.size for block in equal) - n_different, template, start, end, saved_bytes, differences)
+        return _Match(
+            merit=sum(block.size for block in equal) - n_different,
+            template=template,
+            license=self._templates[template].license,
+            start=first + equal[0].b,
+            end=first + equal[-1].b + equal[-1].size,
+            saved_bytes=saved_bytes,
+            differences=[(" ".join(expected), " ".join(found)) for expected, found in gaps if expected or found],
+        )
 
 
 def _precedence(match: _Match) -> tuple[int, int, int]:
     return -match.merit, match.template, match.start
 
 
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
 def _spelled(words: Sequence[str]) -> bytes:
     return " ".join(["", *words, ""]).encode()
 
@@ -153,4 +173,4 @@ def _compressor(dictionary_words: Sequence[str]) -> zstandard.ZstdCompressor:
     """Raw dictionaries need eight bytes, so shorter ones are padded."""
     content = _spelled(dictionary_words).rjust(8, b"\0")
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=dictionary)
+    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
