@@ -132,7 +132,9 @@ def read_back(
             loss_chars, formatted_chars = loss_chars + len(masked), formatted_chars + len(text)
         yield conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
     tokens = formatted.select("conv_id", "part", "token_ids", "loss_mask")
     return map_groups(tokens, ["conv_id"], ["part"], digest, schema, _ROWS_PER_BATCH)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.ragged import owners_of, ranges, runs
+from smeltery.llm.ragged import count_pairs, owners_of, ranges, runs
 from smeltery.llm.tasks import add_columns, map_chunks, map_groups
 
 UNDETERMINED = "und"
@@ -92,9 +92,8 @@ def _grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of n-gram and owner with their counts, with equal n-grams side by side."""
     encoded = pa.array(grams).dictionary_encode()
-    pairs = np.sort(encoded.indices.to_numpy().astype(np.int64) << 32 | owners)
-    starts, counts = runs(pairs)
-    return encoded.dictionary.to_numpy()[pairs[starts] >> 32], pairs[starts] & 0xFFFFFFFF, counts
+    numbers, owners, counts = count_pairs(encoded.indices.to_numpy(), owners)
+    return encoded.dictionary.to_numpy()[numbers], owners, counts
 
 
 def _bundle(grams: np.ndarray, owners: np.ndarray, counts: np.ndarray, n_owners: int, dimensions: int) -> np.ndarray:

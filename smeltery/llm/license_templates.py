@@ -96,4 +96,7 @@ TEMPLATES = (
 )
 
 # Every template has one of these in lower case, so text without any needs no closer look.
-CUES = ("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered", "commons", "cc by", "cc-by", "cc0")
+CUES = (
+    *("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered"),
+    *("commons", "cc by", "cc-by", "cc0"),
+)

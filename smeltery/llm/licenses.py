@@ -76,11 +76,13 @@ class LicenseScanner:
             return []
         cues = np.array([cue.span() for cue in self._cue.finditer(text)], int).reshape(-1, 2)
         taken, kept = np.zeros(len(text), bool), []
-        for match in sorted((match for ranker in self._rankers for match in ranker.matches(text, cues)), key=_precedence):
+        matches = [match for ranker in self._rankers for match in ranker.matches(text, cues)]
+        for match in sorted(matches, key=_precedence):
             if not taken[match.start : match.end].any():
                 taken[match.start : match.end] = True
                 kept.append(match)
-        return [match._asdict() | {"verbatim": not match.differences} for match in sorted(kept, key=attrgetter("start"))]
+        kept.sort(key=attrgetter("start"))
+        return [match._asdict() | {"verbatim": not match.differences} for match in kept]
 
 
 class _Match(NamedTuple):

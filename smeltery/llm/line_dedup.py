@@ -47,7 +47,8 @@ def dedup_lines(
     prints = store(lines.select("place", "member", F.xxhash64(F.lit(1), "text").alias("check")))
     fuzzy = lines.where(F.length("text") >= min_fuzzy_chars)
     repeats = _exact_repeats(prints).union(_near_repeats(fuzzy, prints.count(), max_edits, chars_per_slice))
-    removed = repeats.select("place.*").groupBy("row").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+    removed = repeats.select("place.*").groupBy("row").agg(numbers)
 
     marked = attach(docs, store(removed), "removed_lines")
     return marked.withColumns(

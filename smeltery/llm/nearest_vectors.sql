@@ -3,7 +3,8 @@ WITH quantised AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT asker.vec_id AS query_id, other.vec_id, CAST(list_inner_product(asker.vector, other.vector) AS bigint) AS score
+    SELECT asker.vec_id AS query_id, other.vec_id,
+        CAST(list_inner_product(asker.vector, other.vector) AS bigint) AS score
     FROM quantised asker JOIN quantised other ON asker.vec_id <> other.vec_id
     WHERE asker.vec_id % 50 = 0
 )

@@ -31,6 +31,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changed))
 
 
+def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of numbers below 2^31, in order, and how often each occurs."""
+    pairs = np.sort(major.astype(np.int64) << 32 | minor)
+    starts, counts = runs(pairs)
+    return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, counts
+
+
 def cuts(lengths: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Ranges of consecutive lists that exceed `limit` elements by less than their last list."""
     starts, _ = runs(offsets_of(lengths)[:-1] // limit)

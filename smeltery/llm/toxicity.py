@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.ragged import offsets_of, owners_of, runs
+from smeltery.llm.ragged import count_pairs, offsets_of, owners_of
 from smeltery.llm.steps import store
 from smeltery.llm.tasks import add_columns, map_chunks
 from smeltery.llm.toxicity_features import FEATURES, Lexicon, Tokens, text_features
@@ -26,11 +26,12 @@ MAX_TRAINING_ROWS = 30_000
 MAX_LEXICON_TERMS = 20_000
 FOLDS = 4
 
-# A term is taken for abuse if this many toxic texts have it, and at least this share of the texts with it are toxic.
-MIN_SUPPORT = 3
-MIN_PRECISION = 0.9
-# It must also be this many times likelier to be a sign of abuse than to have met those texts by chance, per text.
-ODDS_PER_TEXT = 30
+# For a strong and a weak term: the share of its uses that toxic texts must have, and by how many times the number of
+# texts that must be likelier than chance. A text counts for a stem once per different word, up to MAX_USES_PER_TEXT.
+STRONG_EVIDENCE = (0.9, 30)
+WEAK_EVIDENCE = (0.6, 3)
+MIN_TOXIC_USES = 3
+MAX_USES_PER_TEXT = 2
 
 _FAMILY_WORDS = 5
 _TRAINING_TASKS = 4
@@ -92,8 +93,7 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     packed = docs.select(F.struct("*").alias("doc"), F.col("text").alias("dense"))
     if model.trees is None:
         return packed.select("doc", F.lit(model.base_rate).alias("score"))
-    lexicon = model.lexicon
-    dense = add_columns(packed, "dense", lambda texts: [_as_lists(text_features(texts, lexicon))], "dense array<double>")
+    dense = add_columns(packed, "dense", partial(_features, model.lexicon), "dense array<double>")
     boosted = model.trees.transform(dense.withColumn("features", array_to_vector("dense")))
     return model.calibration.transform(boosted.select("doc", _raw_score()))
 
@@ -102,6 +102,10 @@ def _raw_score() -> Column:
     return vector_to_array(F.col("probability"))[1].alias("raw")
 
 
+def _features(lexicon: Lexicon, texts: pa.Array) -> list[pa.ListArray]:
+    return [_as_lists(text_features(texts, lexicon))]
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.full(len(matrix), matrix.shape[1])), matrix.ravel())
 
@@ -126,45 +130,46 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 def _learn_lexicons(sample: DataFrame, sizes: np.ndarray) -> list[Lexicon]:
     """For each fold the lexicon of the others, and then that of all folds."""
     cells = [f"n_{fold}_{label}" for fold in range(FOLDS) for label in (0, 1)]
-    counted = map_chunks(sample, _count_terms, ", ".join(["stem boolean, term string", *(f"{n} long" for n in cells)]))
-    totals = counted.groupBy("stem", "term").agg(*[F.sum(name).alias(name) for name in cells])
+    counted = map_chunks(sample, _count_terms, ", ".join(["term string", *(f"{name} long" for name in cells)]))
+    totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in cells])
     clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
-    likely = totals.where((toxic >= MIN_SUPPORT) & (toxic > clean)).orderBy(toxic.desc(), "stem", "term")
-    terms = likely.limit(MAX_LEXICON_TERMS).collect()
-    counts = np.array([row[2:] for row in terms], int).reshape(-1, FOLDS, 2)
+    likely = totals.where((toxic >= MIN_TOXIC_USES) & (toxic > clean)).orderBy(toxic.desc(), "term")
+    rows = likely.limit(MAX_LEXICON_TERMS).collect()
+    terms = np.array([row.term for row in rows], object)
+    counts = np.array([row[1:] for row in rows], int).reshape(-1, FOLDS, 2)
+
+    def learned_from(folds: np.ndarray) -> Lexicon:
+        uses, n_texts = counts[:, folds].sum(axis=1), sizes[folds].sum(axis=0)
+        return Lexicon(*(terms[_abusive(uses, n_texts, *rule)].tolist() for rule in (STRONG_EVIDENCE, WEAK_EVIDENCE)))
 
-    lexicons = []
-    for left_out in range(FOLDS + 1):
-        folds = np.arange(FOLDS) != left_out
-        chosen = [terms[number] for number in np.flatnonzero(_abusive(counts[:, folds].sum(1), sizes[folds].sum(0)))]
-        lexicons.append(Lexicon([row.term for row in chosen if not row.stem], [row.term for row in chosen if row.stem]))
-    return lexicons
+    return [learned_from(np.arange(FOLDS) != left_out) for left_out in range(FOLDS + 1)]
 
 
-def _abusive(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which terms pass, given the clean and toxic texts with each, and the clean and toxic texts in all."""
-    clean, toxic = counts.T
-    base_rate = (sizes[1] + 1) / (sizes.sum() + 2)
-    log_odds = toxic * np.log(MIN_PRECISION / base_rate) + clean * np.log((1 - MIN_PRECISION) / (1 - base_rate))
-    precise = (toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * (clean + toxic))
-    return precise & (log_odds >= np.log(ODDS_PER_TEXT * max(sizes.sum(), 1)))
+def _abusive(uses: np.ndarray, n_texts: np.ndarray, least_share: float, odds_per_text: float) -> np.ndarray:
+    """Which terms pass, given their uses in clean and in toxic texts, and the numbers of such texts."""
+    shares = uses / np.maximum(uses.sum(axis=1, keepdims=True), 1)
+    by_chance = (n_texts + 1) / (n_texts.sum() + 2)
+    log_odds = (uses * np.log(np.where(uses > 0, shares / by_chance, 1))).sum(axis=1)
+    frequent = (uses[:, 1] >= MIN_TOXIC_USES) & (shares[:, 1] >= max(least_share, by_chance[1]))
+    return frequent & (log_odds >= np.log(odds_per_text * max(n_texts.sum(), 1)))
 
 
 def _count_terms(chunk: pa.RecordBatch) -> tuple:
-    """For every word and stem, the number of texts that have it, by fold and label."""
+    """The uses of every word and stem, by fold and label."""
     tokens = Tokens.of(chunk["text"])
+    word_numbers = tokens.plain.dictionary_encode().indices.to_numpy()
+    _, token_of_word = np.unique(word_numbers, return_index=True)
+    words, texts, _ = count_pairs(word_numbers[tokens.numbers], owners_of(tokens.counts))
     cell_of_text = 2 * chunk["fold"].to_numpy() + chunk["label"].to_numpy()
     terms, counts = [], []
-    for forms in (tokens.plain, *tokens.stems()):
-        encoded = forms.dictionary_encode()
-        numbers = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[tokens.numbers]
-        pairs = np.sort((numbers << 32 | owners_of(tokens.counts))[numbers >= 0])
-        pairs = pairs[runs(pairs)[0]]
-        cells = (pairs >> 32) * 2 * FOLDS + cell_of_text[pairs & 0xFFFFFFFF]
+    for form in tokens.terms():
+        encoded = form.dictionary_encode()
+        numbers = encoded.indices.fill_null(-1).to_numpy()[token_of_word[words]]
+        used, users, n_words = count_pairs(numbers[numbers >= 0], texts[numbers >= 0])
+        cells, n_cells = used * 2 * FOLDS + cell_of_text[users], len(encoded.dictionary) * 2 * FOLDS
         terms.append(encoded.dictionary)
-        counts.append(np.bincount(cells, minlength=len(encoded.dictionary) * 2 * FOLDS))
-    stem = np.arange(sum(map(len, terms))) >= len(terms[0])
-    return stem, pa.concat_arrays(terms), *np.concatenate(counts).reshape(-1, 2 * FOLDS).T
+        counts.append(np.bincount(cells, np.minimum(n_words, MAX_USES_PER_TEXT), n_cells).astype(np.int64))
+    return pa.concat_arrays(terms), *np.concatenate(counts).reshape(-1, 2 * FOLDS).T
 
 
 def _out_of_fold_features(lexicons: list[Lexicon], chunk: pa.RecordBatch) -> tuple:

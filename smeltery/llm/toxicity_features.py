@@ -1,5 +1,6 @@
 """Dense features of a text for the toxicity model."""
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from smeltery.llm.ragged import offsets_of, owners_of
 from smeltery.llm.words import NON_SPACE, Words, utf8_bytes
 
 # Common English insults. Those of other languages and communities are learned from the labels.
-INSULTS = ("idiot", "idiots", "moron", "morons", "imbecile", "stupid", "dumb", "loser", "losers", "jerk", "scum", "bastard")
+INSULTS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag")
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
     *("you", "your", "yours", "yourself", "you're", "u", "ur"),
@@ -23,12 +24,12 @@ SECOND_PERSON = (
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»“”‘’…"
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
+STEM_MARK = "*"
 
 FEATURES = (
     "log_words",
-    *("insult_count", "insult_density", "word_count", "word_density", "stem_count", "stem_density"),
-    *("abuse_count", "abuse_density"),
+    *("insult_density", "strong_count", "strong_density", "abuse_count", "abuse_density"),
     *("second_person_density", "second_person_proximity"),
     *("capital_share", "shouted_word_rate"),
     *("punctuation_share", "exclamation_rate"),
@@ -37,10 +38,10 @@ FEATURES = (
 
 
 class Lexicon(NamedTuple):
-    """Learned signs of abuse: whole words, and beginnings of words, which also catch their other forms."""
+    """Learned signs of abuse. A term is a word, or a stem with `STEM_MARK`, which stands for all longer words."""
 
-    words: Sequence[str] = ()
-    stems: Sequence[str] = ()
+    strong: Sequence[str] = ()
+    weak: Sequence[str] = ()
 
 
 class Tokens(NamedTuple):
@@ -64,13 +65,14 @@ class Tokens(NamedTuple):
         plain = pa.Array.from_buffers(bare.type, len(bare), buffers)
         return cls(encoded.dictionary, bare, plain, encoded.indices.to_numpy(), words.counts)
 
-    def stems(self) -> list[pa.Array]:
-        """For each of `STEM_LENGTHS`, the beginning of every token; null where the token is shorter."""
+    def terms(self) -> list[pa.Array]:
+        """The tokens as words, and then as stems of each of `STEM_LENGTHS`; null where a token is not longer."""
         lengths = pc.utf8_length(self.plain)
-        return [
-            pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(self.plain, 0, length), None)
-            for length in STEM_LENGTHS
-        ]
+        forms = [self.plain]
+        for length in STEM_LENGTHS:
+            longer = pc.if_else(pc.greater(lengths, length), self.plain, None)
+            forms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), STEM_MARK, ""))
+        return forms
 
 
 def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -81,19 +83,20 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     def total(per_token: np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(per_token.take(tokens.numbers))[offsets_of(tokens.counts)])
 
-    insult, word = _among(tokens.plain, INSULTS), _among(tokens.plain, lexicon.words)
-    stem = np.logical_or.reduce([_among(stems, lexicon.stems) for stems in tokens.stems()])
-    abuse, you = insult | word | stem, _among(tokens.bare, SECOND_PERSON)
+    listed = pa.array([*lexicon.strong, *lexicon.weak], pa.string())
+    first_listed = np.min([pc.index_in(form, listed).fill_null(len(listed)).to_numpy() for form in tokens.terms()], 0)
+    insult, you = _among(tokens.plain, INSULTS), _among(tokens.bare, SECOND_PERSON)
+    strong, abuse = insult | (first_listed < len(lexicon.strong)), insult | (first_listed < len(listed))
     obfuscated = _matching(tokens.bare, r"\pL[\d@$*!]+\pL|^[\d@$]\pL\pL\pL|^(\pL[._-]){3}")
     shouted = np.asarray(pc.utf8_is_upper(tokens.written)) & (np.asarray(pc.utf8_length(tokens.bare)) > 2)
     n_bytes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
 
-    columns = [np.log1p(tokens.counts)]
-    for hits in map(total, (insult, word, stem, abuse)):
+    columns = [np.log1p(tokens.counts), total(insult) / n_words]
+    for hits in map(total, (strong, abuse)):
         columns += [hits, hits / n_words]
     columns += [total(you) / n_words, _proximity(abuse[tokens.numbers], you[tokens.numbers], owners, len(texts))]
-    columns += [_byte_counts(texts, bytes(range(ord("A"), ord("Z") + 1))) / n_bytes, total(shouted) / n_words]
-    columns += [_byte_counts(texts, PUNCTUATION.encode("ascii", "ignore")) / n_bytes, _byte_counts(texts, b"!") / n_words]
+    columns += [_ascii_counts(texts, string.ascii_uppercase) / n_bytes, total(shouted) / n_words]
+    columns += [_ascii_counts(texts, string.punctuation) / n_bytes, _ascii_counts(texts, "!") / n_words]
     columns += [total(obfuscated) / n_words, total(obfuscated & abuse) / n_words]
     return np.column_stack(columns)
 
@@ -109,9 +112,9 @@ def _matching(tokens: pa.Array, pattern: str) -> np.ndarray:
     return found
 
 
-def _byte_counts(texts: pa.Array, wanted: bytes) -> np.ndarray:
+def _ascii_counts(texts: pa.Array, wanted: str) -> np.ndarray:
     data, offsets = utf8_bytes(texts)
-    places = np.flatnonzero(np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool))
+    places = np.flatnonzero(np.frombuffer(data.translate(bytes(chr(byte) in wanted for byte in range(256))), bool))
     return np.diff(np.searchsorted(places, offsets))
 
 

@@ -53,7 +53,8 @@ def test_random_merges(seed):
 
 def test_awkward_texts_equal_the_library(codec, library):
     rng = random.Random(13)
-    pieces = [*"'''   \n\t\x1c\x85\xa0\u2003stmdS1²!é😀\0", "re", "ve", "ll", "the", "<|endoftext|>", "<|endof", "text|>"]
+    pieces = [*"'''   \n\t\x1c\x85\xa0\u2003stmdS1²!é😀\0", "re", "ve", "ll", "the"]
+    pieces += ["<|endoftext|>", "<|endof", "text|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000)]
     points = [point for point in range(0, sys.maxunicode, 17) if not 0xD800 <= point <= 0xDFFF]
     texts += [f"a{chr(point)}'s 1{chr(point)}!" for point in points]
@@ -78,7 +79,8 @@ def test_encoding_and_decoding_apart(spark, codec):
 def test_decoding_any_ids_equals_the_library(spark, codec, library):
     rng = random.Random(14)
     lists = [[rng.randrange(rng.choice([256, 51_000])) for _ in range(9)] for _ in range(300)] + [None, [None, -1, 64]]
-    for row in decode_documents(literal_rows(spark, [(ids,) for ids in lists], "token_ids array<int>"), codec).collect():
+    encoded = literal_rows(spark, [(ids,) for ids in lists], "token_ids array<int>")
+    for row in decode_documents(encoded, codec).collect():
         valid = [token for token in row.token_ids or [] if token is not None and token >= 0]
         assert row.text == library.decode(valid, skip_special_tokens=False)
 

@@ -44,7 +44,8 @@ def test_shared_keys_with_a_hot_key(spark):
 
 @pytest.mark.parametrize("max_edges_per_task", [20, 10**6])
 def test_components_of_a_chain_and_a_star(spark, max_edges_per_task):
-    edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -2), (-2, -1), (5000, 5000)]
+    edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)]
+    edges += [(-1, -2), (-2, -1), (5000, 5000)]
     groups = defaultdict(set)
     for node, component in components(literal_rows(spark, edges, "a long, b long"), max_edges_per_task).collect():
         groups[component].add(node)

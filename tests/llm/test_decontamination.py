@@ -40,7 +40,8 @@ def corpus():
     texts = [" ".join(rng.choices("ab", k=400)), "la " * 3000, " ".join(prose(rng, 30_000) + tests[3])]
     for _ in range(80):
         quote = rng.choice(tests)[rng.choice([0, 0, 2]) : rng.choice([9, 12, 40])]
-        written = rng.choice([" ", ", ", "_\n"]).join(prose(rng, rng.randrange(9)) + quote + prose(rng, rng.randrange(3)))
+        gap = rng.choice([" ", ", ", "_\n"])
+        written = gap.join(prose(rng, rng.randrange(9)) + quote + prose(rng, rng.randrange(3)))
         texts.append(rng.choice([written, written.title()]))
     benchmark = [(number * 7, " ".join(words)) for number, words in enumerate(tests)]
     benchmark += [benchmark[4], (7, "日本語"), (100, None), (101, "?!"), (None, "x"), (102, benchmark[5][1])]

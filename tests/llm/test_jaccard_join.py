@@ -64,7 +64,8 @@ def test_pairs_are_all_links_between_different_sets(spark, rows):
 
 def test_the_first_row_of_each_group_stays_once(spark):
     text = " ".join(prose(random.Random(8), 40))
-    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (5, "alone"), (6, ""), (7, ""), (8, None)]
+    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text)]
+    rows += [(5, "alone"), (6, ""), (7, ""), (8, None)]
     assert bag(drop_near_duplicates(documents(spark, rows))) == Counter([rows[1], *rows[4:]])
 
 

@@ -63,6 +63,7 @@ def test_equals_a_plain_search_of_the_sample(spark, sample_folder):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
         "MIT": "under the MIT License",
     }
-    rows = document_licenses(spark, sample_folder).join(read_table(spark, sample_folder, "documents"), "doc_id").collect()
+    texts = read_table(spark, sample_folder, "documents")
+    rows = document_licenses(spark, sample_folder).join(texts, "doc_id").collect()
     assert [row.licenses for row in rows] == [[name for name in notices if notices[name] in row.text] for row in rows]
     assert sum(bool(row.licenses) for row in rows) > 10
