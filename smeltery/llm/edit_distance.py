@@ -4,47 +4,71 @@ Of `max_edits + 1` disjoint segments of a string, one comes through the edits un
 side of it than there are segments on that side (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012).
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import xxhash
-
-SKETCH_BINS = 128
-
-
-def segment_keys(line: str, max_edits: int) -> list[int]:
-    """The keys under which a line is indexed: one per segment."""
-    return list(_keys(line, _length_class(len(line), max_edits), max_edits, shifted=False))
+import pyarrow as pa
 
+from smeltery.llm.ragged import owners_of
+from smeltery.llm.words import code_points
 
-def probe_keys(line: str, max_edits: int) -> list[int]:
-    """Keys of substrings that include a segment key of every line within `max_edits` that is not longer."""
-    classes = {_length_class(max(len(line) - lost, 0), max_edits) for lost in range(max_edits + 1)}
-    return [key for width in classes for key in _keys(line, width, max_edits, shifted=True)]
-
-
-def _length_class(length: int, max_edits: int) -> int:
-    """The width of a line's segments. It keeps five significant bits, so that similar lengths share their probes."""
-    width = length // (max_edits + 1)
-    dropped = max(width.bit_length() - 5, 0)
-    return width >> dropped << dropped
+SKETCH_BINS = 128
 
+_BASE = 0x9E3779B97F4A7C15
 
-def _keys(line: str, width: int, max_edits: int, shifted: bool) -> Iterator[int]:
-    """Segments are laid from the nearer end of the line, so each can move by the number of segments before it."""
-    for segment in range(max_edits + 1):
-        outside = min(segment, max_edits - segment)
-        start = outside * width if outside == segment else len(line) - (outside + 1) * width
-        reach = outside if shifted else 0
-        for begin in range(max(start - reach, 0), start + reach + 1):
-            yield xxhash.xxh3_64_intdigest(line[begin : begin + width].encode(), segment) >> 1
 
+def line_keys(lines: pa.Array, max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per line, a row with the key of each of its segments; and the keys that it probes for, with their number.
 
-def pair_sketch(line: str) -> np.ndarray:
-    """Hashed counts of neighbouring characters. One edit changes them by at most four in all."""
-    points = np.frombuffer(f"\n{line}\n".encode("utf-32-le"), np.uint32)
+    The probes are substrings. They include a segment of every line within `max_edits` that is not longer.
+    """
+    points, offsets = code_points(lines)
+    lengths, hashes = np.diff(offsets), _SubstringHashes(points)
+
+    def keys(chosen: np.ndarray, widths: np.ndarray, shifted: bool) -> np.ndarray:
+        """Segments are laid from the nearer end of the line, so each can move by the number of segments outside it."""
+        first, length, width, columns = offsets[chosen], lengths[chosen], widths[chosen], []
+        for segment in range(max_edits + 1):
+            outside = min(segment, max_edits - segment)
+            start = outside * width if outside == segment else length - (outside + 1) * width
+            for shift in range(-outside, outside + 1) if shifted else [0]:
+                columns.append(hashes.of(first + np.clip(start + shift, 0, length - width), width) + segment)
+        return np.column_stack(columns)
+
+    classes = [_segment_widths(np.maximum(lengths - lost, 0), max_edits) for lost in range(max_edits + 1)]
+    askers = [np.flatnonzero(widths != longer) for widths, longer in zip(classes, [-1, *classes])]
+    probes = np.concatenate([keys(chosen, widths, shifted=True) for chosen, widths in zip(askers, classes)])
+    owners = np.concatenate(askers)
+    segments = keys(askers[0], classes[0], shifted=False)
+    return segments, probes[np.argsort(owners, kind="stable")].ravel(), np.bincount(owners) * probes.shape[1]
+
+
+def _segment_widths(lengths: np.ndarray, max_edits: int) -> np.ndarray:
+    """The width of each line's segments. It keeps five significant bits, so that similar lengths share their probes."""
+    widths = lengths // (max_edits + 1)
+    dropped = np.maximum(np.frexp(widths)[1] - 5, 0)
+    return widths >> dropped << dropped
+
+
+class _SubstringHashes:
+    """Polynomial hashes of any substrings, from prefix sums."""
+
+    def __init__(self, points: np.ndarray):
+        powers, self._inverses = (np.full(len(points) + 1, pow(_BASE, sign, 2**64), np.uint64) for sign in (1, -1))
+        np.cumprod(powers, out=powers)
+        np.cumprod(self._inverses, out=self._inverses)
+        powers[1:] *= points
+        self._sums = np.cumsum(powers, out=powers)
+
+    def of(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        return ((self._sums[starts + widths] - self._sums[starts]) * self._inverses[starts]).view(np.int64)
+
+
+def pair_sketches(lines: pa.Array) -> np.ndarray:
+    """Per line, hashed counts of its neighbouring characters. One edit changes them by at most four in all."""
+    points, offsets = code_points(lines)
+    owners = owners_of(np.diff(offsets))
     bins = ((points[:-1] * np.uint32(65599) + points[1:]) * np.uint32(2654435761) >> 16) % SKETCH_BINS
-    return np.bincount(bins, minlength=SKETCH_BINS).astype(np.int8)
+    cells = (owners[1:] * SKETCH_BINS + bins)[owners[1:] == owners[:-1]]
+    return np.bincount(cells, minlength=len(lines) * SKETCH_BINS).astype(np.int8).reshape(-1, SKETCH_BINS)
 
 
 def sketches_allow(sketch: np.ndarray, others: np.ndarray, max_edits: int) -> np.ndarray:

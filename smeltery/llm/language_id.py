@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.ragged import count_pairs, owners_of, ranges, runs
 from smeltery.llm.tasks import add_columns, map_chunks, map_groups
+from smeltery.llm.words import code_points
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -74,12 +75,10 @@ def text_vectors(texts: pa.Array, dimensions: int) -> np.ndarray:
 def _grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every n-gram of lower-case letters as one integer, and its text. Anything between words is a single space."""
     spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), " ", "")
-    points = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), np.uint32)
+    points, offsets = code_points(spaced)
     seen = np.bincount(points) > 0
     seen[seen] = [chr(point).isalpha() for point in np.flatnonzero(seen)]
-    letter = seen[points]
-    lengths = pc.utf8_length(spaced).to_numpy()
-    openings = np.cumsum(lengths) - lengths
+    letter, openings = seen[points], offsets[:-1]
     kept = letter | np.roll(letter, 1)
     kept[openings] = True
     symbols = np.where(letter, points, ord(" "))[kept].astype(np.int64)

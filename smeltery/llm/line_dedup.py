@@ -5,6 +5,7 @@ looks for the segments of lines of similar length among its own substrings. Only
 lines that share a key are fetched, indexed tile by tile, and verified by their edit distance.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.cells import TILE, gather_cells, slice_cells, visiting_tiles
-from smeltery.llm.edit_distance import pair_sketch, probe_keys, segment_keys, sketches_allow, within_edits
+from smeltery.llm.edit_distance import line_keys, pair_sketches, sketches_allow, within_edits
+from smeltery.llm.ragged import offsets_of
 from smeltery.llm.shared_keys import shared_keys
 from smeltery.llm.steps import attach, row_key, rows_among, store
-from smeltery.llm.tasks import map_groups
+from smeltery.llm.tasks import add_columns, map_groups
+from smeltery.llm.words import binary_slices
 
 MAX_EDITS = 3
 MIN_FUZZY_CHARS = 20
@@ -41,7 +44,7 @@ def dedup_lines(
     Repeated rows get the same result; different texts under one id are ordered by their hash.
     """
     lines = docs.select(row_key().alias("row"), F.posexplode(_lines()).alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(r"\S")).select(
+    lines = lines.where(F.ltrim("text", F.lit(string.whitespace)) != "").select(
         F.struct("row", "line_no").alias("place"), F.xxhash64("text").alias("member"), "text"
     )
     prints = store(lines.select("place", "member", F.xxhash64(F.lit(1), "text").alias("check")))
@@ -85,14 +88,14 @@ def _near_repeats(lines: DataFrame, n_lines: int, max_edits: int, chars_per_slic
     """The first `place` of every distinct line that is within `max_edits` of an earlier one."""
 
     def keys_of(chunk: pa.RecordBatch) -> tuple:
-        keys = [probe_keys(line, max_edits) for line in chunk["text"].to_pylist()]
-        flat = np.array([key for own in keys for key in own], np.int64)
-        return flat, np.repeat(chunk["member"].to_numpy(), [len(own) for own in keys])
+        _, probes, counts = line_keys(chunk["text"], max_edits)
+        return probes, np.repeat(chunk["member"].to_numpy(), counts)
 
     n_keys = n_lines * ((max_edits + 1) ** 2 // 2 + 1)
     shared = shared_keys(lines.select("member", "text"), keys_of, ["member"], n_keys)
     cells = gather_cells(store(shared.select("key", "member")))
     texts = rows_among(lines, cells.select("member")).groupBy("member", "text").agg(F.min("place").alias("place"))
+    texts = add_columns(texts, "text", partial(_signatures, max_edits), "segments binary, probes binary, sketch binary")
     texts = store(texts.withColumn("weight", F.length("text")))
     members = store(slice_cells(cells.join(texts, "member"), chars_per_slice))
 
@@ -105,24 +108,32 @@ def _near_repeats(lines: DataFrame, n_lines: int, max_edits: int, chars_per_slic
     return found.union(map_groups(tiles.where("NOT visiting OR slice <> host_slice"), TILE, ["place"], search, _PLACE))
 
 
+def _signatures(max_edits: int, lines: pa.Array) -> list[pa.Array]:
+    """The bytes of each line's segment keys, probe keys and sketch."""
+    segments, probes, n_probes = line_keys(lines, max_edits)
+    sketches, rows = pair_sketches(lines), np.arange(len(lines) + 1)
+    edges = [rows * segments[0].nbytes, offsets_of(n_probes) * probes.itemsize, rows * sketches[0].nbytes]
+    return [binary_slices(values.tobytes(), own) for values, own in zip([segments, probes, sketches], edges)]
+
+
 def _search_tile(max_edits: int, tile: Iterator[dict]) -> Iterator[tuple]:
     """Go through the lines in order: visitors probe the index, hosts enter it, and unmarked lines do both."""
     rows = list(tile)
     lengths = np.array([len(row["text"]) for row in rows])
-    sketches = np.array([pair_sketch(row["text"]) for row in rows])
+    sketches = np.frombuffer(b"".join(row["sketch"] for row in rows), np.int8).reshape(len(rows), -1)
     by_segment, by_probe = defaultdict(bytearray), defaultdict(bytearray)
     for number, row in enumerate(rows):
-        line = row["text"]
-        segments, probes = segment_keys(line, max_edits), probe_keys(line, max_edits)
-        if row.get("visiting", True):
-            # The probes find the shorter of the earlier lines, and the segments find the longer ones.
-            postings = [by_segment.get(key, b"") for key in probes] + [by_probe.get(key, b"") for key in segments]
+        segments, probes = (memoryview(row[name]).cast("q") for name in ("segments", "probes"))
+        # The probes find the shorter of the earlier lines, and the segments find the longer ones.
+        postings = [by_segment.get(key, b"") for key in probes] + [by_probe.get(key, b"") for key in segments]
+        if row.get("visiting", True) and any(postings):
             hit = np.bincount(np.frombuffer(b"".join(postings), "<i4"), minlength=number) > 0
-            others = np.flatnonzero(hit & (np.abs(lengths[:number] - len(line)) <= max_edits))
+            others = np.flatnonzero(hit & (np.abs(lengths[:number] - lengths[number]) <= max_edits))
             others = others[sketches_allow(sketches[number], sketches[others], max_edits)]
-            if any(within_edits(line, rows[other]["text"], max_edits) for other in others):
+            if any(within_edits(row["text"], rows[other]["text"], max_edits) for other in others):
                 yield (row["place"],)
         if not row.get("visiting", False):
+            posting = number.to_bytes(4, "little")
             for index, keys in ((by_segment, segments), (by_probe, probes)):
                 for key in keys:
-                    index[key] += number.to_bytes(4, "little")
+                    index[key] += posting

@@ -71,6 +71,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `utf8_bytes`, in characters."""
+    points = np.frombuffer(utf8_bytes(texts)[0].decode().encode("utf-32-le"), np.uint32)
+    return points, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+
+
 def binary_slices(data: bytes, edges: np.ndarray) -> pa.Array:
     """The pieces of `data` between neighbouring edges, without copying them."""
     buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from smeltery.llm.edit_distance import pair_sketch, probe_keys, segment_keys, sketches_allow, within_edits
+from smeltery.llm.edit_distance import line_keys, pair_sketches, sketches_allow, within_edits
 from smeltery.llm.line_dedup import dedup_lines
 from tests.llm.support import ODD_TEXTS, bag, documents, edited, prose
 
@@ -29,9 +30,10 @@ def test_distance_and_filters_on_random_pairs(max_edits):
         near = levenshtein(left, right) <= max_edits
         assert within_edits(left, right, max_edits) == near
         if near:
-            shorter, longer = sorted([left, right], key=len)
-            assert set(segment_keys(shorter, max_edits)) & set(probe_keys(longer, max_edits))
-            assert sketches_allow(pair_sketch(left), pair_sketch(right)[None], max_edits).all()
+            by_length = pa.array(sorted([left, right], key=len))
+            segments, probes, n_probes = line_keys(by_length, max_edits)
+            assert set(segments[0]) & set(probes[n_probes[0] :])
+            assert sketches_allow(pair_sketches(by_length)[0], pair_sketches(by_length), max_edits).all()
 
 
 def compared(rows, max_edits=3, min_chars=20):
