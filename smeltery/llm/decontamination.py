@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.positional_index import PositionalIndex
-from smeltery.llm.steps import without_texts
+from smeltery.llm.steps import stored_result, without_texts
 
 WINDOW = 10
 
@@ -39,5 +39,9 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, window: int = WI
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """The documents, with all their columns, that hold no window of the benchmark."""
-    report = contamination(PositionalIndex.build(docs), benchmark, window, slop)
-    return without_texts(docs, report.where("n_hit > 0").select("text_hash"))
+    return without_texts(docs, _contaminated_texts(docs, benchmark, window, slop))
+
+
+@stored_result
+def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+    return contamination(PositionalIndex.build(docs), benchmark, window, slop).where("n_hit > 0").select("text_hash")

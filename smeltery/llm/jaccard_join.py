@@ -28,9 +28,10 @@ from smeltery.llm.cells import TILE, every_part, gather_cells, slice_cells, visi
 from smeltery.llm.components import components
 from smeltery.llm.count_tree import CountTree
 from smeltery.llm.shared_keys import shared_keys
-from smeltery.llm.steps import row_key, rows_among, store
+from smeltery.llm.steps import row_key, rows_among, store, stored_result
 from smeltery.llm.tasks import map_chunks, map_groups
 from smeltery.llm.words import shingle_sets
+from smeltery.operators.dedup import keep_first
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -51,6 +52,7 @@ class _Layout:
     threshold: Fraction
 
 
+@stored_result
 def jaccard_components(
     docs: DataFrame,
     threshold: float = THRESHOLD,
@@ -70,11 +72,9 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Keep the row with the smallest id of every component, once even if it is repeated, with all its columns."""
-    grouped = _grouped(_lay_out(docs, threshold, shingle_words, SHINGLES_PER_SLICE), SHINGLES_PER_SLICE)
-    leaders = store(grouped.where("row = leader").select("row").distinct())
-    kept = docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(leaders, "row", "semi")
-    copy = F.row_number().over(Window.partitionBy("row").orderBy(F.to_json(F.col("doc").dropFields("text"))))
-    return kept.withColumn("copy", copy).where("copy = 1").select("doc.*")
+    packed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
+    distinct = keep_first(packed, ["row"], [F.to_json(F.col("doc").dropFields("text"))])
+    return distinct.join(_leaders(docs, threshold, shingle_words), "row").select("doc.*")
 
 
 def jaccard_pairs(
@@ -96,6 +96,12 @@ def jaccard_pairs(
     return pairs, layout.sets.select("doc_id", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
 
 
+@stored_result
+def _leaders(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    grouped = _grouped(_lay_out(docs, threshold, shingle_words, SHINGLES_PER_SLICE), SHINGLES_PER_SLICE)
+    return grouped.where("row = leader").select("row").distinct()
+
+
 def _lay_out(docs: DataFrame, threshold: float, shingle_words: int, shingles_per_slice: int) -> _Layout:
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")

@@ -19,7 +19,7 @@ from smeltery.llm.cells import TILE, gather_cells, slice_cells, visiting_tiles
 from smeltery.llm.edit_distance import line_keys, pair_sketches, sketches_allow, within_edits
 from smeltery.llm.ragged import offsets_of
 from smeltery.llm.shared_keys import shared_keys
-from smeltery.llm.steps import attach, row_key, rows_among, store
+from smeltery.llm.steps import attach, row_key, rows_among, store, stored_result
 from smeltery.llm.tasks import add_columns, map_groups
 from smeltery.llm.words import binary_slices
 
@@ -43,6 +43,18 @@ def dedup_lines(
     says, so lines below `min_fuzzy_chars` only match exactly. Blank lines stay, and a null text stays null.
     Repeated rows get the same result; different texts under one id are ordered by their hash.
     """
+    marked = attach(docs, _removed_lines(docs, max_edits, min_fuzzy_chars, chars_per_slice), "removed_lines")
+    return marked.withColumns(
+        {
+            "text": F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(_without_removed_lines()),
+            "n_lines": F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long"),
+            "removed_lines": F.coalesce("removed_lines", F.array()),
+        }
+    )
+
+
+@stored_result
+def _removed_lines(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, chars_per_slice: int) -> DataFrame:
     lines = docs.select(row_key().alias("row"), F.posexplode(_lines()).alias("line_no", "text"))
     lines = lines.where(F.ltrim("text", F.lit(string.whitespace)) != "").select(
         F.struct("row", "line_no").alias("place"), F.xxhash64("text").alias("member"), "text"
@@ -51,16 +63,7 @@ def dedup_lines(
     fuzzy = lines.where(F.length("text") >= min_fuzzy_chars)
     repeats = _exact_repeats(prints).union(_near_repeats(fuzzy, prints.count(), max_edits, chars_per_slice))
     numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
-    removed = repeats.select("place.*").groupBy("row").agg(numbers)
-
-    marked = attach(docs, store(removed), "removed_lines")
-    return marked.withColumns(
-        {
-            "text": F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(_without_removed_lines()),
-            "n_lines": F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long"),
-            "removed_lines": F.coalesce("removed_lines", F.array()),
-        }
-    )
+    return repeats.select("place.*").groupBy("row").agg(numbers)
 
 
 def _lines() -> Column:

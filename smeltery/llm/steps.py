@@ -4,10 +4,14 @@ A step is stored in the cluster's shared folder, so it survives lost executors.
 a plain shuffle on both sides, which is what lets adaptive execution split its hot keys.
 """
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.storage.scratch import materialize
+from smeltery.storage.scratch import materialize, scratch_scope
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -25,6 +29,18 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then remove the steps that it stored on the way."""
+
+    @wraps(compute)
+    def run(*args: object, **options: object) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(store, compute(*args, **options))
+
+    return run
+
+
 def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key is in `wanted`, a column of integers with the same name."""
     return rows.join(_key_set(wanted), wanted.columns, "semi")

@@ -23,7 +23,7 @@ from smeltery.llm.cells import every_part
 from smeltery.llm.ragged import merge_spans, offsets_of, runs
 from smeltery.llm.reference_block import ReferenceBlock
 from smeltery.llm.shared_keys import shared_keys
-from smeltery.llm.steps import attach, row_key, store
+from smeltery.llm.steps import attach, row_key, store, stored_result
 from smeltery.llm.tasks import add_columns, map_chunks, map_groups
 from smeltery.llm.words import NON_SPACE, Words, sequence_hashes, sliding_minima
 from smeltery.operators.sizing import shuffle_tasks
@@ -37,6 +37,7 @@ _BYTES_PER_WORD = 5
 _PARSED_PER_INDEXED = 4
 
 
+@stored_result
 def duplicate_spans(docs: DataFrame, min_words: int = MIN_WORDS, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
     """Spans of `doc_id`, `start`, `end` and `source_id`: the words `start:end` also stand in that smaller document.
 
@@ -53,12 +54,18 @@ def dedup_substrings(docs: DataFrame, min_words: int = MIN_WORDS, words_per_bloc
     one id take nothing from each other, and a row with a null id neither loses words nor costs others any. A null
     text stays null.
     """
-    spans = _spans(docs, min_words, words_per_block)
-    per_row = store(spans.groupBy("row").agg(F.collect_set(F.array("start", "end")).alias("n_removed")))
-    marked = attach(docs, per_row, "n_removed").withColumn("text", F.struct("text", F.col("n_removed").alias("spans")))
+    # The spans travel under the name of a result column, so that they displace no other column.
+    marked = attach(docs, _spans_per_row(docs, min_words, words_per_block).toDF("row", "n_removed"), "n_removed")
+    marked = marked.withColumn("text", F.struct("text", F.col("n_removed").alias("spans")))
     return add_columns(marked, "text", _cut_out, "text string, n_words long, n_removed long")
 
 
+@stored_result
+def _spans_per_row(docs: DataFrame, min_words: int, words_per_block: int) -> DataFrame:
+    spans = F.collect_set(F.array("start", "end")).alias("spans")
+    return _spans(docs, min_words, words_per_block).groupBy("row").agg(spans)
+
+
 def _spans(docs: DataFrame, min_words: int, words_per_block: int) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
     passages = _shared_passages(texts, min_words)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.ragged import count_pairs, offsets_of, owners_of
@@ -20,6 +20,8 @@ from smeltery.llm.steps import store
 from smeltery.llm.tasks import add_columns, map_chunks
 from smeltery.llm.toxicity_features import FEATURES, Lexicon, Tokens, text_features
 from smeltery.llm.words import shingle_sets
+from smeltery.operators.dedup import keep_first
+from smeltery.storage.scratch import scratch_scope
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 30_000
@@ -47,6 +49,7 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
+@scratch_scope()
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit a model on at most `max_rows` labelled documents, drawn by a hash of their ids.
 
@@ -121,8 +124,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
     sample = add_columns(texts, "text", families, "family long")
     for keys in (["doc_id"], ["family", "label"]):
-        first = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", F.xxhash64("text")))
-        sample = sample.withColumn("copy", first).where("copy = 1")
+        sample = keep_first(sample, keys, [F.col("doc_id"), F.xxhash64("text")])
     fold = F.pmod(F.xxhash64("family"), F.lit(FOLDS)).cast("int")
     return store(sample.select("family", fold.alias("fold"), "label", "text"))
 
