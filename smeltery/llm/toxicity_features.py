@@ -27,13 +27,14 @@ PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»“”‘’…"
 STEM_LENGTHS = range(3, 9)
 STEM_MARK = "*"
 
+# Of equally good splits a tree takes the first, so the features that generalise best come first.
 FEATURES = (
-    "log_words",
-    *("insult_density", "strong_count", "strong_density", "abuse_count", "abuse_density"),
+    *("abuse_count", "abuse_density", "strong_count", "strong_density", "insult_density"),
     *("second_person_density", "second_person_proximity"),
     *("capital_share", "shouted_word_rate"),
     *("punctuation_share", "exclamation_rate"),
     *("obfuscation_rate", "obfuscated_abuse_rate"),
+    "log_words",
 )
 
 
@@ -91,13 +92,12 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     shouted = np.asarray(pc.utf8_is_upper(tokens.written)) & (np.asarray(pc.utf8_length(tokens.bare)) > 2)
     n_bytes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
 
-    columns = [np.log1p(tokens.counts), total(insult) / n_words]
-    for hits in map(total, (strong, abuse)):
-        columns += [hits, hits / n_words]
+    n_abusive, n_strong = total(abuse), total(strong)
+    columns = [n_abusive, n_abusive / n_words, n_strong, n_strong / n_words, total(insult) / n_words]
     columns += [total(you) / n_words, _proximity(abuse[tokens.numbers], you[tokens.numbers], owners, len(texts))]
     columns += [_ascii_counts(texts, string.ascii_uppercase) / n_bytes, total(shouted) / n_words]
     columns += [_ascii_counts(texts, string.punctuation) / n_bytes, _ascii_counts(texts, "!") / n_words]
-    columns += [total(obfuscated) / n_words, total(obfuscated & abuse) / n_words]
+    columns += [total(obfuscated) / n_words, total(obfuscated & abuse) / n_words, np.log1p(tokens.counts)]
     return np.column_stack(columns)
 
 
