@@ -1,36 +1,42 @@
 """Identity despite misspelt names and damaged emails.
 
-Neither a name nor an email is enough alone: there are namesakes, and families and fillers share addresses. Two
-records match if one of the two agrees and the other differs by at most one slip, that is, if dropping at most one
-letter from each spelling makes them equal. That covers a missing, extra, wrong or swapped letter.
+Neither a name nor an email is enough alone: there are namesakes, and families share addresses. Two records match if
+name and address each differ by at most one slip, that is, if dropping at most one letter from each spelling makes them
+equal. That covers a missing, extra, wrong or swapped letter. The words of a name may come in any order.
 
-Each record lists these shortened spellings as keys, and sharing a key is a match. So all matches are found
-without comparing pairs, however many records have the same name or address.
+Some differences are no slips. A digit is never dropped, and neither is a letter of a short value. Where name and
+address differ in the same letter, as those of John and Joan do, each confirms the other. An address that many names
+share needs the exact name, and a filler such as none@unknown.invalid is no address at all.
+
+Each record lists its shortened spellings as keys, and sharing a key is a match. So all matches are found without
+comparing pairs, however many records have the same name or address.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import fold_accents, is_blank
+from smeltery.functions.text import fold_accents, is_blank, is_usable_email, normal_email
 from smeltery.operators.components import connected_groups
 from smeltery.operators.dedup import Preference, keep_first
-from smeltery.operators.relational import stack
 from smeltery.operators.skew import with_group_totals
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import stack_customers
 from smeltery.storage.scratch import materialize
 
-# Shorter values, such as initials or 'n/a', are no evidence of anything.
-MIN_NAME_LENGTH = 4
-MIN_MAILBOX_LENGTH = 8
+MIN_FUZZY_NAME_LENGTH = 4
+MIN_FUZZY_MAILBOX_LENGTH = 8
+MAX_NAMES_PER_MAILBOX = 8
 
-_NOT_PART_OF_A_NAME = r'"[^"]*"|\b(?:mr|mrs|ms|dr|jr|sr)\b|\P{L}'
+# What people type when they have no address to give.
+_FILLER = r"\A(?:none|null|unknown|n/?a|nobody|no[._-]?(?:e?mail|reply))@|\.invalid\z"
+_NOT_PART_OF_A_NAME = r'"[^"]*"|\b(?:mr|mrs|ms|dr|jr|sr)\b|[^\p{L}\s,]'
 _CUSTOMER = ("source_system", "customer_id")
 
 
-def plain_name(name: Column | str) -> Column:
-    """The letters of a name, without case, accents, titles and quoted nicknames."""
-    return F.regexp_replace(fold_accents(F.lower(name)), _NOT_PART_OF_A_NAME, "")
+def name_words(name: Column | str) -> Column:
+    """The words of a name, without case, accents, titles and quoted nicknames."""
+    plain = F.regexp_replace(fold_accents(F.lower(name)), _NOT_PART_OF_A_NAME, "")
+    return F.regexp_extract_all(plain, F.lit(r"(\p{L}+)"))
 
 
 def plain_mailbox(email: Column | str) -> Column:
@@ -44,10 +50,11 @@ def likely_same_people(customers: DataFrame) -> DataFrame:
     A customer is an id at one client. `person_id` names the smallest customer of its group of `n_customers`.
     """
     records = customers.where(~is_blank("customer_id")).withColumn("node", F.concat_ws(":", *_CUSTOMER))
-    plain = records.select("node", plain_name("full_name").alias("name"), plain_mailbox("email").alias("mailbox"))
-    long_enough = (F.length("name") >= MIN_NAME_LENGTH) & (F.length("mailbox") >= MIN_MAILBOX_LENGTH)
-    spellings = materialize(plain.distinct()).where(long_enough)
-    keys = materialize(stack([_match_keys(spellings, "mailbox", "name"), _match_keys(spellings, "name", "mailbox")]))
+    plain = records.withColumns({"words": name_words("full_name"), "mailbox": plain_mailbox("email")})
+    is_address = is_usable_email("email") | (F.length("mailbox") >= MIN_FUZZY_MAILBOX_LENGTH)
+    has_evidence = (F.size("words") > 0) & (F.col("mailbox") != "") & is_address & ~normal_email("email").rlike(_FILLER)
+    spellings = materialize(plain.select("node", "words", "mailbox", has_evidence.alias("usable")).distinct())
+    keys = materialize(_match_keys(materialize(_address_keys(spellings.where("usable")))))
     latest = keep_first(records, ["node"], Preference("ingested_at", ("full_name", "email")).order())
     return latest.join(connected_groups(keys), "node").select(
         F.col("group_id").alias("person_id"), F.col("group_size").alias("n_customers"), *_CUSTOMER, "full_name", "email"
@@ -59,25 +66,43 @@ def match_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
     return likely_same_people(stack_customers(feeds_of(spark, folder)))
 
 
-def _match_keys(spellings: DataFrame, exact: str, fuzzy: str) -> DataFrame:
-    """One `link` per record and way of dropping at most one letter from its `fuzzy` value.
+def _address_keys(spellings: DataFrame) -> DataFrame:
+    """Repeat each record for its mailbox and for each shortened `address` that another mailbox gives too."""
+    n_names = F.count_distinct(F.xxhash64(F.sort_array("words")))
+    mailboxes = spellings.groupBy("mailbox").agg((n_names <= MAX_NAMES_PER_MAILBOX).alias("personal"))
+    may_slip = F.col("personal") & (F.length("mailbox") >= MIN_FUZZY_MAILBOX_LENGTH)
+    variants = _shortened(mailboxes, "mailbox", may_slip, "address", "lost_in_address")
+    variants = materialize(_with_rivals(variants, "address", "mailbox").where("lost_in_address = '' OR has_rival"))
+    return spellings.join(variants.drop("has_rival"), "mailbox")
 
-    Digits are never dropped, because a different number in an address usually means a different person. So letters
-    need dropping only where another spelling has the same digits and `exact` value, which spares most records.
-    """
-    spelling = F.xxhash64(fuzzy)
-    ranges = with_group_totals(
-        spellings.withColumn("kin", F.xxhash64(exact, F.regexp_replace(fuzzy, r"\p{L}+", ""))),
-        ["kin"],
-        {"lowest": (F.min, spelling), "highest": (F.max, spelling)},
-        spread_by=["node"],
-    )
-    last_to_drop = F.when(F.col("lowest") < F.col("highest"), F.length(fuzzy)).otherwise(0)
+
+def _match_keys(addressed: DataFrame) -> DataFrame:
+    """One `link` per record, address and spelling of its name. Only a name with a rival needs shortening."""
+    orders = F.array(F.array_join("words", ""), F.array_join(F.sort_array("words"), ""))
+    named = _with_rivals(addressed, "address", "words").withColumn("name", F.explode(F.array_distinct(orders)))
+    may_slip = F.col("has_rival") & F.col("personal") & (F.length("name") >= MIN_FUZZY_NAME_LENGTH)
+    variants = _shortened(named, "name", may_slip, "spelling", "lost_in_name")
+    link = F.unhex(F.md5(F.concat_ws(":", "address", "spelling"))).alias("link")
+    return variants.where("lost_in_name = '' OR lost_in_name <> lost_in_address").select("node", link)
+
+
+def _with_rivals(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add `has_rival`: whether a row with the same key has another value."""
+    totals = {"lowest": (F.min, F.xxhash64(value)), "highest": (F.max, F.xxhash64(value))}
+    compared = with_group_totals(rows.withColumn("kin", F.xxhash64(key)), ["kin"], totals, spread_by=rows.columns)
+    return compared.select(*rows.columns, (F.col("lowest") < F.col("highest")).alias("has_rival"))
+
+
+def _shortened(rows: DataFrame, text: str, may_slip: Column, result: str, lost: str) -> DataFrame:
+    """Repeat each row for its text as it is and, where it `may_slip`, without each one of its letters."""
     dropped = F.col("dropped")
-    is_letter = F.substring(fuzzy, dropped, 1).rlike(r"\p{L}")
-    shortened = F.when(dropped == 0, F.col(fuzzy)).otherwise(F.overlay(fuzzy, F.lit(""), dropped, 1))
+    variants = {
+        result: F.when(dropped == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), dropped, 1)),
+        lost: F.when(dropped == 0, "").otherwise(F.substring(text, dropped, 1)),
+    }
     return (
-        ranges.withColumn("dropped", F.explode(F.sequence(F.lit(0), last_to_drop)))
-        .where((dropped == 0) | is_letter)
-        .select("node", F.unhex(F.md5(F.concat_ws(":", F.lit(exact), exact, shortened))).alias("link"))
+        rows.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(text)).otherwise(0))))
+        .withColumns(variants)
+        .where(~F.col(lost).rlike(r"\p{N}"))
+        .drop("dropped")
     )

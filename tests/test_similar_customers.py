@@ -7,6 +7,8 @@ from itertools import combinations
 from smeltery.jobs import JOBS
 from tests.support.tables import write_tables
 
+ADDRESS_FORMS = ("none@unknown.invalid", "{}.smith@post.test")
+
 
 def matched_groups(spark, folder, people):
     rows = [{"customer_id": key, "customer_name": name, "email": email} for key, (name, email) in people.items()]
@@ -37,21 +39,54 @@ def test_slips_match_but_namesakes_relatives_and_fillers_do_not(spark, tmp_path)
     assert matched_groups(spark, tmp_path, people) == expected
 
 
+def test_short_names_word_order_two_slips_and_shared_addresses(spark, tmp_path):
+    pairs = {
+        "short": [("李 明", "lm@x.cn"), ("李 明", "lm@x.cn")],
+        "turned": [("Dubois, Renee", "renee.dubois@post.test"), ("Renee Dubois", "renee.dubois@post.test")],
+        "two slips": [("Ola Berg", "ola.berg@post.test"), ("Ola Bergh", "ola.berg@pots.test")],
+        "at work": [("Ivo Marek", "office@firm.test"), ("Ivo Marek", "office@firm.test")],
+    }
+    people = {f"{case} {n}": person for case, both in pairs.items() for n, person in enumerate(both)}
+    strangers = [("李 朋", "lm@x.cn"), ("Iva Marek", "office@firm.test")]
+    strangers += [(f"{first} Smith", mail.format(first)) for first in ("John", "Joan") for mail in ADDRESS_FORMS]
+    strangers += [(f"Colleague {letter * 3}", "office@firm.test") for letter in "abcdefgh"]
+    people |= {f"stranger {n}": person for n, person in enumerate(strangers)}
+    assert matched_groups(spark, tmp_path, people) == {frozenset({f"{case} 0", f"{case} 1"}) for case in pairs}
+
+
+def test_precision_and_recall_on_planted_duplicates(spark, tmp_path):
+    dice = random.Random(1)
+
+    def word():
+        return "".join(dice.choice("bdklmnrst") + dice.choice("aeiou") for _ in range(3))
+
+    def slipped(text):
+        at = dice.choice([place for place, letter in enumerate(text) if letter.isalpha()])
+        return text[:at] + dice.choice(["", "x", text[at] * 2, text[at]]) + text[at + 1 :]
+
+    first_names, last_names, people = [word() for _ in range(25)], [word() for _ in range(25)], {}
+    for n in range(500):
+        first, last = dice.choice(first_names), dice.choice(last_names)
+        email = f"{first}.{last}{dice.randrange(1000)}@post.test" if n < 450 else "none@unknown.invalid"
+        people[f"{n}"] = (f"{first} {last}", email)
+        if n < 150:
+            people[f"{n} again"] = (slipped(dice.choice([f"{first} {last}", f"{last}, {first}"])), slipped(email))
+    planted = {frozenset({f"{n}", f"{n} again"}) for n in range(150)}
+    found = {frozenset(pair) for group in matched_groups(spark, tmp_path, people) for pair in combinations(group, 2)}
+    assert len(found & planted) >= 0.98 * len(found) and len(found & planted) >= 0.9 * len(planted)
+
+
 def test_groups_equal_those_from_comparing_all_pairs(spark, tmp_path):
     dice = random.Random(0)
-    people = {
-        f"C{n}": ("".join(dice.choices("abc", k=dice.randint(4, 5))), "".join(dice.choices("xyz", k=4)) + "1234@p.test")
-        for n in range(200)
-    }
+    names = ["".join(dice.choices("abcde", k=dice.randint(4, 5))) for _ in range(200)]
+    people = {f"C{n}": (name, "".join(dice.choices("wxyz", k=4)) + "1234@p.test") for n, name in enumerate(names)}
 
     def shortenings(text):
         return {text, *(text[:at] + text[at + 1 :] for at in range(len(text)))}
 
     group_of = {key: frozenset([key]) for key in people}
     for (one, (name, email)), (other, (other_name, other_email)) in combinations(people.items(), 2):
-        slip_in_name = email == other_email and shortenings(name) & shortenings(other_name)
-        slip_in_email = name == other_name and shortenings(email) & shortenings(other_email)
-        if slip_in_name or slip_in_email:
+        if shortenings(name) & shortenings(other_name) and shortenings(email) & shortenings(other_email):
             joined = group_of[one] | group_of[other]
             group_of.update(dict.fromkeys(joined, joined))
     expected = {group for group in group_of.values() if len(group) > 1}
