@@ -1,8 +1,8 @@
 -- uses: silver_orders
 WITH per_load AS (
-    SELECT order_id, ingested_at, min(order_status) AS status
+    SELECT order_id, ingested_at, min(lower(trim(order_status, ' '))) AS status
     FROM silver_orders
-    WHERE order_status IS NOT NULL
+    WHERE trim(order_status, ' ') <> ''
     GROUP BY ALL
 ), entries AS (
     SELECT * FROM per_load

@@ -7,9 +7,10 @@ from smeltery.functions import numbers, text
 from smeltery.operators import relational
 from smeltery.plans.inputs import feeds_of, read_feed
 from smeltery.plans.silver import transactions
+from smeltery.plans.silver.customers import stack_customers
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.plans.silver.orders import order_date_or_default, stack_orders
-from smeltery.sources.feeds import CUSTOMERS_A, TRANSACTIONS
+from smeltery.sources.feeds import CUSTOMERS_A, PRODUCTS, TRANSACTIONS
 from smeltery.sources.records import with_numbers
 
 
@@ -20,8 +21,8 @@ def build_full_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_email(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalize client A's usable email addresses, and null the others."""
-    emails = read_feed(spark, folder, CUSTOMERS_A).select("customer_id", "email")
+    """Normalize both clients' usable email addresses, and null the others."""
+    emails = stack_customers(feeds_of(spark, folder)).select("source_system", "customer_id", "email")
     return emails.withColumn("clean_email", text.validated_email("email"))
 
 
@@ -46,8 +47,11 @@ def parse_integer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def force_positive(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the sign off quantities and prices, but not off amounts."""
-    return with_numbers(_raw_fields(spark, folder, "quantity", "unit_price", "amount"))
+    """Take the sign off the sales' quantities and prices and off the products' prices, but not off amounts."""
+    sales = with_numbers(_raw_fields(spark, folder, "sku", "quantity", "unit_price", "amount"))
+    products = read_feed(spark, folder, PRODUCTS).select("sku", F.abs("unit_price").alias("unit_price"))
+    parts = {TRANSACTIONS: sales, PRODUCTS: products}
+    return relational.stack(rows.select(F.lit(feed.name).alias("feed"), "*") for feed, rows in parts.items())
 
 
 def default_missing_date(spark: SparkSession, folder: str) -> DataFrame:
