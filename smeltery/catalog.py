@@ -1,13 +1,18 @@
 """The tables that a warehouse holds, and views for querying them with Spark SQL."""
 
-from smeltery.plans.bronze.loading import bronze_table
+from smeltery.plans.bronze.loading import adopted_sales_table, bronze_table
 from smeltery.plans.bronze.other_formats import DIALECT_CUSTOMERS, json_table
-from smeltery.plans.gold.incremental import IncrementalFact
+from smeltery.plans.gold import facts
+from smeltery.plans.gold.dimensions import DIMENSION_COLUMNS
+from smeltery.plans.gold.incremental import IncrementalFact, newest_fact
+from smeltery.plans.silver.current import CurrentSilver
+from smeltery.plans.silver.layer import TABLE_NAMES
 from smeltery.plans.silver.upserts import MERGE_RULES, MergedSilver
+from smeltery.session import run_concurrently
 from smeltery.sources.feeds import ALL_FEEDS
-from smeltery.storage.filesystem import literal_path
-from smeltery.storage.load_table import ROWS, LoadTable
-from smeltery.storage.table import Table, TableFolder
+from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.load_table import REJECTS, ROWS, LoadTable
+from smeltery.storage.table import TableFolder
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.channel_sales import ChannelSales
 from smeltery.streaming.current_state import order_status_table
@@ -19,6 +24,7 @@ def stored_tables(warehouse: Warehouse) -> dict[str, TableFolder]:
     """Every table with a finished write, by name, opened as the kind of table that it is."""
     loaded_or_keyed = [
         *(bronze_table(warehouse, feed) for feed in (*ALL_FEEDS, DIALECT_CUSTOMERS)),
+        adopted_sales_table(warehouse),
         json_table(warehouse),
         flat_table(warehouse),
         *map(MergedSilver(warehouse).keyed, MERGE_RULES),
@@ -49,17 +55,37 @@ def register_views(warehouse: Warehouse) -> list[str]:
 
 
 def publish(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Point lasting views, such as `gold.fact_sales`, at the plain tables as they are now, and return their names.
+    """Point lasting views, such as `gold.fact_sales`, at all tables as they are now, and return their names.
 
-    Each layer is a schema of the session's catalog, with `prefix` before its name. Other sessions keep seeing these
-    rows through a later refresh, until that is published in turn.
+    Each layer is a schema of the session's catalog, with `prefix` before its name. A table that is kept both in full
+    and merged is published once, in its newer form. Other sessions keep seeing these rows through later writes, until
+    those are published in turn.
     """
-    views = []
-    for name, table in stored_tables(warehouse).items():
-        if isinstance(table, Table):
-            layer, _, view = name.partition("/")
-            scans = [f"SELECT * FROM parquet.`{literal_path(write.folder)}`" for write in table.live_writes()]
-            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}`")
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{view}` AS {' UNION ALL '.join(scans)}")
-            views.append(f"{prefix}{layer}.{view}")
-    return views
+    queries = _current_queries(warehouse)
+    if not queries:
+        raise FileNotFoundError(f"There is no table to publish in {warehouse.root}")
+    for layer in {name.partition("/")[0] for name in queries}:
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}`")
+
+    def create_view(name: str) -> str:
+        layer, _, view = name.partition("/")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{view}` AS {queries[name]}")
+        return f"{prefix}{layer}.{view}"
+
+    return run_concurrently(warehouse.spark, create_view, queries)
+
+
+def _current_queries(warehouse: Warehouse) -> dict[str, str]:
+    tables, silver = stored_tables(warehouse), CurrentSilver(warehouse)
+    queries = {name: table.as_sql() for name, table in tables.items() if not name.endswith("_merged")}
+    for name, table in tables.items():
+        if isinstance(table, LoadTable) and REJECTS in table.schemas:
+            queries[f"quarantine/{name.partition('/')[2]}_rejects"] = table.as_sql(REJECTS)
+    for name in filter(silver.stored, TABLE_NAMES):
+        queries[f"silver/{name}"] = silver.as_sql(name)
+        dimension = f"gold/dim_{name}"
+        if name in DIMENSION_COLUMNS and warehouse.table(dimension).written_ms() < silver.stored(name).written_ms():
+            queries[dimension] = f"SELECT {', '.join(DIMENSION_COLUMNS[name])} FROM ({silver.as_sql(name)})"
+    if isinstance(fact := newest_fact(warehouse), KeyedTable):
+        queries["gold/fact_sales"] = f"SELECT {', '.join(facts.COLUMNS)} FROM ({fact.as_sql()})"
+    return queries

@@ -14,9 +14,9 @@ class Preference:
     latest: str | None = None
     smallest: tuple[str, ...] = ()
 
-    def then(self, column: str) -> "Preference":
-        """The same preference, with the smallest value of one more column breaking its ties."""
-        return Preference(self.latest, (*self.smallest, column))
+    def then(self, *columns: str) -> "Preference":
+        """The same preference, with the smallest values of further columns breaking its ties."""
+        return Preference(self.latest, (*self.smallest, *columns))
 
     def order(self) -> list[Column]:
         """The preference as a sort order, best row first."""

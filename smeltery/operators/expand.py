@@ -13,25 +13,28 @@ ROWS_PER_BATCH = 4096
 
 
 def expand_documents(
-    documents: DataFrame, text: str, generate: Callable[[bytes], Iterable[tuple]], schema: str
+    documents: DataFrame, text: str, generate: Callable[..., Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Replace the `text` column by the rows that `generate` yields for its UTF-8 bytes.
 
-    The other columns are repeated on each row. Rows leave in small batches, however large a document is.
+    The other columns are repeated on each row. Rows leave in small batches, however large a document is. Only
+    a `context` column, which says where in its file a document lies, is passed to `generate` as well.
     """
-    carried = documents.drop(text)
+    arguments = [text, "context"] if "context" in documents.columns else [text]
+    carried = documents.drop(*arguments)
     added = StructType.fromDDL(schema)
     added_types = to_arrow_schema(added).types
     result = StructType(carried.schema.fields + added.fields)
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *others, texts = batch.columns
-            rows = ((parent, *row) for parent, data in enumerate(texts) for row in generate(data.as_py()))
+            others, inputs = batch.columns[: -len(arguments)], zip(*batch.columns[-len(arguments) :])
+            calls = (generate(*(value.as_py() for value in values)) for values in inputs)
+            rows = ((parent, *row) for parent, generated in enumerate(calls) for row in generated)
             while chunk := list(islice(rows, ROWS_PER_BATCH)):
                 parents, *values = zip(*chunk)
                 repeated = [column.take(pa.array(parents)) for column in others]
                 generated = [pa.array(column, kind) for column, kind in zip(values, added_types)]
                 yield pa.RecordBatch.from_arrays(repeated + generated, names=result.names)
 
-    return documents.select(*carried.columns, F.col(text).cast("binary")).mapInArrow(expand, result)
+    return documents.select(*carried.columns, F.col(text).cast("binary"), *arguments[1:]).mapInArrow(expand, result)

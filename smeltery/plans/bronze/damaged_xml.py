@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.expand import expand_documents
-from smeltery.plans.bronze.loading import arrival_time, load_documents
+from smeltery.plans.bronze.loading import load_documents
 from smeltery.sources.records import with_numbers
 from smeltery.sources.stage import XML, PackedFiles, staged_files
-from smeltery.sources.xml.documents import RECOVERED, parse_fault, quarantined_files, strip_envelope, triage
+from smeltery.sources.xml.documents import RECOVERED, files_beyond_rescue, parse_fault, strip_envelope, triage
 from smeltery.sources.xml.extraction import sales_records
-from smeltery.sources.xml.layout import RECORD_FIELDS, parent_tags
-from smeltery.sources.xml.mending import BARE_AMPERSAND, mend
+from smeltery.sources.xml.layout import RECORD_FIELDS, RECORD_TAGS, parent_tags
+from smeltery.sources.xml.mending import BARE_AMPERSAND, BEFORE_RECORD, COMMENT, LEADING_RECORD, mend_records
 from smeltery.sources.xml.parsing import Paths, fragment_values
 from smeltery.storage.warehouse import Warehouse
 
@@ -53,11 +53,11 @@ def salvage(quarantine: DataFrame) -> DataFrame:
 
     The text is cut before every record's start tag, so damage in one record cannot spread to the next.
     """
-    uncommented = F.regexp_replace("content", r"(?s)<!--.*?-->|(<!--.*)", "$1")
-    pieces = F.posexplode(F.split(uncommented, "(?=<Transaction>|<Entry>)")).alias("position", "piece")
+    uncommented = F.regexp_replace("content", COMMENT, "$1")
+    pieces = F.posexplode(F.split(uncommented, BEFORE_RECORD)).alias("position", "piece")
     candidates = (
         quarantine.select("file_name", pieces)
-        .withColumn("piece", F.regexp_extract("piece", r"(?s)\A<(Transaction|Entry)>.*?</\1\s*>", 0))
+        .withColumn("piece", F.regexp_extract("piece", LEADING_RECORD, 0))
         .where("piece <> ''")
     )
     read_fields = partial(fragment_values, fields=Paths(RECORD_FIELDS[field] for field in SALVAGED_FIELDS))
@@ -71,7 +71,7 @@ def repair(quarantine: DataFrame) -> DataFrame:
     mended = expand_documents(
         quarantine.select("file_name", "ingested_at", "content"),
         "content",
-        partial(mend, parents=parent_tags()),
+        partial(mend_records, parents=parent_tags(), record_tags=RECORD_TAGS, fields=Paths(RECORD_FIELDS.values())),
         "src string, tags_closed int, value_dropped boolean",
     )
     return mended.withColumn("fault", parse_fault(F.col("src")))
@@ -100,9 +100,9 @@ def xml_repair_unclosed_tags(
     mended = repairs.where("fault IS NULL").drop("fault")
     if accept:
         files = mended.selectExpr("file_name || '.repaired' AS file_name", "ingested_at AS landed_at", "src AS content")
-        load_documents(PackedFiles(files), warehouse, arrival_time())
+        load_documents(PackedFiles(files), warehouse)
     return sales_records(mended)
 
 
 def _quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantined_files(triage(staged_files(spark, folder, XML).whole()))
+    return files_beyond_rescue(staged_files(spark, folder, XML))

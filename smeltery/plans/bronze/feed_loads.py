@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
-from smeltery.plans.bronze.loading import RESCUED, bronze_table, load_csv_feed, load_documents, load_stage, load_time
+from smeltery.plans.bronze.loading import RESCUED, bronze_table, load_csv_feed, load_documents, load_stage
 from smeltery.sources import feeds
 from smeltery.sources.stage import CSV, XML, staged_files
 from smeltery.sources.xml.documents import QUARANTINED, RECOVERED
@@ -15,7 +15,8 @@ from smeltery.storage.warehouse import Warehouse
 def bronze_transactions(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Reload the XML files that parse as they are, one row per file; malformed files do not stop the load."""
     files = staged_files(spark, folder, XML)
-    return load_documents(files, Warehouse(spark, output_root), load_time(), reset=True, rescue=False).read()
+    table = load_documents(files, Warehouse(spark, output_root), reset=True, rescue=False)
+    return table.read_as_loaded().drop("context")
 
 
 def bronze_xml_rescue(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -23,7 +24,7 @@ def bronze_xml_rescue(spark: SparkSession, folder: str, output_root: str | None
 
     After `bronze_transactions`, these are just the files that failed there.
     """
-    table = load_documents(staged_files(spark, folder, XML), Warehouse(spark, output_root), load_time())
+    table = load_documents(staged_files(spark, folder, XML), Warehouse(spark, output_root))
     recovered = table.read(RESCUED).withColumn("outcome", F.lit(RECOVERED))
     quarantined = table.read(REJECTS).withColumn("outcome", F.lit(QUARANTINED))
     return stack([recovered, quarantined]).select("file_name", "outcome", "src", "content")
@@ -62,7 +63,7 @@ def bronze_payments(spark: SparkSession, folder: str, output_root: str | None =
 def bronze_load_all(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Load the whole stage into the seven Bronze tables, and report what each file gave."""
     warehouse = Warehouse(spark, output_root)
-    load_stage(folder, warehouse, load_time())
+    load_stage(folder, warehouse)
     return load_report(warehouse)
 
 
@@ -83,4 +84,4 @@ def load_report(warehouse: Warehouse) -> DataFrame:
 
 def _load_feed(spark: SparkSession, folder: str, feed: feeds.Feed, output_root: str | None) -> DataFrame:
     files = staged_files(spark, folder, CSV)
-    return load_csv_feed(files, feed, Warehouse(spark, output_root), load_time(), reset=feed.reloaded).read()
+    return load_csv_feed(files, feed, Warehouse(spark, output_root), reset=feed.reloaded).read_as_loaded()

@@ -1,23 +1,19 @@
-"""How files become Bronze rows.
+"""How files become Bronze rows."""
 
-Every loader takes `ingested_at`, the time to stamp rows with: `load_time()` or `arrival_time()`.
-"""
-
-from collections.abc import Callable
-from datetime import datetime, timezone
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import moment
 from smeltery.operators.relational import stack
 from smeltery.session import run_concurrently
 from smeltery.sources.csv_lines import parse_csv
-from smeltery.sources.feeds import ALL_FEEDS, LINEAGE, TRANSACTIONS, Feed
-from smeltery.sources.stage import CSV, XML, FileSet, staged_files
-from smeltery.sources.xml.documents import LOADED, RECOVERED, triage
-from smeltery.storage.load_table import FILES, REJECTS, ROWS, SECTION, LoadTable, in_sections
+from smeltery.sources.feeds import CSV_FEEDS, LINEAGE, TRANSACTIONS, Feed
+from smeltery.sources.stage import CSV, XML, FileKind, FileSet, staged_files
+from smeltery.sources.xml.documents import LOADED, RECOVERED, cut_into_documents, triage
+from smeltery.storage.load_table import FILES, LENIENT, REJECTS, ROWS, SECTION, STRICT, LoadTable, in_sections
+from smeltery.storage.scratch import scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
 REJECTED_LINES = "file_name string, line_no bigint, line_text string, reason string"
@@ -25,99 +21,113 @@ QUARANTINED_FILES = "file_name string, content string, fault string, ingested_at
 RESCUED = "rescued"
 
 
-def load_time() -> Column:
-    """The present moment in UTC, as one literal that retried tasks agree on."""
-    return moment(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())
-
-
-def arrival_time() -> Column:
-    """Each file's arrival, so that later files win in Silver however they are grouped into loads."""
-    return F.col("landed_at")
-
-
 def bronze_table(warehouse: Warehouse, feed: Feed) -> LoadTable:
     """The feed's Bronze table. Transactions are kept as whole documents, and their rejects are whole files."""
     sections = {ROWS: feed.schema, REJECTS: REJECTED_LINES}
     if feed is TRANSACTIONS:
         sections = {
-            ROWS: f"src string, {LINEAGE}",
+            ROWS: f"src string, {LINEAGE}, context string",
             REJECTS: QUARANTINED_FILES,
             RESCUED: "file_name string, src string, content string",
         }
     return LoadTable(warehouse.spark, warehouse.folder(f"bronze/{feed.name}"), sections)
 
 
-def route_lines(parsed: DataFrame, ingested_at: Column) -> DataFrame:
+def adopted_sales_table(warehouse: Warehouse) -> LoadTable:
+    """The Bronze table of transactions that were taken over as flat rows, each with the `origin` that it had."""
+    schema = f"{TRANSACTIONS.schema}, origin string"
+    return LoadTable(warehouse.spark, warehouse.folder("bronze/transactions_adopted"), {ROWS: schema})
+
+
+def route_lines(parsed: DataFrame) -> DataFrame:
     """Send parsed lines without a `reason` to the rows, and the others with their text to the rejects."""
     rejected = F.isnotnull("reason")
-    routed = {
-        SECTION: F.when(rejected, REJECTS).otherwise(ROWS),
-        "line_text": F.when(rejected, F.col("line_text")),
-        "ingested_at": ingested_at,
-    }
-    return parsed.withColumns(routed).drop("landed_at")
+    routed = {SECTION: F.when(rejected, REJECTS).otherwise(ROWS), "line_text": F.when(rejected, F.col("line_text"))}
+    return parsed.withColumns(routed).withColumnRenamed("landed_at", "ingested_at")
 
 
 def load_lines(
-    files: FileSet, parse: Callable[[FileSet], DataFrame], table: LoadTable, ingested_at: Column, reset: bool = False
+    files: FileSet, parse: Callable[[FileSet], DataFrame], table: LoadTable, reset: bool = False, mode: str = LENIENT
 ) -> LoadTable:
     """Load files whose lines `parse` accepts or rejects one by one. Every file counts as loaded, even an empty one."""
 
     def route(new: FileSet) -> DataFrame:
-        return stack([route_lines(parse(new), ingested_at), in_sections({FILES: new.names()})])
+        return stack([route_lines(parse(new)), in_sections({FILES: new.names()})])
 
-    table.load(files, route, reset)
+    table.load(files, route, reset, mode)
     return table
 
 
 def load_csv_feed(
-    files: FileSet, feed: Feed, warehouse: Warehouse, ingested_at: Column, reset: bool = False, strict: bool = False
+    files: FileSet, feed: Feed, warehouse: Warehouse, reset: bool = False, mode: str = LENIENT
 ) -> LoadTable:
     """Load those of the CSV files that belong to the feed into its Bronze table."""
-    parse = partial(parse_csv, feed=feed, strict=strict)
-    return load_lines(files.ending_in(feed.endings), parse, bronze_table(warehouse, feed), ingested_at, reset)
+    parse = partial(parse_csv, feed=feed, strict=mode == STRICT)
+    return load_lines(files.ending_in(feed.endings), parse, bronze_table(warehouse, feed), reset, mode)
 
 
-def load_documents(
-    files: FileSet, warehouse: Warehouse, ingested_at: Column, reset: bool = False, rescue: bool = True
-) -> LoadTable:
+def new_csv_files(files: FileSet, feeds: Sequence[Feed], warehouse: Warehouse, mode: str) -> dict[Feed, FileSet]:
+    """Each feed's files that a load in this mode has yet to read, sorted out in one scan."""
+    tables = [bronze_table(warehouse, feed) for feed in feeds]
+    if known := [table.known_files(mode) for table in tables if table.exists()]:
+        files = files.without(stack(known))
+    return dict(zip(feeds, files.routed({feed.name: feed.endings for feed in feeds}).values()))
+
+
+@scratch_scope()
+def load_csv_feeds(files: FileSet, warehouse: Warehouse, feeds: Sequence[Feed] = CSV_FEEDS) -> None:
+    """Load the new files of several feeds, side by side."""
+    new = new_csv_files(files, feeds, warehouse, LENIENT)
+    run_concurrently(warehouse.spark, lambda feed: load_csv_feed(new[feed], feed, warehouse), feeds)
+
+
+def load_documents(files: FileSet, warehouse: Warehouse, reset: bool = False, rescue: bool = True) -> LoadTable:
     """Load XML files whole, rescuing or quarantining those that do not parse.
 
-    A rescued file loads without its envelope, and its original text is kept in the `RESCUED` section. Without
-    `rescue`, files that do not parse stay unloaded, for a later load to deal with.
+    A rescued file loads without its envelope, and its original text is kept in the `RESCUED` section. A file that is
+    too large for one value loads as several documents. Without `rescue`, every row is a file exactly as it came:
+    files that do not parse stay unloaded, for a later load to deal with, and too large a file is an error.
     """
 
     def route(new: FileSet) -> DataFrame:
+        fitting, oversized = new.by_size() if rescue else (new, None)
         outcome = F.col("outcome")
         sections = F.when(outcome == LOADED, F.lit([ROWS, FILES]))
         if rescue:
             recovered = sections.when(outcome == RECOVERED, F.lit([ROWS, RESCUED, FILES]))
             sections = recovered.otherwise(F.lit([REJECTS, FILES]))
-        return (
-            triage(new.whole(), rescue)
-            .withColumns({SECTION: F.explode(sections), "ingested_at": ingested_at})
+        routed = (
+            triage(fitting.whole(), rescue)
+            .withColumn(SECTION, F.explode(sections))
             .selectExpr(
                 f"if({SECTION} = '{FILES}', NULL, src) AS src",
                 f"if({SECTION} IN ('{ROWS}', '{FILES}'), NULL, content) AS content",
                 "file_name",
-                "ingested_at",
+                "landed_at AS ingested_at",
+                "CAST(NULL AS string) AS context",
                 "fault",
                 SECTION,
             )
         )
+        if not oversized:
+            return routed
+        return stack([routed, in_sections({ROWS: cut_into_documents(oversized), FILES: oversized.names()})])
 
     table = bronze_table(warehouse, TRANSACTIONS)
     table.load(files, route, reset)
     return table
 
 
-def load_stage(stage_folder: str, warehouse: Warehouse, ingested_at: Column) -> None:
+def load_stage(stage_folder: str, warehouse: Warehouse) -> None:
     """Load every new XML and CSV file of the stage into the seven Bronze tables, side by side."""
-    xml_files, csv_files = (staged_files(warehouse.spark, stage_folder, kind) for kind in (XML, CSV))
+    load_kinds(stage_folder, warehouse, {XML: load_documents, CSV: load_csv_feeds})
+
+
+def load_kinds(stage_folder: str, warehouse: Warehouse, loaders: Mapping[FileKind, Callable]) -> None:
+    """Pass the stage's files of each kind, and the warehouse, to that kind's loader, all at once."""
 
-    def load(feed: Feed) -> LoadTable:
-        if feed is TRANSACTIONS:
-            return load_documents(xml_files, warehouse, ingested_at)
-        return load_csv_feed(csv_files, feed, warehouse, ingested_at)
+    @scratch_scope()
+    def load(kind: FileKind) -> None:
+        loaders[kind](staged_files(warehouse.spark, stage_folder, kind), warehouse)
 
-    run_concurrently(warehouse.spark, load, ALL_FEEDS)
+    run_concurrently(warehouse.spark, load, loaders)

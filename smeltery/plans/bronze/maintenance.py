@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.relational import is_header_row
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed
+from smeltery.plans.bronze.loading import bronze_table, load_csv_feed
 from smeltery.sources.feeds import CUSTOMERS_C, ORDERS_A, Feed
 from smeltery.sources.raw import read_raw
 from smeltery.sources.stage import CSV, staged_files
-from smeltery.storage.table import Table
 from smeltery.storage.warehouse import Warehouse
 
 
@@ -20,14 +19,16 @@ def load_idempotent(
     """
     warehouse = Warehouse(spark, output_root)
     bronze_table(warehouse, feed).adopt(read_raw(spark, folder, feed))
-    return load_csv_feed(staged_files(spark, folder, CSV), feed, warehouse, arrival_time()).read()
+    return load_csv_feed(staged_files(spark, folder, CSV), feed, warehouse).read()
 
 
 def drop_header_rows(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Delete the header lines that were loaded as data from a stored copy of client C's customers."""
-    location = Warehouse(spark, output_root).folder("bronze/customers_c_without_headers")
-    table = Table(spark, location, CUSTOMERS_C.schema)
+    """Delete the header lines that were loaded as data from client C's customers in Bronze.
+
+    A missing table starts from the raw one. Silver and Gold follow at their next refresh or merge.
+    """
+    table = bronze_table(Warehouse(spark, output_root), CUSTOMERS_C)
     if not table.exists():
-        table.replace(read_raw(spark, folder, CUSTOMERS_C))
+        table.adopt(read_raw(spark, folder, CUSTOMERS_C))
     table.delete(is_header_row(["customer_id", "customer_name", "email"]))
     return table.read()

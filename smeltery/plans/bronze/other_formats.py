@@ -1,13 +1,14 @@
 """Loading JSON transactions, and customer files in other CSV dialects."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
-from smeltery.plans.bronze.loading import REJECTED_LINES, arrival_time, bronze_table, load_lines
-from smeltery.sources.csv_lines import declared_dialect, decode_declared, parse_csv
+from smeltery.plans.bronze.loading import REJECTED_LINES, bronze_table, load_lines
+from smeltery.sources.csv_lines import declared_dialect, decode_declared, parse_lines
 from smeltery.sources.feeds import CUSTOMERS_C
 from smeltery.sources.json_lines import parse_json
 from smeltery.sources.records import RECORD_SCHEMA
@@ -16,6 +17,7 @@ from smeltery.storage.load_table import REJECTS, ROWS, LoadTable
 from smeltery.storage.warehouse import Warehouse
 
 DIALECT_CUSTOMERS = replace(CUSTOMERS_C, name="customers_dialects", endings=DIALECTS.endings)
+PLAIN_DIALECT = {"field_sep": ",", "quote_char": '"', "charset": "UTF-8"}
 
 
 def json_table(warehouse: Warehouse) -> LoadTable:
@@ -27,22 +29,21 @@ def json_table(warehouse: Warehouse) -> LoadTable:
 
 def load_json_files(files: FileSet, warehouse: Warehouse) -> LoadTable:
     """Append new JSON Lines files; broken lines go to the rejects with their text."""
-    return load_lines(files, parse_json, json_table(warehouse), arrival_time())
+    return load_lines(files, parse_json, json_table(warehouse))
 
 
-def load_dialect_files(files: FileSet, warehouse: Warehouse, defaults: dict[str, str]) -> LoadTable:
+def load_dialect_files(files: FileSet, warehouse: Warehouse, defaults: Mapping[str, str] = PLAIN_DIALECT) -> LoadTable:
     """Append new customer files, each read by the dialect that it declares or else the `defaults`, in one pass.
 
     A file that cannot be decoded is rejected as a whole, with no line number.
     """
 
     def parse(new: FileSet) -> DataFrame:
-        texts, unreadable = decode_declared(new.whole().fillna(defaults))
-        lines = parse_csv(texts, DIALECT_CUSTOMERS, dialect=declared_dialect())
-        reason = F.when(F.isnull("content"), "too_large").otherwise("bad_dialect")
-        return stack([lines, unreadable.select("file_name", "landed_at", reason.alias("reason"))])
+        lines, unreadable = decode_declared(new, dict(defaults))
+        parsed = parse_lines(lines, DIALECT_CUSTOMERS, dialect=declared_dialect())
+        return stack([parsed, unreadable.withColumn("reason", F.lit("bad_dialect"))])
 
-    return load_lines(files, parse, bronze_table(warehouse, DIALECT_CUSTOMERS), arrival_time())
+    return load_lines(files, parse, bronze_table(warehouse, DIALECT_CUSTOMERS))
 
 
 def load_json(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

@@ -17,8 +17,7 @@ def pack_files(spark: SparkSession, files: FileSet, kind: FileKind, packed_stage
     table = kind.packed_table(packed_stage)
     if filesystem.exists(spark, table):
         files = files.without(staged_files(spark, packed_stage, kind).names())
-    too_large = F.raise_error(F.concat("file_name", F.lit(" is too large to pack")))
-    writer_for(files.whole().withColumn("content", F.coalesce("content", too_large))).parquet(table, mode="append")
+    writer_for(files.whole()).parquet(table, mode="append")
 
 
 def pack_stage(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from smeltery.sources.csv_lines import data_lines
 from smeltery.sources.feeds import CUSTOMERS_C, TRANSACTIONS, csv_feed_name
 from smeltery.sources.json_lines import is_one_object
 from smeltery.sources.stage import CSV, DIALECTS, JSON, XML, FileKind, FileSet, staged_files
-from smeltery.sources.xml.documents import QUARANTINED, triage
+from smeltery.sources.xml.documents import files_beyond_rescue
 from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
@@ -18,13 +18,15 @@ from smeltery.storage.warehouse import Warehouse
 def stage_manifest(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Store a list of every landed file with its size, arrival, feed and number of identical deliveries.
 
-    Contents are read once and compared by their SHA-256, so only digests are shuffled. A file too large to be
-    read whole is compared with no other.
+    Contents are read once and only their digests are shuffled. A hidden file, which no load reads, has neither a
+    feed nor a number of copies.
     """
 
     def describe(kind: FileKind, feed: Column) -> DataFrame:
-        files = _of_kind(staged_files(spark, folder, kind).with_sizes(), kind)
-        return files.withColumns({"feed": feed, "digest": F.coalesce(F.sha2("content", 256), "file_name")})
+        files = _of_kind(staged_files(spark, folder, kind).inventory(), kind)
+        is_read = F.isnotnull("digest")
+        digest = F.coalesce("digest", "file_name")
+        return files.withColumns({"feed": F.when(is_read, feed), "counted": F.when(is_read, 1), "digest": digest})
 
     columns = ["file_kind", "file_name", "size_bytes", "landed_at", "feed"]
     feeds = {
@@ -33,31 +35,33 @@ def stage_manifest(spark: SparkSession, folder: str, output_root: str | None = N
         JSON: F.lit(TRANSACTIONS.name),
         DIALECTS: F.lit(CUSTOMERS_C.name),
     }
-    files = materialize(stack(describe(kind, feed).select(*columns, "digest") for kind, feed in feeds.items()))
-    counted = with_group_totals(files, ["file_kind", "digest"], {"copies": (F.sum, F.lit(1))}, spread_by=["file_name"])
+    files = materialize(stack(describe(kind, feed) for kind, feed in feeds.items()))
+    copies = {"copies": (F.sum, F.col("counted"))}
+    counted = with_group_totals(files, ["file_kind", "digest"], copies, spread_by=["file_name"])
     return Warehouse(spark, output_root).store("audit/stage_manifest", counted.select(*columns, "copies"))
 
 
 def bad_files(xml_files: FileSet, csv_files: FileSet, json_files: FileSet) -> DataFrame:
     """XML files beyond rescue, and CSV and JSON files with the number and the first of their broken lines."""
-    broken_csv = data_lines(csv_files).where("fields IS NULL")
+    broken_csv = data_lines(csv_files.lines()).where("fields IS NULL")
     broken_json = json_files.lines().where(~is_one_object(F.col("line_text")))
     with_broken_lines = (
         stack([_of_kind(broken_csv, CSV), _of_kind(broken_json, JSON)])
         .groupBy("file_kind", "file_name", "landed_at")
         .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line"))
     )
-    beyond_rescue = triage(xml_files.whole()).where(F.col("outcome") == QUARANTINED).select("file_name", "landed_at")
+    beyond_rescue = files_beyond_rescue(xml_files).selectExpr("file_name", "ingested_at AS landed_at")
     return stack([with_broken_lines, _of_kind(beyond_rescue, XML)])
 
 
+@scratch_scope()
 def quarantine_bad_files(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Store the list of files that fail to parse for their senders, and a quarantine with each one's full text."""
     warehouse = Warehouse(spark, output_root)
     files = {kind: staged_files(spark, folder, kind) for kind in (XML, CSV, JSON)}
     listed = warehouse.store("quarantine/sender_list", bad_files(files[XML], files[CSV], files[JSON]))
-    texts = stack(_of_kind(of_one_kind.whole(), kind) for kind, of_one_kind in files.items())
-    warehouse.store("quarantine/files", texts.join(listed, ["file_kind", "file_name"], "left_semi"))
+    bad = {kind: files[kind].named(listed.where(F.col("file_kind") == kind.name)) for kind in files}
+    warehouse.store("quarantine/files", stack(_of_kind(its_files.whole(), kind) for kind, its_files in bad.items()))
     return listed
 
 

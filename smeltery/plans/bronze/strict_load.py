@@ -1,17 +1,19 @@
 """Loading the CSV feeds with every line checked."""
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
-from smeltery.plans.bronze.loading import bronze_table, load_csv_feed, load_time
+from smeltery.plans.bronze.loading import load_csv_feed, new_csv_files
 from smeltery.session import run_concurrently
 from smeltery.sources.csv_lines import parse_csv
 from smeltery.sources.feeds import CSV_FEEDS, Feed
 from smeltery.sources.stage import CSV, FileSet, staged_files
-from smeltery.storage.load_table import REJECTS
+from smeltery.storage.load_table import REJECTS, STRICT
+from smeltery.storage.scratch import scratch_scope
 from smeltery.storage.warehouse import Warehouse
 
 
@@ -19,6 +21,7 @@ class LoadAborted(ValueError):
     """A load that must not skip anything met a bad line."""
 
 
+@scratch_scope()
 def load_continue_on_error(
     spark: SparkSession,
     folder: str,
@@ -28,25 +31,24 @@ def load_continue_on_error(
     """Load the CSV feeds strictly, and return every rejected line with its reason.
 
     Beside broken quotes, this rejects wrong field counts and unreadable numbers. With `on_error="abort"`, one
-    bad line in any new file raises `LoadAborted` before anything is written.
+    bad line in any new file raises `LoadAborted` before anything is written. Files that were loaded leniently
+    count as new, and the other way round.
     """
     if on_error not in ("continue", "abort"):
         raise ValueError(f"on_error must be 'continue' or 'abort', not {on_error!r}")
-    files = staged_files(spark, folder, CSV)
     warehouse = Warehouse(spark, output_root)
-    now = load_time()
+    new = new_csv_files(staged_files(spark, folder, CSV), CSV_FEEDS, warehouse, STRICT)
     if on_error == "abort":
-        _require_clean(files, warehouse)
+        _require_clean(new)
 
     def load(feed: Feed) -> DataFrame:
-        table = load_csv_feed(files, feed, warehouse, now, strict=True)
+        table = load_csv_feed(new[feed], feed, warehouse, mode=STRICT)
         return table.read(REJECTS).select(F.lit(feed.name).alias("feed"), "*")
 
     return stack(run_concurrently(spark, load, CSV_FEEDS))
 
 
-def _require_clean(files: FileSet, warehouse: Warehouse) -> None:
-    new = {feed: bronze_table(warehouse, feed).new_files(files.ending_in(feed.endings)) for feed in CSV_FEEDS}
+def _require_clean(new: Mapping[Feed, FileSet]) -> None:
     lines = stack(parse_csv(its_files, feed, strict=True) for feed, its_files in new.items())
     bad = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason").first()
     if bad:

@@ -1,18 +1,22 @@
 """The customer and product dimensions. They mirror Silver, so a key may stand on several rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.plans.silver.layer import Silver
 from smeltery.sources.feeds import PRODUCTS
 
+# The columns of the dimension that is made from each Silver table.
+DIMENSION_COLUMNS = {
+    "customers": ("customer_id", "full_name", "clean_email AS email", "loyalty_tier", "is_active"),
+    "products": PRODUCTS.fields,
+}
+
 
 def dim_customers(silver: Silver) -> DataFrame:
     """The active customers."""
-    email = F.col("clean_email").alias("email")
-    return silver.table("customers").select("customer_id", "full_name", email, "loyalty_tier", "is_active")
+    return silver.table("customers").selectExpr(*DIMENSION_COLUMNS["customers"])
 
 
 def dim_products(silver: Silver) -> DataFrame:
     """The active products."""
-    return silver.table("products").select(*PRODUCTS.fields)
+    return silver.table("products").selectExpr(*DIMENSION_COLUMNS["products"])

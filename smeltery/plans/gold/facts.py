@@ -1,6 +1,7 @@
 """The sales fact, at the grain of an order or of a transaction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.plans.gold.lookups import enrich
@@ -17,11 +18,14 @@ COLUMNS = tuple(column.split()[0] for column in SCHEMA.split(","))
 GRAIN = ("order_id", "order_date", "full_name")
 
 
-def first_sale_per_order(sales: DataFrame) -> DataFrame:
-    """Of the clean transactions that share the `GRAIN`, the one with the smallest id; other columns break ties."""
-    others = tuple(column for column in transactions.COLUMNS if column not in ("transaction_id", *GRAIN))
-    order = [transactions.comparable_id(), *Preference(smallest=(*others, "transaction_id")).order()]
-    return keep_first(sales, GRAIN, order)
+def sale_rank() -> Column:
+    """Which of the clean transactions that share the `GRAIN` counts: the smallest id, and then other columns."""
+    return F.struct(transactions.comparable_id().alias("id"), _among_equal_ids().rank().alias("others"))
+
+
+def first_sale_per_order(sales: DataFrame, *ties: str) -> DataFrame:
+    """The sale of each `GRAIN` with the smallest `sale_rank`; the columns `ties` decide before a generated id does."""
+    return keep_first(sales, GRAIN, [transactions.comparable_id(), *_among_equal_ids(*ties).order()])
 
 
 def as_fact(sales: DataFrame, silver: Silver, *extra: str) -> DataFrame:
@@ -34,8 +38,13 @@ def fact_sales(silver: Silver) -> DataFrame:
     return as_fact(first_sale_per_order(silver.table("transactions")), silver)
 
 
-def fact_transactions(silver: Silver) -> DataFrame:
+def fact_transactions(silver: Silver, *extra: str) -> DataFrame:
     """One row per transaction, with the keys to both dimensions, so that no revenue is lost."""
     keys = ("transaction_id", "order_id", "order_date", "customer_id", "sku")
-    fact = as_fact(silver.table("transactions"), silver, "customer_id", "sku")
+    fact = as_fact(silver.table("transactions"), silver, "customer_id", "sku", *extra)
     return fact.select(*keys, *fact.drop(*keys, "row_num").columns)
+
+
+def _among_equal_ids(*ties: str) -> Preference:
+    others = tuple(column for column in transactions.COLUMNS if column not in ("transaction_id", *GRAIN))
+    return Preference(smallest=(*others, *ties, "transaction_id"))

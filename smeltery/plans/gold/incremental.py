@@ -1,43 +1,48 @@
 """Keeping the sales fact current by recomputing only the rows that new input can affect."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import moment
 from smeltery.functions.text import text_key
-from smeltery.operators.relational import stack
+from smeltery.operators.ranges import near_keys
+from smeltery.operators.relational import any_of, stack
 from smeltery.operators.skew import rows_with_keys
-from smeltery.plans.bronze.loading import arrival_time, load_stage
+from smeltery.plans.bronze.loading import load_stage
 from smeltery.plans.gold import facts
 from smeltery.plans.gold.lookups import ALL_LOOKUPS
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.layer import LOOKUP_KEYS, Silver
 from smeltery.plans.silver.transactions import comparable_id
-from smeltery.plans.silver.upserts import MERGE_RULES, ROW_KEY, MergedSilver
+from smeltery.plans.silver.upserts import MERGE_RULES, MergedSilver
 from smeltery.session import run_concurrently
 from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
 from smeltery.storage.scratch import materialize, scratch_scope
+from smeltery.storage.table import TableFolder
 from smeltery.storage.warehouse import Warehouse
 
 FACT_KEY = "fact_key"
+FACT_GRAIN = ("order_id", "order_date", "customer_name")
 _KEY_OF_TABLE = {lookup.table: lookup.key for lookup in ALL_LOOKUPS}
 
 
 class IncrementalFact:
     """A stored sales fact that equals a full rebuild over all rows merged into its `silver` so far.
 
-    Each stored row remembers the sale, customer and product that it came from, and each write the Silver versions
+    Each stored row remembers the customer and the product that it refers to, and each write the Silver versions
     that it reflects. So the rows to recompute follow from Silver's changes alone, also after a stop at any point,
     and the fact itself changes in one atomic write.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.silver = MergedSilver(warehouse)
-        schema = f"{facts.SCHEMA}, {FACT_KEY} string, {ROW_KEY} binary, customer_id string, sku string"
-        self.table = KeyedTable(warehouse.spark, warehouse.folder("gold/fact_sales_merged"), schema, FACT_KEY)
+        schema = f"{facts.SCHEMA}, {FACT_KEY} string, customer_id string, sku string"
+        folder = warehouse.folder("gold/fact_sales_merged")
+        self.table = KeyedTable(warehouse.spark, folder, schema, FACT_KEY, sorted_by="order_id")
 
     def read(self) -> DataFrame:
         """The current fact."""
@@ -49,8 +54,11 @@ class IncrementalFact:
         self._follow_silver()
 
     def apply_new_loads(self) -> None:
-        """Take in what was loaded into the warehouse's Bronze tables since the last call."""
-        run_concurrently(self.table.spark, self.silver.merge_new_loads, MERGE_RULES)
+        """Take in what was loaded into the warehouse's Bronze tables, or removed from them, since the last call."""
+        merges = [partial(self.silver.merge_new_loads, name) for name in MERGE_RULES]
+        in_full = filter(self.silver.has_one_row_per_key, MERGE_RULES)
+        appends = [partial(self.silver.append_new_loads, name) for name in in_full]
+        run_concurrently(self.table.spark, lambda step: step(), merges + appends)
         self._follow_silver()
 
     @scratch_scope()
@@ -65,21 +73,30 @@ class IncrementalFact:
             self.table.upsert(_stored_rows(facts.first_sale_per_order(sales.read()), self.silver), versions)
             return
 
-        changes = {name: sources[name].written_rows(after) for name, after in zip(sources, reflected)}
+        changes = {name: sources[name].changes(after) for name, after in zip(sources, reflected)}
         stale = materialize(self._stale_keys(changes))
-        contenders = sales.read(lambda rows: rows_with_keys(_with_fact_key(rows), stale, FACT_KEY, spread_by=[ROW_KEY]))
+        near = near_keys(sales.changes(), stale, "order_id")
+        contenders = sales.read(lambda rows: _with_fact_key(rows.where(near)).join(stale, FACT_KEY, "left_semi"))
         winners = materialize(facts.first_sale_per_order(contenders))
         self.table.synchronize(stale, _stored_rows(winners, _ReferredTo(winners, self.silver)), versions)
 
     def _stale_keys(self, changes: Mapping[str, DataFrame]) -> DataFrame:
-        """The fact rows that a changed sale may fill or leave, or whose looked-up attributes may have changed."""
-        stored = self.table.written_rows()
-        new_sales = changes["transactions"]
-        stale = [_with_fact_key(new_sales), stored.join(new_sales.select(ROW_KEY), ROW_KEY, "left_semi")]
-        for key in LOOKUP_KEYS:
-            touched = stack(changes[table].select(key) for table, its_key in _KEY_OF_TABLE.items() if its_key == key)
-            stale.append(rows_with_keys(stored, touched, key, spread_by=[FACT_KEY]))
-        return stack(rows.select(FACT_KEY) for rows in stale).distinct()
+        """The fact rows that a changed sale may fill or leave, or whose looked-up attributes may have changed.
+
+        The stored fact is scanned once, for all four things that a row refers to. They are compared by hashes, since
+        a false match only recomputes a row in vain.
+        """
+        stored, key_of = self.table.written_rows(), _KEY_OF_TABLE | {"transactions": "transaction_id"}
+        touched = {
+            key: stack(changes[table].select(key) for table in key_of if key_of[table] == key)
+            for key in ("transaction_id", *LOOKUP_KEYS)
+        }
+        references = {key: F.xxhash64(F.lit(key), key).alias("reference") for key in touched}
+        changed = materialize(stack(rows.select(references[key]) for key, rows in touched.items()).distinct())
+        near = any_of(run_concurrently(self.table.spark, lambda key: near_keys(stored, touched[key], key), touched))
+        referring = stored.where(near).withColumn("reference", F.explode(F.array(*references.values())))
+        stale = [_with_fact_key(changes["transactions"]), referring.join(changed, "reference", "left_semi")]
+        return stack(rows.select(FACT_KEY, "order_id") for rows in stale).distinct()
 
 
 class _ReferredTo(Silver):
@@ -89,22 +106,32 @@ class _ReferredTo(Silver):
         self._sales = sales
         self._silver = silver
 
+        def near(name: str) -> Column:
+            return near_keys(silver.keyed(name).changes(), sales, _KEY_OF_TABLE[name])
+
+        self._near = dict(zip(_KEY_OF_TABLE, run_concurrently(sales.sparkSession, near, _KEY_OF_TABLE)))
+
     def table(self, name: str) -> DataFrame:
         if name == "transactions":
             return self._sales
-        key = _KEY_OF_TABLE[name]
-        return self._silver.table(name, lambda rows: rows_with_keys(rows, self._sales, key, spread_by=rows.columns))
+        key, near = _KEY_OF_TABLE[name], self._near[name]
+        return self._silver.table(name, lambda rows: rows_with_keys(rows.where(near), self._sales, key, rows.columns))
 
     def has_one_row_per_key(self, name: str) -> bool:
         return self._silver.has_one_row_per_key(name)
 
 
+def newest_fact(warehouse: Warehouse) -> TableFolder | None:
+    """The stored sales fact that was written last, rebuilt or merged, if there is any."""
+    forms = [form for form in (warehouse.table("gold/fact_sales"), IncrementalFact(warehouse).table) if form.exists()]
+    return max(forms, key=TableFolder.written_ms, default=None)
+
+
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The fact `after`, each row with its `change_kind` since `before`: inserted, updated or unchanged."""
     values = F.struct(comparable_id().alias("transaction_id"), *facts.COLUMNS[1:])
     kind = F.when(F.isnull("before"), "inserted").when(values == F.col("before"), "unchanged").otherwise("updated")
-    grain = ["order_id", "order_date", "customer_name"]
-    compared = after.join(before.select(*grain, values.alias("before")), grain, "left")
+    compared = after.join(before.select(*FACT_GRAIN, values.alias("before")), list(FACT_GRAIN), "left")
     return compared.select(*facts.COLUMNS, kind.alias("change_kind"))
 
 
@@ -131,7 +158,7 @@ def files_to_fact_incremental(spark: SparkSession, folder: str, output_root: str
     The fact is the one that `files_to_star_schema` builds from all files.
     """
     warehouse = Warehouse(spark, output_root)
-    load_stage(folder, warehouse, arrival_time())
+    load_stage(folder, warehouse)
     fact = IncrementalFact(warehouse)
     fact.apply_new_loads()
     return fact.read()
@@ -146,4 +173,4 @@ def _with_fact_key(sales: DataFrame) -> DataFrame:
 
 
 def _stored_rows(sales: DataFrame, silver: Silver) -> DataFrame:
-    return facts.as_fact(_with_fact_key(sales), silver, FACT_KEY, ROW_KEY, "customer_id", "sku")
+    return facts.as_fact(_with_fact_key(sales), silver, FACT_KEY, "customer_id", "sku")

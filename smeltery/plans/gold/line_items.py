@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import MONEY, to_money
 from smeltery.operators.relational import fill_blanks, require_key
 from smeltery.operators.skew import balanced_join
-from smeltery.plans.bronze.loading import arrival_time, load_csv_feed, load_documents
+from smeltery.plans.bronze.loading import load_csv_feed, load_documents
 from smeltery.plans.gold.lookups import PRODUCT
 from smeltery.plans.silver import transactions
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
@@ -65,8 +65,8 @@ def share_amounts(items: DataFrame) -> DataFrame:
 def gold_fact_line_items(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Load the stage's XML sales and products, and store one row per sold item with its share of the amount."""
     warehouse = Warehouse(spark, output_root)
-    documents = load_documents(staged_files(spark, folder, XML), warehouse, arrival_time()).read()
-    products = load_csv_feed(staged_files(spark, folder, CSV), PRODUCTS, warehouse, arrival_time()).read()
+    documents = load_documents(staged_files(spark, folder, XML), warehouse).read()
+    products = load_csv_feed(staged_files(spark, folder, CSV), PRODUCTS, warehouse).read()
     columns = [*_SALE, "item_no", *_ITEM, "item_amount"]
     items = materialize(share_amounts(sold_items(documents)).select(columns))
     fact = balanced_join(items, PRODUCT.choose(clean_products(products)), "sku", "left", spread_by=["transaction_id"])

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import literal_rows, stack
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_stage
+from smeltery.plans.bronze.loading import bronze_table, load_stage
 from smeltery.plans.gold.dimensions import dim_customers, dim_products
 from smeltery.plans.gold.facts import fact_sales, fact_transactions
 from smeltery.plans.inputs import feeds_of
+from smeltery.plans.silver.current import silver_of
 from smeltery.plans.silver.flat import refresh_flat_table
-from smeltery.plans.silver.layer import TABLE_NAMES, StoredSilver, silver_of
+from smeltery.plans.silver.layer import TABLE_NAMES, StoredSilver
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows
 from smeltery.sources.xml.extraction import traced
+from smeltery.storage.table import Progress
 from smeltery.storage.warehouse import Warehouse
 
 # Each Gold table with its builder and the Silver tables that it reads.
@@ -24,11 +26,17 @@ STAR_SCHEMA = {
 }
 
 
-def refresh_star_schema(raw: FeedRows, warehouse: Warehouse, names: tuple[str, ...] = tuple(STAR_SCHEMA)) -> None:
+def refresh_star_schema(
+    raw: FeedRows, warehouse: Warehouse, names: tuple[str, ...] = tuple(STAR_SCHEMA), progress: Progress = ()
+) -> None:
     """Replace the named Gold tables, after replacing the stored Silver tables that they are built from."""
     needed = [table for table in TABLE_NAMES if any(table in STAR_SCHEMA[name][1] for name in names)]
     silver = StoredSilver(warehouse).refresh(raw, needed)
-    run_concurrently(warehouse.spark, lambda name: warehouse.store(f"gold/{name}", STAR_SCHEMA[name][0](silver)), names)
+
+    def replace(name: str) -> None:
+        warehouse.store(f"gold/{name}", STAR_SCHEMA[name][0](silver), progress)
+
+    run_concurrently(warehouse.spark, replace, names)
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
@@ -74,7 +82,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, output_root: str |
 def files_to_star_schema(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Take a stage of XML and CSV files through Bronze and Silver to the star schema, and return the fact."""
     warehouse = Warehouse(spark, output_root)
-    load_stage(folder, warehouse, arrival_time())
+    load_stage(folder, warehouse)
 
     def from_bronze(feed: Feed) -> DataFrame:
         return traced(refresh_flat_table(warehouse)) if feed is TRANSACTIONS else bronze_table(warehouse, feed).read()

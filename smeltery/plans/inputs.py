@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.bronze.loading import bronze_table
+from smeltery.operators.relational import stack
+from smeltery.plans.bronze.loading import adopted_sales_table, bronze_table
 from smeltery.plans.silver.flat import flat_records
 from smeltery.sources.feeds import TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows, raw_feeds, read_raw
+from smeltery.sources.records import with_numbers
 from smeltery.sources.xml.extraction import child_texts, traced
 from smeltery.storage.warehouse import Warehouse
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed's rows as they were delivered, in the feed's schema."""
-    bronze = bronze_table(Warehouse(spark, folder), feed)
-    if not bronze.exists():
-        return read_raw(spark, folder, feed)
-    rows = child_texts(bronze.read()) if feed is TRANSACTIONS else bronze.read()
-    return rows.select(*feed.fields, "file_name", "ingested_at")
+    warehouse = Warehouse(spark, folder)
+    bronze, parts = bronze_table(warehouse, feed), _adopted_rows(warehouse, feed)
+    if bronze.exists():
+        parts.append(child_texts(bronze.read()) if feed is TRANSACTIONS else bronze.read())
+    return stack(parts).select(*feed.fields, "file_name", "ingested_at") if parts else read_raw(spark, folder, feed)
 
 
 def feeds_of(spark: SparkSession, folder: str) -> FeedRows:
@@ -24,9 +26,14 @@ def feeds_of(spark: SparkSession, folder: str) -> FeedRows:
     warehouse = Warehouse(spark, folder)
 
     def ready(feed: Feed) -> DataFrame:
-        bronze = bronze_table(warehouse, feed)
-        if not bronze.exists():
-            return raw_feeds(spark, folder)(feed)
-        return traced(flat_records(warehouse)) if feed is TRANSACTIONS else bronze.read()
+        bronze, parts = bronze_table(warehouse, feed), [with_numbers(rows) for rows in _adopted_rows(warehouse, feed)]
+        if bronze.exists():
+            parts.append(traced(flat_records(warehouse)) if feed is TRANSACTIONS else bronze.read())
+        return stack(parts) if parts else raw_feeds(spark, folder)(feed)
 
     return ready
+
+
+def _adopted_rows(warehouse: Warehouse, feed: Feed) -> list[DataFrame]:
+    table = adopted_sales_table(warehouse)
+    return [table.read()] if feed is TRANSACTIONS and table.exists() else []

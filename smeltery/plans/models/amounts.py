@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import moment
 from smeltery.operators.quantiles import histogram_percentiles
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
 from smeltery.storage.scratch import materialize
 
 # Sales are alike if their items' values lie in the same band; each band spans a factor of e.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_first
 from smeltery.operators.skew import balanced_join, salted_join, with_group_totals
-from smeltery.plans.silver.layer import Silver, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import Silver
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.storage.scratch import materialize
 

@@ -1,11 +1,11 @@
 """Accounting for every row and every cent that does not reach the next layer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.numbers import money_sum, to_money
+from smeltery.functions.numbers import MONEY, to_money
 from smeltery.operators.relational import stack
-from smeltery.plans.gold.facts import first_sale_per_order
+from smeltery.plans.gold.facts import GRAIN, sale_rank
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver import customers, transactions
 from smeltery.plans.silver.orders import is_control_row, stack_orders
@@ -44,30 +44,32 @@ def row_outcomes(raw: FeedRows) -> DataFrame:
 def revenue_outcomes(records: DataFrame) -> DataFrame:
     """Per currency, the rows and revenue that reach the fact, and those lost at each step on the way.
 
-    What a step loses is what enters it less what enters the next, so the report measures the real pipeline and
-    does not restate its rules.
+    The records are read once and summed up per sale, and the sales per grain of the fact and currency.
     """
-    sales = transactions.clean_transactions(records)
-    entering = {
-        "null_id": records,
-        "duplicate": records.where("trans_id IS NOT NULL"),
-        "same_order": sales,
-        "in_fact": first_sale_per_order(sales),
-    }
-    postings = []
-    for previous, outcome in zip([None, *entering], entering):
-        entries = F.stack(F.lit(2), F.lit(outcome), F.lit(1), F.lit(previous), F.lit(-1)).alias("outcome", "sign")
-        totals = entering[outcome].groupBy("currency").agg(*_revenue_measures())
-        postings.append(totals.select("*", entries))
-
-    sign = F.col("sign")
-    total = F.try_sum(F.when(sign > 0, F.col("total")).otherwise(-F.col("total")))
+    sales = transactions.counted_sales(records).withColumn("money", to_money(F.col("amount")))
+    has_id, n_copies = F.isnotnull("transaction_id"), F.col("n_copies")
+    per_grain = sales.groupBy(*GRAIN, "currency").agg(
+        _tally(F.when(~has_id, n_copies)).alias("null_id"),
+        _tally(F.when(has_id, n_copies - 1)).alias("duplicate"),
+        _tally(F.when(has_id, F.lit(1).cast("bigint"))).alias("same_order"),
+        F.min(F.when(has_id, F.struct(sale_rank().alias("rank"), "money"))).alias("best"),
+    )
+    # Every sale was counted as one more on its order, so the one that the fact keeps is moved over.
+    wins, money = F.col("best") == F.min("best").over(Window.partitionBy(*GRAIN)), F.col("best.money")
+    one, priced = F.lit(1).cast("bigint"), money.isNotNull().cast("bigint")
+    postings = [
+        *((outcome, F.col(outcome)) for outcome in ("null_id", "duplicate", "same_order")),
+        ("same_order", F.when(F.col("wins"), _measures(-one, -priced, -money))),
+        ("in_fact", F.when(F.col("wins"), _measures(one, priced, money))),
+    ]
+    entries = [F.struct(F.lit(name).alias("outcome"), sums.alias("sums")) for name, sums in postings]
     return (
-        stack(postings)
+        per_grain.withColumn("wins", wins)
+        .select("currency", F.inline(F.array(*entries)))
         .groupBy("currency", "outcome")
         .agg(
-            F.sum(sign * F.col("n_rows")).alias("n_rows"),
-            F.when(F.sum(sign * F.col("n_amounts")) > 0, total).alias("total_amount"),
+            F.sum("sums.n_rows").alias("n_rows"),
+            F.when(F.sum("sums.n_amounts") > 0, F.try_sum("sums.total")).alias("total_amount"),
         )
         .where("n_rows > 0")
     )
@@ -93,10 +95,12 @@ def _judge(rows: DataFrame, key: str, verdict: Column) -> DataFrame:
     return rows.select(F.stack(F.lit(2), *first, *copies).alias("outcome", "n_rows"))
 
 
-def _revenue_measures() -> list[Column]:
-    amount = F.col("amount")
-    return [
-        F.count("*").alias("n_rows"),
-        F.count(to_money(amount)).alias("n_amounts"),
-        money_sum(amount).alias("total"),
-    ]
+def _tally(times: Column) -> Column:
+    """The `_measures` of a group of sales, each counted so many times."""
+    money = F.col("money")
+    total = F.try_sum(F.try_multiply(money, times).try_cast(MONEY))
+    return _measures(F.sum(times), F.sum(F.when(money.isNotNull(), times)), total)
+
+
+def _measures(n_rows: Column, n_amounts: Column, total: Column) -> Column:
+    return F.struct(n_rows.alias("n_rows"), n_amounts.alias("n_amounts"), total.alias("total"))

@@ -10,7 +10,8 @@ from smeltery.operators.relational import any_of, require_key
 from smeltery.plans.gold.lookups import CUSTOMER, ORDER, PRODUCT, enrich
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver import transactions
-from smeltery.plans.silver.layer import Silver, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import Silver
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS, UNKNOWN_CUSTOMER_NAME, UNKNOWN_DATE
 from smeltery.sources.feeds import TRANSACTIONS
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day, month_start
 from smeltery.functions.numbers import money_sum
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS, UNKNOWN_DATE
 from smeltery.plans.silver.transactions import COLUMNS, is_unlinked
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.relational import stack
 from smeltery.plans.gold.lookups import ALL_LOOKUPS
-from smeltery.plans.silver.layer import Silver, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import Silver
 
 _KEY = ["lookup_name", "key_value"]
 

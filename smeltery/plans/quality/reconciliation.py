@@ -7,7 +7,8 @@ from smeltery.functions.numbers import is_finite, money_sum
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.relational import require_key, stack
 from smeltery.operators.temporal import join_as_of_date
-from smeltery.plans.silver.layer import Silver, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import Silver
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 
 # The payment statuses under which money has moved.

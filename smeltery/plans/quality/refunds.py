@@ -7,7 +7,8 @@ from smeltery.functions.numbers import to_money
 from smeltery.functions.text import text_key
 from smeltery.operators.relational import stack
 from smeltery.operators.skew import balanced_join
-from smeltery.plans.silver.layer import Silver, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import Silver
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.storage.scratch import materialize
 

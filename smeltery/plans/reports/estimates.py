@@ -7,7 +7,8 @@ from smeltery.functions.dates import month_start
 from smeltery.operators.relational import require_key
 from smeltery.operators.skew import frequent_values
 from smeltery.plans.inputs import read_feed
-from smeltery.plans.silver.layer import lookup_keys, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import lookup_keys
 from smeltery.sources.feeds import TRANSACTIONS
 
 # 2**14 registers give a standard error of 0.8%.

@@ -9,8 +9,8 @@ from smeltery.operators.temporal import join_as_of_date, validity_periods
 from smeltery.plans.gold.facts import first_sale_per_order
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.reports.sales import sales_by
+from smeltery.plans.silver.current import silver_of
 from smeltery.plans.silver.customers import stack_customers
-from smeltery.plans.silver.layer import silver_of
 from smeltery.storage.scratch import materialize
 
 
@@ -27,8 +27,11 @@ def sales_by_tier_of_the_day(sales: DataFrame, customers: DataFrame) -> DataFram
 
 
 def status_changes(orders: DataFrame) -> DataFrame:
-    """Per pair of statuses, how often an order went from one to the other, and after how many days in the first."""
-    stated = orders.where("order_status IS NOT NULL")
+    """Per pair of statuses, how often an order went from one to the other, and after how many days in the first.
+
+    Statuses are compared and shown trimmed and in lower case, so that another spelling is no change.
+    """
+    stated = orders.withColumn("order_status", F.lower(F.trim("order_status"))).where("order_status <> ''")
     per_load = keep_first(stated, ["order_id", "ingested_at"], [F.asc("order_status")])
     periods = materialize(validity_periods(per_load, ["order_id"], "ingested_at", ["order_status"]))
     left = periods.selectExpr(

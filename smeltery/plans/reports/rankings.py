@@ -10,7 +10,8 @@ from smeltery.functions.dates import day
 from smeltery.functions.numbers import money_sum
 from smeltery.plans.gold.lookups import CUSTOMER, PRODUCT
 from smeltery.plans.reports.sales import sales_by
-from smeltery.plans.silver.layer import Silver, silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import Silver
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS, UNKNOWN_DATE
 
 

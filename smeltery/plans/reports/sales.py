@@ -1,7 +1,7 @@
 """Sales totals over the fact.
 
-The first three functions take any fact table. The jobs read the fact that their folder stores, or else derive just
-the part of it that they need.
+The first three functions take any fact table. The jobs read the fact that their folder stores. If it has none, or its
+Silver has changed since, they derive just the part of the fact that they need.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import day, month_start
 from smeltery.functions.numbers import money_sum
 from smeltery.plans.gold.facts import first_sale_per_order
-from smeltery.plans.gold.incremental import IncrementalFact
+from smeltery.plans.gold.incremental import newest_fact
 from smeltery.plans.gold.lookups import CUSTOMER, ORDER, PRODUCT, Lookup, enrich
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.plans.silver.layer import TABLE_NAMES
 from smeltery.plans.silver.markers import UNKNOWN_DATE
 from smeltery.storage.warehouse import Warehouse
 
@@ -83,9 +84,9 @@ def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, folder: str, *lookups: Lookup) -> DataFrame:
-    warehouse = Warehouse(spark, folder)
-    for stored in (warehouse.table("gold/fact_sales"), IncrementalFact(warehouse).table):
-        if stored.exists():
-            return stored.read()
     silver = silver_of(spark, folder)
+    if fact := newest_fact(Warehouse(spark, folder)):
+        sources = filter(None, map(silver.stored, TABLE_NAMES))
+        if all(source.written_ms() <= fact.written_ms() for source in sources):
+            return fact.read()
     return enrich(first_sale_per_order(silver.table("transactions")), silver, lookups)

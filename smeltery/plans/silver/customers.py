@@ -17,31 +17,32 @@ SCHEMA = (
 # Rows are versions of one customer if these are equal as delivered, before any cleaning.
 IDENTITY = ("customer_id", "email", "full_name")
 LATEST_VERSION = Preference("ingested_at", ("loyalty_tier", "signup_source", "is_active"))
+IS_ACTIVE = "is_active = 'true'"
 
 _SHARED_COLUMNS = ("customer_id", "full_name", "email", "loyalty_tier", "signup_source", "is_active", "ingested_at")
 
 
-def conform_client_a(rows: DataFrame) -> DataFrame:
+def conform_client_a(rows: DataFrame, *extra: str) -> DataFrame:
     """Client A's customers in the shared columns. A sends the name in two parts."""
     named = rows.withColumn("full_name", full_name("first_name", "last_name"))
-    return named.select(*_SHARED_COLUMNS, F.lit("CLIENT_A").alias("source_system"))
+    return named.select(*_SHARED_COLUMNS, F.lit("CLIENT_A").alias("source_system"), *extra)
 
 
-def conform_client_c(rows: DataFrame) -> DataFrame:
+def conform_client_c(rows: DataFrame, *extra: str) -> DataFrame:
     """Client C's customers in the shared columns. C calls the tier a segment and has no sign-up source."""
     renamed = rows.withColumnsRenamed({"customer_name": "full_name", "segment": "loyalty_tier"})
     padded = renamed.withColumn("signup_source", F.lit(None).cast("string"))
-    return padded.select(*_SHARED_COLUMNS, F.lit("CLIENT_C").alias("source_system"))
+    return padded.select(*_SHARED_COLUMNS, F.lit("CLIENT_C").alias("source_system"), *extra)
 
 
-def stack_customers(raw: FeedRows) -> DataFrame:
-    """Both clients' uncleaned customers, each row with its `source_system`."""
-    return stack([conform_client_a(raw(CUSTOMERS_A)), conform_client_c(raw(CUSTOMERS_C))])
+def stack_customers(raw: FeedRows, *extra: str) -> DataFrame:
+    """Both clients' uncleaned customers, each row with its `source_system` and the `extra` raw columns."""
+    return stack([conform_client_a(raw(CUSTOMERS_A), *extra), conform_client_c(raw(CUSTOMERS_C), *extra)])
 
 
 def is_active_customer() -> Column:
     """True only for the exact flag `true`."""
-    return F.col("is_active") == "true"
+    return F.expr(IS_ACTIVE)
 
 
 def latest_versions(customers: DataFrame) -> DataFrame:

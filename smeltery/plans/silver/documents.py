@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.expand import expand_documents
 from smeltery.operators.relational import stack
-from smeltery.plans.bronze.loading import arrival_time, load_documents
-from smeltery.plans.bronze.other_formats import load_json_files
+from smeltery.plans.bronze.loading import bronze_table, load_documents, load_kinds
+from smeltery.plans.bronze.other_formats import json_table, load_json_files
 from smeltery.plans.silver.flat import refresh_flat_table
 from smeltery.plans.silver.transactions import clean_across_formats
-from smeltery.session import run_concurrently
+from smeltery.sources.feeds import TRANSACTIONS
 from smeltery.sources.records import with_origin
-from smeltery.sources.stage import JSON, XML, FileKind, staged_files
-from smeltery.sources.xml.documents import triage, usable_documents
+from smeltery.sources.stage import JSON, XML, staged_files
+from smeltery.sources.xml.documents import documents_of
 from smeltery.sources.xml.extraction import PLACE_IN_FILE, line_items, sales_records, traced
 from smeltery.sources.xml.parsing import path_counts
 from smeltery.storage.warehouse import Warehouse
@@ -20,21 +20,31 @@ from smeltery.storage.warehouse import Warehouse
 
 def staged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The stage's XML files that parse or can be recovered."""
-    return usable_documents(triage(staged_files(spark, folder, XML).whole()))
+    return documents_of(staged_files(spark, folder, XML))
 
 
 def path_census(documents: DataFrame) -> DataFrame:
     """Every element and attribute path in use: how often, in how many files and since when."""
-    per_file = expand_documents(documents.select("ingested_at", "src"), "src", path_counts, "path string, n bigint")
-    return per_file.groupBy("path").agg(
-        F.sum("n").alias("occurrences"), F.count("*").alias("n_files"), F.min("ingested_at").alias("first_seen")
+    counts = expand_documents(documents, "src", path_counts, "path string, n bigint")
+    n_files = F.count_distinct("file_name") if "context" in documents.columns else F.count("*")
+    return counts.groupBy("path").agg(
+        F.sum("n").alias("occurrences"), n_files.alias("n_files"), F.min("ingested_at").alias("first_seen")
     )
 
 
+def records_of_all_formats(warehouse: Warehouse) -> DataFrame:
+    """The XML and JSON sales records in Bronze, ready to be cleaned, each with its `source_format`."""
+    records = {
+        XML: traced(sales_records(bronze_table(warehouse, TRANSACTIONS).read())),
+        JSON: with_origin(json_table(warehouse).read(), F.lit("json"), "file_name", "line_no"),
+    }
+    return stack(rows.withColumn("source_format", F.lit(kind.name)) for kind, rows in records.items())
+
+
 def silver_xml_flatten(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Load new XML files into Bronze, and store all Bronze documents as flat rows, one per child element."""
     warehouse = Warehouse(spark, output_root)
-    load_documents(staged_files(spark, folder, XML), warehouse, arrival_time())
+    load_documents(staged_files(spark, folder, XML), warehouse)
     return refresh_flat_table(warehouse).drop(*PLACE_IN_FILE)
 
 
@@ -56,14 +66,6 @@ def xml_path_census(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_all_formats(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Store XML and JSON transactions as one clean table, in which a sale sent in both formats counts once."""
     warehouse = Warehouse(spark, output_root)
-
-    def load(kind: FileKind) -> DataFrame:
-        files = staged_files(spark, folder, kind)
-        if kind is XML:
-            records = traced(sales_records(load_documents(files, warehouse, arrival_time()).read()))
-        else:
-            records = with_origin(load_json_files(files, warehouse).read(), F.lit("json"), "file_name", "line_no")
-        return records.withColumn("source_format", F.lit(kind.name))
-
-    both_formats = stack(run_concurrently(spark, load, [XML, JSON]))
-    return warehouse.store("silver/transactions_all_formats", clean_across_formats(both_formats))
+    load_kinds(folder, warehouse, {XML: load_documents, JSON: load_json_files})
+    sales = clean_across_formats(records_of_all_formats(warehouse)).drop("id_origin")
+    return warehouse.store("silver/transactions_all_formats", sales)

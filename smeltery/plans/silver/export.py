@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.numbering import number_rows
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
+from smeltery.storage.parquet import in_file_order
 from smeltery.storage.warehouse import Warehouse
 
 
@@ -13,7 +14,7 @@ def export_sorted(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame
 
     Returns them with their `sort_position`, which is read off the files and needs no second sort.
     """
-    stored = warehouse.store(name, rows.orderBy(*map(F.asc_nulls_last, rows.columns)))
+    stored = warehouse.store(name, in_file_order(rows, *map(F.asc_nulls_last, rows.columns)))
     placed = stored.withColumns({"block": F.col("_metadata.file_name"), "offset": F.col("_metadata.row_index")})
     return number_rows(placed, "sort_position").select("sort_position", *rows.columns)
 

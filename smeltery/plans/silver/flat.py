@@ -1,15 +1,36 @@
-"""The Bronze XML documents as a flat table, so that later jobs need not parse them again."""
+"""The Silver tables whose rows each come from one Bronze row, so that new loads can simply be appended.
+
+The XML documents are one of them, so that later jobs need not parse them again.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from smeltery.plans.bronze.loading import bronze_table
-from smeltery.sources.feeds import TRANSACTIONS
+from smeltery.sources.feeds import TRANSACTIONS, Feed
+from smeltery.sources.raw import FeedRows
 from smeltery.sources.xml.extraction import child_records
 from smeltery.storage.warehouse import Warehouse
 
 FLAT_TABLE = "silver/xml_flatten"
 
 
+def follow_bronze(
+    warehouse: Warehouse, name: str, feeds: Sequence[Feed], derive: Callable[[FeedRows], DataFrame]
+) -> None:
+    """Append what `derive` makes of the feeds' new loads. If one of their tables was rewritten, start anew."""
+    table, sources = warehouse.table(name), {feed: bronze_table(warehouse, feed) for feed in feeds}
+    versions, followed = tuple(source.version() for source in sources.values()), table.progress()
+    if versions == followed:
+        return
+    seen = dict(zip(feeds, followed))
+    if seen and all(sources[feed].only_appended_since(version) for feed, version in seen.items()):
+        table.append(derive(lambda feed: sources[feed].read(after=seen[feed])), versions)
+    else:
+        warehouse.store(name, derive(lambda feed: sources[feed].read()), versions)
+
+
 def refresh_flat_table(warehouse: Warehouse) -> DataFrame:
     """Replace the table by the `child_records` of all Bronze documents, and return them as read back."""
     bronze = bronze_table(warehouse, TRANSACTIONS)
@@ -17,6 +38,13 @@ def refresh_flat_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.store(FLAT_TABLE, child_records(bronze.read()), flattened_version)
 
 
+def new_flat_records(warehouse: Warehouse, after: int) -> DataFrame:
+    """Bring the table up to date, and return at least the records of the documents loaded since a Bronze version."""
+    follow_bronze(warehouse, FLAT_TABLE, [TRANSACTIONS], lambda loaded: child_records(loaded(TRANSACTIONS)))
+    flat = warehouse.table(FLAT_TABLE)
+    return flat.read(after=max((write.number for write in flat.live_writes() if write.progress <= (after,)), default=0))
+
+
 def flat_records(warehouse: Warehouse) -> DataFrame:
     """The `child_records` of all Bronze documents: from the table, unless documents were loaded since its refresh."""
     bronze, flat = bronze_table(warehouse, TRANSACTIONS), warehouse.table(FLAT_TABLE)

@@ -3,11 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from smeltery.operators.relational import fill_blanks
 from smeltery.operators.skew import Splits, plan_splits
-from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.customers import clean_customers, stack_customers
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.plans.silver.orders import clean_orders, stack_orders
@@ -17,6 +16,7 @@ from smeltery.plans.silver.transactions import clean_transactions
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import PAYMENTS, PRODUCTS, TRANSACTIONS
 from smeltery.sources.raw import FeedRows
+from smeltery.storage.parquet import in_file_order
 from smeltery.storage.warehouse import Warehouse
 
 _CLEANERS = {
@@ -83,23 +83,13 @@ class StoredSilver(Silver):
     def table(self, name: str) -> DataFrame:
         return self._warehouse.table(f"silver/{name}").read()
 
-    def is_complete(self) -> bool:
-        """Whether all tables have been stored."""
-        return all(self._warehouse.table(f"silver/{name}").exists() for name in TABLE_NAMES)
-
-    def refresh(self, raw: FeedRows, names: Sequence[str] = TABLE_NAMES) -> "StoredSilver":
-        """Replace the named tables, side by side."""
+    def refresh(self, raw: FeedRows, names: Sequence[str] = TABLE_NAMES, **cleaned: DataFrame) -> "StoredSilver":
+        """Replace the named tables side by side, each from `raw` unless its rows are given already `cleaned`."""
 
         def replace(name: str) -> None:
-            rows = _CLEANERS[name](raw)
-            ordered = rows.orderBy(*_STORED_ORDER[name]) if name in _STORED_ORDER else rows
+            rows = cleaned[name] if name in cleaned else _CLEANERS[name](raw)
+            ordered = in_file_order(rows, *_STORED_ORDER[name]) if name in _STORED_ORDER else rows
             self._warehouse.store(f"silver/{name}", ordered)
 
         run_concurrently(self._warehouse.spark, replace, names)
         return self
-
-
-def silver_of(spark: SparkSession, folder: str) -> Silver:
-    """The Silver tables that `folder` stores, or else Silver computed on demand from its uncleaned rows."""
-    stored = StoredSilver(Warehouse(spark, folder))
-    return stored if stored.is_complete() else DerivedSilver(feeds_of(spark, folder))

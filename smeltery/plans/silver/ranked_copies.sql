@@ -24,10 +24,16 @@ SELECT
     1 AS row_num,
     CASE WHEN trans_id IS NULL THEN 'absent' WHEN given_id IS NULL THEN 'empty' ELSE 'given' END AS id_origin,
     source_format,
-    if(given_id IS NULL, 1, row_number() OVER copies) AS copy_no
+    {
+        file_name: file_name,
+        n_copies: if(given_id IS NULL, 1, count(*) OVER all_copies),
+        first_seen: if(given_id IS NULL, ingested_at, min(ingested_at) OVER all_copies)
+    } AS delivery,
+    if(given_id IS NULL, 1, row_number() OVER (
+        all_copies ORDER BY ingested_at DESC, clean_order_id, clean_date, source_format
+    )) AS copy_no
 FROM dated r
-WINDOW copies AS (
+WINDOW all_copies AS (
     PARTITION BY given_id, r.customer_id, r.email, r.full_name, r.sku, r.description, quantity, unit_price, currency,
         payment_method, amount
-    ORDER BY ingested_at DESC, clean_order_id, clean_date, source_format
 )

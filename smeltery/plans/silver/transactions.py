@@ -87,14 +87,38 @@ def clean_transactions(records: DataFrame) -> DataFrame:
     return tidy_transactions(latest_copies(identify(require_key(records, "trans_id"))))
 
 
+def counted_sales(records: DataFrame, *ties: str) -> DataFrame:
+    """Like `clean_transactions`, with each sale's `n_copies`, when it was `first_seen`, and its kept copy's `ties`.
+
+    Records with a null id are not dropped, but keep a null `transaction_id`.
+    """
+    preference = LATEST_COPY.then(*ties)
+    copies = identify(records).withColumn("transaction_id", F.when(F.isnotnull("trans_id"), F.col("transaction_id")))
+    sales = copies.groupBy(*sale_identity()).agg(
+        F.min(preference.rank()).alias("kept"),
+        F.max("ingested_at").alias("ingested_at"),
+        F.count("*").alias("n_copies"),
+        F.min("ingested_at").alias("first_seen"),
+    )
+    chosen = sales.withColumns({name: F.col("kept")[name] for name in preference.smallest})
+    return tidy_transactions(chosen, "n_copies", "first_seen", *ties)
+
+
 def clean_keeping_missing_ids(records: DataFrame) -> DataFrame:
     """Like `clean_transactions`, but a record with a null id stays if it has an amount. Adds `id_origin`."""
-    sales = latest_copies(identify(records.where("trans_id IS NOT NULL OR amount IS NOT NULL")))
-    id_origin = F.when(F.isnull("trans_id"), "absent").when(F.trim("trans_id") == "", "empty").otherwise("given")
-    return tidy_transactions(sales, id_origin.alias("id_origin"))
+    return tidy_transactions(latest_copies(identify(_sales_among(records, keep_missing_ids=True))), _id_origin())
+
+
+def clean_across_formats(records: DataFrame, keep_missing_ids: bool = False) -> DataFrame:
+    """Clean records with a `source_format`, which is kept and only breaks the last tie. Adds `id_origin`."""
+    sales = latest_copies(identify(_sales_among(records, keep_missing_ids)), LATEST_COPY.then("source_format"))
+    return tidy_transactions(sales, "source_format", _id_origin())
+
+
+def _sales_among(records: DataFrame, keep_missing_ids: bool) -> DataFrame:
+    return records.where(F.isnotnull("trans_id") | F.isnotnull("amount") & keep_missing_ids)
 
 
-def clean_across_formats(records: DataFrame) -> DataFrame:
-    """Like `clean_transactions` for records with a `source_format`, which is kept and only breaks the last tie."""
-    preference = LATEST_COPY.then("source_format")
-    return tidy_transactions(latest_copies(identify(require_key(records, "trans_id")), preference), "source_format")
+def _id_origin() -> Column:
+    origin = F.when(F.isnull("trans_id"), "absent").when(F.trim("trans_id") == "", "empty").otherwise("given")
+    return origin.alias("id_origin")

@@ -6,17 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.text import fingerprint
-from smeltery.operators.dedup import Preference
+from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.relational import require_key
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, load_documents
+from smeltery.operators.skew import rows_with_keys
+from smeltery.plans.bronze.loading import bronze_table, load_csv_feeds, load_documents
 from smeltery.plans.silver import customers, orders, payments, products, transactions
+from smeltery.plans.silver.flat import follow_bronze, new_flat_records
 from smeltery.plans.silver.layer import DerivedSilver, Silver
-from smeltery.session import run_concurrently
 from smeltery.sources.feeds import CUSTOMERS_A, CUSTOMERS_C, ORDERS_A, ORDERS_C, PAYMENTS, PRODUCTS, TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows, raw_feeds
 from smeltery.sources.stage import CSV, XML, staged_files
 from smeltery.sources.xml.extraction import child_records, sales_records, traced
 from smeltery.storage.keyed_table import KeyedTable, RowFilter
+from smeltery.storage.load_table import REMOVED
+from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.table import Progress
 from smeltery.storage.warehouse import Warehouse
 
@@ -46,6 +49,7 @@ class MergeRule:
     schema: str
     key: str
     preference: Preference
+    sorted_by: str | None = None
 
 
 def _cleaned(name: str) -> Callable[[FeedRows], DataFrame]:
@@ -63,6 +67,7 @@ MERGE_RULES = {
         f"{transactions.SCHEMA}, {ROW_KEY} binary",
         ROW_KEY,
         transactions.LATEST_COPY,
+        "transaction_id",
     ),
     "customers": MergeRule(
         (CUSTOMERS_A, CUSTOMERS_C),
@@ -70,6 +75,7 @@ MERGE_RULES = {
         f"{customers.SCHEMA}, {ROW_KEY} binary",
         ROW_KEY,
         customers.LATEST_VERSION,
+        "customer_id",
     ),
     "orders": MergeRule((ORDERS_A, ORDERS_C), _cleaned("orders"), orders.SCHEMA, "order_id", orders.CURRENT_ROW),
     "products": MergeRule((PRODUCTS,), _cleaned("products"), products.SCHEMA, "sku", products.CURRENT_ROW),
@@ -90,8 +96,8 @@ class MergedSilver(Silver):
 
     def keyed(self, name: str) -> KeyedTable:
         """The stored form of a table."""
-        rule = MERGE_RULES[name]
-        return KeyedTable(self._warehouse.spark, self._warehouse.folder(f"silver/{name}_merged"), rule.schema, rule.key)
+        rule, folder = MERGE_RULES[name], self._warehouse.folder(f"silver/{name}_merged")
+        return KeyedTable(self._warehouse.spark, folder, rule.schema, rule.key, rule.sorted_by)
 
     def start(self, name: str, raw: FeedRows) -> None:
         """Create a table from `raw`, unless it exists."""
@@ -103,20 +109,47 @@ class MergedSilver(Silver):
         rule = MERGE_RULES[name]
         self.keyed(name).merge(rule.candidates(raw), rule.preference, progress)
 
-    def merge_new_loads(self, name: str, extract: Callable[[DataFrame], DataFrame] = child_records) -> None:
-        """Merge what was loaded into Bronze since the last call. `extract` turns XML documents into records."""
-        table = self.keyed(name)
-        sources = {feed: bronze_table(self._warehouse, feed) for feed in MERGE_RULES[name].feeds}
+    @scratch_scope()
+    def merge_new_loads(self, name: str, extract: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Take in what was loaded into Bronze, or removed from it, since the last call.
+
+        XML documents come through the flat table, unless `extract` is to turn them into records. A key that lost a
+        row gets the best of the rows that Bronze still has for it.
+        """
+        rule, table = MERGE_RULES[name], self.keyed(name)
+        sources = {feed: bronze_table(self._warehouse, feed) for feed in rule.feeds}
         versions = tuple(source.version() for source in sources.values())
-        merged = table.progress()
-        if versions == merged:
+        if versions == table.progress():
             return
-
-        def new_rows(feed: Feed) -> DataFrame:
-            rows = sources[feed].read(after=dict(zip(sources, merged)).get(feed, 0))
-            return traced(extract(rows)) if feed is TRANSACTIONS else rows
-
-        self.merge(name, new_rows, versions)
+        seen = dict.fromkeys(sources, 0) | dict(zip(sources, table.progress()))
+
+        def loaded(feed: Feed, after: int = 0) -> DataFrame:
+            rows = sources[feed].read(after=after)
+            if feed is not TRANSACTIONS:
+                return rows
+            return traced(extract(rows) if extract else new_flat_records(self._warehouse, after))
+
+        def removed(feed: Feed) -> DataFrame:
+            rows = sources[feed].read(REMOVED, after=seen[feed])
+            return traced((extract or child_records)(rows)) if feed is TRANSACTIONS else rows
+
+        if table.exists() and any(source.has_rows(REMOVED, after=seen[feed]) for feed, source in sources.items()):
+            bereft = materialize(rule.candidates(removed).select(*{rule.key, table.sorted_by}).distinct())
+            left = rows_with_keys(rule.candidates(loaded), bereft, table.sorted_by, spread_by=table.columns)
+            best = keep_first(left, [rule.key], rule.preference.order())
+            table.synchronize(bereft, best.join(bereft, rule.key, "left_semi"))
+        self.merge(name, lambda feed: loaded(feed, seen[feed]), versions)
+
+    def append_new_loads(self, name: str) -> None:
+        """Keep the full form of a table of which only one row per key is merged, for reports that need all rows."""
+        follow_bronze(self._warehouse, f"silver/{name}", MERGE_RULES[name].feeds, _cleaned(name))
+
+    def as_sql(self, name: str) -> str:
+        """A query for what `table` gives now, for a view in the catalog."""
+        table = self.keyed(name)
+        columns = ", ".join(column for column in table.columns if column != ROW_KEY)
+        query = f"SELECT {columns} FROM ({table.as_sql()})"
+        return f"{query} WHERE {customers.IS_ACTIVE}" if name == "customers" else query
 
     def table(self, name: str, pick: RowFilter | None = None) -> DataFrame:
         rows = self.keyed(name).read(pick).drop(ROW_KEY)
@@ -134,9 +167,7 @@ def silver_customers_upsert(spark: SparkSession, folder: str, output_root: str |
     warehouse = Warehouse(spark, output_root)
     silver = MergedSilver(warehouse)
     silver.start("customers", raw_feeds(spark, folder))
-    files = staged_files(spark, folder, CSV)
-    feeds = MERGE_RULES["customers"].feeds
-    run_concurrently(spark, lambda feed: load_csv_feed(files, feed, warehouse, arrival_time()), feeds)
+    load_csv_feeds(staged_files(spark, folder, CSV), warehouse, MERGE_RULES["customers"].feeds)
     silver.merge_new_loads("customers")
     return silver.table("customers")
 
@@ -146,6 +177,6 @@ def silver_transactions_upsert(spark: SparkSession, folder: str, output_root: st
     warehouse = Warehouse(spark, output_root)
     silver = MergedSilver(warehouse)
     silver.start("transactions", raw_feeds(spark, folder))
-    load_documents(staged_files(spark, folder, XML), warehouse, arrival_time())
+    load_documents(staged_files(spark, folder, XML), warehouse)
     silver.merge_new_loads("transactions", sales_records)
     return silver.table("transactions")

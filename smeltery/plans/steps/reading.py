@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.delimited import field_at
 from smeltery.operators.relational import literal_rows, stack
-from smeltery.plans.bronze.loading import arrival_time, route_lines
+from smeltery.plans.bronze.loading import route_lines
 from smeltery.sources.csv_lines import data_lines, parse_csv
 from smeltery.sources.feeds import CSV_FEEDS, PAYMENTS, Feed
 from smeltery.sources.raw import read_raw
@@ -27,7 +27,7 @@ def load_named_files(spark: SparkSession, folder: str, names: Sequence[str] | No
 def load_csv(spark: SparkSession, folder: str, width: int = 7) -> DataFrame:
     """Split the unbroken data lines of every CSV file, of a known feed or not, into `width` numbered fields."""
     fields = [field_at("fields", position).alias(f"field_{position + 1}") for position in range(width)]
-    lines = data_lines(staged_files(spark, folder, CSV)).where("fields IS NOT NULL")
+    lines = data_lines(staged_files(spark, folder, CSV).lines()).where("fields IS NOT NULL")
     return lines.select("file_name", "line_no", F.array_size("fields").alias("n_fields"), *fields)
 
 
@@ -45,4 +45,4 @@ def load_whole_text(spark: SparkSession, folder: str, kind: FileKind = XML, trim
 def load_lineage(spark: SparkSession, folder: str, feed: Feed = PAYMENTS) -> DataFrame:
     """Trace each data line of a feed: its key, its file and line, its load time and the section it would go to."""
     lines = parse_csv(staged_files(spark, folder, CSV).ending_in(feed.endings), feed)
-    return route_lines(lines, arrival_time()).select(feed.fields[0], "file_name", "line_no", "ingested_at", "section")
+    return route_lines(lines).select(feed.fields[0], "file_name", "line_no", "ingested_at", "section")

@@ -8,7 +8,7 @@ from smeltery.plans.gold import lookups
 from smeltery.plans.gold.facts import first_sale_per_order
 from smeltery.plans.inputs import feeds_of, read_feed
 from smeltery.plans.silver import customers, orders, products, transactions
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
 from smeltery.sources.feeds import CUSTOMERS_C, PRODUCTS, TRANSACTIONS
 
 

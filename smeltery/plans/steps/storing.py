@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.relational import conform
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed
+from smeltery.plans.bronze.loading import bronze_table, load_csv_feed
 from smeltery.plans.silver.payments import clean_payments
 from smeltery.sources.feeds import ORDERS_A, ORDERS_C, PAYMENTS, PRODUCTS, TRANSACTIONS, Feed
 from smeltery.sources.raw import read_raw
@@ -36,4 +36,4 @@ def reset_and_reload(spark: SparkSession, folder: str, feed: Feed = PRODUCTS) ->
     """Reload a Bronze table that holds the feed's raw rows from the stage alone, forgetting its rows and files."""
     warehouse = Warehouse(spark)
     bronze_table(warehouse, feed).adopt(read_raw(spark, folder, feed))
-    return load_csv_feed(staged_files(spark, folder, CSV), feed, warehouse, arrival_time(), reset=True).read()
+    return load_csv_feed(staged_files(spark, folder, CSV), feed, warehouse, reset=True).read()

@@ -1,22 +1,28 @@
 """CSV files to rows, by field position."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.charsets import CHARSETS, decode
 from smeltery.functions.delimited import Dialect, field_at
 from smeltery.functions.numbers import parse_number
 from smeltery.functions.text import is_blank
+from smeltery.operators.relational import stack
 from smeltery.sources.feeds import Feed
-from smeltery.sources.stage import FileSet, PackedFiles
+from smeltery.sources.stage import FileSet, LooseFiles, PackedFiles, as_lines
 
 
-def data_lines(files: FileSet, dialect: Dialect | None = None) -> DataFrame:
-    """The non-empty lines after each file's header, with their `fields`: null if the line is broken."""
-    return files.lines().where("line_no > 1").withColumn("fields", (dialect or Dialect()).split(F.col("line_text")))
+def data_lines(lines: DataFrame, dialect: Dialect | None = None) -> DataFrame:
+    """The lines after each file's header, with their `fields`: null if the line is broken."""
+    return lines.where("line_no > 1").withColumn("fields", (dialect or Dialect()).split(F.col("line_text")))
 
 
-def parse_csv(files: FileSet, feed: Feed, strict: bool = False, dialect: Dialect | None = None) -> DataFrame:
+def parse_csv(files: FileSet, feed: Feed, strict: bool = False) -> DataFrame:
+    """`parse_lines` for files with commas and double quotes."""
+    return parse_lines(files.lines(), feed, strict)
+
+
+def parse_lines(lines: DataFrame, feed: Feed, strict: bool = False, dialect: Dialect | None = None) -> DataFrame:
     """One row per data line: the feed's fields, the line's place and text, and the `reason` to reject it, if any.
 
     A broken quote always rejects a line. Otherwise missing fields and unreadable numbers become null and extra
@@ -29,7 +35,7 @@ def parse_csv(files: FileSet, feed: Feed, strict: bool = False, dialect: Dialect
         reason = reason.when(F.array_size("fields") != len(feed.fields), "field_count")
         for field, number in numbers.items():
             reason = reason.when(number.isNull() & ~is_blank(field), "bad_number")
-    parsed = data_lines(files, dialect).withColumns(texts).withColumns({**numbers, "reason": reason})
+    parsed = data_lines(lines, dialect).withColumns(texts).withColumns({**numbers, "reason": reason})
     return parsed.select(*feed.fields, "file_name", "landed_at", "line_no", "line_text", "reason")
 
 
@@ -38,11 +44,34 @@ def declared_dialect() -> Dialect:
     return Dialect(F.col("field_sep"), F.col("quote_char"))
 
 
-def decode_declared(files: DataFrame) -> tuple[FileSet, DataFrame]:
-    """Whole binary files as text, each by its declared `charset`.
+def decode_declared(files: FileSet, defaults: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of binary files, each decoded by the `charset` that it declares, or else by that of the `defaults`.
 
-    The second result holds the files left out, because they are too large or their declaration cannot be read.
+    The second result has the name and arrival of the files left out, because their declaration cannot be read.
     """
-    readable = F.isnotnull("content") & F.col("charset").isin(*CHARSETS) & declared_dialect().is_valid()
-    texts = files.where(readable).withColumn("content", decode(F.col("content"), F.col("charset")))
-    return PackedFiles(texts), files.where(~readable)
+    fitting, oversized = files.by_size()
+    declared = fitting.whole().fillna(defaults)
+    readable = F.col("charset").isin(*CHARSETS) & declared_dialect().is_valid()
+    texts = declared.where(readable).withColumn("content", decode(F.col("content"), F.col("charset")))
+    lines = PackedFiles(texts).lines()
+    if oversized:
+        undeclared = {name: F.lit(value) for name, value in defaults.items()}
+        pieces = _utf16_lines(oversized) if defaults["charset"] == "UTF-16LE" else oversized.pieces()
+        pieces = pieces.withColumns(undeclared)
+        lines = stack([lines, as_lines(pieces.where(readable), decode(F.col("piece"), F.col("charset")))])
+        declared = stack([declared, pieces.where("piece_no = 1")])
+    return lines, declared.where(~readable).select("file_name", "landed_at")
+
+
+def _utf16_lines(files: LooseFiles) -> DataFrame:
+    """The bytes of a line feed can also be halves of two other characters. Such cuts, at odd offsets, are undone."""
+    earlier = Window.partitionBy("file_name").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.sum(F.octet_length("piece")).over(earlier) - F.octet_length("piece")
+    pieces = files.pieces("\n\0").withColumn("opens_line", (offset % 2 == 0).cast("int"))
+    parts = F.sort_array(F.collect_list(F.struct("piece_no", "piece")))["piece"]
+    return (
+        pieces.withColumn("line_no", F.sum("opens_line").over(earlier))
+        .groupBy("file_name", "landed_at", "line_no")
+        .agg(F.aggregate(parts, F.lit(b""), lambda line, part: F.concat(line, part)).alias("piece"))
+        .withColumnRenamed("line_no", "piece_no")
+    )

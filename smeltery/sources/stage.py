@@ -5,24 +5,28 @@ one per row, which suits millions of small files. Loads see both through `FileSe
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.numbering import number_rows
-from smeltery.operators.relational import conform, literal_rows, stack
+from smeltery.operators.relational import conform, stack
 from smeltery.sources.feeds import TRANSACTIONS, name_ends_in
+from smeltery.sources.folder import Folder, is_hidden
 from smeltery.storage import filesystem
 from smeltery.storage.scratch import materialize
 
-# The lines of a loose file up to this size are read by one task.
+# A loose file up to this size is read by one task. Which reader takes a file never changes what it gives.
 MAX_UNSPLIT_BYTES = 32 * 2**20
 
+_MAX_NAMED_BUNDLES = 10_000
 _ARRIVAL = "file_name string, landed_at timestamp_ntz"
-_IN_UTC = "timestampadd(MILLISECOND, {}, TIMESTAMP_NTZ'1970-01-01')"
+
+
+class FileTooLarge(ValueError):
+    """A job needs a file's whole text in one value, and the file does not fit."""
 
 
 @dataclass(frozen=True)
@@ -47,9 +51,11 @@ DIALECTS = FileKind(
 ALL_KINDS = (XML, CSV, JSON, DIALECTS)
 
 
-def kind_of(file_name: str) -> FileKind:
-    """A loose file's kind. One with an unknown ending counts as CSV of no feed, so that audits still list it."""
-    return next((kind for kind in ALL_KINDS if file_name.endswith(kind.endings)), CSV)
+def is_of_kind(kind: FileKind) -> Column:
+    """Whether a loose file has the kind. An unknown ending counts as CSV of no feed, so that audits still list it."""
+    if kind is not CSV:
+        return name_ends_in(kind.endings)
+    return ~name_ends_in(tuple(ending for other in ALL_KINDS if other is not CSV for ending in other.endings))
 
 
 class FileSet(ABC):
@@ -61,15 +67,20 @@ class FileSet(ABC):
 
     @abstractmethod
     def whole(self) -> DataFrame:
-        """One row per file, empty files included, in the schema of the files' kind.
-
-        `content` is null for a file that is too large for one value.
-        """
+        """One row per file, empty files included, in the schema of the files' kind. May raise `FileTooLarge`."""
 
     def with_sizes(self) -> DataFrame:
         """Like `whole`, with each file's `size_bytes`."""
         return self.whole().withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
+    def by_size(self) -> tuple["FileSet", "LooseFiles | None"]:
+        """The files that can be read `whole`, and those that can only be read in pieces, if there are any."""
+        return self, None
+
+    def inventory(self) -> DataFrame:
+        """`file_name`, `landed_at`, `size_bytes` and a `digest` that files with the same bytes share."""
+        return self.with_sizes().select("file_name", "landed_at", "size_bytes", F.sha2("content", 256).alias("digest"))
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """`file_name`, `landed_at`, `line_no` and `line_text` of every non-empty line.
@@ -81,6 +92,10 @@ class FileSet(ABC):
     def ending_in(self, endings: tuple[str, ...]) -> "FileSet":
         """Only the files whose name has one of the endings."""
 
+    def routed(self, routes: Mapping[str, tuple[str, ...]]) -> dict[str, "FileSet"]:
+        """For each route, the files with one of its endings. Reading them all reads every file once."""
+        return {route: self.ending_in(endings) for route, endings in routes.items()}
+
     @abstractmethod
     def named(self, names: DataFrame) -> "FileSet":
         """Only the files whose exact name is a `file_name` of `names`."""
@@ -113,6 +128,12 @@ class PackedFiles(FileSet):
     def ending_in(self, endings: tuple[str, ...]) -> FileSet:
         return type(self)(self._files.where(name_ends_in(endings)))
 
+    def routed(self, routes: Mapping[str, tuple[str, ...]]) -> dict[str, FileSet]:
+        # Row groups mix the routes, so a filter per route would read all content each time.
+        route = F.coalesce(*[F.when(name_ends_in(endings), name) for name, endings in routes.items()])
+        sorted_out = materialize(self._files.withColumn("route", route).where("route IS NOT NULL"), "route")
+        return {name: PackedFiles(sorted_out.where(F.col("route") == name).drop("route")) for name in routes}
+
     def named(self, names: DataFrame) -> FileSet:
         # Once Spark knows that the names are few, it picks out their files without shuffling any content.
         return PackedFiles(self._files.join(materialize(names.select("file_name")), "file_name", "left_semi"))
@@ -125,88 +146,105 @@ class PackedTable(PackedFiles):
         bundle = F.col("_metadata.file_name")
         places = self._files.select("file_name", bundle.alias("bundle"))
         wanted = materialize(places.join(names, "file_name", "left_semi"))
-        # These are some of the table's Parquet files, whose listing is in memory already.
-        bundles = [row.bundle for row in wanted.select("bundle").distinct().collect()]
-        return PackedFiles(self._files.where(bundle.isin(bundles)).join(wanted, "file_name", "left_semi"))
+        bundles = [row.bundle for row in wanted.select("bundle").distinct().head(_MAX_NAMED_BUNDLES + 1)]
+        narrowed = self._files.where(bundle.isin(bundles)) if len(bundles) <= _MAX_NAMED_BUNDLES else self._files
+        return PackedFiles(narrowed.join(wanted, "file_name", "left_semi"))
 
 
+@dataclass(frozen=True, eq=False)
 class LooseFiles(FileSet):
-    """Those of a folder's named files that are of one kind. A large file's lines are read by many tasks.
+    """Files of one kind in a folder and its sub-folders. A large file is read by many tasks.
 
-    The names are fixed from the start, so a file that lands during a load is neither read nor recorded by it.
+    `listing` says exactly which they are, so a file that lands during a load is neither read nor recorded by it.
+    `may_belong` is a test on name, size and time that all of them pass, and by which Spark skips most other files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, kind: FileKind, names: Sequence[str]):
-        self._spark = spark
-        self._folder = folder
-        self._kind = kind
-        self._names = [name for name in names if kind_of(name) is kind]
+    folder: Folder
+    kind: FileKind
+    listing: DataFrame
+    may_belong: Column
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str, kind: FileKind) -> "LooseFiles":
+        """All files of the kind that the folder holds now."""
+        folder = Folder(spark, path)
+        return cls(folder, kind, folder.listing, F.lit(True))._where(is_of_kind(kind))
 
     def names(self) -> DataFrame:
-        return literal_rows(self._spark, [(name,) for name in self._names], "file_name string")
+        return self._readable().select("file_name")
 
-    def whole(self) -> DataFrame:
-        return self.with_sizes().drop("size_bytes")
+    def empty_names(self) -> DataFrame:
+        """The names of the files without a byte, which none of Spark's readers reports."""
+        return self._where(F.col("size_bytes") == 0).names()
 
-    def with_sizes(self) -> DataFrame:
-        files = self._read("binaryFile").withColumnRenamed("length", "size_bytes")
-        fits = F.col("size_bytes") <= int(self._spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
-        parts = [files.where(fits), files.where(~fits).drop("content"), self._empty_files(files)]
-        return conform(stack(parts), StructType.fromDDL(f"{self._kind.schema}, size_bytes bigint"))
+    def whole(self) -> DataFrame:
+        fitting, oversized = self.by_size()
+        if oversized:
+            raise FileTooLarge(f"{oversized.names().first()[0]} is too large to be read as one value")
+        empty = self._readable().where("size_bytes = 0").withColumn("content", F.lit(b""))
+        read = self.folder.files.where(fitting.may_belong).join(self.names(), "file_name", "left_semi")
+        return conform(stack([read, empty]), StructType.fromDDL(self.kind.schema))
+
+    def by_size(self) -> tuple["LooseFiles", "LooseFiles | None"]:
+        return self._apart_at(self._max_whole_bytes())
+
+    def inventory(self) -> DataFrame:
+        """Hidden files are listed too, with a null digest."""
+        fitting, oversized = self.by_size()
+        parts = [FileSet.inventory(fitting), self.listing.where(is_hidden()).drop("modified_ms")]
+        if oversized:
+            hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "piece_no", "piece")) for seed in range(4)]
+            size, digest = F.sum(F.octet_length("piece")).alias("size_bytes"), F.concat_ws("/", *hashes).alias("digest")
+            parts.append(oversized.pieces().groupBy("file_name", "landed_at").agg(size, digest))
+        return stack(parts)
 
     def lines(self) -> DataFrame:
-        files = self._read("binaryFile")
-        is_small = F.col("length") <= MAX_UNSPLIT_BYTES
-        lines = PackedFiles(conform(files.where(is_small), StructType.fromDDL(self._kind.schema))).lines()
-        large = [row.file_name for row in files.where(~is_small).select("file_name").collect()]
-        return stack([lines, self._only(large)._split_lines()]) if large else lines
+        small, large = self._apart_at(min(MAX_UNSPLIT_BYTES, self._max_whole_bytes()))
+        lines = PackedFiles(small.whole()).lines()
+        if not large:
+            return lines
+        return stack([lines, as_lines(large.pieces(), F.col("piece").cast("string"))])
+
+    def pieces(self, separator: str = "\n") -> DataFrame:
+        """`file_name`, `landed_at`, `piece_no` and `piece`: the files' exact bytes, cut after every separator."""
+        return self.folder.pieces(self.may_belong, self.names(), separator)
 
     def ending_in(self, endings: tuple[str, ...]) -> FileSet:
-        return self._only([name for name in self._names if name.endswith(endings)])
+        return self._where(name_ends_in(endings))
 
     def named(self, names: DataFrame) -> FileSet:
-        # This collects part of a listing that is in memory already, and the other files are never opened.
-        return self._only([row.file_name for row in self.names().join(names, "file_name", "left_semi").collect()])
-
-    def _only(self, names: Sequence[str]) -> "LooseFiles":
-        return LooseFiles(self._spark, self._folder, self._kind, names)
-
-    def _split_lines(self) -> DataFrame:
-        lines = self._read("text", lineSep="\n").select(
-            "file_name",
-            "landed_at",
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("offset"),
-        )
-        # Numbering reads the lines twice, and Spark would split the files anew if executors had come or gone.
-        return number_rows(materialize(lines), "line_no", within=["file_name"]).where("line_text <> ''")
-
-    def _empty_files(self, others: DataFrame) -> DataFrame:
-        """Spark's readers give no row for an empty file, so these are found by elimination."""
-        names = [row.file_name for row in self.names().join(others, "file_name", "left_anti").collect()]
-        times = [(name, filesystem.modified_ms(self._spark, f"{self._folder}/{name}")) for name in names]
-        return literal_rows(self._spark, times, "file_name string, modified_ms bigint").selectExpr(
-            "file_name", f"{_IN_UTC.format('modified_ms')} AS landed_at", "X'' AS content", "0L AS size_bytes"
-        )
+        wanted = materialize(self.listing.join(names, "file_name", "left_semi"))
+        # New files are mostly the latest, so their range of times keeps Spark from opening the old ones.
+        first, last = wanted.agg(F.min("modified_ms"), F.max("modified_ms")).first()
+        return replace(self, listing=wanted)._where(F.col("modified_ms").between(first, last))
+
+    def _where(self, condition: Column) -> "LooseFiles":
+        return replace(self, listing=self.listing.where(condition), may_belong=self.may_belong & condition)
+
+    def _apart_at(self, limit: int) -> tuple["LooseFiles", "LooseFiles | None"]:
+        small, large = self._where(F.col("size_bytes") <= limit), self._where(F.col("size_bytes") > limit)
+        return small, None if self.folder.largest_bytes <= limit or large.names().isEmpty() else large
+
+    def _max_whole_bytes(self) -> int:
+        return int(self.folder.spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+
+    def _readable(self) -> DataFrame:
+        return self.listing.where(~is_hidden())
+
 
-    def _read(self, file_format: str, **options: str) -> DataFrame:
-        paths = [filesystem.literal_path(f"{self._folder}/{name}") for name in self._names]
-        # Spark reports names percent-encoded, but leaves plus signs as they are.
-        name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        landed_at = F.expr(_IN_UTC.format("unix_millis(_metadata.file_modification_time)"))
-        files = self._spark.read.load(paths, file_format, **options)
-        return files.withColumns({"file_name": name, "landed_at": landed_at})
+def as_lines(pieces: DataFrame, text: Column) -> DataFrame:
+    """Pieces that end with their line's end, as `FileSet.lines` gives them. `text` decodes a `piece`."""
+    lines = pieces.withColumns({"line_text": F.regexp_replace(text, r"\r?\n\z", ""), "line_no": F.col("piece_no")})
+    return lines.where("line_text <> ''").drop("piece", "piece_no")
 
 
 def staged_files(spark: SparkSession, stage_folder: str, kind: FileKind) -> FileSet:
     """The stage's files of one kind.
 
-    A loose file's arrival time is its modification time in UTC. Names that start with a dot or an underscore
-    are taken for unfinished uploads and left out, and so are sub-folders.
+    A loose file is named by its path within the stage, and its arrival time is its modification time in UTC. Names
+    that start with a dot or an underscore are taken for unfinished uploads: they are listed, but not loaded.
     """
     packed = kind.packed_table(stage_folder)
     if filesystem.exists(spark, packed):
         return PackedTable(spark.read.schema(kind.schema).parquet(filesystem.literal_path(packed)))
-    listing = spark.read.load(filesystem.literal_path(stage_folder), "binaryFile")
-    return LooseFiles(spark, stage_folder, kind, filesystem.scanned_names(listing))
+    return LooseFiles.in_folder(spark, stage_folder, kind)

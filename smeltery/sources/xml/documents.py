@@ -3,17 +3,30 @@
 A file parses if it is well-formed XML, except that several top-level elements may follow one another.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from smeltery.operators.relational import stack
 from smeltery.operators.sizing import spread
-from smeltery.sources.xml.parsing import first_fault
+from smeltery.sources.stage import FileSet, LooseFiles
+from smeltery.sources.xml.parsing import cut_document, first_fault
+from smeltery.storage.scratch import materialize
+
+PART_BYTES = 2**19
 
 LOADED = "loaded"
 RECOVERED = "recovered"
 QUARANTINED = "quarantined"
 
+_TAGS_AT_ONCE = 1024
+
 
 def parse_fault(text: Column) -> Column:
     """Why and where the text does not parse, or null if it does. Null counts as empty text."""
@@ -37,7 +50,7 @@ def triage(files: DataFrame, rescue: bool = True) -> DataFrame:
     With `rescue`, a file that parses once its envelope is cut away is recovered. Nothing else is repaired.
     """
     content = F.col("content")
-    faults = {"fault": F.when(content.isNull(), "too large for one document").otherwise(parse_fault(content))}
+    faults = {"fault": parse_fault(content)}
     outcome = F.when(F.isnull("fault"), LOADED)
     src = F.when(F.isnull("fault"), content)
     if rescue:
@@ -59,3 +72,52 @@ def quarantined_files(triaged: DataFrame) -> DataFrame:
     """The other files: `file_name`, `content`, `fault` and their arrival as `ingested_at`."""
     unusable = triaged.where(F.col("outcome") == QUARANTINED)
     return unusable.select("file_name", "content", "fault", F.col("landed_at").alias("ingested_at"))
+
+
+def documents_of(files: FileSet) -> DataFrame:
+    """The `usable_documents` of files of any size."""
+    fitting, oversized = files.by_size()
+    return with_oversized(usable_documents(triage(fitting.whole())), oversized)
+
+
+def files_beyond_rescue(files: FileSet) -> DataFrame:
+    """The `quarantined_files` among files of any size."""
+    fitting, oversized = files.by_size()
+    if oversized:
+        cut_into_documents(oversized)
+    return quarantined_files(triage(fitting.whole()))
+
+
+def with_oversized(documents: DataFrame, oversized: LooseFiles | None) -> DataFrame:
+    """The documents, and those that the oversized files are cut into."""
+    return stack([documents, cut_into_documents(oversized)]) if oversized else documents
+
+
+def cut_into_documents(oversized: LooseFiles) -> DataFrame:
+    """Files too large for one value as small documents, whose `context` makes them give the whole file's rows.
+
+    XML can only be read from its start, so one task streams each file, and holds one document of it at a time. A
+    file that cannot be recovered fails the job, because the quarantine could not keep its text.
+    """
+    schema = StructType.fromDDL(
+        "file_name string, ingested_at timestamp_ntz, src string, positions map<string, bigint>, continued boolean, "
+        "element bigint, outline string"
+    )
+    fields, part_bytes = to_arrow_schema(schema), PART_BYTES
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file, tags in groupby(rows, itemgetter("file_name", "landed_at")):
+            pieces = iter(lambda rest=tags: b"".join(row["piece"] for row in islice(rest, _TAGS_AT_ONCE)), b"")
+            try:
+                for part in cut_document(pieces, part_bytes):
+                    yield pa.RecordBatch.from_pylist([dict(zip(fields.names, (*file, *part)))], fields)
+            except ValueError as fault:
+                raise ValueError(f"{file[0]} is malformed and too large to be quarantined: {fault}") from None
+
+    in_order = oversized.pieces(">").repartition("file_name").sortWithinPartitions("file_name", "piece_no")
+    parts = materialize(in_order.mapInArrow(cut, schema))
+    outlines = materialize(parts.where("outline IS NOT NULL").select("file_name", "element", "outline"))
+    context = F.to_json(F.struct("positions", "continued", "outline")).alias("context")
+    placed = parts.drop("outline").join(outlines, ["file_name", "element"], "left")
+    return placed.select("src", "file_name", "ingested_at", context)

@@ -63,7 +63,7 @@ def sales_records(documents: DataFrame, with_items: bool = False) -> DataFrame:
 
     `with_items` adds `items`, the texts of all its items.
     """
-    others = documents.drop("src", "file_name").columns + (["items"] if with_items else [])
+    others = documents.drop("src", "context", "file_name").columns + (["items"] if with_items else [])
     records = record_elements(documents, with_items)
     return with_numbers(records.select(*RECORD_PLACE, *record_columns(resolved_fields()), *others))
 

@@ -1,8 +1,11 @@
 """Mending the markup of one damaged XML document inside a task."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+from smeltery.sources.xml.parsing import Paths, child_rows, first_fault, fragment_values
+
 _TOKEN = re.compile(
     r"""(?P<skipped><!--.*?(?:-->|\Z)|<\?.*?(?:\?>|\Z))
       | (?P<cdata><!\[CDATA\[.*?\]\]>)
@@ -13,15 +16,51 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
+# How records are found in a file that does not parse: comments go, and the text is cut before every start tag.
+COMMENT = r"(?s)<!--.*?-->|(<!--.*)"
+BEFORE_RECORD = "(?=<Transaction>|<Entry>)"
+LEADING_RECORD = r"(?s)\A<(Transaction|Entry)>.*?</\1\s*>"
+
+_ILLEGAL_CHARACTER = re.compile("[^\t\n\r -\ud7ff\ue000-\ufffd\U00010000-\U0010ffff]")
+_CHARACTER_REFERENCE = re.compile("&#(?:([0-9]+)|x([0-9A-Fa-f]+));")
+_ATTRIBUTE = re.compile(r"""\s+([\w.:-]+)\s*=\s*(?:"[^"]*"|'[^']*')""")
+
+
+def mend_records(
+    data: bytes, parents: Mapping[str, Sequence[str]], record_tags: Sequence[str], fields: Paths
+) -> Iterator[tuple[str, int, bool]]:
+    """Like `mend`, but no record is lost that is well-formed by itself.
+
+    Mending the whole file keeps what its records share. If that fails, each record is mended on its own. An intact
+    record that is still missing, for example behind a comment that never ends, is added at the end.
+    """
+    pieces = re.split(BEFORE_RECORD, re.sub(COMMENT, r"\1", data.decode(errors="replace")))
+    mended = list(mend(data, parents))
+    if first_fault(mended[0][0].encode()) and len(pieces) > 1:
+        apart = (next(mend(f"<SalesData>{piece}".encode(), parents)) for piece in pieces[1:])
+        mended = [part for part in apart if not first_fault(part[0].encode())]
+    text = "".join(part[0] for part in mended)
+
+    reading = {"record_tags": record_tags, "fields": fields, "item_path": "/", "item_fields": None}
+    rows = () if first_fault(text.encode()) else child_rows(text.encode(), **reading)
+    loaded = Counter(own or top for tag, _, own, top, _ in rows if tag in (*record_tags, ""))
+    added = []
+    for record in filter(None, (re.match(LEADING_RECORD, piece) for piece in pieces)):
+        for values in fragment_values(record[0].encode(), fields):
+            loaded[values] -= 1
+            if loaded[values] < 0:
+                added.append(f"<SalesData>{record[0]}</SalesData>")
+    yield "".join([text, *added]), sum(part[1] for part in mended), any(part[2] for part in mended)
 
 
 def mend(data: bytes, parents: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, int, bool]]:
     """Yield (mended text, number of end tags added, whether a value that may be cut short was dropped).
 
     An element without an end tag ends before the first tag that cannot be its child according to `parents`.
-    Stray end tags and anything outside the elements go, and stray `&` and `<` are escaped.
+    Stray end tags, repeated attributes, characters that XML forbids and anything outside the elements go, and stray
+    `&` and `<` are escaped.
     """
-    text = data.decode(errors="replace")
+    text = _ILLEGAL_CHARACTER.sub("", data.decode(errors="replace"))
     unclosed = _unclosed_starts(text)
     containers = {tag for tags in parents.values() for tag in tags}
     parts, opened, n_closed = [], [], 0
@@ -43,7 +82,7 @@ def mend(data: bytes, parents: Mapping[str, Sequence[str]]) -> Iterator[tuple[st
                 close_innermost()
             is_empty = token[0].endswith("/>")
             open_value_at = None if is_empty or token["start"] in containers else len(parts)
-            parts.append(re.sub(BARE_AMPERSAND, "&amp;", token[0]))
+            parts.append(_with_valid_references(_with_distinct_attributes(token[0])))
             if not is_empty:
                 opened.append(token)
         elif token["end"] and any(start["start"] == token["end"] for start in reversed(opened)):
@@ -55,7 +94,8 @@ def mend(data: bytes, parents: Mapping[str, Sequence[str]]) -> Iterator[tuple[st
         elif token["torn"] and token[0].startswith("</"):
             open_value_at = None
         elif opened and (token["cdata"] or token["text"]):
-            parts.append(token["cdata"] or re.sub(BARE_AMPERSAND, "&amp;", token[0]).replace("<", "&lt;"))
+            escaped = _with_valid_references(token[0]).replace("<", "&lt;").replace("]>", "]&gt;")
+            parts.append(token["cdata"] or escaped)
 
     # An amount of 12 may be the start of 1250.00, so a value that runs into the end of the file is not loaded.
     if open_value_at is not None:
@@ -66,6 +106,21 @@ def mend(data: bytes, parents: Mapping[str, Sequence[str]]) -> Iterator[tuple[st
     yield "".join(parts), n_closed, open_value_at is not None
 
 
+def _with_valid_references(text: str) -> str:
+    def if_legal(reference: re.Match) -> str:
+        digits = (reference[1] or reference[2]).lstrip("0")[:8] or "0"
+        point = int(digits, 10 if reference[1] else 16)
+        return reference[0] if point <= 0x10FFFF and not _ILLEGAL_CHARACTER.match(chr(point)) else ""
+
+    return _CHARACTER_REFERENCE.sub(if_legal, re.sub(BARE_AMPERSAND, "&amp;", text))
+
+
+def _with_distinct_attributes(start_tag: str) -> str:
+    """The tag with only the first attribute of each name."""
+    first = {}
+    return _ATTRIBUTE.sub(lambda found: found[0] if first.setdefault(found[1], found) is found else "", start_tag)
+
+
 def _unclosed_starts(text: str) -> set[int]:
     """The offsets of start tags that no end tag matches."""
     opened, unclosed = [], set()

@@ -1,10 +1,12 @@
 """Reading one XML document inside a task. Of a large one, only a few records are held as a tree at any time."""
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
-from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
+from itertools import chain
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring, tostring
 from xml.parsers import expat
 
 _WHOLE_TREE_BYTES = 2**20
@@ -47,7 +49,7 @@ class Paths:
 def first_fault(data: bytes, builder: TreeBuilder | None = None) -> str | None:
     """What makes the document malformed and where, or None if it parses."""
     try:
-        for _ in _parse(data, builder):
+        for _ in _parse([data], builder):
             pass
     except ValueError as fault:
         return str(fault)
@@ -55,11 +57,18 @@ def first_fault(data: bytes, builder: TreeBuilder | None = None) -> str | None:
 
 
 def child_rows(
-    data: bytes, record_tags: Sequence[str], fields: Paths, item_path: str, item_fields: Paths | None
+    data: bytes,
+    context: str | None = None,
+    *,
+    record_tags: Sequence[str],
+    fields: Paths,
+    item_path: str,
+    item_fields: Paths | None,
 ) -> Iterator[tuple]:
     """(tag, position among that tag, own values, top-level element's values, items) per top-level element's child.
 
-    A top-level element that has fields but no child tagged as a record adds a row for itself, tagged ''.
+    A top-level element that has fields but no child tagged as a record adds a row for itself, tagged ''. With its
+    `context`, a part from `cut_document` gives the rows that its children have in the whole file.
     """
     list_tag, item_tag = item_path.split("/")
 
@@ -67,14 +76,18 @@ def child_rows(
         holder = element.find(list_tag) if item_fields else None
         return [] if holder is None else [item_fields.read(item) for item in holder.findall(item_tag)]
 
-    positions, rows, first_of_tag = Counter(), [], {}
+    place = json.loads(context or "{}")
+    positions, rows, first_of_tag = Counter(place.get("positions")), [], {}
     for top, child in _children(data):
         if child is not None:
             first_of_tag.setdefault(child.tag, child)
             rows.append((child.tag, fields.read(child), items(child)))
             continue
+        if "outline" in place:
+            first_of_tag = {first.tag: first for _, first in _children(place["outline"].encode()) if first is not None}
         top[:] = first_of_tag.values()
-        if first_of_tag.keys() & fields.first_tags and first_of_tag.keys().isdisjoint(record_tags):
+        is_record = first_of_tag.keys() & fields.first_tags and first_of_tag.keys().isdisjoint(record_tags)
+        if is_record and not place.get("continued"):
             rows.append(("", None, items(top)))
         shared = fields.read(top)
         for tag, own, own_items in rows:
@@ -91,10 +104,12 @@ def fragment_values(data: bytes, fields: Paths) -> Iterator[tuple]:
         yield fields.read(fragment[0])
 
 
-def path_counts(data: bytes) -> Iterator[tuple[str, int]]:
-    """How often each element path and attribute path occurs in the document."""
-    counts = Counter()
+def path_counts(data: bytes, context: str | None = None) -> Iterator[tuple[str, int]]:
+    """How often each element path and attribute path occurs in the document. An element that is cut counts once."""
+    counts, continued = Counter(), json.loads(context or "{}").get("continued")
     for top, child in _children(data):
+        if child is None and continued:
+            continue
         pending = [("", Element(top.tag, top.attrib)) if child is None else (f"/{top.tag}", child)]
         while pending:
             above, element = pending.pop()
@@ -106,6 +121,62 @@ def path_counts(data: bytes) -> Iterator[tuple[str, int]]:
     return iter(counts.items())
 
 
+def cut_document(pieces: Iterable[bytes], part_bytes: int) -> Iterator[tuple[str, dict, bool, int | None, str | None]]:
+    """Stream a file's markup into well-formed parts of about `part_bytes`, cut between children.
+
+    Yields (text, the number of earlier children by tag, whether its top-level element is continued in the next part,
+    that element's number if it is cut, and with its last part its outline: the element with the first child of each
+    tag). Raises ValueError if the text from the first `<` to the last `>` does not parse.
+    """
+    seen, before, number = Counter(), {}, 0
+    finished, children, first_of_tag, size, is_cut = [], [], {}, 0, False
+    for top, child in _streamed_children(_markup(pieces)):
+        if child is not None:
+            children.append((child.tag, _written(child)))
+            first_of_tag.setdefault(*children[-1])
+            size += len(children[-1][1])
+            if size < part_bytes:
+                continue
+            if finished:
+                yield "".join(finished), before, False, None, None
+                finished, before = [], dict(seen)
+            is_cut = True
+        finished.append(_written(top, [text for _, text in children]))
+        seen.update(tag for tag, _ in children)
+        children, size = [], size + 2 * len(top.tag)
+        if is_cut or size >= part_bytes:
+            outline = _written(top, first_of_tag.values()) if is_cut and child is None else None
+            yield "".join(finished), before, child is not None, number if is_cut else None, outline
+            finished, before, size = [], dict(seen), 0
+        if child is None:
+            first_of_tag, is_cut, number = {}, False, number + 1
+    if finished:
+        yield "".join(finished), before, False, None, None
+
+
+def _markup(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The bytes from the first `<` to the last `>`."""
+    held, has_begun = [], False
+    for piece in pieces:
+        if not has_begun:
+            piece = b"".join(piece.partition(b"<")[1:])
+            has_begun = bool(piece)
+        closed, mark, rest = piece.rpartition(b">")
+        if mark:
+            yield b"".join([*held, closed, mark])
+            held = []
+        held.append(rest)
+
+
+def _written(element: Element, children: Iterable[str] | None = None) -> str:
+    """The element as text; with `children`, its tags around those instead of its own content."""
+    if children is not None:
+        bare = tostring(Element(element.tag, element.attrib), "unicode", short_empty_elements=False)
+        return bare.replace("></", f">{''.join(children)}</", 1)
+    element.tail = None
+    return tostring(element, "unicode").replace("\r", "&#13;")
+
+
 def _children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
     """(top-level element, finished child) in document order, and (top-level element, None) at its end."""
     if len(data) <= _WHOLE_TREE_BYTES and not _NAMESPACE.search(data):
@@ -113,13 +184,13 @@ def _children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
         with suppress(ParseError):
             top = fromstring(data, XMLParser(encoding="utf-8"))
             return ((top, child) for child in [*top, None])
-    return _streamed_children(data)
+    return _streamed_children([data])
 
 
-def _streamed_children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
+def _streamed_children(pieces: Iterable[bytes]) -> Iterator[tuple[Element, Element | None]]:
     builder = TreeBuilder()
     document = builder.start("document", {})
-    for finished in _parse(data, builder):
+    for finished in _parse(pieces, builder):
         complete = slice(None) if finished else slice(-1)
         for top in document[complete]:
             yield from ((top, child) for child in [*top, None])
@@ -129,29 +200,40 @@ def _streamed_children(data: bytes) -> Iterator[tuple[Element, Element | None]]:
             del top[:-1]
 
 
-def _parse(data: bytes, builder: TreeBuilder | None = None) -> Iterator[bool]:
-    """Feed the document to expat, yielding False after each chunk and True at the end.
+def _parse(pieces: Iterable[bytes], builder: TreeBuilder | None = None) -> Iterator[bool]:
+    """Feed a document to expat, yielding False after each chunk and True at the end. Pieces must end between tags.
 
     Where expat objects to a second top-level element, a new parser takes over from there.
     """
-    start = 0
-    while True:
-        parser = expat.ParserCreate("utf-8")
-        if builder is not None:
-            parser.buffer_text = True
-            parser.StartElementHandler = builder.start
-            parser.EndElementHandler = builder.end
-            parser.CharacterDataHandler = builder.data
-        try:
-            for offset in range(start, len(data), _CHUNK_BYTES):
-                parser.Parse(data[offset : offset + _CHUNK_BYTES])
-                yield False
-            parser.Parse(b"", True)
-            break
-        except expat.ExpatError as error:
-            start += max(parser.ErrorByteIndex, 0)
-            if error.code != _SECOND_ROOT or not _START_TAG.match(data, start):
-                line = data.count(b"\n", 0, start) + 1
-                column = len(data[data.rfind(b"\n", 0, start) + 1 : start].decode(errors="replace")) + 1
-                raise ValueError(f"{expat.ErrorString(error.code)} at line {line}, column {column}") from None
+    parser, data = _new_parser(builder), b""
+    # Where the parser began, counted from the start of the current piece, and how many lines came before that piece.
+    origin = earlier_lines = 0
+    for piece in chain(pieces, [None]):
+        if piece is not None:
+            origin, earlier_lines, data = origin - len(data), earlier_lines + data.count(b"\n"), piece
+        start = 0 if piece is not None else len(data)
+        while True:
+            try:
+                for offset in range(start, len(data), _CHUNK_BYTES):
+                    parser.Parse(data[offset : offset + _CHUNK_BYTES])
+                    yield False
+                parser.Parse(b"", piece is None)
+                break
+            except expat.ExpatError as error:
+                start = max(origin + max(parser.ErrorByteIndex, 0), 0)
+                if error.code != _SECOND_ROOT or not _START_TAG.match(data, start):
+                    line = earlier_lines + data.count(b"\n", 0, start) + 1
+                    column = len(data[data.rfind(b"\n", 0, start) + 1 : start].decode(errors="replace")) + 1
+                    raise ValueError(f"{expat.ErrorString(error.code)} at line {line}, column {column}") from None
+                parser, origin = _new_parser(builder), start
     yield True
+
+
+def _new_parser(builder: TreeBuilder | None) -> "expat.XMLParserType":
+    parser = expat.ParserCreate("utf-8")
+    if builder is not None:
+        parser.buffer_text = True
+        parser.StartElementHandler = builder.start
+        parser.EndElementHandler = builder.end
+        parser.CharacterDataHandler = builder.data
+    return parser

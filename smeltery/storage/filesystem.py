@@ -1,10 +1,13 @@
 """Looking at any file system that the session's Hadoop configuration can reach."""
 
 import re
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints the status of a file or folder.
+_STATUS = r"(?s)\{path=(.*); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(-?\d+)"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,9 +25,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_base_names(spark, paths))
 
 
-def scanned_names(scan: DataFrame) -> list[str]:
-    """The names of the files behind a scan, also of the empty ones that give it no row."""
-    return [unquote(name) for name in _base_names(scan.sparkSession, scan._jdf.inputFiles())]
+def entries(spark: SparkSession, folder: str, depth: int) -> DataFrame:
+    """`path`, `is_folder`, `size_bytes` and `modified_ms` of all that lies `depth` levels below the folder.
+
+    Unlike Spark's own listing, this has the empty and the hidden files. It never leaves the JVM.
+    """
+    system, pattern = locate(spark, literal_path(folder.rstrip("/")) + "/*" * depth)
+    printed = getattr(spark._jvm, "scala.collection.mutable.StringBuilder")()
+    wrapped = getattr(spark._jvm, "scala.Predef").genericWrapArray
+    wrapped(system.globStatus(pattern)).addString(printed, "\0")
+    statuses = wrapped(spark._jvm.java.util.regex.Pattern.compile("\0").split(printed)).toSeq()
+    strings = spark._jsparkSession.createDataset(statuses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    fields = {"path": "string", "is_folder": "boolean", "size_bytes": "bigint", "modified_ms": "bigint"}
+    parsed = [
+        F.regexp_extract("value", _STATUS, group).try_cast(kind).alias(name)
+        for group, (name, kind) in enumerate(fields.items(), start=1)
+    ]
+    return DataFrame(strings.toDF(), spark).where("value <> ''").select(parsed)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path of an existing file or folder from the root of its file system, without scheme and host."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    return system.makeQualified(location).toUri().getPath()
 
 
 def total_size(spark: SparkSession, folder: str) -> int:

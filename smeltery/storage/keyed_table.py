@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.dedup import Preference, keep_first
+from smeltery.operators.ranges import near_keys
 from smeltery.storage.scratch import materialize, scratch_scope
-from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write
+from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write, scan_sql
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -16,14 +17,22 @@ RowFilter = Callable[[DataFrame], DataFrame]
 class KeyedTable(TableFolder):
     """A table with one row per value of `key`, which is never null.
 
-    A write holds only changed rows, which hide the earlier rows with the same keys.
+    A write holds only changed rows, which hide the earlier rows with the same keys. Its files are sorted by
+    `sorted_by`: the key itself, or if that is a digest, a column of real ids that is the same for all rows of a key.
+    New rows mostly have neighbouring ids, so a merge can skip most of what is stored.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: str, max_live_writes: int = MAX_LIVE_WRITES
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: str,
+        sorted_by: str | None = None,
+        max_live_writes: int = MAX_LIVE_WRITES,
     ):
         super().__init__(spark, folder, max_live_writes)
-        self.key = key
+        self.key, self.sorted_by = key, sorted_by or key
         self._stored_schema = StructType.fromDDL(f"{schema}, _change_no int, _deleted boolean")
         self.columns = self._stored_schema.names[:-2]
 
@@ -34,13 +43,26 @@ class KeyedTable(TableFolder):
         """
         return self._latest(self.live_writes(), pick).where("NOT _deleted").selectExpr(*self.columns)
 
+    def as_sql(self) -> str:
+        folders, schema = [write.folder for write in self.live_writes()], self._stored_schema
+        return (
+            f"SELECT {', '.join(self.columns)} FROM ({scan_sql(folders, schema)}) stored "
+            f"ANTI JOIN ({scan_sql(folders[1:], schema)}) later "
+            f"ON stored.{self.key} = later.{self.key} AND stored._change_no < later._change_no WHERE NOT _deleted"
+        )
+
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the given distinct keys. When those are few, Spark finds them without a shuffle."""
-        return self.read(lambda rows: rows.join(keys.select(self.key), self.key, "left_semi"))
+        """The stored rows of the given distinct keys, which come with their `sorted_by` column."""
+        near = near_keys(self.changes(), keys, self.sorted_by)
+        return self.read(lambda rows: rows.where(near).join(keys.select(self.key), self.key, "left_semi"))
 
     def written_rows(self, after: int = 0) -> DataFrame:
         """At least the rows stored since a version, be they current or not. This takes a plain scan of those writes."""
-        return self._stored(self.live_writes(after)).where("NOT _deleted").selectExpr(*self.columns)
+        return self.changes(after).where("NOT _deleted").drop("_deleted")
+
+    def changes(self, after: int = 0) -> DataFrame:
+        """The `written_rows`, and marked as `_deleted` the last values of the rows that were deleted."""
+        return self._stored(self.live_writes(after)).drop("_change_no")
 
     def upsert(self, rows: DataFrame, progress: Progress = ()) -> None:
         """Store `rows`, one per key, in place of whatever their keys held."""
@@ -70,19 +92,19 @@ class KeyedTable(TableFolder):
     def synchronize(self, keys: DataFrame, rows: DataFrame, progress: Progress = ()) -> None:
         """Make the table hold exactly `rows` for the given `keys`, by inserting, updating and deleting."""
         whole_row = F.struct(*self.columns)
-        old = self.rows_for(keys).select(self.key, whole_row.alias("_old"))
-        new = rows.select(*self.columns, F.lit(True).alias("_wanted"))
-        paired = new.join(old, self.key, "full").withColumn("_deleted", F.isnull("_wanted"))
-        self._apply(paired.where(F.col("_deleted") | ~whole_row.eqNullSafe(F.col("_old"))), progress)
+        old = self.rows_for(keys).select(self.key, whole_row.alias("old"))
+        changed = rows.select(self.key, whole_row.alias("new")).join(old, self.key, "full").where("NOT new <=> old")
+        outcome = changed.selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
+        self._apply(outcome.select("row.*", "_deleted"), progress)
 
     def _apply(self, changes: DataFrame, progress: Progress) -> None:
         version = self.version()
         numbered = changes.selectExpr(*self.columns, f"{version + 1} AS _change_no", "_deleted")
-        self._commit(numbered, replace=version == 0, progress=progress)
+        self._commit(numbered.sortWithinPartitions(self.sorted_by), replace=version == 0, progress=progress)
 
     def _combined(self, writes: Sequence[Write]) -> DataFrame:
-        nothing_left_to_hide = writes[0].first == 1
-        return self._latest(writes).where("NOT _deleted") if nothing_left_to_hide else self._latest(writes)
+        # Deleted rows stay, for those who follow the table's changes.
+        return self._latest(writes).sortWithinPartitions(self.sorted_by)
 
     def _latest(self, writes: Sequence[Write], pick: RowFilter | None = None) -> DataFrame:
         rows = pick(self._stored(writes)) if pick else self._stored(writes)

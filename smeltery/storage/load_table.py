@@ -1,21 +1,29 @@
 """A table that is loaded from files, each file exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions.dates import moment
 from smeltery.operators.relational import stack
 from smeltery.sources.stage import FileSet
 from smeltery.storage import filesystem
-from smeltery.storage.scratch import scratch_scope
-from smeltery.storage.table import MAX_LIVE_WRITES, TableFolder, Write
+from smeltery.storage.scratch import materialize, scratch_scope
+from smeltery.storage.table import MAX_LIVE_WRITES, TableFolder, Write, scan_sql
 
 SECTION = "section"
 ROWS = "rows"
 REJECTS = "rejects"
 FILES = "files"
+REMOVED = "removed"
+
+# How a file was read, as the record of files has it. A withdrawn file is never loaded again.
+LENIENT = "lenient"
+STRICT = "strict"
+WITHDRAWN = "withdrawn"
 
 
 def in_sections(parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,49 +32,107 @@ def in_sections(parts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class LoadTable(TableFolder):
-    """Loaded rows, rejected input and the record of loaded files, kept in step.
+    """Loaded rows, rejected input, the record of loaded files and the rows removed since, kept in step.
 
     They are sections of one table: sub-folders that a single Spark job writes, each with its own schema. So
     the input is parsed once, and a file is either in all of them or, after a stopped load, in none.
+
+    A row's `ingested_at` is its file's arrival, so that later files win however they are grouped into loads. The
+    time of its load is stored beside it.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schemas: Mapping[str, str], max_live_writes: int = MAX_LIVE_WRITES
     ):
         super().__init__(spark, folder, max_live_writes)
-        self.schemas = {**schemas, FILES: "file_name string"}
+        self.schemas = {**schemas, FILES: "file_name string, load_mode string", REMOVED: schemas[ROWS]}
 
     def read(self, section: str = ROWS, after: int = 0) -> DataFrame:
-        """One section, by default the loaded rows; with `after`, at least what was loaded since that version."""
-        return self._section(self.live_writes(after), section)
+        """One section, by default the loaded rows; with `after`, at least what was written since that version."""
+        return self._scan(self._folders(self.live_writes(after), section), StructType.fromDDL(self.schemas[section]))
+
+    def read_as_loaded(self) -> DataFrame:
+        """The loaded rows, with the time of their load in UTC as `ingested_at`."""
+        rows = self._stamped(self.live_writes(), ROWS)
+        return rows.withColumn("ingested_at", F.coalesce("loaded_at", "ingested_at")).drop("loaded_at")
+
+    def as_sql(self, section: str = ROWS) -> str:
+        return scan_sql(self._folders(self.live_writes(), section), StructType.fromDDL(self.schemas[section]))
 
-    def new_files(self, files: FileSet) -> FileSet:
-        """Those of the files whose names were never loaded."""
-        return files.without(self.read(FILES)) if self.exists() else files
+    def has_rows(self, section: str, after: int = 0) -> bool:
+        """Whether `read` would give any row. This only looks at the folders."""
+        return bool(self._folders(self.live_writes(after), section))
+
+    def known_files(self, mode: str = LENIENT) -> DataFrame:
+        """The names of the files that a load in this mode skips."""
+        return self.read(FILES).where(_load_mode().isin(mode, WITHDRAWN)).select("file_name")
 
     @scratch_scope()
-    def load(self, files: FileSet, parse: Callable[[FileSet], DataFrame], reset: bool = False) -> None:
+    def load(
+        self, files: FileSet, parse: Callable[[FileSet], DataFrame], reset: bool = False, mode: str = LENIENT
+    ) -> None:
         """Append the new files; with `reset`, forget earlier loads and take all.
 
         `parse` turns files into rows with a `SECTION` column that says where each belongs. A file counts as loaded
-        once it has a row in `FILES`; the next load is offered the others again.
+        once it has a row in `FILES`; the next load is offered the others again. A file that was loaded in another
+        `mode` is read anew, and replaces what it gave before.
         """
-        if not reset and self.exists():
-            files = self.new_files(files)
+        appending = not reset and self.exists()
+        if appending:
+            files = files.without(self.known_files(mode))
             if files.names().isEmpty():
                 return
-        self._commit(parse(files), replace=reset, partition_by=SECTION)
+        # The time is one literal, so that retried tasks agree on it.
+        now = moment(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())
+        loaded = parse(files).withColumns({"loaded_at": now, "load_mode": F.when(F.col(SECTION) == FILES, mode)})
+        if appending and not files.names().join(self.read(FILES), "file_name", "left_semi").isEmpty():
+            loaded, reset = stack([self._without_files(files.names()), loaded]), True
+        self._commit(loaded, replace=reset, partition_by=SECTION)
 
     def adopt(self, rows: DataFrame) -> None:
         """Start a new table from rows loaded by other means, so that their files count as loaded."""
         if not self.exists():
-            adopted = in_sections({ROWS: rows, FILES: rows.select("file_name").distinct()})
+            adopted = in_sections({ROWS: rows, FILES: _recorded(rows, LENIENT)})
             self._commit(adopted, replace=True, partition_by=SECTION)
 
+    def delete(self, condition: Column) -> None:
+        """Move the rows for which `condition` is true to `REMOVED`. Their files stay loaded. No match, no rewrite."""
+        if not self.read().where(condition).isEmpty():
+            section = F.when((F.col(SECTION) == ROWS) & condition, REMOVED).otherwise(F.col(SECTION))
+            rewritten = self._combined(self.live_writes()).withColumn(SECTION, section)
+            self._commit(rewritten, replace=True, partition_by=SECTION)
+
+    @scratch_scope()
+    def withdraw(self, names: DataFrame) -> None:
+        """Take out all that the loaded files among these names gave, and keep them from being loaded again."""
+        loaded = self.read(FILES).where(_load_mode() != WITHDRAWN)
+        withdrawn = materialize(_recorded(loaded.join(names, "file_name", "left_semi"), WITHDRAWN))
+        if not withdrawn.isEmpty():
+            rewritten = stack([self._without_files(withdrawn), in_sections({FILES: withdrawn})])
+            self._commit(rewritten, replace=True, partition_by=SECTION)
+
+    def _without_files(self, names: DataFrame) -> DataFrame:
+        """All sections without the named files, whose rows are moved to `REMOVED`."""
+        named = names.select("file_name", F.lit(True).alias("_named"))
+        section = F.when(F.isnull("_named"), F.col(SECTION)).when(F.col(SECTION).isin(ROWS, REMOVED), REMOVED)
+        marked = self._combined(self.live_writes()).join(named, "file_name", "left")
+        return marked.withColumn(SECTION, section).where(F.isnotnull(SECTION)).drop("_named")
+
     def _combined(self, writes: Sequence[Write]) -> DataFrame:
-        return in_sections({name: self._section(writes, name) for name in self.schemas})
+        return in_sections({name: self._stamped(writes, name) for name in self.schemas})
+
+    def _stamped(self, writes: Sequence[Write], section: str) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schemas[section]}, loaded_at timestamp_ntz")
+        return self._scan(self._folders(writes, section), schema)
 
-    def _section(self, writes: Sequence[Write], section: str) -> DataFrame:
+    def _folders(self, writes: Sequence[Write], section: str) -> list[str]:
         folders = [f"{write.folder}/{SECTION}={section}" for write in writes]
-        written = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        return self._scan(written, StructType.fromDDL(self.schemas[section]))
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
+
+def _load_mode() -> Column:
+    return F.coalesce("load_mode", F.lit(LENIENT))
+
+
+def _recorded(rows: DataFrame, mode: str) -> DataFrame:
+    return rows.select("file_name", F.lit(mode).alias("load_mode")).distinct()

@@ -1,15 +1,29 @@
 """How Parquet files are written."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+
+from smeltery.operators.sizing import shuffle_tasks
 
 WHOLE_FILE_COLUMNS = frozenset({"content", "src"})
+# Spark writes a task's number into its file's name with five digits.
+MAX_SORTED_FILES = 100_000
 
 # By default a writer buffers 100 rows before it looks at their size, and a reader unpacks up to 4,096 rows of a
 # row group at once. With a file in every row, either can take gigabytes.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
+def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows so that their files, read in the order of their names, continue one another."""
+    if shuffle_tasks(rows) <= MAX_SORTED_FILES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks a finished folder with `_SUCCESS`, and keeps memory low if the rows hold whole files."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """A writer that marks a finished folder with `_SUCCESS`, and keeps memory low if the rows hold whole files.
+
+    Each task writes one file. Spark numbers further ones with three digits, so their names could not keep an order.
+    """
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).option("maxRecordsPerFile", 0)
     return writer if WHOLE_FILE_COLUMNS.isdisjoint(rows.columns) else writer.options(**_SMALL_ROW_GROUPS)

@@ -26,14 +26,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/smeltery-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a new scratch folder.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    writer_for(rows).parquet(folder, mode="errorifexists")
+    writer_for(rows).parquet(folder, mode="errorifexists", partitionBy=partition_by)
     _made_in_scope.get([]).append((spark, folder))
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(folder))
 

@@ -37,6 +37,15 @@ class Write(NamedTuple):
     folder: str
 
 
+def scan_sql(folders: Sequence[str], schema: StructType | None) -> str:
+    """A query for the rows in the Parquet folders, which any session can run."""
+    if not folders:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    columns = ", ".join(f"`{name}`" for name in schema.names) if schema else "*"
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{filesystem.literal_path(path)}`" for path in folders)
+
+
 class TableFolder(ABC):
     """The writes under `folder`, which every kind of table is made of.
 
@@ -52,6 +61,10 @@ class TableFolder(ABC):
     def read(self) -> DataFrame:
         """The table as it is now."""
 
+    @abstractmethod
+    def as_sql(self) -> str:
+        """A query that gives what `read` gives now, for a view in the catalog."""
+
     def exists(self) -> bool:
         """Whether a write has finished."""
         return bool(self.live_writes())
@@ -60,6 +73,11 @@ class TableFolder(ABC):
         """The number of the last finished write, or 0."""
         return max((write.number for write in self.live_writes()), default=0)
 
+    def written_ms(self) -> int:
+        """When the last write finished, in milliseconds since 1970; 0 if none has."""
+        live = self.live_writes()
+        return filesystem.modified_ms(self.spark, f"{live[-1].folder}/_SUCCESS") if live else 0
+
     def progress(self) -> Progress:
         """The progress that was last recorded; empty if none was."""
         live = self.live_writes()
@@ -74,6 +92,10 @@ class TableFolder(ABC):
                 live.append(write)
         return live[::-1]
 
+    def only_appended_since(self, version: int) -> bool:
+        """Whether the writes since that version hold nothing but new rows."""
+        return all(write.first > version for write in self.live_writes(version))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, for a retention job to remove once no reader needs them."""
         live = self.live_writes()
@@ -143,13 +165,16 @@ class Table(TableFolder):
         """The table as it is now; with `after`, at least the rows written since that version."""
         return self._combined(self.live_writes(after))
 
+    def as_sql(self) -> str:
+        return scan_sql([write.folder for write in self.live_writes()], self.schema)
+
     def replace(self, rows: DataFrame, progress: Progress = ()) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._commit(rows, replace=True, progress=progress)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, progress: Progress = ()) -> None:
         """Add `rows`, leaving the stored ones as they are."""
-        self._commit(rows, replace=False)
+        self._commit(rows, replace=False, progress=progress)
 
     def delete(self, condition: Column) -> None:
         """Remove the rows for which `condition` is true; those where it is null stay. No match, no rewrite."""

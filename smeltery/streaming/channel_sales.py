@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.numbers import MONEY, to_money
+from smeltery.operators.ranges import near_keys
 from smeltery.operators.relational import stack
 from smeltery.plans.gold.lookups import ORDER
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
 from smeltery.plans.silver.transactions import LATEST_COPY
 from smeltery.plans.silver.upserts import ROW_KEY, keyed_transactions
 from smeltery.storage.keyed_table import KeyedTable
@@ -25,7 +26,7 @@ _TOTALS = f"order_date date, channel string, currency string, n_sales bigint, n_
 _CHANNELS = "order_id string, channel string"
 _COUNTED = (
     f"{ROW_KEY} binary, ingested_at timestamp_ntz, order_id string, order_date date, currency string, amount double, "
-    "replaced_order_id string, replaced_order_date date"
+    "transaction_id string, replaced_order_id string, replaced_order_date date"
 )
 
 
@@ -34,7 +35,8 @@ class ChannelSales:
 
     def __init__(self, warehouse: Warehouse):
         self.totals = Table(warehouse.spark, warehouse.folder("gold/channel_sales"), _TOTALS)
-        self.counted = KeyedTable(warehouse.spark, warehouse.folder("gold/channel_sales_counted"), _COUNTED, ROW_KEY)
+        counted = warehouse.folder("gold/channel_sales_counted")
+        self.counted = KeyedTable(warehouse.spark, counted, _COUNTED, ROW_KEY, sorted_by="transaction_id")
         self.channels = Table(warehouse.spark, warehouse.folder("gold/order_channels"), _CHANNELS)
 
     def read(self) -> DataFrame:
@@ -50,7 +52,9 @@ class ChannelSales:
             self.counted.upsert(self.counted.improvements(copies, LATEST_COPY).withColumns(replaced), done)
         if self.totals.progress() != done:
             moves = _moves(self.counted.written_rows(after=self.counted.version() - 1))
-            channels = self.channels.read().join(moves.select("order_id").distinct(), "order_id", "left_semi")
+            channels = self.channels.read()
+            channels = channels.where(near_keys(channels, moves, "order_id"))
+            channels = channels.join(moves.select("order_id").distinct(), "order_id", "left_semi")
             changes = _summed(moves, "order_id", "order_date", "currency").join(channels, "order_id", "left")
             totals = _summed(stack([self.totals.read(), changes]), *_GROUP).where("n_sales > 0")
             unless_no_amounts = F.when(F.col("n_amounts") > 0, F.col("total_amount"))
@@ -66,7 +70,7 @@ def follow_channel_sales(
     """
     sales = ChannelSales(warehouse)
     if not sales.channels.exists():
-        sales.channels.replace(ORDER.choose(orders).select("order_id", "channel"))
+        sales.channels.replace(ORDER.choose(orders).select("order_id", "channel").sortWithinPartitions("order_id"))
     copies = keyed_transactions(raw_streams(warehouse.spark, folder))
     needed = copies.select([column for column in copies.columns if column in sales.counted.columns])
     return start(needed, sales.apply, sales.totals, interval)

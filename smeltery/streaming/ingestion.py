@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.plans.bronze.loading import QUARANTINED_FILES, bronze_table, load_csv_feed, load_time
+from smeltery.plans.bronze.loading import QUARANTINED_FILES, bronze_table, load_csv_feed
 from smeltery.sources.feeds import PAYMENTS, Feed
 from smeltery.sources.records import RECORD_SCHEMA
 from smeltery.sources.stage import CSV, XML, FileSet
-from smeltery.sources.xml.documents import quarantined_files, triage, usable_documents
+from smeltery.sources.xml.documents import quarantined_files, triage, usable_documents, with_oversized
 from smeltery.sources.xml.extraction import PLACE_IN_FILE, child_records
 from smeltery.storage.load_table import FILES, REJECTS, ROWS, LoadTable, in_sections
 from smeltery.storage.scratch import materialize
@@ -22,7 +22,7 @@ def follow_csv_feed(
     """Append a CSV feed's files to the same Bronze table that batch loads use."""
 
     def load(files: FileSet) -> None:
-        load_csv_feed(files, feed, warehouse, load_time())
+        load_csv_feed(files, feed, warehouse)
 
     return follow_stage(stage_folder, CSV, load, bronze_table(warehouse, feed), interval)
 
@@ -38,10 +38,11 @@ def follow_xml_files(stage_folder: str, warehouse: Warehouse, interval: str | No
     table = flat_table(warehouse)
 
     def route(files: FileSet) -> DataFrame:
+        fitting, oversized = files.by_size()
         only_if_quarantined = F.when(F.isnull("src"), F.col("content"))
-        triaged = materialize(triage(files.whole()).withColumn("content", only_if_quarantined))
-        rows, rejects = child_records(usable_documents(triaged)).drop(*PLACE_IN_FILE), quarantined_files(triaged)
-        return in_sections({ROWS: rows, REJECTS: rejects, FILES: triaged.select("file_name")})
+        triaged = materialize(triage(fitting.whole()).withColumn("content", only_if_quarantined))
+        rows = child_records(with_oversized(usable_documents(triaged), oversized)).drop(*PLACE_IN_FILE)
+        return in_sections({ROWS: rows, REJECTS: quarantined_files(triaged), FILES: files.names()})
 
     return follow_stage(stage_folder, XML, lambda files: table.load(files, route), table, interval)
 
@@ -52,7 +53,7 @@ def stream_ingest(
     """Stream the staged files of a CSV feed, by default the payments, into Bronze, each once, across restarts."""
     warehouse = Warehouse(spark, output_root)
     follow_csv_feed(folder, warehouse, interval, feed).awaitTermination()
-    return bronze_table(warehouse, feed).read()
+    return bronze_table(warehouse, feed).read_as_loaded()
 
 
 def stream_xml_flatten(

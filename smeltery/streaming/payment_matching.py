@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.text import fingerprint, is_blank
 from smeltery.operators.dedup import Preference
+from smeltery.operators.ranges import near_keys
 from smeltery.operators.relational import stack
 from smeltery.operators.skew import grid_join, rows_with_keys
 from smeltery.sources.feeds import PAYMENTS, TRANSACTIONS
@@ -49,7 +50,8 @@ class PaymentMatches:
     """The stored matches, and the spans seen so far."""
 
     def __init__(self, warehouse: Warehouse, spans_per_split: int = SPANS_PER_SPLIT):
-        self.matches = KeyedTable(warehouse.spark, warehouse.folder("silver/payment_matches"), _MATCHES, "match_key")
+        matches = warehouse.folder("silver/payment_matches")
+        self.matches = KeyedTable(warehouse.spark, matches, _MATCHES, "match_key", sorted_by="order_id")
         self._spans = Table(warehouse.spark, warehouse.folder("silver/payment_match_spans"), _SPANS)
         self._spans_per_split = spans_per_split
 
@@ -61,13 +63,14 @@ class PaymentMatches:
     def apply(self, batch: DataFrame) -> None:
         """Match a batch of `sightings` with each other and with all earlier ones. A repeat changes no match."""
         earlier, version = self._spans.read(), self._spans.version()
-        self._spans.append(_merge_spans(batch))
+        self._spans.append(_merge_spans(batch).sortWithinPartitions("period", "order_id"))
         new = self._spans.read(after=version)
-        earlier = rows_with_keys(earlier, new, "order_id", spread_by=["id"])
+        seeking = new.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+        neighbours = earlier.where(near_keys(earlier, seeking, "period") & near_keys(earlier, new, "order_id"))
+        earlier = rows_with_keys(neighbours, new, "order_id", spread_by=["id"])
 
         # New payments meet new sales from the sales' side only, so no pair is built twice.
         known = materialize(_merge_spans(stack([earlier, new.where("not is_sale")])))
-        seeking = new.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
         pairs = grid_join(
             known.withColumn("slot", _slot(F.col("is_sale"))),
             seeking.select(_slot(~F.col("is_sale")).alias("slot"), F.struct("id", "first", "last").alias("partner")),

@@ -10,6 +10,7 @@ from smeltery.sources.feeds import Feed
 from smeltery.sources.raw import FeedRows, raw_table_path, ready_to_clean
 from smeltery.sources.stage import FileKind, FileSet, LooseFiles, PackedFiles
 from smeltery.storage import filesystem
+from smeltery.storage.scratch import scratch_scope
 from smeltery.storage.table import TableFolder
 
 # By default Spark would skip, without a word, files that were modified a week before the newest one it has seen.
@@ -46,8 +47,8 @@ def follow_stage(
 ) -> StreamingQuery:
     """Pass newly landed files of one kind, packed or loose, to `load`.
 
-    Of loose files only the listing is streamed, so that `load` can still split a large file among tasks. Spark
-    does not list empty loose files; the next batch load picks them up.
+    Of loose files only the listing is streamed, so that `load` can still split a large file among tasks. Spark's
+    batches leave out empty files, so each batch is offered all of those.
     """
     spark = target.spark
     packed = kind.packed_table(stage_folder)
@@ -55,16 +56,17 @@ def follow_stage(
         bundles = _parquet_stream(spark, packed, kind.schema)
         return start(bundles, lambda batch, _: load(PackedFiles(batch)), target, interval)
 
+    @scratch_scope()
     def load_listed(batch: DataFrame, _: int) -> None:
-        # At most maxFilesPerTrigger names. Spark lists one more than once if it holds a bracket.
-        names = [row.file_name for row in batch.distinct().collect()]
-        load(LooseFiles(spark, stage_folder, kind, names))
+        files = LooseFiles.in_folder(spark, stage_folder, kind)
+        landed = batch.select(files.folder.name_of(F.col("path")).alias("file_name"))
+        load(files.named(files.empty_names().union(landed)))
 
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(filesystem.literal_path(stage_folder), **_SOURCE_OPTIONS)
-        .select(F.substring_index("path", "/", -1).alias("file_name"))
+        .load(filesystem.literal_path(stage_folder), recursiveFileLookup=True, **_SOURCE_OPTIONS)
+        .select("path")
     )
     return start(listing, load_listed, target, interval)
 

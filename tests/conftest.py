@@ -18,6 +18,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # Thousands of tiny jobs spend their time compiling code and writing checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -50,14 +55,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_of_scale(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds the sample {name}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_of_scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_of_scale("sf0.1")
 
 
 @pytest.fixture(scope="session")

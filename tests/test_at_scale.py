@@ -89,6 +89,27 @@ def test_a_report_scans_only_the_tables_and_columns_that_it_needs(plans_of, conf
     assert "ReadSchema: struct<order_date:string,ingested_at:timestamp_ntz>" in plans_of("load_lag_report")[1]
 
 
+def test_the_content_of_the_csv_stage_is_scanned_once_for_all_feeds(plans_of, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert len(re.findall(r"FileScan .*/landed_csv\.parquet", plans_of("bronze_load_all")[1])) == 1
+
+
+def test_the_revenue_bridge_reads_and_deduplicates_once(plans_of):
+    plan = plans_of("revenue_bridge")[1]
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning(transaction_id") == 1
+
+
+def test_an_update_pushes_its_keys_into_every_scan_of_the_starting_tables(plans_of, as_if_large, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = plans_of("gold_fact_incremental")[1].split("== Physical Plan ==")[:-1]
+    start = r"FileScan .*/(\w+)_merged/00000001-00000001.*PushedFilters: \[(.*)"
+    scans = [re.findall(start, plan) for plan in plans]
+    (stale_keys,) = [number for number, plan in enumerate(plans) if "reference" in plan and "LeftSemi" in plan]
+    assert [table for table, _ in scans[stale_keys]] == ["fact_sales"]
+    starting_fact, *update = filter(None, scans)
+    assert len(update) >= 8 and all("GreaterThanOrEqual" in pushed for plan in update for _, pushed in plan)
+
+
 def test_picking_new_files_opens_only_the_bundles_that_hold_them(spark, tmp_path):
     for name in ("old.csv", "new.csv"):
         stage = deliver(tmp_path, landed_csv=[{"file_name": name, "content": name}])

@@ -1,5 +1,7 @@
 """A stage of ordinary files gives the same results as a packed one."""
 
+from datetime import datetime
+
 import pytest
 
 from smeltery.jobs import JOBS
@@ -7,8 +9,9 @@ from smeltery.plans.bronze.loading import bronze_table
 from smeltery.sources.feeds import ORDERS_C, TRANSACTIONS
 from smeltery.sources.stage import CSV, staged_files
 from smeltery.storage.load_table import REJECTS
+from smeltery.streaming.ingestion import flat_table
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, sql_rows, values
+from tests.support.compare import as_rows, assert_same_rows, sql_rows, values
 from tests.support.tables import land, read_table
 
 
@@ -59,22 +62,83 @@ def test_files_are_picked_by_exact_name_and_uploads_in_progress_are_not(spark, t
     assert values(picked, "file_name") == [("Customer.csv",)]
 
 
-def test_a_file_too_large_for_one_value_is_set_aside_and_still_listed(spark, configure, warehouse, tmp_path):
-    configure({"spark.sql.sources.binaryFile.maxLength": "100"})
-    contents = {"small.xml": "<SalesData/>", "large.xml": f"<SalesData>{' ' * 100}</SalesData>"}
-    stage = land(tmp_path / "stage", [{"file_name": name, "content": text} for name, text in contents.items()])
-    report = JOBS["bronze_load_all"](spark, stage, warehouse.root)
-    assert values(report, "file_name", "rows_loaded") == [("large.xml", 0), ("small.xml", 1)]
-    assert values(bronze_table(warehouse, TRANSACTIONS).read(REJECTS), "fault") == [("too large for one document",)]
-    assert values(JOBS["stage_manifest"](spark, stage), "size_bytes", "copies") == [(12, 1), (123, 1)]
-    with pytest.raises(Exception, match="large.xml is too large to pack"):
-        JOBS["pack_stage"](spark, stage)
+@pytest.fixture
+def lower_limits(configure, monkeypatch):
+    """Call this to have every file over 40 bytes read in pieces, as if it were too large for one value."""
+
+    def lower():
+        configure({"spark.sql.sources.binaryFile.maxLength": "40"})
+        monkeypatch.setattr("smeltery.sources.xml.documents.PART_BYTES", 700)
+
+    return lower
+
+
+@pytest.fixture(scope="module")
+def recoverable_stage(odd_folder, tmp_path_factory):
+    files = [file for kind in ("csv", "json") for file in read_table(odd_folder, f"landed_{kind}")]
+    files += filter(brute_force.usable_text, read_table(odd_folder, "landed_xml"))
+    sale = '{"TransactionID": "T1", "Payment": {"Amount": 5}}'
+    texts = [f"\ufeff{sale}\n{sale}\r"] * 2 + [f"{sale}\n{sale}\r\n\n\n"]
+    files += [{"file_name": f"{number}.json", "content": text} for number, text in enumerate(texts)]
+    return land(tmp_path_factory.mktemp("recoverable"), files)
 
 
-def test_sub_folders_are_not_part_of_the_stage(spark, tmp_path):
-    stage = land(tmp_path, [{"file_name": "Orders.csv", "content": "header"}])
-    land(tmp_path / "archive.csv", [{"file_name": "old_Orders.csv", "content": "header"}])
-    assert values(staged_files(spark, stage, CSV).names(), "file_name") == [("Orders.csv",)]
+@pytest.mark.parametrize(
+    "job", ["silver_xml_flatten", "keep_record_tags", "xml_path_census", "load_json", "load_csv", "stage_manifest"]
+)
+def test_the_size_of_a_file_changes_no_result(spark, recoverable_stage, lower_limits, job):
+    read_whole = as_rows(JOBS[job](spark, recoverable_stage))
+    lower_limits()
+    assert_same_rows(JOBS[job](spark, recoverable_stage), read_whole)
+
+
+@pytest.mark.parametrize("charset", ["UTF-8", "UTF-16LE"])
+def test_a_dialect_file_of_any_size_is_decoded(spark, lower_limits, tmp_path, charset):
+    # In UTF-16, the bytes of a line feed stand between the two characters of the last name.
+    content = "\ufeffheader\r\nC1;'Éva; Ng';eva@post.test\r\n\nC2;\u0a05\u4e00".encode(charset)
+    stage = land(tmp_path, [{"file_name": "Customer.dat", "content": content}])
+    lower_limits()
+    rows = JOBS["load_csv_dialects"](spark, stage, field_sep=";", quote_char="'", charset=charset)
+    assert values(rows, "customer_id", "customer_name") == [("C1", "Éva; Ng"), ("C2", "\u0a05\u4e00")]
+
+
+def test_a_job_that_needs_the_whole_text_of_too_large_a_file_fails_and_records_nothing(
+    spark, lower_limits, warehouse, tmp_path
+):
+    stage = land(tmp_path / "stage", [{"file_name": "large.xml", "content": f"<SalesData>{' ' * 100}<Entry>"}])
+    lower_limits()
+    for job in ("bronze_transactions", "bronze_xml_rescue", "xml_repair_unclosed_tags", "pack_stage"):
+        with pytest.raises(Exception, match="large.xml is (malformed and )?too large"):
+            JOBS[job](spark, stage, warehouse.root)
+    assert not bronze_table(warehouse, TRANSACTIONS).exists()
+
+
+def test_sub_folders_are_loaded_and_hidden_files_are_listed(spark, tmp_path):
+    files = [{"file_name": name, "content": "<SalesData/>"} for name in ("a.xml", "_b.xml")]
+    stage = land(tmp_path / "odd [stage] 100%", files)
+    for folder in ("2025", "day=1 +%20", ".upload"):
+        land(f"{stage}/{folder}", files[:1])
+    loaded = [("2025/a.xml",), ("a.xml",), ("day=1 +%20/a.xml",)]
+    assert values(JOBS["bronze_transactions"](spark, stage), "file_name") == loaded
+    listed = set(values(JOBS["stage_manifest"](spark, stage), "file_name", "feed", "copies"))
+    assert listed == {("_b.xml", None, None), (".upload/a.xml", None, None), *((*n, "transactions", 3) for n in loaded)}
+
+
+def test_a_stream_quarantines_an_empty_file(spark, warehouse, tmp_path):
+    for name, content in (("a.xml", "<SalesData/>"), ("empty.xml", "")):
+        stage = land(tmp_path / "stage", [{"file_name": name, "content": content}])
+        JOBS["stream_xml_flatten"](spark, stage, warehouse.root)
+    assert values(flat_table(warehouse).read(REJECTS), "file_name", "content") == [("empty.xml", "")]
+
+
+def test_old_files_and_those_of_other_feeds_are_not_opened(spark, tmp_path):
+    arrivals = {"old_Order.csv": 1, "new_Order.csv": 2, "new_Payments.csv": 2}
+    files = [{"file_name": name, "content": name, "landed_at": datetime(2025, 1, on)} for name, on in arrivals.items()]
+    staged = staged_files(spark, land(tmp_path, files), CSV).ending_in(ORDERS_C.endings)
+    new = staged.without(spark.sql("SELECT 'old_Order.csv' AS file_name")).whole()
+    for name in ("old_Order.csv", "new_Payments.csv"):
+        (tmp_path / name).unlink()
+    assert values(new, "content") == [("new_Order.csv",)]
 
 
 def test_loose_files_are_read_in_the_dialect_that_the_job_is_given(spark, tmp_path):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from smeltery.jobs import JOBS
-from smeltery.plans.bronze.loading import arrival_time, bronze_table, load_csv_feed, load_lines
+from smeltery.plans.bronze.loading import bronze_table, load_csv_feed, load_lines
 from smeltery.plans.bronze.strict_load import LoadAborted
 from smeltery.plans.gold.incremental import IncrementalFact
 from smeltery.plans.silver.upserts import MergedSilver
@@ -26,7 +26,8 @@ from tests.support.tables import deliver, read_table, write_tables
     [
         ("load_idempotent", "orders_a", 1),
         ("bronze_load_all", "payments", 0),
-        ("drop_header_rows", "customers_c_without_headers", 1),
+        ("drop_header_rows", "customers_c", 1),
+        ("all_formats_to_star_schema", "transactions_json", 0),
         ("warehouse_full_refresh", "orders", 0),
         ("files_to_star_schema", "fact_sales", 0),
         ("silver_customers_upsert", "customers_merged", 1),
@@ -80,7 +81,7 @@ def test_the_rescue_appends_only_the_files_that_the_plain_load_skipped(spark, od
     assert_same_rows(outcomes, JOBS["bronze_xml_rescue"](spark, odd_folder))
     recovered = [row for row in outcomes if row["outcome"] == "recovered"]
     table = bronze_table(warehouse, TRANSACTIONS)
-    assert_same_rows(table.read(after=1), recovered, ignore=["ingested_at", "outcome", "content"])
+    assert_same_rows(table.read(after=1), recovered, ignore=["ingested_at", "outcome", "content", "context"])
     assert recovered and table.read().count() == n_loaded + len(recovered)
 
 
@@ -90,12 +91,12 @@ def test_reload_forgets_earlier_rows(spark, folder):
 
 
 def test_compaction_keeps_rows_rejects_and_the_record_of_files(spark, odd_folder, warehouse, tmp_path):
-    at_once = load_csv_feed(staged_files(spark, odd_folder, CSV), ORDERS_A, warehouse, arrival_time())
+    at_once = load_csv_feed(staged_files(spark, odd_folder, CSV), ORDERS_A, warehouse)
     files = [file for file in read_table(odd_folder, "landed_csv") if brute_force.feed_of(file) is ORDERS_A]
     table = LoadTable(spark, str(tmp_path / "table"), at_once.schemas, max_live_writes=2)
     for file in files:
         stage = staged_files(spark, deliver(tmp_path / "stage", landed_csv=[file]), CSV)
-        load_lines(stage, lambda new: parse_csv(new, ORDERS_A), table, arrival_time())
+        load_lines(stage, lambda new: parse_csv(new, ORDERS_A), table)
     assert len(table.live_writes()) == 2 < len(files)
     assert_same_rows(table.read(), brute_force.feed_rows(files, ORDERS_A))
     for section in (ROWS, REJECTS, FILES):

@@ -4,7 +4,7 @@ import pytest
 
 from smeltery.catalog import register_views
 from smeltery.jobs import JOBS
-from smeltery.plans.bronze.loading import arrival_time, load_stage
+from smeltery.plans.bronze.loading import load_stage
 from smeltery.plans.inputs import read_feed
 from smeltery.sources.feeds import ALL_FEEDS
 from tests.support.compare import as_rows, assert_same_rows, sql_rows
@@ -51,7 +51,7 @@ def test_the_fact_can_be_rebuilt_from_bronze_without_the_stage(spark, root, odd_
 def test_audits_see_documents_loaded_after_the_flat_table_was_stored(spark, odd_folder, root, warehouse, tmp_path):
     early = write_tables(tmp_path / "early", landed_xml=read_table(odd_folder, "landed_xml")[:30])
     JOBS["silver_xml_flatten"](spark, early, warehouse.root)
-    load_stage(odd_folder, warehouse, arrival_time())
+    load_stage(odd_folder, warehouse)
     assert_same_rows(JOBS["revenue_bridge"](spark, warehouse.root), JOBS["revenue_bridge"](spark, root))
 
 
@@ -60,6 +60,10 @@ def test_reports_read_an_incrementally_kept_fact(spark, root, odd_folder, wareho
     report = JOBS["sales_cube"](spark, warehouse.root)
     assert all("/gold/" in path for path in report.inputFiles())
     assert_same_rows(report, JOBS["sales_cube"](spark, root))
+    for job in ("payment_reconciliation", "revenue_bridge", "join_fanout_audit"):
+        report = JOBS[job](spark, warehouse.root)
+        assert all("/silver/" in path for path in report.inputFiles())
+        assert_same_rows(report, JOBS[job](spark, root))
 
 
 def test_views_show_every_kind_of_table_as_its_job_returned_it(spark, odd_folder, warehouse):
@@ -69,3 +73,26 @@ def test_views_show_every_kind_of_table_as_its_job_returned_it(spark, odd_folder
     assert {*jobs, "bronze_transactions_rejects", "bronze_transactions_files"} <= set(register_views(warehouse))
     for view, rows in returned.items():
         assert_same_rows(spark.table(view), rows, ignore=["row_key"])
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ("bronze_transactions", "silver_xml_flatten"),
+        ("bronze_load_all", "files_to_star_schema"),
+        ("bronze_load_all", "load_continue_on_error"),
+        ("load_continue_on_error", "bronze_load_all"),
+    ],
+)
+def test_a_job_gives_the_same_after_another_as_in_a_new_warehouse(spark, odd_folder, warehouse, first, second):
+    JOBS[first](spark, odd_folder, warehouse.root)
+    assert_same_rows(JOBS[second](spark, odd_folder, warehouse.root), JOBS[second](spark, odd_folder))
+
+
+def test_reports_count_the_sales_that_were_merged_after_a_refresh(spark, odd_folder, warehouse):
+    JOBS["warehouse_full_refresh"](spark, odd_folder, warehouse.root)
+    merged = JOBS["silver_transactions_upsert"](spark, odd_folder, warehouse.root)
+    expected = sql_rows("amount_quality_report", odd_folder, silver_transactions=merged.toArrow())
+    assert_same_rows(JOBS["amount_quality_report"](spark, warehouse.root), expected)
+    n_reported = sum(row.n_sales for row in JOBS["sales_by_channel"](spark, warehouse.root).collect())
+    assert n_reported == merged.select("order_id", "order_date", "full_name").distinct().count()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.plans.bronze.loading import bronze_table
-from smeltery.plans.silver.layer import silver_of
+from smeltery.plans.silver.current import silver_of
 from smeltery.plans.silver.upserts import MergedSilver
 from smeltery.sources.feeds import PAYMENTS
 from smeltery.sources.raw import raw_feeds

@@ -10,7 +10,7 @@ from smeltery.jobs import JOBS
 from smeltery.sources.xml.layout import parent_tags
 from smeltery.sources.xml.mending import mend
 from tests.support import brute_force
-from tests.support.compare import as_rows, assert_same_rows
+from tests.support.compare import as_rows, assert_same_rows, values
 from tests.support.tables import read_table, write_tables
 
 RECORD = (
@@ -75,6 +75,20 @@ def test_every_quarantined_file_with_an_intact_record_is_repaired(spark, sample_
     assert salvaged and salvaged < repaired
 
 
+def test_repair_never_finds_fewer_records_than_salvage(spark, tmp_path):
+    sales = [f"<Entry>{RECORD.replace('T1', f'T{n}')}</Entry>" for n in range(3)]
+    damage = ["\0\0\0", "\x1a", "&#0;", "&#x110000;", "<A b='1' b='2'/>"]
+    damage += ["]]>", "<!--", "<![CDATA[", "<?", "<²/>", "<A>"]
+    files = [
+        {"file_name": f"{number}-{at}.xml", "content": "".join(["<SalesData>", *sales[:at], fault, *sales[at:]])}
+        for number, fault in enumerate(damage)
+        for at in (1, 3)
+    ]
+    repaired = JOBS["xml_repair_unclosed_tags"](spark, write_tables(tmp_path, landed_xml=files))
+    expected = [(file["file_name"], f"T{n}") for file in files for n in range(3)]
+    assert values(repaired, "file_name", "trans_id") == sorted(expected)
+
+
 def test_a_repaired_sale_reaches_the_fact_only_once_it_is_accepted(spark, warehouse, tmp_path):
     content = "<SalesData><Entry><TransactionID>T1</TransactionID><Payment><Amount>5</Amount></Entry>"
     stage = write_tables(tmp_path / "stage", landed_xml=[{"file_name": "cut.xml", "content": content}])
