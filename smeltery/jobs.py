@@ -1,5 +1,6 @@
 """The catalog of jobs. Each takes `(spark, folder)` and returns a DataFrame."""
 
+from smeltery.plans import publishing
 from smeltery.plans.bronze import (
     damaged_xml,
     feed_loads,
@@ -10,7 +11,7 @@ from smeltery.plans.bronze import (
     stage_audit,
     strict_load,
 )
-from smeltery.plans.gold import incremental, line_items
+from smeltery.plans.gold import all_formats, incremental, line_items, lineage, withdrawal
 from smeltery.plans.gold import refresh as gold_refresh
 from smeltery.plans.identity import shared_emails, similar_customers
 from smeltery.plans.models import amounts, categories
@@ -24,7 +25,7 @@ from smeltery.plans.quality import (
     reconciliation,
     refunds,
 )
-from smeltery.plans.reports import estimates, over_time, rankings, sales
+from smeltery.plans.reports import buying, estimates, over_time, rankings, sales
 from smeltery.plans.silver import documents, export, history, upserts
 from smeltery.plans.silver import refresh as silver_refresh
 from smeltery.plans.steps import markup, reading, rows, storing, values
@@ -81,6 +82,10 @@ JOBS_BY_AREA = {
         line_items.gold_fact_line_items,
         incremental.gold_fact_incremental,
         incremental.files_to_fact_incremental,
+        all_formats.all_formats_to_star_schema,
+        publishing.publish_warehouse_schemas,
+        withdrawal.withdraw_loads,
+        lineage.fact_lineage,
     ),
     "reports": (
         sales.sales_by_channel,
@@ -92,6 +97,8 @@ JOBS_BY_AREA = {
         rankings.customer_sales_summary,
         over_time.sales_by_segment_at_purchase,
         over_time.order_status_transitions,
+        buying.customer_cohort_retention,
+        buying.products_bought_together,
         estimates.approx_distinct_buyers,
         estimates.approx_amount_quantiles,
         estimates.approx_hot_keys,

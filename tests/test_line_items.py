@@ -5,10 +5,11 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 
 from smeltery.jobs import JOBS
+from smeltery.plans.reports.buying import product_pairs
 from smeltery.sources.feeds import LINEAGE
 from smeltery.sources.records import RECORD_SCHEMA
 from tests.support import brute_force
-from tests.support.compare import as_rows, sql_rows, values, without_suffix
+from tests.support.compare import as_rows, assert_same_rows, sql_rows, values, without_suffix
 from tests.support.tables import arrow_table, read_table, write_tables
 
 
@@ -64,3 +65,17 @@ def test_items_add_up_to_the_amount_of_their_clean_sale(spark, folder):
     items = as_rows(JOBS["gold_fact_line_items"](spark, folder))
     assert totals(items, lambda item: item["item_amount"] or 0) == totals(sales, cents)
     assert sum(item["item_no"] == 1 for item in items) == len(sales)
+
+
+def test_products_bought_together_count_each_basket_and_product_once(spark, tmp_path):
+    baskets = [("T1", "A B A"), ("T1", "A B A"), ("T2", "A B c"), ("T3", "A"), ("T4", "D UNKNOWN_SKU"), ("T5", "")]
+    records = [record(sale, 1, *[(sku, 1, 1) for sku in skus.split()]) for sale, skus in baskets]
+    file = {"file_name": "sales.xml", "content": f"<SalesData>{''.join(records)}</SalesData>"}
+    pairs = JOBS["products_bought_together"](spark, write_tables(tmp_path, landed_xml=[file]))
+    expected = [("A", "B", 2, 3, 2, 4 / 3), ("A", "c", 1, 3, 1, 4 / 3), ("B", "c", 1, 2, 1, 2)]
+    assert values(pairs, *pairs.columns) == expected
+
+
+def test_splitting_a_large_basket_changes_no_pair(spark):
+    items = spark.range(60).selectExpr("if(id < 50, 'large', string(id % 3)) AS origin", "string(id % 50) AS sku")
+    assert_same_rows(product_pairs(items, products_per_split=8), product_pairs(items))

@@ -3,11 +3,11 @@
 import pytest
 
 from smeltery.jobs import JOBS
-from smeltery.sources.feeds import CSV_FEEDS, LINEAGE
+from smeltery.sources.feeds import CSV_FEEDS, CUSTOMERS_C, LINEAGE
 from smeltery.sources.records import RECORD_SCHEMA
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, sql_rows
-from tests.support.tables import arrow_table, read_table
+from tests.support.compare import as_rows, assert_same_rows, sql_rows, values
+from tests.support.tables import arrow_table, read_table, write_tables
 
 
 @pytest.fixture
@@ -63,3 +63,26 @@ def test_merged_transactions_equal_a_refresh_over_old_and_new_rows(spark, folder
     records = records_table(any=sql_rows("sales_records", folder) + brute_force.xml_record_rows(stage["xml"]))
     expected = sql_rows("silver_transactions", folder, sales_records=records)
     assert_same_rows(JOBS["silver_transactions_upsert"](spark, folder), expected)
+
+
+def test_every_format_reaches_the_star_schema(spark, folder, stage):
+    rows = {feed: brute_force.feed_rows(stage["csv"], feed) for feed in CSV_FEEDS}
+    rows[CUSTOMERS_C] += as_rows(JOBS["load_csv_dialects"](spark, folder))
+    inputs = {f"raw_{feed.name}": arrow_table(rows[feed], feed.schema) for feed in CSV_FEEDS}
+    records = records_table(xml=brute_force.xml_record_rows(stage["xml"]), json=brute_force.json_rows(stage["json"]))
+    expected = sql_rows("fact_of_all_formats", folder, sales_records=records, **inputs)
+    fact = JOBS["all_formats_to_star_schema"](spark, folder)
+    assert_same_rows(fact, expected)
+    assert not expected or fact.columns == list(expected[0])
+
+
+def test_a_json_sale_finds_its_dialect_customer_and_one_without_id_is_kept_on_request(spark, tmp_path):
+    sales = '{"TransactionID": "T1", "Order": {"Customer": {"CustomerID": "C1"}}}\n{"Payment": {"Amount": 5}}\n{}'
+    stage = write_tables(
+        tmp_path,
+        landed_json=[{"file_name": "sales.json", "content": sales}],
+        landed_dialects=[{"file_name": "c.dat", "field_sep": ";", "content": b"header\nC1;Ana;;VIP;true"}],
+    )
+    for keep_missing_ids, expected in ((False, [("given", "VIP")]), (True, [("absent", None), ("given", "VIP")])):
+        fact = JOBS["all_formats_to_star_schema"](spark, stage, keep_missing_ids=keep_missing_ids)
+        assert values(fact, "id_origin", "loyalty_tier") == expected
