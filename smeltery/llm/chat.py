@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
 
 import numpy as np
 from pyspark import Broadcast
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from smeltery.llm.ragged import ranges
+from smeltery.llm.ragged import ranges, runs
 from smeltery.llm.steps import store
 from smeltery.llm.tasks import map_groups
 from smeltery.llm.tokenizer_files import read_definition
@@ -190,13 +189,12 @@ class _ChatCodec:
         mask[ranges(first, beyond - first)] = True
         return text, np.array(encoding.ids, np.int32), mask
 
-    def decode(self, token_ids: Sequence[int]) -> str:
-        return self._tokenizer.decode(token_ids, skip_special_tokens=False)
+    def decode(self, token_ids: np.ndarray) -> str:
+        return self._tokenizer.decode(token_ids.tolist(), skip_special_tokens=False)
 
-    def masked_text(self, token_ids: Sequence[int], mask: Sequence[bool]) -> str:
-        stretches = groupby(zip(mask, token_ids), key=lambda pair: pair[0])
-        texts = (self.decode([token for _, token in stretch]) for trained, stretch in stretches if trained)
-        return "".join(map(self.template.unescape, texts))
+    def masked_text(self, token_ids: np.ndarray, mask: np.ndarray) -> str:
+        stretches = (token_ids[start : start + length] for start, length in zip(*runs(mask)) if mask[start])
+        return "".join(self.template.unescape(self.decode(stretch)) for stretch in stretches)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

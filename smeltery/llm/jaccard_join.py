@@ -214,7 +214,7 @@ def _spanning_links(layout: _Layout, shingles_per_slice: int) -> DataFrame:
 
 
 def _index(tile: Iterator[dict], threshold: Fraction) -> tuple[list[dict], CountTree]:
-    rows = [row | {"shingles": np.array(row["shingles"], np.int64)} for row in tile]
+    rows = list(tile)
     return rows, CountTree([row["shingles"] for row in rows], [row["n_shingles"] for row in rows], threshold)
 
 

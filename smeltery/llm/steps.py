@@ -15,18 +15,23 @@ from smeltery.storage.scratch import materialize, scratch_scope
 
 MAX_BROADCAST_KEYS = 1_000_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, and free the shuffle files that it took."""
+    """Compute `rows` once into the shared folder, in small Arrow batches, and free the shuffle files that it took."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        conf.set(name, value)
     try:
         return materialize(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -68,13 +69,14 @@ def map_groups(
 ) -> DataFrame:
     """Stream the sorted rows of every group through `work`, which yields result rows.
 
-    Unlike `applyInArrow`, this never holds a group for the function, and a small group costs next to nothing.
+    Unlike `applyInArrow`, this never holds a group for the function, and a small group costs next to nothing. Lists
+    must not be null, and arrive as NumPy arrays.
     """
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch.slice(start, batch_rows) for batch in batches for start in range(0, len(batch), batch_rows))
-        records = (record for piece in pieces for record in piece.to_pylist())
+        records = (record for piece in pieces for record in _as_dicts(piece))
         results = (result for _, group in groupby(records, itemgetter(*keys)) for result in work(group))
         while ready := list(islice(results, batch_rows)):
             yield pa.record_batch([list(column) for column in zip(*ready)], schema=fields)
@@ -85,3 +87,13 @@ def map_groups(
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict]:
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_pylist()
+        return np.split(np.array(column.flatten()), np.cumsum(column.value_lengths())[:-1])
+
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
