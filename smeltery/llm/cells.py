@@ -1,15 +1,18 @@
 """Bringing possible partners of a similarity join together, in tiles of bounded size.
 
 Members that share a key are put into one cell. A large cell is cut into slices, which are first searched on their
-own. That settles most members of a large group of near copies; only the rest then visit the other slices.
+own, each with a few pivots of the cell. That settles most members of a large group of near copies; only the rest then
+visit the other slices.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.steps import store
+from smeltery.operators.relational import stack
 
 TILE = ("cell", "host_slice", "visit")
+PIVOTS = 4
 
 
 def gather_cells(holdings: DataFrame) -> DataFrame:
@@ -28,6 +31,15 @@ def slice_cells(members: DataFrame, capacity: int) -> DataFrame:
     return sized.withColumn("slice", F.pmod(F.xxhash64("cell", "member"), F.col("n_slices")))
 
 
+def with_pivots(members: DataFrame, *orders: Column) -> DataFrame:
+    """Add to every slice a copy, marked as `pivot`, of its cell's first `PIVOTS` members in each of the orders."""
+    sliced, cell = members.where("n_slices > 1"), Window.partitionBy("cell")
+    ranked = [sliced.withColumn("rank", F.row_number().over(cell.orderBy(order, "member"))) for order in orders]
+    pivots = stack(rows.where(F.col("rank") <= PIVOTS).drop("rank") for rows in ranked)
+    copies = pivots.withColumns({"slice": every_part("n_slices"), "pivot": F.lit(True)})
+    return members.withColumn("pivot", F.lit(False)).unionByName(copies)
+
+
 def visiting_tiles(members: DataFrame, visitors: DataFrame, capacity: int) -> DataFrame:
     """Copy sliced rows into groups by `TILE`, in which each visitor meets every member of its cell exactly once.
 

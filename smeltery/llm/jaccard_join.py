@@ -21,10 +21,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.cells import TILE, every_part, gather_cells, slice_cells, visiting_tiles
+from smeltery.llm.cells import TILE, gather_cells, slice_cells, visiting_tiles, with_pivots
 from smeltery.llm.components import components
 from smeltery.llm.count_tree import CountTree
 from smeltery.llm.shared_keys import shared_keys
@@ -36,7 +36,6 @@ from smeltery.operators.dedup import keep_first
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 SHINGLES_PER_SLICE = 200_000
-PIVOTS_PER_CELL = 8
 
 # A set is screened by one more of its hashes per this many shingles, beyond those of which a partner must have one.
 _SHINGLES_PER_SPARE_HASH = 8
@@ -117,8 +116,8 @@ def _lay_out(docs: DataFrame, threshold: float, shingle_words: int, shingles_per
     nodes = _with_shared_shingles(_screened(texts, sets, exact, shingle_words), exact)
     n_rarest = F.size("shingles") - _least_overlap(F.col("n_shingles"), exact) + 1
     cells = gather_cells(nodes.select("member", F.explode(F.slice("shingles", 1, n_rarest.cast("int"))).alias("key")))
-    weighed = cells.join(nodes.select("member", F.col("n_shingles").alias("weight")), "member")
-    return _Layout(sets, nodes, store(slice_cells(weighed, shingles_per_slice)), exact)
+    traits = nodes.selectExpr("member", "n_shingles AS weight", "size(shingles) AS n_shared", "typicality")
+    return _Layout(sets, nodes, store(slice_cells(cells.join(traits, "member"), shingles_per_slice)), exact)
 
 
 def _set_ids(sets: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
@@ -162,17 +161,20 @@ def _screened(texts: DataFrame, sets: DataFrame, threshold: Fraction, shingle_wo
 
 
 def _with_shared_shingles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Reduce `shingles` to those that another node has, the rarest first, and drop the nodes left with too few."""
+    """Reduce `shingles` to those that another node has, the rarest first, and drop the nodes left with too few.
+
+    A node's `typicality` is the mean number of nodes that have one of its shingles.
+    """
     holdings = nodes.select("member", F.explode("shingles").alias("key"))
     counts = store(holdings.groupBy("key").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
-    shared = holdings.join(counts, "key").groupBy("member").agg(by_rarity.alias("shingles"))
-    reduced = shared.join(nodes.drop("shingles"), "member")
+    shared = holdings.join(counts, "key").groupBy("member").agg(by_rarity.alias("shingles"), F.sum("count").alias("n"))
+    reduced = shared.join(nodes.drop("shingles"), "member").withColumn("typicality", F.expr("n / n_shingles")).drop("n")
     return store(reduced.where(F.size("shingles") >= _least_overlap(F.col("n_shingles"), threshold)))
 
 
 def _with_sets(tiles: DataFrame, layout: _Layout) -> DataFrame:
-    return tiles.join(layout.nodes.drop("set_id"), "member")
+    return tiles.join(layout.nodes.select("member", "n_shingles", "shingles"), "member")
 
 
 def _grouped(layout: _Layout, shingles_per_slice: int) -> DataFrame:
@@ -192,23 +194,25 @@ def _grouped(layout: _Layout, shingles_per_slice: int) -> DataFrame:
 def _spanning_links(layout: _Layout, shingles_per_slice: int) -> DataFrame:
     """Edges (`a`, `b`) between nodes that give the same components as all links would.
 
-    A few pivots of a cell are copied to all its slices, so that a large group of near copies gets one label
-    throughout. Two members with that label need not meet, so only the others visit the remaining slices.
+    Through its most typical and a few random members as pivots, a large group of near copies gets one label in all
+    slices. Two members with that label need not meet, so only the others visit the remaining slices, unless they
+    share too little to reach even the cell's smallest set.
     """
     connect, schema = partial(_connect, layout.threshold), "cell long, member long, label long"
     sliced = layout.members.where("n_slices > 1")
-    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("member")))
-    pivots = sliced.withColumn("draw", draw).where(F.col("draw") <= PIVOTS_PER_CELL).drop("draw")
-    slices = layout.members.unionByName(pivots.withColumn("slice", every_part("n_slices")))
+    slices = with_pivots(layout.members, F.desc("typicality"), F.xxhash64("member"))
     slices = _with_sets(slices, layout).withColumns({"label": F.col("member"), "visiting": F.lit(True)})
-    labels = store(map_groups(slices, ["cell", "slice"], [F.xxhash64("member")], connect, schema))
+    labels = store(map_groups(slices, ["cell", "slice"], [F.desc("pivot"), "member"], connect, schema))
 
     if not sliced.isEmpty():
-        best = labels.groupBy("cell", "member").agg(F.min_by("label", F.xxhash64("label")).alias("label"))
-        labelled = store(sliced.join(best, ["cell", "member"]))
-        sizes = labelled.groupBy("cell", "label").count()
-        largest = store(sizes.groupBy("cell").agg(F.max_by("label", "count").alias("label")))
-        tiles = visiting_tiles(labelled, labelled.join(largest, ["cell", "label"], "anti"), shingles_per_slice)
+        one_label = labels.groupBy("cell", "member").agg(F.min("label").alias("label"))
+        labelled = store(sliced.join(one_label, ["cell", "member"]))
+        sizes = labelled.groupBy("cell", "label").agg(F.count("*").alias("count"), F.min("weight").alias("least"))
+        largest = sizes.groupBy("cell").agg(F.max_by("label", "count").alias("common"), F.min("least").alias("least"))
+        union = F.col("weight") + F.col("least") - F.col("n_shared")
+        hopeful = F.col("n_shared") >= _least_overlap(union, layout.threshold)
+        visitors = labelled.join(store(largest), "cell").where((F.col("label") != F.col("common")) & hopeful)
+        tiles = visiting_tiles(labelled, visitors.drop("common", "least"), shingles_per_slice)
         labels = labels.unionByName(map_groups(_with_sets(tiles, layout), TILE, ["visiting"], connect, schema))
     return labels.selectExpr("member AS a", "label AS b")
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.cells import TILE, gather_cells, slice_cells, visiting_tiles
+from smeltery.llm.cells import TILE, gather_cells, slice_cells, visiting_tiles, with_pivots
 from smeltery.llm.edit_distance import line_keys, pair_sketches, sketches_allow, within_edits
 from smeltery.llm.ragged import offsets_of
 from smeltery.llm.shared_keys import shared_keys
@@ -103,7 +103,7 @@ def _near_repeats(lines: DataFrame, n_lines: int, max_edits: int, chars_per_slic
     members = store(slice_cells(cells.join(texts, "member"), chars_per_slice))
 
     search = partial(_search_tile, max_edits)
-    found = store(map_groups(members, ["cell", "slice"], ["place"], search, _PLACE))
+    found = store(map_groups(with_pivots(members, F.col("place")), ["cell", "slice"], ["place"], search, _PLACE))
     sliced = members.where("n_slices > 1")
     if sliced.isEmpty():
         return found
@@ -133,7 +133,8 @@ def _search_tile(max_edits: int, tile: Iterator[dict]) -> Iterator[tuple]:
             hit = np.bincount(np.frombuffer(b"".join(postings), "<i4"), minlength=number) > 0
             others = np.flatnonzero(hit & (np.abs(lengths[:number] - lengths[number]) <= max_edits))
             others = others[sketches_allow(sketches[number], sketches[others], max_edits)]
-            if any(within_edits(row["text"], rows[other]["text"], max_edits) for other in others):
+            earlier = (rows[other]["text"] for other in others)
+            if any(line != row["text"] and within_edits(line, row["text"], max_edits) for line in earlier):
                 yield (row["place"],)
         if not row.get("visiting", False):
             posting = number.to_bytes(4, "little")
