@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.relational import stack
 from smeltery.storage import filesystem
 from smeltery.storage.scratch import materialize
 
@@ -32,13 +31,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self._path = spark, path
         self._prefix_length = len(filesystem.absolute_path(spark, path).rstrip("/")) + 1
-        levels, self.largest_bytes, has_folders = [], 0, True
-        while has_folders:
-            levels.append(materialize(filesystem.entries(spark, path, depth=len(levels) + 1)))
-            has_folders, largest = levels[-1].agg(F.max("is_folder"), F.max("size_bytes")).first()
-            self.largest_bytes = max(self.largest_bytes, largest or 0)
-        files = self._described(stack(levels).where("NOT is_folder")).drop("path", "is_folder")
-        self.listing = files.where(~F.col("file_name").rlike(_PACKED_TABLE))
+        files = self._described(filesystem.files_under(spark, path)).drop("path")
+        self.listing = materialize(files.where(~F.col("file_name").rlike(_PACKED_TABLE)))
+        self.largest_bytes = self.listing.agg(F.max("size_bytes")).first()[0] or 0
 
     @cached_property
     def files(self) -> DataFrame:

@@ -6,8 +6,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How Hadoop prints the status of a file or folder.
-_STATUS = r"(?s)\{path=(.*); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(-?\d+)"
+# How Hadoop prints the status of a file.
+_STATUS = r"(?s)\{path=(.*); isDirectory=false; length=(\d+).*?; modification_time=(-?\d+)"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,20 +25,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_base_names(spark, paths))
 
 
-def entries(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """`path`, `is_folder`, `size_bytes` and `modified_ms` of all that lies `depth` levels below the folder.
+def files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """`path`, `size_bytes` and `modified_ms` of all files in the folder and its sub-folders.
 
-    Unlike Spark's own listing, this has the empty and the hidden files. It never leaves the JVM.
+    Unlike the listing of Spark's readers, this has the empty and the hidden files. It never leaves the JVM.
     """
-    system, pattern = locate(spark, literal_path(folder.rstrip("/")) + "/*" * depth)
-    printed = getattr(spark._jvm, "scala.collection.mutable.StringBuilder")()
-    wrapped = getattr(spark._jvm, "scala.Predef").genericWrapArray
-    wrapped(system.globStatus(pattern)).addString(printed, "\0")
-    statuses = wrapped(spark._jvm.java.util.regex.Pattern.compile("\0").split(printed)).toSeq()
-    strings = spark._jsparkSession.createDataset(statuses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    fields = {"path": "string", "is_folder": "boolean", "size_bytes": "bigint", "modified_ms": "bigint"}
+    jvm = spark._jvm
+    printed = getattr(jvm, "scala.collection.mutable.StringBuilder")()
+    jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(*locate(spark, folder)).addString(printed, "\0")
+    statuses = getattr(jvm, "scala.Predef").genericWrapArray(jvm.java.util.regex.Pattern.compile("\0").split(printed))
+    strings = spark._jsparkSession.createDataset(statuses.toSeq(), jvm.org.apache.spark.sql.Encoders.STRING())
+    fields = {"path": "string", "size_bytes": "bigint", "modified_ms": "bigint"}
     parsed = [
-        F.regexp_extract("value", _STATUS, group).try_cast(kind).alias(name)
+        F.regexp_extract("value", _STATUS, group).cast(kind).alias(name)
         for group, (name, kind) in enumerate(fields.items(), start=1)
     ]
     return DataFrame(strings.toDF(), spark).where("value <> ''").select(parsed)
