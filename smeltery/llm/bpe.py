@@ -84,7 +84,11 @@ class BpeCodec:
 
 
 def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Add the `token_ids` of every `text`. A null text has none."""
+    """Add the `token_ids` of every `text`.
+
+    A null or empty text has none, and a long one is never truncated. Every row gives one row even if repeated, no rows
+    give none, and other columns are passed on unless a result has their name.
+    """
     return add_columns(docs, "text", lambda texts: [codec.encode(texts)], "token_ids array<int>")
 
 
@@ -97,7 +101,7 @@ def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
 
 
 def encode_and_check(docs: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Encode every text and decode it again, in one pass.
+    """Encode every text as `encode_documents` does and decode it again, in one pass.
 
     Adds `token_ids`, `n_tokens`, `ids_sha256` (of the ids as little-endian 32-bit integers) and `decoded_text`.
     """

@@ -86,10 +86,10 @@ def format_conversations(
 
     Rows are taken by `turn`, null last, and then by role and text. Each is a turn, even if repeated. A null role or
     text is empty, and rows with a null `conv_id` are one conversation. The mask is true for the tokens of the trained
-    roles' texts, and false for all markers.
+    roles' texts, and false for all markers. No rows give none, and other columns are not read.
 
     A conversation is one row unless it exceeds `max_chars`. It is then shared among tasks by its turn numbers and cut
-    between turns; in the order of `part`, its rows add up to exactly the whole text, tokens and mask.
+    between turns, never within one; in the order of `part`, its rows add up to the whole text, tokens and mask.
     """
     codec = _ChatCodec.shared(turns, template, tokenizer_path)
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]

@@ -2,7 +2,8 @@
 
 A benchmark has an `item_id` and a `text`. A window is a run of `window` words of an item, or all words of a shorter
 one. An item without words has no window, rows with one `item_id` count as one item, and an item with a null id hits
-words but is not listed.
+words but is not listed. A null or empty document has no words, a very long one is indexed whole, repeated rows are
+each reported, and no documents give no rows. Other columns are not read, whatever their names.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -61,7 +61,9 @@ def jaccard_components(
     """Per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that its links lead to.
 
     Two documents link when their similarity is at least `threshold`, which is compared without rounding. A document
-    with a null id links like any other, and a component that has only such documents has a null id.
+    with a null id links like any other, and a component that has only such documents has a null id. A null or empty
+    text has no shingles and is a component by itself. Long texts count whole, every row gives one row even if
+    repeated, no rows give none, and other columns are not read.
     """
     grouped = _grouped(_lay_out(docs, threshold, shingle_words, shingles_per_slice), shingles_per_slice)
     return grouped.select("doc_id", "n_shingles", "component_id")
@@ -70,7 +72,10 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Keep the row with the smallest id of every component, once even if it is repeated, with all its columns."""
+    """Keep the row with the smallest id of every component, once even if it is repeated, with all its columns.
+
+    Of linked texts under one id, that with the smallest hash stays. Documents without words all stay.
+    """
     packed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
     distinct = keep_first(packed, ["row"], [F.to_json(F.col("doc").dropFields("text"))])
     return distinct.join(_leaders(docs, threshold, shingle_words), "row").select("doc.*")

@@ -61,7 +61,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add `lang_pred` and `score`, the cosine with its prototype, from the `text` alone.
 
     A tie goes to the first language in order, and a negative cosine counts as 0. A text that is null or has no
-    letter gets `und` and 0, as does every text if no language was learned.
+    letter gets `und` and 0, as does every text if no language was learned. Long texts count whole, every row gives
+    one row even if repeated, no rows give none, and other columns are passed on unless a result has their name.
     """
     return add_columns(docs, "text", partial(_identify, profiles), "lang_pred string, score double")
 

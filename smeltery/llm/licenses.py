@@ -36,12 +36,13 @@ _SCHEMA = (
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: Sequence[str] = CUES) -> DataFrame:
-    """Add the sorted, distinct `licenses` of every text, and its `findings` in order. Both are empty for a null text.
+    """Add the sorted, distinct `licenses` of every text, and its `findings` in order. A null or empty text has none.
 
     A finding has the `license`, the characters `start:end`, the `saved_bytes`, and the `differences` from the
     template, of which a `verbatim` one has none. Case, punctuation and line breaks are no difference. At most one
     word in `WORDS_PER_DIFFERENCE` may differ, so a short notice must be verbatim. Of overlapping templates the one
-    that explains more words wins, and then the one listed first.
+    that explains more words wins, and then the one listed first. Long texts are scanned whole, every row gives one row
+    even if repeated, no rows give none, and other columns are passed on unless a result has their name.
     """
     for template in templates:
         if not any(cue in template.text.lower() for cue in cues):

@@ -41,7 +41,8 @@ def dedup_lines(
     Lines end at line feeds, and are ordered by `doc_id`, null last, and then by position. A line goes if an earlier
     line of the input, in any document, equals it or is within `max_edits` of it. A few edits change what a short line
     says, so lines below `min_fuzzy_chars` only match exactly. Blank lines stay, and a null text stays null.
-    Repeated rows get the same result; different texts under one id are ordered by their hash.
+    Repeated rows get the same result; different texts under one id are ordered by their hash. Lines and texts may
+    have any length, no rows give none, and other columns are passed on unless a result has their name.
     """
     marked = attach(docs, _removed_lines(docs, max_edits, min_fuzzy_chars, chars_per_slice), "removed_lines")
     return marked.withColumns(

@@ -52,7 +52,8 @@ def dedup_substrings(docs: DataFrame, min_words: int = MIN_WORDS, words_per_bloc
     Words are split at ASCII white space. A word goes, with the white space after it, if it lies in a run of
     `min_words` words that the input also has under a smaller `doc_id`. So repeats within a document stay, rows with
     one id take nothing from each other, and a row with a null id neither loses words nor costs others any. A null
-    text stays null.
+    text stays null and has no words. Long texts are parsed whole, repeated rows get the same result, no rows give
+    none, and other columns are passed on unless a result has their name.
     """
     # The spans travel under the name of a result column, so that they displace no other column.
     marked = attach(docs, _spans_per_row(docs, min_words, words_per_block).toDF("row", "n_removed"), "n_removed")

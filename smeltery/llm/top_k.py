@@ -47,7 +47,8 @@ def top_k(
     """Each query's `k` best rows, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both sides come from `quantise`. A query never finds the row with its own id, ties go to the smaller id, and the
-    shorter of two vectors counts as padded with zeros.
+    shorter of two vectors counts as padded with zeros. No rows or no queries give no result, and other columns are
+    not read.
     """
     rows, n_row_blocks = _in_blocks(rows, rows_per_block)
     queries, n_query_blocks = _in_blocks(queries, queries_per_block)

@@ -81,7 +81,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on. Only the `text` is looked at."""
+    """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on. Only the `text` is looked at.
+
+    A null text scores like an empty one, whose features are all zero. Long texts count whole, every row gives one row
+    even if repeated, no rows give none, and other columns are passed on unless a result has their name.
+    """
     scored = _scored(docs.drop("score", "predicted"), model)
     return scored.select("doc.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
