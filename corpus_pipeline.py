@@ -1,10 +1,15 @@
 """From raw documents to training tokens: drop toxic text, repeated lines, near duplicates and benchmark quotes.
 
 Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`, `labels`
-and `benchmark`. All stages but the last return the columns of `docs`. No stage drops a document for a null or empty
-text, and no documents give no rows.
+and `benchmark`. All stages but the last return the columns of `docs`. Null, empty and very long texts and null ids
+are treated as the stage's operator says, and other columns may have any name. Repeated rows are reduced to one with the
+near duplicates, ties go to the smallest id, and no documents give no rows.
+
+As a script, this takes that folder and a new one for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from smeltery.llm.line_dedup import dedup_lines
 from smeltery.llm.queries import read_table, toxicity_model
 from smeltery.llm.steps import store
 from smeltery.llm.toxicity import drop_toxic
+from smeltery.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("result", help="the new Parquet folder to write")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
