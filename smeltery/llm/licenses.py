@@ -1,15 +1,15 @@
 """Finding license texts and notices by conditional compression.
 
 Text around a cue word is a candidate block. It is compressed once with each template as a raw Zstandard dictionary:
-the more bytes a template saves, the more of its wording the block has. The best few are then aligned with the block
-word by word, which confirms or rejects them and gives the exact differences.
+the more bytes a template saves, the more of its wording the block has. From the top of that ranking, templates
+are aligned with the block word by word until a few are confirmed, and the best of those wins.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from smeltery.llm.license_templates import CUES, TEMPLATES, Template
 from smeltery.llm.ragged import merge_spans
 from smeltery.llm.tasks import add_columns
 
-WINNERS = 8
+WINNERS = 5
 MAX_NOTICE_WORDS = 16
 WORDS_PER_DIFFERENCE = 10
 
@@ -122,8 +122,8 @@ class _Ranker:
             while parts:
                 part = parts.pop()
                 words = [place[0].lower() for place in part]
-                aligned = (self._align(number, saved, words) for number, saved in self._ranking(words)[:WINNERS])
-                if best := min(filter(None, aligned), key=_precedence, default=None):
+                confirmed = filter(None, (self._align(number, saved, words) for number, saved in self._ranking(words)))
+                if best := min(islice(confirmed, WINNERS), key=_precedence, default=None):
                     yield best._replace(start=part[best.start].start(), end=part[best.end - 1].end())
                     parts += [part[: best.start], part[best.end :]]
 
