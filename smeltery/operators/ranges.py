@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.sizing import fits_broadcast
 
-MAX_RANGES = 32
+MAX_RANGES = 8
 
 
 def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> Column:

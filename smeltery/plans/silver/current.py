@@ -8,6 +8,7 @@ from smeltery.operators.skew import Splits
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.layer import DerivedSilver, Silver, StoredSilver
 from smeltery.plans.silver.upserts import MergedSilver
+from smeltery.storage import filesystem
 from smeltery.storage.table import TableFolder
 from smeltery.storage.warehouse import Warehouse
 
@@ -21,9 +22,11 @@ class CurrentSilver(Silver):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._merged = MergedSilver(warehouse)
+        self._has_silver = filesystem.exists(warehouse.spark, warehouse.folder("silver"))
 
     def table(self, name: str) -> DataFrame:
-        return self._source(name).table(name).drop("source_format", "id_origin")
+        rows = self._source(name).table(name)
+        return rows.drop("source_format", "id_origin") if name == "transactions" else rows
 
     def has_one_row_per_key(self, name: str) -> bool:
         return self._source(name).has_one_row_per_key(name)
@@ -33,6 +36,8 @@ class CurrentSilver(Silver):
 
     def stored(self, name: str) -> TableFolder | None:
         """The stored form of a table that counts, if there is any."""
+        if not self._has_silver:
+            return None
         forms = [form for form in (self._warehouse.table(f"silver/{name}"), self._merged.keyed(name)) if form.exists()]
         if self._merged.has_one_row_per_key(name):
             return next(iter(forms), None)

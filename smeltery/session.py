@@ -19,11 +19,20 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Like `TUNING`, but these can only be chosen before the session starts.
+_AT_START = {
+    # Recording a call site per column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A merge generates more classes than the default cache holds, so every batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling those classes also looks every name up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the `TUNING` that neither `settings` nor `spark-submit` decide otherwise."""
-    # Recording a call site per column expression doubles the time it takes to build a plan.
-    builder = SparkSession.builder.appName("smeltery").config("spark.python.sql.dataFrameDebugging.enabled", False)
+    builder = SparkSession.builder.appName("smeltery").config(map=_AT_START)
     spark = (builder.master(master) if master else builder).config(map=dict(settings or {})).getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:

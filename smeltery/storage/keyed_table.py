@@ -1,6 +1,7 @@
 """Upserts and deletes that write only the rows they change."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,16 @@ class KeyedTable(TableFolder):
     ):
         super().__init__(spark, folder, max_live_writes)
         self.key, self.sorted_by = key, sorted_by or key
-        self._stored_schema = StructType.fromDDL(f"{schema}, _change_no int, _deleted boolean")
-        self.columns = self._stored_schema.names[:-2]
+        self._schema = schema
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return self._stored_schema.names[:-2]
+
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self._schema}, _change_no int, _deleted boolean")
 
     def read(self, pick: RowFilter | None = None) -> DataFrame:
         """The current row of every key, or those that `pick` lets through.

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs spend their time compiling code and writing checksum files.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "3g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
