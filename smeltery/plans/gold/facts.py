@@ -30,12 +30,12 @@ def first_sale_per_order(sales: DataFrame, *ties: str) -> DataFrame:
 
 def as_fact(sales: DataFrame, silver: Silver, *extra: str) -> DataFrame:
     """Clean transactions with all their attributes, in the fact's `COLUMNS` followed by the `extra` ones."""
-    return enrich(sales, silver).withColumnRenamed("full_name", "customer_name").select(*COLUMNS, *extra)
+    return _in_fact_columns(enrich(sales, silver), *extra)
 
 
 def fact_sales(silver: Silver) -> DataFrame:
     """One row per order, date and name. Further sales on the same order, and their revenue, are left out."""
-    return as_fact(first_sale_per_order(silver.table("transactions")), silver)
+    return _in_fact_columns(enrich(silver.table("transactions"), silver, per_order=first_sale_per_order))
 
 
 def fact_transactions(silver: Silver, *extra: str) -> DataFrame:
@@ -45,6 +45,10 @@ def fact_transactions(silver: Silver, *extra: str) -> DataFrame:
     return fact.select(*keys, *fact.drop(*keys, "row_num").columns)
 
 
+def _in_fact_columns(enriched: DataFrame, *extra: str) -> DataFrame:
+    return enriched.withColumnRenamed("full_name", "customer_name").select(*COLUMNS, *extra)
+
+
 def _among_equal_ids(*ties: str) -> Preference:
     others = tuple(column for column in transactions.COLUMNS if column not in ("transaction_id", *GRAIN))
     return Preference(smallest=(*others, *ties, "transaction_id"))

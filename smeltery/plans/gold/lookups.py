@@ -4,13 +4,14 @@ None of those tables is unique on its key. Each is reduced to one row per key be
 adds or removes a sale and the product of the repeats is never built.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from smeltery.operators.dedup import Preference, keep_first
-from smeltery.operators.skew import salted_join
+from smeltery.operators.sizing import fits_broadcast
+from smeltery.operators.skew import reduce_and_join, salted_join
 from smeltery.plans.silver import orders, payments, products
 from smeltery.plans.silver.layer import Silver
 
@@ -53,16 +54,36 @@ ALL_LOOKUPS = (CUSTOMER, ORDER, PRODUCT, PAYMENT)
 _TELLS_SALES_APART = ("transaction_id", "order_id", "customer_id", "sku", "amount")
 
 
-def enrich(sales: DataFrame, silver: Silver, lookups: Sequence[Lookup] = ALL_LOOKUPS) -> DataFrame:
+def enrich(
+    sales: DataFrame,
+    silver: Silver,
+    lookups: Sequence[Lookup] = ALL_LOOKUPS,
+    per_order: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add the lookups' attributes to clean transactions, null where there is no match.
 
     An attribute replaces the sale's own column of that name. Hot keys, such as a walk-in customer or a
-    placeholder, are split over tasks.
+    placeholder, are split over tasks; they are not looked for where the lookups are small enough to be broadcast.
+    `per_order` first chooses among the sales of each order, in the same shuffle as the lookups by order.
     """
-    keys = list(dict.fromkeys(lookup.key for lookup in lookups))
-    splits = silver.hot_keys(keys)
-    sales = sales.drop(*[name for lookup in lookups for name in lookup.attributes.values()])
-    for key in keys:
-        chosen = [lookup.offered_by(silver) for lookup in lookups if lookup.key == key]
-        sales = salted_join(sales, *chosen, key=key, how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        replaced = [name for lookup in lookups for name in lookup.attributes.values()]
+        return (per_order(rows) if per_order else rows).drop(*replaced)
+
+    offered = {}
+    for lookup in lookups:
+        offered.setdefault(lookup.key, []).append(lookup.offered_by(silver))
+    shuffled = [key for key, sides in offered.items() if not all(map(fits_broadcast, sides))]
+    splits = dict.fromkeys(offered, {}) | (silver.hot_keys(shuffled) if shuffled else {})
+
+    if per_order and ORDER.key in shuffled:
+        sides = offered.pop(ORDER.key)
+        sales = reduce_and_join(
+            sales, chosen, *sides, key=ORDER.key, splits=splits[ORDER.key], spread_by=_TELLS_SALES_APART
+        )
+    else:
+        sales = chosen(sales)
+    for key, sides in offered.items():
+        sales = salted_join(sales, *sides, key=key, how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
     return sales

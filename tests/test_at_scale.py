@@ -1,6 +1,7 @@
 """What matters on a cluster: the shape of plans, split hot keys and retried tasks."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -62,6 +63,21 @@ def test_joins_are_salted_not_broadcast_and_give_the_same_rows(plans_of, as_if_l
     assert_same_rows(result, sql_rows(sql, odd_folder), ignore=["change_kind"])
 
 
+def test_the_grain_and_the_lookups_by_order_share_one_shuffle_of_the_sales(plans_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    (fact,) = [plan for plan in plans_of("gold_fact_sales")[1].split("== Physical Plan ==") if "LeftOuter" in plan]
+    shuffles = Counter(re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", fact))
+    # Per key, the sales and each of its lookups.
+    assert shuffles == {"order_id": 3, "customer_id": 2, "sku": 2}
+
+
+def test_hot_keys_are_not_looked_for_when_every_lookup_is_broadcast(plans_of, configure):
+    configure({MIN_SPLIT_SETTING: "1"})
+    with patch("smeltery.operators.skew.frequent_values") as sketch:
+        plans = plans_of("gold_fact_sales")[1]
+    assert not sketch.called and plans.count("BroadcastHashJoin") == 4
+
+
 @pytest.mark.parametrize("job", ["bronze_payments", "load_json", "load_csv_dialects", "silver_orders"])
 def test_line_loads_and_filters_neither_shuffle_nor_leave_the_jvm(plans_of, job):
     assert not re.search("Exchange|Python|Arrow", plans_of(job)[1])
