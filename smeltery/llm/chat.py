@@ -8,9 +8,10 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from smeltery.llm.ragged import ranges, runs
 from smeltery.llm.steps import store
-from smeltery.llm.tasks import map_groups
+from smeltery.llm.tasks import add_columns, map_groups
 from smeltery.llm.tokenizer_files import read_definition
 
 MAX_CHARS = 2**19
@@ -88,8 +89,9 @@ def format_conversations(
     text is empty, and rows with a null `conv_id` are one conversation. The mask is true for the tokens of the trained
     roles' texts, and false for all markers. No rows give none, and other columns are not read.
 
-    A conversation is one row unless it exceeds `max_chars`. It is then shared among tasks by its turn numbers and cut
-    between turns, never within one; in the order of `part`, its rows add up to the whole text, tokens and mask.
+    A conversation is one row unless it exceeds `max_chars`. It is then marked `oversized`, shared among tasks by its
+    turn numbers and cut between turns, never within one; in the order of `part`, its rows add up to the whole text,
+    tokens and mask.
     """
     codec = _ChatCodec.shared(turns, template, tokenizer_path)
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
@@ -98,11 +100,11 @@ def format_conversations(
 
     def encode(section: Iterator[dict]) -> Iterator[tuple]:
         for number, piece in enumerate(_pieces(section, max_chars)):
-            part = (piece[0]["section"], number)
-            yield piece[0]["conv_id"], part, *codec.encode([(row["role"], row["text"]) for row in piece])
+            first, encoded = piece[0], codec.encode([(row["role"], row["text"]) for row in piece])
+            yield first["conv_id"], (first["section"], number), first["oversized"], *encoded
 
     schema = (
-        "conv_id long, part struct<section: long, piece: int>, text string, "
+        "conv_id long, part struct<section: long, piece: int>, oversized boolean, text string, "
         "token_ids array<int>, loss_mask array<boolean>"
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
@@ -115,31 +117,50 @@ def read_back(
     """Decode formatted conversations from their tokens alone, into digests that can be held against the source.
 
     Gives `conv_id`, `n_turns`, `turns_sha256` (of role, line feed, text, line feed per turn), `loss_chars` and
-    `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. Parts are digested one after the other.
+    `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`.
+
+    Rows are decoded and digested where they lie. Only the texts of an oversized conversation are shuffled, as SHA-256
+    has to take them one after the other.
     """
     codec = _ChatCodec.shared(formatted, template, tokenizer_path)
-
-    def digest(parts: Iterator[dict]) -> Iterator[tuple]:
-        spoken, trained = hashlib.sha256(), hashlib.sha256()
-        conv_id, n_turns, loss_chars, formatted_chars = None, 0, 0, 0
-        for part in parts:
-            text, masked = codec.decode(part["token_ids"]), codec.masked_text(part["token_ids"], part["loss_mask"])
-            turns = template.parse(text)
-            spoken.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
-            trained.update(masked.encode())
-            conv_id, n_turns = part["conv_id"], n_turns + len(turns)
-            loss_chars, formatted_chars = loss_chars + len(masked), formatted_chars + len(text)
-        yield conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
-
+    tokens = formatted.selectExpr("conv_id", "part", "oversized", "struct(token_ids, loss_mask, oversized) AS spoken")
+    schema = "spoken binary, trained binary, n_turns long, loss_chars long, formatted_chars long"
+    decoded = add_columns(tokens, "spoken", partial(_decode_parts, codec), schema)
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
-    tokens = formatted.select("conv_id", "part", "token_ids", "loss_mask")
-    return map_groups(tokens, ["conv_id"], ["part"], digest, schema, _ROWS_PER_BATCH)
+    return map_groups(decoded, ["conv_id"], ["part"], _join_parts, schema, _ROWS_PER_BATCH)
+
+
+def _decode_parts(codec: "_ChatCodec", parts: pa.StructArray) -> list[list]:
+    """Per part, all its turns and its text under the mask, as digests unless it is oversized, and their counts."""
+    rows = []
+    for part in parts:
+        token_ids, mask = np.asarray(part["token_ids"].values), np.asarray(part["loss_mask"].values)
+        text, masked = codec.decode(token_ids), codec.masked_text(token_ids, mask)
+        turns = codec.template.parse(text)
+        contents = ["".join(f"{role}\n{said}\n" for role, said in turns).encode(), masked.encode()]
+        if not part["oversized"].as_py():
+            contents = [hashlib.sha256(content).digest() for content in contents]
+        rows.append((*contents, len(turns), len(masked), len(text)))
+    return [list(column) for column in zip(*rows)]
+
+
+def _join_parts(parts: Iterator[dict]) -> Iterator[tuple]:
+    spoken, trained = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        spoken.update(part["spoken"])
+        trained.update(part["trained"])
+        n_turns += part["n_turns"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
+    of_turns, of_loss = (spoken.digest(), trained.digest()) if part["oversized"] else (part["spoken"], part["trained"])
+    yield part["conv_id"], n_turns, of_turns.hex(), loss_chars, of_loss.hex(), formatted_chars
 
 
 def _with_sections(rows: DataFrame, max_chars: int) -> DataFrame:
-    """Add `section`: 0, or in an oversized conversation the number of an even range of its turn numbers."""
+    """Add `oversized`, and `section`: in such a conversation the number of an even range of its turns, else 0."""
     turn = F.col("turn").cast("double")
     sizes = rows.groupBy(F.col("conv_id").alias("large_id")).agg(
         F.ceil(F.sum("size") / max_chars).alias("n_sections"), F.min(turn).alias("low"), F.max(turn).alias("high")
@@ -147,7 +168,8 @@ def _with_sections(rows: DataFrame, max_chars: int) -> DataFrame:
     large = store(sizes.where("n_sections > 1"))
     section = F.floor(F.try_divide(turn - F.col("low"), F.col("high") - F.col("low")) * F.col("n_sections"))
     joined = rows.join(large, F.col("conv_id").eqNullSafe(F.col("large_id")), "left")
-    return joined.select(*rows.columns, F.coalesce(section, "n_sections", F.lit(0)).alias("section"))
+    oversized = F.col("n_sections").isNotNull().alias("oversized")
+    return joined.select(*rows.columns, oversized, F.coalesce(section, "n_sections", F.lit(0)).alias("section"))
 
 
 def _pieces(rows: Iterator[dict], max_chars: int) -> Iterator[list[dict]]:

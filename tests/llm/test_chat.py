@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -76,6 +77,19 @@ def test_the_parts_of_a_large_conversation_add_up_to_the_whole(spark, rows):
         assert [item for row in parts for item in row[column]] == list(whole[column])
 
 
+def test_only_a_conversation_beyond_the_limit_is_oversized(spark):
+    turns = conversations(spark, [(1, 0, "user", "a" * 64), (2, 0, "user", "a" * 65)])
+    formatted = format_conversations(turns, max_chars=100)
+    assert bag(formatted.select("conv_id", "oversized")) == Counter([(1, False), (2, True)])
+    assert bag(read_back(formatted)) == bag(read_back(format_conversations(turns)))
+
+
+def test_reading_back_shuffles_no_tokens(spark, rows, capsys):
+    read_back(format_conversations(conversations(spark, rows))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("token_ids" in columns for columns in shuffled)
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
 
