@@ -8,6 +8,7 @@ stands in a text is encoded as such, and is kept in decoding.
 import hashlib
 import json
 import re
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -30,9 +31,10 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 class BpeCodec:
     """The automaton of one tokenizer file, ready to be used in tasks."""
 
-    def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
-        definition = json.loads(read_definition(tokenizer_path))
-        _check_supported(definition)
+    def __init__(self, spark: SparkSession, tokenizer_path: str | None = None, special_tokens: Sequence[str] = ()):
+        definition = json.loads(read_definition(tokenizer_path, special_tokens))
+        if not can_compile(definition):
+            raise ValueError("Only plain byte-level BPE without a normalizer can be compiled")
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
         unhide = dict(enumerate(hidden, start=0x100))
 
@@ -63,6 +65,16 @@ class BpeCodec:
         per_text = offsets_of(counts)[np.searchsorted(edges, text_offsets)]
         return pa.ListArray.from_arrays(per_text, ids[ranges(firsts, counts)])
 
+    def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The token ids of every text, and the characters at which all tokens start and end in the joined texts.
+
+        A token that holds some bytes of a character spans all of it.
+        """
+        token_ids = self.encode(texts)
+        edges = offsets_of(pc.binary_length(self._shared.value[1]).to_numpy()[token_ids.values.to_numpy()])
+        chars_begun = offsets_of(np.frombuffer(utf8_bytes(texts)[0], np.uint8) & 0xC0 != 0x80)
+        return token_ids, chars_begun[edges[:-1] + 1] - 1, chars_begun[edges[1:]]
+
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Write out the label of every arc."""
         labels, ids = self._shared.value[1], token_ids.flatten().fill_null(-1).to_numpy()
@@ -116,7 +128,8 @@ def encode_and_check(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     return add_columns(docs, "text", round_trip, schema)
 
 
-def _check_supported(definition: dict) -> None:
+def can_compile(definition: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE, which is all that a `BpeCodec` takes."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = [
         definition["normalizer"],
@@ -125,5 +138,4 @@ def _check_supported(definition: dict) -> None:
         *(token[option] for token in definition["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
     plain = (model["type"], splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
-    if not plain or any(extras):
-        raise ValueError("Only plain byte-level BPE without a normalizer can be compiled")
+    return plain and not any(extras)

@@ -5,23 +5,28 @@ tokens' spans by binary search. The template's markers are special tokens, so no
 """
 
 import hashlib
+import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from smeltery.llm.ragged import ranges, runs
+from smeltery.llm.bpe import BpeCodec, can_compile
+from smeltery.llm.library_codec import LibraryCodec
+from smeltery.llm.ragged import offsets_of, ranges, runs
 from smeltery.llm.steps import store
 from smeltery.llm.tasks import add_columns, map_groups
 from smeltery.llm.tokenizer_files import read_definition
 
+Codec = BpeCodec | LibraryCodec
+
 MAX_CHARS = 2**19
 
 _ROWS_PER_BATCH = 32
@@ -93,22 +98,24 @@ def format_conversations(
     turn numbers and cut between turns, never within one; in the order of `part`, its rows add up to the whole text,
     tokens and mask.
     """
-    codec = _ChatCodec.shared(turns, template, tokenizer_path)
+    codec = _codec_for(turns.sparkSession, template, tokenizer_path)
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
     rows = rows.withColumn("size", F.length("role") + F.length("text") + _CHARS_PER_TURN)
 
-    def encode(section: Iterator[dict]) -> Iterator[tuple]:
+    def render(section: Iterator[dict]) -> Iterator[tuple]:
         for number, piece in enumerate(_pieces(section, max_chars)):
-            first, encoded = piece[0], codec.encode([(row["role"], row["text"]) for row in piece])
-            yield first["conv_id"], (first["section"], number), first["oversized"], *encoded
+            first, written = piece[0], template.render((row["role"], row["text"]) for row in piece)
+            yield first["conv_id"], (first["section"], number), first["oversized"], written
 
     schema = (
-        "conv_id long, part struct<section: long, piece: int>, oversized boolean, text string, "
-        "token_ids array<int>, loss_mask array<boolean>"
+        "conv_id long, part struct<section: long, piece: int>, oversized boolean, "
+        "text struct<text: string, spans: array<array<long>>>"
     )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    return map_groups(_with_sections(rows, max_chars), ["conv_id", "section"], order, encode, schema, _ROWS_PER_BATCH)
+    keys, order = ["conv_id", "section"], [F.asc_nulls_last("turn"), "role", "text"]
+    rendered = map_groups(_with_sections(rows, max_chars), keys, order, render, schema, _ROWS_PER_BATCH)
+    schema = "text string, token_ids array<int>, loss_mask array<boolean>"
+    return add_columns(rendered, "text", partial(_encode_with_masks, codec), schema)
 
 
 def read_back(
@@ -122,25 +129,57 @@ def read_back(
     Rows are decoded and digested where they lie. Only the texts of an oversized conversation are shuffled, as SHA-256
     has to take them one after the other.
     """
-    codec = _ChatCodec.shared(formatted, template, tokenizer_path)
+    codec = _codec_for(formatted.sparkSession, template, tokenizer_path)
     tokens = formatted.selectExpr("conv_id", "part", "oversized", "struct(token_ids, loss_mask, oversized) AS spoken")
     schema = "spoken binary, trained binary, n_turns long, loss_chars long, formatted_chars long"
-    decoded = add_columns(tokens, "spoken", partial(_decode_parts, codec), schema)
+    decoded = add_columns(tokens, "spoken", partial(_decode_parts, codec, template), schema)
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
     return map_groups(decoded, ["conv_id"], ["part"], _join_parts, schema, _ROWS_PER_BATCH)
 
 
-def _decode_parts(codec: "_ChatCodec", parts: pa.StructArray) -> list[list]:
+def _codec_for(spark: SparkSession, template: ChatTemplate, tokenizer_path: str | None) -> Codec:
+    """The tokenizer with the template's markers; as an automaton where possible, which is several times faster."""
+    definition = json.loads(read_definition(tokenizer_path))
+    special = [token["content"] for token in definition["added_tokens"] if token["special"]]
+    if unescaped := [word for word in special if template.escape(word) == word]:
+        raise ValueError(f"The template must reserve the tokenizer's special tokens {unescaped}")
+    return (BpeCodec if can_compile(definition) else LibraryCodec)(spark, tokenizer_path, template.markers)
+
+
+def _encode_with_masks(codec: Codec, rendered: pa.StructArray) -> tuple:
+    """Lays the texts end to end, so that one binary search places all their spans."""
+    texts, spans = rendered.field("text"), rendered.field("spans")
+    token_ids, token_starts, token_ends = codec.encode_with_offsets(texts)
+    shifts = np.repeat(offsets_of(pc.utf8_length(texts).to_numpy())[:-1], spans.value_lengths())
+    span_starts, span_ends = spans.flatten().flatten().to_numpy().reshape(-1, 2).T + shifts
+    first, beyond = np.searchsorted(token_starts, span_starts), np.searchsorted(token_ends, span_ends, "right")
+    mask = np.zeros(len(token_starts), bool)
+    mask[ranges(first, beyond - first)] = True
+    return texts, token_ids, pa.ListArray.from_arrays(token_ids.offsets, mask)
+
+
+def _masked_texts(codec: Codec, template: ChatTemplate, token_ids: pa.ListArray, masks: pa.ListArray) -> list[str]:
+    """Per list of tokens, the unescaped text of its stretches under the mask."""
+    mask = np.asarray(masks.flatten())
+    starts, lengths = runs(mask)
+    trained = mask[starts]
+    stretches = codec.decode(pa.ListArray.from_arrays(offsets_of(lengths[trained]), token_ids.flatten().filter(mask)))
+    texts = [template.unescape(stretch) for stretch in stretches.to_pylist()]
+    edges = np.searchsorted(starts[trained], offsets_of(masks.value_lengths().to_numpy()))
+    return ["".join(texts[start:end]) for start, end in pairwise(edges)]
+
+
+def _decode_parts(codec: Codec, template: ChatTemplate, parts: pa.StructArray) -> list[list]:
     """Per part, all its turns and its text under the mask, as digests unless it is oversized, and their counts."""
+    token_ids, masks, oversized = parts.flatten()
+    texts, masked_texts = codec.decode(token_ids).to_pylist(), _masked_texts(codec, template, token_ids, masks)
     rows = []
-    for part in parts:
-        token_ids, mask = np.asarray(part["token_ids"].values), np.asarray(part["loss_mask"].values)
-        text, masked = codec.decode(token_ids), codec.masked_text(token_ids, mask)
-        turns = codec.template.parse(text)
+    for text, masked, in_full in zip(texts, masked_texts, oversized.to_pylist()):
+        turns = template.parse(text)
         contents = ["".join(f"{role}\n{said}\n" for role, said in turns).encode(), masked.encode()]
-        if not part["oversized"].as_py():
+        if not in_full:
             contents = [hashlib.sha256(content).digest() for content in contents]
         rows.append((*contents, len(turns), len(masked), len(text)))
     return [list(column) for column in zip(*rows)]
@@ -181,43 +220,3 @@ def _pieces(rows: Iterator[dict], max_chars: int) -> Iterator[list[dict]]:
         piece.append(row)
         size += row["size"]
     yield piece
-
-
-@dataclass
-class _ChatCodec:
-    """A template with its tokenizer, which each task loads when it first needs it."""
-
-    template: ChatTemplate
-    definition: Broadcast
-
-    @classmethod
-    def shared(cls, rows: DataFrame, template: ChatTemplate, tokenizer_path: str | None) -> "_ChatCodec":
-        tokenizer = Tokenizer.from_str(read_definition(tokenizer_path))
-        tokenizer.add_special_tokens(template.markers)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-        if unescaped := [word for word in added if template.escape(word) == word]:
-            raise ValueError(f"The template must reserve the tokenizer's special tokens {unescaped}")
-        return cls(template, rows.sparkSession.sparkContext.broadcast(tokenizer.to_str()))
-
-    def encode(self, turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
-        text, spans = self.template.render(turns)
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = (np.array(side) for side in zip(*encoding.offsets))
-        span_starts, span_ends = np.array(spans, int).reshape(-1, 2).T
-        first, beyond = np.searchsorted(token_starts, span_starts), np.searchsorted(token_ends, span_ends, "right")
-        mask = np.zeros(len(encoding), bool)
-        mask[ranges(first, beyond - first)] = True
-        return text, np.array(encoding.ids, np.int32), mask
-
-    def decode(self, token_ids: np.ndarray) -> str:
-        return self._tokenizer.decode(token_ids.tolist(), skip_special_tokens=False)
-
-    def masked_text(self, token_ids: np.ndarray, mask: np.ndarray) -> str:
-        stretches = (token_ids[start : start + length] for start, length in zip(*runs(mask)) if mask[start])
-        return "".join(self.template.unescape(self.decode(stretch)) for stretch in stretches)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition.value)

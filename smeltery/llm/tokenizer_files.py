@@ -1,13 +1,24 @@
 """Reading tokenizer definitions. They travel with the job, so executors need no copy of the files."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
+from tokenizers import Tokenizer
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 
-def read_definition(path: str | None = None) -> str:
-    """The JSON of the tokenizer at `path`, by default `DEFAULT_FILE` in the folder that `TOKENIZER_DIR` names."""
+def read_definition(path: str | None = None, special_tokens: Sequence[str] = ()) -> str:
+    """The JSON of the tokenizer at `path`, by default `DEFAULT_FILE` in the folder that `TOKENIZER_DIR` names.
+
+    Any of the `special_tokens` that it lacks are added in their order.
+    """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
+    definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
+    if not special_tokens:
+        return definition
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_special_tokens(list(special_tokens))
+    return tokenizer.to_str()

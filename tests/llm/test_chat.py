@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from smeltery.llm.chat import ChatTemplate, format_conversations, read_back
 from smeltery.llm.tokenizer_files import read_definition
@@ -90,6 +90,22 @@ def test_reading_back_shuffles_no_tokens(spark, rows, capsys):
     assert shuffled and not any("token_ids" in columns for columns in shuffled)
 
 
+def test_a_tokenizer_that_cannot_be_compiled_gives_the_same_tokens_and_masks(spark, rows, tmp_path):
+    tokenizer, path = Tokenizer.from_str(read_definition()), str(tmp_path / "tokenizer.json")
+    tokenizer.normalizer = normalizers.Replace("never said", "")
+    tokenizer.enable_truncation(8)
+    tokenizer.save(path)
+    turns = conversations(spark, rows)
+    by_library, compiled = format_conversations(turns, tokenizer_path=path), format_conversations(turns)
+    assert by_library.orderBy("conv_id", "part").collect() == compiled.orderBy("conv_id", "part").collect()
+    assert bag(read_back(by_library, tokenizer_path=path)) == bag(read_back(compiled))
+
+
+def test_a_conversation_without_a_trained_text_has_nothing_under_its_mask(spark):
+    turns = conversations(spark, [(1, 0, "user", "Anyone there?")])
+    assert bag(read_back(format_conversations(turns)).select("n_turns", "loss_chars")) == Counter([(1, 0)])
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
 
