@@ -86,30 +86,6 @@ def salted_join(
     return left.drop(_SALT)
 
 
-def reduce_and_join(
-    left: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    *rights: DataFrame,
-    key: str,
-    splits: Splits,
-    spread_by: Sequence[str],
-) -> DataFrame:
-    """Left joins of `reduce(left)`, where `reduce` groups by the key and further columns, in one shuffle for both.
-
-    That shuffle would gather a hot key in one task. So the keys in `splits` are kept apart: their rows are reduced by
-    the finer groups first, and then go through a `salted_join`. Null keys count as ordinary, and should be rare.
-    """
-
-    def joined(rows: DataFrame, sides: Sequence[DataFrame], salted: Splits) -> DataFrame:
-        return salted_join(reduce(rows), *sides, key=key, how="left", splits=salted, spread_by=spread_by)
-
-    if not splits:
-        return joined(left.repartition(key), rights, {})
-    hot = F.col(key).isin(list(splits))
-    ordinary = joined(left.where(~hot | F.col(key).isNull()).repartition(key), rights, {})
-    return ordinary.unionByName(joined(left.where(hot), [right.where(hot) for right in rights], splits))
-
-
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
     """A `salted_join` that finds the hot keys itself, unless a broadcast spares the left side its shuffle."""
     splits = {} if fits_broadcast(right) else plan_splits(left, [key])[key]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.sizing import fits_broadcast
-from smeltery.operators.skew import reduce_and_join, salted_join
+from smeltery.operators.skew import salted_join
 from smeltery.plans.silver import orders, payments, products
 from smeltery.plans.silver.layer import Silver
 
@@ -64,26 +64,23 @@ def enrich(
 
     An attribute replaces the sale's own column of that name. Hot keys, such as a walk-in customer or a
     placeholder, are split over tasks; they are not looked for where the lookups are small enough to be broadcast.
-    `per_order` first chooses among the sales of each order, in the same shuffle as the lookups by order.
-    """
-
-    def chosen(rows: DataFrame) -> DataFrame:
-        replaced = [name for lookup in lookups for name in lookup.attributes.values()]
-        return (per_order(rows) if per_order else rows).drop(*replaced)
 
+    `per_order` first chooses among the sales of each order. It shares its shuffle with the lookups by order, unless
+    an order is hot and that shuffle would gather it in one task.
+    """
     offered = {}
     for lookup in lookups:
         offered.setdefault(lookup.key, []).append(lookup.offered_by(silver))
-    shuffled = [key for key, sides in offered.items() if not all(map(fits_broadcast, sides))]
-    splits = dict.fromkeys(offered, {}) | (silver.hot_keys(shuffled) if shuffled else {})
-
-    if per_order and ORDER.key in shuffled:
-        sides = offered.pop(ORDER.key)
-        sales = reduce_and_join(
-            sales, chosen, *sides, key=ORDER.key, splits=splits[ORDER.key], spread_by=_TELLS_SALES_APART
-        )
-    else:
-        sales = chosen(sales)
-    for key, sides in offered.items():
-        sales = salted_join(sales, *sides, key=key, how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
+    keys = list(offered)
+    shuffled = [key for key in keys if not all(map(fits_broadcast, offered[key]))]
+    splits = dict.fromkeys(keys, {}) | (silver.hot_keys(shuffled) if shuffled else {})
+
+    if per_order:
+        if ORDER.key in shuffled and not splits[ORDER.key]:
+            sales = sales.repartition(ORDER.key)
+            keys.sort(key=lambda key: key != ORDER.key)
+        sales = per_order(sales)
+    sales = sales.drop(*[name for lookup in lookups for name in lookup.attributes.values()])
+    for key in keys:
+        sales = salted_join(sales, *offered[key], key=key, how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
     return sales

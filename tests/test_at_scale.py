@@ -11,6 +11,8 @@ from pyspark.sql.readwriter import DataFrameWriter
 from smeltery.jobs import JOBS
 from smeltery.operators.skew import MIN_SPLIT_SETTING
 from smeltery.plans.gold.refresh import refresh_star_schema
+from smeltery.plans.silver.layer import Silver
+from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.sources.raw import raw_feeds
 from smeltery.sources.stage import CSV, staged_files
 from tests.support.compare import assert_same_rows, sql_rows, values
@@ -71,6 +73,14 @@ def test_the_grain_and_the_lookups_by_order_share_one_shuffle_of_the_sales(plans
     assert shuffles == {"order_id": 3, "customer_id": 2, "sku": 2}
 
 
+def test_a_hot_order_is_never_shuffled_by_its_id_alone(plans_of, as_if_large, odd_folder):
+    hot = {"customer_id": {}, "order_id": {TRANSACTION_PLACEHOLDERS["order_id"]: 4}, "sku": {}}
+    with patch.object(Silver, "hot_keys", return_value=hot):
+        result, plans = plans_of("gold_fact_sales")
+    assert "_salt" in plans and "REPARTITION_BY_COL" not in plans
+    assert_same_rows(result, sql_rows("gold_fact_sales", odd_folder))
+
+
 def test_hot_keys_are_not_looked_for_when_every_lookup_is_broadcast(plans_of, configure):
     configure({MIN_SPLIT_SETTING: "1"})
     with patch("smeltery.operators.skew.frequent_values") as sketch:

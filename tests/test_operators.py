@@ -17,7 +17,6 @@ from smeltery.operators.skew import (
     frequent_values,
     grid_join,
     plan_splits,
-    reduce_and_join,
     salted_join,
     with_group_totals,
 )
@@ -81,25 +80,6 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, fixed_partitions):
     assert per_task.total() == 1000 and max(per_task.values()) < 500
 
 
-def first_of_every_ten(rows):
-    return keep_first(rows, ["key", F.floor(F.col("id") / 10)], [F.col("id")])
-
-
-@pytest.mark.parametrize("splits", [{}, {"hot": 10, "8": 3}])
-def test_sharing_a_shuffle_changes_neither_the_reduction_nor_the_join(spark, skewed, splits):
-    left = skewed.unionByName(literal_rows(spark, [(-2, None), (-1, None)], "id long, key string"))
-    right = literal_rows(spark, [("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("absent", 5)], "key string, value int")
-    shared = reduce_and_join(left, first_of_every_ten, right, key="key", splits=splits, spread_by=["id"])
-    assert_same_rows(shared, first_of_every_ten(left).join(right, "key", "left"))
-
-
-def test_a_hot_key_stays_out_of_the_shared_shuffle(spark, skewed, fixed_partitions):
-    right = literal_rows(spark, [("hot", 1)], "key string, value int")
-    joined = reduce_and_join(skewed, first_of_every_ten, right, key="key", splits={"hot": 40}, spread_by=["id"])
-    per_task = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == "hot")
-    assert max(per_task.values()) < per_task.total() / 2
-
-
 @pytest.mark.parametrize(("n_left", "n_right"), [(3000, 3), (3, 3000), (300, 300)])
 def test_grid_join_spreads_the_output_whichever_side_is_hot(skewed, n_left, n_right):
     left, right = skewed.where(F.col("id") < n_left), skewed.where(F.col("id") < n_right).toDF("other", "key")
