@@ -5,7 +5,7 @@ and `benchmark`. All stages but the last return the columns of `docs`. Null, emp
 are treated as the stage's operator says, and other columns may have any name. Repeated rows are reduced to one with the
 near duplicates, ties go to the smallest id, and no documents give no rows.
 
-As a script, this takes that folder and a new one for the result.
+As a script, this takes that folder and one for the stages' results. Start it again to finish a stopped run.
 """
 
 import argparse
@@ -18,9 +18,11 @@ from smeltery.llm.decontamination import decontaminate
 from smeltery.llm.jaccard_join import drop_near_duplicates
 from smeltery.llm.line_dedup import dedup_lines
 from smeltery.llm.queries import read_table, toxicity_model
-from smeltery.llm.steps import store
+from smeltery.llm.steps import step_settings
 from smeltery.llm.toxicity import drop_toxic
 from smeltery.session import build_session
+from smeltery.storage.scratch import scratch_folder, scratch_scope
+from smeltery.storage.table import Table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,21 +70,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. Each is stored as Parquet, from which the next one reads."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def stage_tables(spark: SparkSession, output_root: str) -> dict[str, Table]:
+    """Where the result of each stage is stored, by its name."""
+    return {name: Table(spark, f"{output_root}/{name}") for name, _ in STAGES}
+
+
+def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages. Each is stored as Parquet, from which the next one reads.
+
+    Results go under `output_root`, or else into a new scratch folder, and a stage's intermediate tables are removed
+    when it ends. A run starts at the first stage that is not finished there, so use a new root for other input.
+    """
+    tables = stage_tables(spark, output_root or scratch_folder(spark, "corpus"))
+    docs, finished = read_table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        finished = finished and tables[name].exists()
+        if not finished:
+            with scratch_scope():
+                kept = stage(spark, docs, sf_dir)
+                with step_settings(spark):
+                    tables[name].replace(kept)
+        docs = tables[name].read()
     return docs
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and say how many documents each stage kept and where they are."""
     parser = argparse.ArgumentParser(description="Turn a folder's documents into training tokens.")
     parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("result", help="the new Parquet folder to write")
+    parser.add_argument("output_root", help="gets a table per stage; those that are finished are not run again")
     options = parser.parse_args()
-    run(build_session(), options.folder).write.parquet(options.result)
+    spark = build_session()
+    run(spark, options.folder, options.output_root)
+    for name, table in stage_tables(spark, options.output_root).items():
+        print(f"{name}: {table.read().count()} documents in {table.live_writes()[-1].folder}")
 
 
 if __name__ == "__main__":

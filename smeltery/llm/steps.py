@@ -4,11 +4,12 @@ A step is stored in the cluster's shared folder, so it survives lost executors.
 a plain shuffle on both sides, which is what lets adaptive execution split its hot keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.storage.scratch import materialize, scratch_scope
@@ -21,17 +22,23 @@ _STEP_SETTINGS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, in small Arrow batches, and free the shuffle files that it took."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _STEP_SETTINGS}
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Let the writes within a block work in small Arrow batches, and free the shuffle files that they took."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     for name, value in _STEP_SETTINGS.items():
-        conf.set(name, value)
+        spark.conf.set(name, value)
     try:
-        return materialize(rows)
+        yield
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            spark.conf.set(name, value)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, under the `step_settings`."""
+    with step_settings(rows.sparkSession):
+        return materialize(rows)
 
 
 def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,7 @@ from smeltery.llm.licenses import scan_licenses
 from smeltery.llm.line_dedup import dedup_lines
 from smeltery.llm.substring_dedup import dedup_substrings
 from tests.llm.support import ODD_TEXTS, bag, documents, prose
+from tests.support.faults import stopping_at
 
 TABLES = ("documents", "benchmark", "labels", "embeddings")
 WITH_SQL = ("benchmark_contamination", "nearest_vectors", "repeated_passages", "near_duplicate_groups")
@@ -79,7 +81,9 @@ def test_pipeline_of_empty_tables(spark, no_rows):
     assert corpus_pipeline.run(spark, no_rows).collect() == []
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+@pytest.fixture
+def planted_corpus(tmp_path):
+    """A folder with work for every stage, and the documents that should come out."""
     # All texts are made up, and "zorg" stands in for an insult.
     rng = random.Random(16)
     clean = [" ".join(prose(rng, 60)) for _ in range(200)]
@@ -94,6 +98,28 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
-    result = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), BpeCodec(spark))
-    expected = [(doc_id, text, len(text), True) for doc_id, text in [*enumerate(clean), (260, fresh)]]
-    assert bag(result, "doc_id", "text", "n_chars", "round_trips") == Counter(expected)
+    kept = [*enumerate(clean), (260, fresh)]
+    return str(tmp_path), Counter((doc_id, text, len(text), True) for doc_id, text in kept)
+
+
+def decoded(tokens):
+    return bag(decode_documents(tokens, BpeCodec(tokens.sparkSession)), "doc_id", "text", "n_chars", "round_trips")
+
+
+def test_every_stage_of_the_pipeline_takes_effect(spark, planted_corpus):
+    folder, expected = planted_corpus
+    assert decoded(corpus_pipeline.run(spark, folder)) == expected
+
+
+def test_a_stopped_pipeline_goes_on_at_its_stage_and_leaves_no_scratch(spark, planted_corpus):
+    folder, expected = planted_corpus
+    output_root, shared = f"{folder}/output", Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with stopping_at("near_duplicates"):
+        corpus_pipeline.run(spark, folder, output_root)
+    tables = corpus_pipeline.stage_tables(spark, output_root).values()
+    assert [table.exists() for table in tables] == [True, True, False, False, False]
+
+    assert decoded(corpus_pipeline.run(spark, folder, output_root)) == expected
+    assert [table.version() for table in tables][:2] == [1, 1]
+    assert set(shared.iterdir()) == before
