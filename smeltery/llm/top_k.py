@@ -1,12 +1,15 @@
 """Exact top-k search by integer inner product, in a bit-sliced index.
 
-Rows are indexed in blocks, each as bitmaps of its quantised attributes. Every block of queries meets every block of
-rows in a task of its own, which adds up the scores with bitmap arithmetic and keeps `k` rows per query.
+Rows are indexed in blocks, each as bitmaps of its quantised attributes, and scores are added up with bitmap arithmetic.
+Blocks are small enough for the processor's cache, so they travel in bands: a tile holds one band of the index, streams
+one band of queries past it and keeps `k` rows per query. A block is thus copied once per band of the other side.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import isqrt
+from itertools import groupby
+from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +17,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.bit_slices import bitmaps, slice_attributes, top_rows, weighted_sums
-from smeltery.llm.ragged import owners_of, ranges
+from smeltery.llm.ragged import owners_of, ranges, runs
 from smeltery.llm.steps import store
 from smeltery.operators.sizing import shuffle_tasks
 
 SCALE = 256
 ROWS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 1024
+MAX_BLOCKS_PER_BAND = 32
+
+_TILE = ("row_band", "query_band")
+_TILES_PER_TASK = 4
+
+
+class _IndexBlock(NamedTuple):
+    """The ids of some rows in order, a bound on the length of their vectors, and the slices of every attribute."""
+
+    ids: np.ndarray
+    longest: int
+    slices: np.ndarray
 
 
 def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -52,21 +67,35 @@ def top_k(
     """
     rows, n_row_blocks = _in_blocks(rows, rows_per_block)
     queries, n_query_blocks = _in_blocks(queries, queries_per_block)
-    schema = "row_block int, ids array<long>, longest long, n_slices int, slices binary"
+    schema = "block int, ids array<long>, longest long, n_slices int, slices binary"
     index = rows.groupBy("block").applyInArrow(_index_block, schema)
-    asked = queries.groupBy(F.col("block").alias("query_block")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-    tile, n_tasks = ["row_block", "query_block"], shuffle_tasks(rows)
-    index = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-    asked = asked.withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(n_row_blocks - 1))))
-    tiles = index.repartition(n_tasks, *tile).join(asked.repartition(n_tasks, *tile).hint("merge"), tile)
+    asked = queries.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+
+    n_tasks = shuffle_tasks(rows)
+    n_row_bands, n_query_bands = count_bands(n_row_blocks, n_query_blocks, n_tasks)
+    index = _in_tiles(index, "row_band", n_row_bands, "query_band", n_query_bands)
+    asked = _in_tiles(asked, "query_band", n_query_bands, "row_band", n_row_bands)
+    tiles = index.unionByName(asked, allowMissingColumns=True).repartition(n_tasks, *_TILE)
+    tiles = tiles.sortWithinPartitions(*_TILE, F.isnotnull("queries"))
 
     found = tiles.mapInArrow(partial(_search_tiles, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def count_bands(n_row_blocks: int, n_query_blocks: int, n_tasks: int) -> tuple[int, int]:
+    """The fewest bands of rows and of queries that keep all tasks busy, with `MAX_BLOCKS_PER_BAND` in each at most."""
+    n_tiles = _TILES_PER_TASK * n_tasks
+    n_row_bands = max(ceil(n_row_blocks / MAX_BLOCKS_PER_BAND), min(n_row_blocks, n_tiles))
+    n_query_bands = max(ceil(n_query_blocks / MAX_BLOCKS_PER_BAND), min(n_query_blocks, ceil(n_tiles / n_row_bands)))
+    return n_row_bands, n_query_bands
+
+
+def _in_tiles(blocks: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+    """Deal the blocks into their `own` bands, and copy them for each band of the `other` side."""
+    return blocks.withColumns({own: F.col("block") % n_own, other: F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))})
+
+
 def _in_blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
     stored = store(vectors.select("vec_id", "vector"))
     n_blocks = stored.count() // size + 1
@@ -91,7 +120,7 @@ def _index_block(rows: pa.Table) -> pa.Table:
     slices = slice_attributes(values)
     return pa.table(
         {
-            "row_block": rows["block"][:1],
+            "block": rows["block"][:1],
             "ids": [rows["vec_id"].to_numpy()],
             "longest": [_longest(values)],
             "n_slices": pa.array([slices.shape[1]], pa.int32()),
@@ -101,13 +130,36 @@ def _index_block(rows: pa.Table) -> pa.Table:
 
 
 def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-        ids, queries = tile["ids"].values.to_numpy(), tile["queries"].values
-        query_ids = queries.field("vec_id").to_numpy()
-        eligible = bitmaps(ids != query_ids[:, None])
-        slices = np.frombuffer(tile["slices"].as_py(), "<u8").reshape(-1, tile["n_slices"].as_py(), eligible.shape[1])
-        weights = _matrix(queries.field("vector"), len(slices))[:, : len(slices)]
+    """Every tile brings its blocks of the index first, and then its blocks of queries."""
+    blocks = (block for batch in batches for block in batch.to_struct_array())
+    for _, tile in groupby(blocks, lambda block: [block[name].as_py() for name in _TILE]):
+        band = []
+        for block in tile:
+            if not block["queries"].is_valid:
+                band.append(_read_block(block))
+            elif band:
+                yield _search_band(k, band, block["queries"].values)
+
+
+def _read_block(block: pa.StructScalar) -> _IndexBlock:
+    ids = np.array(block["ids"].values)
+    slices = np.frombuffer(block["slices"].as_py(), "<u8").reshape(-1, block["n_slices"].as_py(), ceil(len(ids) / 64))
+    return _IndexBlock(ids, block["longest"].as_py(), slices)
+
+
+def _search_band(k: int, band: list[_IndexBlock], queries: pa.StructArray) -> pa.RecordBatch:
+    """Each query's `k` best among the winners of all blocks."""
+    query_ids = queries.field("vec_id").to_numpy()
+    weights = _matrix(queries.field("vector"), max(len(block.slices) for block in band))
+    longest_query, winners = _longest(weights), []
+    for block in band:
         # No score exceeds the product of the two longest vectors, and wrapping around on the way does no harm.
-        n_slices = (tile["longest"].as_py() * _longest(weights)).bit_length() + 1
-        askers, rows, scores = top_rows(weighted_sums(slices, weights, n_slices), eligible, k)
-        yield pa.record_batch([query_ids[askers], ids[rows], scores], names=["query_id", "vec_id", "score"])
+        n_slices = (block.longest * longest_query).bit_length() + 1
+        sums = weighted_sums(block.slices, weights[:, : len(block.slices)], n_slices)
+        askers, rows, scores = top_rows(sums, bitmaps(block.ids != query_ids[:, None]), k)
+        winners.append((query_ids[askers], block.ids[rows], scores))
+    asking, found, scores = map(np.concatenate, zip(*winners))
+    order = np.lexsort((found, -scores, asking))
+    starts, counts = runs(asking[order])
+    best = order[ranges(starts, np.minimum(counts, k))]
+    return pa.record_batch([asking[best], found[best], scores[best]], names=["query_id", "vec_id", "score"])

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from smeltery.llm.top_k import quantise, top_k
+from smeltery.llm.top_k import MAX_BLOCKS_PER_BAND, count_bands, quantise, top_k
 from smeltery.operators.relational import literal_rows
 from tests.llm.support import bag
 
@@ -32,6 +32,20 @@ def test_equals_multiplying_out(spark, magnitude):
     assert bag(found) == Counter(multiplied(rows, 5))
 
 
+def test_bands_of_many_blocks_give_the_same_rows(spark):
+    rng = random.Random(12)
+    rows = [(vec_id, [rng.randint(-2, 2) / 256 for _ in range(rng.choice([0, 2, 4]))]) for vec_id in range(180)]
+    indexed = vectors(spark, rows)
+    found = top_k(indexed, indexed.where("vec_id % 5 = 0"), 5, rows_per_block=3, queries_per_block=1)
+    assert bag(found) == Counter(multiplied(rows, 5))
+
+
+def test_bands_are_full_on_large_input_and_keep_all_tasks_busy_on_small():
+    assert count_bands(1000 * MAX_BLOCKS_PER_BAND, 80 * MAX_BLOCKS_PER_BAND, n_tasks=200) == (1000, 80)
+    assert count_bands(10, 50, n_tasks=10) == (10, 4)
+    assert count_bands(1, 1, n_tasks=200) == (1, 1)
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     unusable = [(3, None), (4, [1.0, None]), (5, [math.nan]), (6, [-math.inf]), (7, [1e300]), (None, [1.0])]
     indexed = vectors(spark, [(0, [1.0]), (1, [-1.0]), (1, [-2.0]), (2, [0.5]), (2, [0.5]), *unusable])
