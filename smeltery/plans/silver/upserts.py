@@ -114,7 +114,7 @@ class MergedSilver(Silver):
         """Take in what was loaded into Bronze, or removed from it, since the last call.
 
         XML documents come through the flat table, unless `extract` is to turn them into records. A key that lost a
-        row gets the best of the rows that Bronze still has for it.
+        row gets the best of the rows that Bronze still has for it and the one that the table was started with.
         """
         rule, table = MERGE_RULES[name], self.keyed(name)
         sources = {feed: bronze_table(self._warehouse, feed) for feed in rule.feeds}
@@ -135,7 +135,8 @@ class MergedSilver(Silver):
 
         if table.exists() and any(source.has_rows(REMOVED, after=seen[feed]) for feed, source in sources.items()):
             bereft = materialize(rule.candidates(removed).select(*{rule.key, table.sorted_by}).distinct())
-            left = rows_with_keys(rule.candidates(loaded), bereft, table.sorted_by, spread_by=table.columns)
+            known = rule.candidates(loaded).selectExpr(*table.columns).unionByName(table.starting_rows())
+            left = rows_with_keys(known, bereft, table.sorted_by, spread_by=table.columns)
             best = keep_first(left, [rule.key], rule.preference.order())
             table.synchronize(bereft, best.join(bereft, rule.key, "left_semi"))
         self.merge(name, lambda feed: loaded(feed, seen[feed]), versions)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,15 @@ class KeyedTable(TableFolder):
         """The `written_rows`, and marked as `_deleted` the last values of the rows that were deleted."""
         return self._stored(self.live_writes(after)).drop("_change_no")
 
+    def starting_rows(self) -> DataFrame:
+        """The rows of the first write if it recorded no progress, and so has no input to read again; else none."""
+        return self._stored(self._start()).selectExpr(*self.columns)
+
+    def unused_folders(self) -> list[str]:
+        """As for any table, except that the `starting_rows` stay in use."""
+        kept = [write.folder for write in self._start()]
+        return [folder for folder in super().unused_folders() if folder not in kept]
+
     def upsert(self, rows: DataFrame, progress: Progress = ()) -> None:
         """Store `rows`, one per key, in place of whatever their keys held."""
         self._apply(rows.withColumn("_deleted", F.lit(False)), progress)
@@ -106,6 +116,10 @@ class KeyedTable(TableFolder):
         outcome = changed.selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
         self._apply(outcome.select("row.*", "_deleted"), progress)
 
+    def _start(self) -> list[Write]:
+        first = islice(filter(self._is_finished, reversed(self._newest_first())), 1)
+        return [write for write in first if not write.progress]
+
     def _apply(self, changes: DataFrame, progress: Progress) -> None:
         version = self.version()
         numbered = changes.selectExpr(*self.columns, f"{version + 1} AS _change_no", "_deleted")

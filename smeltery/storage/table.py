@@ -88,7 +88,7 @@ class TableFolder(ABC):
         live = []
         for write in self._newest_first():
             hidden = live and write.number >= live[-1].first
-            if write.number > after and not hidden and filesystem.exists(self.spark, f"{write.folder}/_SUCCESS"):
+            if write.number > after and not hidden and self._is_finished(write):
                 live.append(write)
         return live[::-1]
 
@@ -106,6 +106,9 @@ class TableFolder(ABC):
     def _combined(self, writes: Sequence[Write]) -> DataFrame:
         """What one write must hold to stand for these consecutive ones."""
 
+    def _is_finished(self, write: Write) -> bool:
+        return filesystem.exists(self.spark, f"{write.folder}/_SUCCESS")
+
     def _scan(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
         if folders:
             reader = self.spark.read.schema(schema) if schema else self.spark.read
