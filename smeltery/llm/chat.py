@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.bpe import BpeCodec, can_compile
@@ -31,6 +31,8 @@ MAX_CHARS = 2**19
 
 _ROWS_PER_BATCH = 32
 _CHARS_PER_TURN = 32
+# Sorts like the turns. The opening of the text only serves to spread rows that have one turn number.
+_PLACE = "struct(conv_id, turn IS NULL AS unnumbered, turn, role, left(text, 16) AS opening)"
 
 
 @dataclass(frozen=True)
@@ -94,9 +96,9 @@ def format_conversations(
     text is empty, and rows with a null `conv_id` are one conversation. The mask is true for the tokens of the trained
     roles' texts, and false for all markers. No rows give none, and other columns are not read.
 
-    A conversation is one row unless it exceeds `max_chars`. It is then marked `oversized`, shared among tasks by its
-    turn numbers and cut between turns, never within one; in the order of `part`, its rows add up to the whole text,
-    tokens and mask.
+    A conversation is one row unless it exceeds `max_chars`. It is then marked `oversized`, shared evenly among tasks
+    however its turns are numbered, and cut between turns, never within one; in the order of `part`, its rows add up
+    to the whole text, tokens and mask.
     """
     codec = _codec_for(turns.sparkSession, template, tokenizer_path)
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
@@ -199,16 +201,34 @@ def _join_parts(parts: Iterator[dict]) -> Iterator[tuple]:
 
 
 def _with_sections(rows: DataFrame, max_chars: int) -> DataFrame:
-    """Add `oversized`, and `section`: in such a conversation the number of an even range of its turns, else 0."""
-    turn = F.col("turn").cast("double")
-    sizes = rows.groupBy(F.col("conv_id").alias("large_id")).agg(
-        F.ceil(F.sum("size") / max_chars).alias("n_sections"), F.min(turn).alias("low"), F.max(turn).alias("high")
-    )
-    large = store(sizes.where("n_sections > 1"))
-    section = F.floor(F.try_divide(turn - F.col("low"), F.col("high") - F.col("low")) * F.col("n_sections"))
-    joined = rows.join(large, F.col("conv_id").eqNullSafe(F.col("large_id")), "left")
-    oversized = F.col("n_sections").isNotNull().alias("oversized")
-    return joined.select(*rows.columns, oversized, F.coalesce(section, "n_sections", F.lit(0)).alias("section"))
+    """Add `oversized`, and `section`: how many times `max_chars` the conversation has before the row."""
+    sizes = rows.groupBy(F.col("conv_id").alias("large_id")).agg(F.sum("size").alias("total"))
+    large = store(sizes.where(F.col("total") > max_chars).select("large_id"))
+    whole = rows.withColumns({"oversized": F.lit(False), "section": F.lit(0)})
+    if large.isEmpty():
+        return whole
+    is_large = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    placed = rows.join(large, is_large, "semi").withColumn("place", F.expr(_PLACE))
+    sections = store(_sizes_before(placed).select("place", F.floor(F.col("before") / max_chars).alias("section")))
+    cut = placed.join(sections, "place").drop("place").withColumn("oversized", F.lit(True))
+    return whole.join(large, is_large, "anti").unionByName(cut)
+
+
+def _sizes_before(placed: DataFrame) -> DataFrame:
+    """Per `place`, the `size` of its conversation's rows `before` it.
+
+    Ranges of places are added up on their own, so that only one total per range goes through a conversation's task.
+    """
+
+    def running(within: str, order: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(within).orderBy(order)) - F.col("size")
+
+    sizes = store(placed.groupBy("place").agg(F.sum("size").alias("size"))).repartitionByRange("place")
+    sizes = store(sizes.withColumn("range", F.struct("place.conv_id", F.spark_partition_id().alias("number"))))
+    totals = sizes.groupBy("range").agg(F.sum("size").alias("size"))
+    starts = totals.select("range", running("range.conv_id", order="range").alias("start"))
+    before = F.col("start") + running("range", order="place")
+    return sizes.join(starts, "range").select("place", before.alias("before"))
 
 
 def _pieces(rows: Iterator[dict], max_chars: int) -> Iterator[list[dict]]:

@@ -77,6 +77,17 @@ def test_the_parts_of_a_large_conversation_add_up_to_the_whole(spark, rows):
         assert [item for row in parts for item in row[column]] == list(whole[column])
 
 
+@pytest.mark.parametrize("turn", ["if(id = 0, 1e18, id)", "NULL"])
+def test_a_large_conversation_is_shared_evenly_however_its_turns_are_numbered(spark, configure, turn):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = ["1L AS conv_id", f"CAST({turn} AS long) AS turn", "'user' AS role", "string(1000 + id) AS text"]
+    turns = spark.range(200).selectExpr(*columns)
+    (whole,) = format_conversations(turns).collect()
+    parts = format_conversations(turns, max_chars=400).orderBy("part").collect()
+    assert [(*row.part, len(TEMPLATE.parse(row.text))) for row in parts] == [(number, 0, 10) for number in range(20)]
+    assert "".join(row.text for row in parts) == whole.text
+
+
 def test_only_a_conversation_beyond_the_limit_is_oversized(spark):
     turns = conversations(spark, [(1, 0, "user", "a" * 64), (2, 0, "user", "a" * 65)])
     formatted = format_conversations(turns, max_chars=100)
