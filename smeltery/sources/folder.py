@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.numbering import number_rows
+from smeltery.sources import mounted
 from smeltery.storage import filesystem
 from smeltery.storage.scratch import materialize
 
+# Up to so many files, the driver may index a mounted folder for Spark's own reader. Both readers give the same rows.
+MAX_INDEXED_FILES = 10_000
+
 _PACKED_TABLE = r"\Alanded_\w+\.parquet(/|\z)"
+_CHECKSUM_FILE = r"(\A|/)\.[^/]*\.crc\z"
 
 
 def is_hidden() -> Column:
@@ -31,22 +36,26 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self._path = spark, path
         self._prefix_length = len(filesystem.absolute_path(spark, path).rstrip("/")) + 1
-        files = self._described(filesystem.files_under(spark, path)).drop("path")
-        self.listing = materialize(files.where(~F.col("file_name").rlike(_PACKED_TABLE)))
-        self.largest_bytes = self.listing.agg(F.max("size_bytes")).first()[0] or 0
+        self._mount = filesystem.mounted_folder(spark, path)
+        self.listing = self._list().where(~F.col("file_name").rlike(_PACKED_TABLE))
+        n_files, self.largest_bytes = self.listing.selectExpr("count(*)", "coalesce(max(size_bytes), 0)").first()
+        self._is_crowded = n_files > MAX_INDEXED_FILES
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """The `content` of every file that is neither empty nor hidden."""
-        return self._scan("binaryFile")
+    def contents(self, condition: Column, listing: DataFrame) -> DataFrame:
+        """`file_name`, `landed_at` and `content` of the listed files that are not empty. All meet the condition."""
+        if self._mount and self._is_crowded:
+            return mounted.read_files(self._mount, listing.where("size_bytes > 0"))
+        return self._indexed.where(condition).join(listing.select("file_name"), "file_name", "left_semi")
 
     def pieces(self, condition: Column, names: DataFrame, separator: str) -> DataFrame:
-        """The bytes of the named files, all of which meet the condition, as numbered pieces read by many tasks.
+        """The bytes of the named large files, all of which meet the condition, as numbered pieces read by many tasks.
 
         Spark's text reader drops the separators and a leading byte order mark. A file's size tells whether it had
         that mark, and whether its last piece had a separator.
         """
-        read = self._scan("text", lineSep=separator).where(condition)
+        # Each large file makes a task or more, so the driver has to know these, but not the small ones around them.
+        only = [row.file_name for row in names.collect()] if self._is_crowded else []
+        read = self._scan("text", *only, lineSep=separator).where(condition)
         read = read.withColumns({"piece": F.col("value").cast("binary"), "offset": F.monotonically_increasing_id()})
         read = read.select("file_name", "landed_at", "size_bytes", "piece", "block", "offset")
         # The pieces are read more than once, and Spark would split the files anew if executors had come or gone.
@@ -64,9 +73,22 @@ class Folder:
         """The `file_name` of a full path."""
         return F.substr(F.regexp_replace(path, r"\A[^:/]+:(//[^/]*)?", ""), F.lit(self._prefix_length + 1))
 
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
+    def _list(self) -> DataFrame:
+        if not self._mount:
+            return materialize(self._described(filesystem.files_under(self.spark, self._path)).drop("path"))
+        files = mounted.list_files(self.spark, self._mount).withColumn("landed_at", _landed_at())
+        if filesystem.hides_checksum_files(self.spark, self._path):
+            return files.where(~F.col("file_name").rlike(_CHECKSUM_FILE))
+        return files
+
+    @cached_property
+    def _indexed(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    def _scan(self, file_format: str, *only: str, **options: str) -> DataFrame:
+        paths = [f"{self._path}/{name}" for name in only] or [self._path]
         reader = self.spark.read.options(recursiveFileLookup=True, **options)
-        scan = reader.load(filesystem.literal_path(self._path), file_format)
+        scan = reader.load(list(map(filesystem.literal_path, paths)), file_format)
         facts = {
             # Spark reports paths percent-encoded, but leaves plus signs as they are.
             "path": F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"),
@@ -77,5 +99,8 @@ class Folder:
         return self._described(scan.withColumns(facts))
 
     def _described(self, files: DataFrame) -> DataFrame:
-        landed_at = F.expr("timestampadd(MILLISECOND, modified_ms, TIMESTAMP_NTZ'1970-01-01')")
-        return files.withColumns({"file_name": self.name_of(F.col("path")), "landed_at": landed_at})
+        return files.withColumns({"file_name": self.name_of(F.col("path")), "landed_at": _landed_at()})
+
+
+def _landed_at() -> Column:
+    return F.expr("timestampadd(MILLISECOND, modified_ms, TIMESTAMP_NTZ'1970-01-01')")

@@ -182,7 +182,7 @@ class LooseFiles(FileSet):
         if oversized:
             raise FileTooLarge(f"{oversized.names().first()[0]} is too large to be read as one value")
         empty = self._readable().where("size_bytes = 0").withColumn("content", F.lit(b""))
-        read = self.folder.files.where(fitting.may_belong).join(self.names(), "file_name", "left_semi")
+        read = self.folder.contents(fitting.may_belong, self._readable())
         return conform(stack([read, empty]), StructType.fromDDL(self.kind.schema))
 
     def by_size(self) -> tuple["LooseFiles", "LooseFiles | None"]:

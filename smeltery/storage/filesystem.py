@@ -2,7 +2,7 @@
 
 import re
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +51,19 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """The path by which the operating system knows a folder; None for a file, or a store that only Hadoop reaches."""
+    system, location = locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" and system.isDirectory(location) else None
+
+
+def hides_checksum_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path's file system keeps a `.crc` file beside each that it writes, and leaves it out of listings."""
+    system, _ = locate(spark, path)
+    return is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+
+
 def total_size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under the folder."""
     system, location = locate(spark, folder)

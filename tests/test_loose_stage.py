@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql.readwriter import DataFrameReader
 
 from smeltery.jobs import JOBS
 from smeltery.plans.bronze.loading import bronze_table
@@ -163,3 +164,46 @@ def test_a_file_with_an_unknown_ending_is_listed_but_not_loaded(spark, tmp_path)
     assert values(JOBS["stage_manifest"](spark, stage), "file_name", "feed") == [("Order.csv.bak", None)]
     assert values(JOBS["csv_header_check"](spark, stage), "header_feed", "verdict") == [("orders_c", "misnamed")]
     assert JOBS["bronze_orders_c"](spark, stage).isEmpty()
+
+
+@pytest.fixture
+def crowd(monkeypatch):
+    """Call this to have a stage count as too full for the driver, which may then neither list nor index it."""
+    load = DataFrameReader.load
+
+    def keep_driver_out(stage):
+        def guarded(reader, paths, *args, **options):
+            assert stage not in ([paths] if isinstance(paths, str) else paths)
+            return load(reader, paths, *args, **options)
+
+        monkeypatch.setattr("smeltery.sources.folder.MAX_INDEXED_FILES", 1)
+        monkeypatch.setattr("smeltery.sources.mounted._BYTES_PER_BATCH", 30)
+        monkeypatch.setattr("smeltery.storage.filesystem.files_under", lambda *_: pytest.fail("listed in one piece"))
+        monkeypatch.setattr(DataFrameReader, "load", guarded)
+
+    return keep_driver_out
+
+
+def test_a_crowded_stage_is_listed_and_packed_by_tasks(spark, crowd, tmp_path):
+    files = [{"file_name": f"{n} +%20.csv", "content": "é" * n, "landed_at": datetime(2025, 1, 1)} for n in range(30)]
+    stage = land(tmp_path / "odd [stage]", [*files, {"file_name": "_upload.csv", "content": "half"}])
+    land(land(f"{stage}/2025", []) + "/01", files[5:6])
+    crowd(stage)
+    JOBS["pack_stage"](spark, stage, str(tmp_path / "packed"))
+    nested = files[5] | {"file_name": "2025/01/5 +%20.csv"}
+    assert_same_rows(read_table(str(tmp_path / "packed"), "landed_csv"), [*files, nested])
+
+
+def test_large_files_in_a_crowded_stage_are_still_split(spark, crowd, lower_limits, tmp_path):
+    contents = {"big [1] +%20.csv": "line\r\n\n" * 20, "small.csv": "a\n\nb"}
+    stage = land(tmp_path, [{"file_name": name, "content": text} for name, text in contents.items()])
+    crowd(stage)
+    lower_limits()
+    expected = [(name, *line) for name, text in contents.items() for line in brute_force.lines(text)]
+    assert sorted(values(staged_files(spark, stage, CSV).lines(), "file_name", "line_no", "line_text")) == expected
+
+
+def test_a_stage_that_only_hadoop_reaches_gives_the_same_files(spark, loose_folder, monkeypatch):
+    listed_by_tasks = as_rows(JOBS["stage_manifest"](spark, loose_folder))
+    monkeypatch.setattr("smeltery.storage.filesystem.mounted_folder", lambda *_: None)
+    assert_same_rows(JOBS["stage_manifest"](spark, loose_folder), listed_by_tasks)
