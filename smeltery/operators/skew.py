@@ -67,13 +67,22 @@ def plan_splits(rows: DataFrame, columns: Sequence[str], rows_per_split: int | N
 
 
 def salted_join(
-    left: DataFrame, *rights: DataFrame, key: str, how: str, splits: Splits, spread_by: Sequence[str]
+    left: DataFrame,
+    *rights: DataFrame,
+    key: str,
+    how: str,
+    splits: Splits,
+    spread_by: Sequence[str],
+    choose: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti joins that spread the hot values of a text key over several tasks.
 
     `splits` comes from `plan_splits`. A hot key's left rows pick a task by a hash of `spread_by`, which unlike
     a random number is the same when a task is retried; its right rows are copied to each of those tasks. The
     left side is shuffled once for all right sides.
+
+    `choose(rows, within=columns)` first picks among left rows that are equal in `key` and `spread_by`. If it groups
+    them by those `columns` too, it shares that one shuffle.
     """
     keys = [key]
     if splits:
@@ -81,6 +90,9 @@ def salted_join(
         left = left.withColumn(_SALT, _one_split(n_splits, spread_by))
         rights = [right.withColumn(_SALT, _every_split(n_splits)) for right in rights]
         keys.append(_SALT)
+    if choose:
+        dealt = left.repartition(shuffle_tasks(left), *keys) if splits else left.repartition(key)
+        left = choose(dealt, within=keys[1:])
     for right in rights:
         left = left.join(right, keys, how)
     return left.drop(_SALT)

@@ -1,5 +1,7 @@
 """The sales fact, at the grain of an order or of a transaction."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,12 @@ def sale_rank() -> Column:
     return F.struct(transactions.comparable_id().alias("id"), _among_equal_ids().rank().alias("others"))
 
 
-def first_sale_per_order(sales: DataFrame, *ties: str) -> DataFrame:
-    """The sale of each `GRAIN` with the smallest `sale_rank`; the columns `ties` decide before a generated id does."""
-    return keep_first(sales, GRAIN, [transactions.comparable_id(), *_among_equal_ids(*ties).order()])
+def first_sale_per_order(sales: DataFrame, *ties: str, within: Sequence[str] = ()) -> DataFrame:
+    """The sale of each `GRAIN` with the smallest `sale_rank`; the columns `ties` decide before a generated id does.
+
+    `within` names further columns that follow from the grain, and by which the sales are already dealt out.
+    """
+    return keep_first(sales, [*GRAIN, *within], [transactions.comparable_id(), *_among_equal_ids(*ties).order()])
 
 
 def as_fact(sales: DataFrame, silver: Silver, *extra: str) -> DataFrame:
@@ -33,9 +38,10 @@ def as_fact(sales: DataFrame, silver: Silver, *extra: str) -> DataFrame:
     return _in_fact_columns(enrich(sales, silver), *extra)
 
 
-def fact_sales(silver: Silver) -> DataFrame:
+def fact_sales(silver: Silver, *extra: str) -> DataFrame:
     """One row per order, date and name. Further sales on the same order, and their revenue, are left out."""
-    return _in_fact_columns(enrich(silver.table("transactions"), silver, per_order=first_sale_per_order))
+    enriched = enrich(silver.table("transactions"), silver, per_order=first_sale_per_order, grain=GRAIN)
+    return _in_fact_columns(enriched, *extra)
 
 
 def fact_transactions(silver: Silver, *extra: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import moment
 from smeltery.functions.text import text_key
+from smeltery.operators.membership import maybe_among, worth_joining
 from smeltery.operators.ranges import near_keys
 from smeltery.operators.relational import any_of, stack
 from smeltery.operators.skew import rows_with_keys
@@ -17,7 +18,7 @@ from smeltery.plans.gold.lookups import ALL_LOOKUPS
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.layer import LOOKUP_KEYS, Silver
 from smeltery.plans.silver.transactions import comparable_id
-from smeltery.plans.silver.upserts import MERGE_RULES, MergedSilver
+from smeltery.plans.silver.upserts import MERGE_RULES, ROW_KEY, MergedSilver
 from smeltery.session import run_concurrently
 from smeltery.sources.raw import FeedRows
 from smeltery.storage.keyed_table import KeyedTable
@@ -70,15 +71,15 @@ class IncrementalFact:
             return
         sales = sources["transactions"]
         if not reflected:
-            self.table.upsert(_stored_rows(facts.first_sale_per_order(sales.read()), self.silver), versions)
+            self.table.upsert(_stored_rows(self.silver), versions)
             return
 
         changes = {name: sources[name].changes(after) for name, after in zip(sources, reflected)}
         stale = materialize(self._stale_keys(changes))
-        near = near_keys(sales.changes(), stale, "order_id")
-        contenders = sales.read(lambda rows: _with_fact_key(rows.where(near)).join(stale, FACT_KEY, "left_semi"))
-        winners = materialize(facts.first_sale_per_order(contenders))
-        self.table.synchronize(stale, _stored_rows(winners, _ReferredTo(winners, self.silver)), versions)
+        near = near_keys(sales.changes(), stale, "order_id") & maybe_among(stale, "order_id")
+        contenders = materialize(sales.read(lambda rows: rows.where(near)).drop(ROW_KEY))
+        recomputed = _stored_rows(_ReferredTo(contenders, self.silver))
+        self.table.synchronize(stale, recomputed.join(stale.select(FACT_KEY), FACT_KEY), versions)
 
     def _stale_keys(self, changes: Mapping[str, DataFrame]) -> DataFrame:
         """The fact rows that a changed sale may fill or leave, or whose looked-up attributes may have changed.
@@ -95,6 +96,7 @@ class IncrementalFact:
         changed = materialize(stack(rows.select(references[key]) for key, rows in touched.items()).distinct())
         near = any_of(run_concurrently(self.table.spark, lambda key: near_keys(stored, touched[key], key), touched))
         referring = stored.where(near).withColumn("reference", F.explode(F.array(*references.values())))
+        referring = referring.where(maybe_among(changed, "reference"))
         stale = [_with_fact_key(changes["transactions"]), referring.join(changed, "reference", "left_semi")]
         return stack(rows.select(FACT_KEY, "order_id") for rows in stale).distinct()
 
@@ -107,7 +109,7 @@ class _ReferredTo(Silver):
         self._silver = silver
 
         def near(name: str) -> Column:
-            return near_keys(silver.keyed(name).changes(), sales, _KEY_OF_TABLE[name])
+            return worth_joining(silver.keyed(name).changes(), sales, _KEY_OF_TABLE[name])
 
         self._near = dict(zip(_KEY_OF_TABLE, run_concurrently(sales.sparkSession, near, _KEY_OF_TABLE)))
 
@@ -127,12 +129,17 @@ def newest_fact(warehouse: Warehouse) -> TableFolder | None:
     return max(forms, key=TableFolder.written_ms, default=None)
 
 
-def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The fact `after`, each row with its `change_kind` since `before`: inserted, updated or unchanged."""
+def label_changes(before: DataFrame, after: DataFrame, touched: Column) -> DataFrame:
+    """The fact `after`, each row with its `change_kind` since `before`: inserted, updated or unchanged.
+
+    `touched` is a test on `order_id` that all orders with a difference pass. The others are not shuffled.
+    """
+    untouched = before.where(~touched).withColumn("change_kind", F.lit("unchanged"))
+    before, after = before.where(touched), after.where(touched)
     values = F.struct(comparable_id().alias("transaction_id"), *facts.COLUMNS[1:])
     kind = F.when(F.isnull("before"), "inserted").when(values == F.col("before"), "unchanged").otherwise("updated")
     compared = after.join(before.select(*FACT_GRAIN, values.alias("before")), list(FACT_GRAIN), "left")
-    return compared.select(*facts.COLUMNS, kind.alias("change_kind"))
+    return stack([compared.select(*facts.COLUMNS, kind.alias("change_kind")), untouched])
 
 
 def gold_fact_incremental(
@@ -147,9 +154,9 @@ def gold_fact_incremental(
     fact = IncrementalFact(Warehouse(spark, output_root))
     if not fact.table.exists():
         fact.apply(_filtered(raw, ~is_new))
-    before = fact.read()
+    before, version = fact.read(), fact.table.version()
     fact.apply(_filtered(raw, is_new))
-    return label_changes(before, fact.read())
+    return label_changes(before, fact.read(), maybe_among(fact.table.changes(version), "order_id"))
 
 
 def files_to_fact_incremental(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -172,5 +179,5 @@ def _with_fact_key(sales: DataFrame) -> DataFrame:
     return sales.withColumn(FACT_KEY, text_key(*facts.GRAIN))
 
 
-def _stored_rows(sales: DataFrame, silver: Silver) -> DataFrame:
-    return facts.as_fact(_with_fact_key(sales), silver, FACT_KEY, "customer_id", "sku")
+def _stored_rows(silver: Silver) -> DataFrame:
+    return facts.fact_sales(silver, "customer_id", "sku").withColumn(FACT_KEY, text_key(*FACT_GRAIN))

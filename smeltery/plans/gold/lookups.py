@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from smeltery.functions.text import text_key
 from smeltery.operators.dedup import Preference, keep_first
 from smeltery.operators.sizing import fits_broadcast
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import Splits, plan_splits, salted_join
 from smeltery.plans.silver import orders, payments, products
 from smeltery.plans.silver.layer import Silver
 
@@ -58,15 +59,16 @@ def enrich(
     sales: DataFrame,
     silver: Silver,
     lookups: Sequence[Lookup] = ALL_LOOKUPS,
-    per_order: Callable[[DataFrame], DataFrame] | None = None,
+    per_order: Callable[..., DataFrame] | None = None,
+    grain: Sequence[str] = (ORDER.key,),
 ) -> DataFrame:
     """Add the lookups' attributes to clean transactions, null where there is no match.
 
     An attribute replaces the sale's own column of that name. Hot keys, such as a walk-in customer or a
     placeholder, are split over tasks; they are not looked for where the lookups are small enough to be broadcast.
 
-    `per_order` first chooses among the sales of each order. It shares its shuffle with the lookups by order, unless
-    an order is hot and that shuffle would gather it in one task.
+    `per_order` first chooses among the sales of an order that are equal in `grain`, as `choose` does in `salted_join`.
+    It shares its shuffle with the lookups by order, unless such a group is hot and has to be thinned out before.
     """
     offered = {}
     for lookup in lookups:
@@ -75,12 +77,22 @@ def enrich(
     shuffled = [key for key in keys if not all(map(fits_broadcast, offered[key]))]
     splits = dict.fromkeys(keys, {}) | (silver.hot_keys(shuffled) if shuffled else {})
 
-    if per_order:
-        if ORDER.key in shuffled and not splits[ORDER.key]:
-            sales = sales.repartition(ORDER.key)
-            keys.sort(key=lambda key: key != ORDER.key)
-        sales = per_order(sales)
-    sales = sales.drop(*[name for lookup in lookups for name in lookup.attributes.values()])
-    for key in keys:
+    def choose(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        chosen = per_order(rows, within=within) if per_order else rows
+        return chosen.drop(*[name for lookup in lookups for name in lookup.attributes.values()])
+
+    if per_order and ORDER.key in shuffled and not _has_hot_group(sales, splits[ORDER.key], grain):
+        by_order, hot = offered.pop(ORDER.key), splits[ORDER.key]
+        sales = salted_join(sales, *by_order, key=ORDER.key, how="left", splits=hot, spread_by=grain, choose=choose)
+    else:
+        sales = choose(sales)
+    for key in offered:
         sales = salted_join(sales, *offered[key], key=key, how="left", splits=splits[key], spread_by=_TELLS_SALES_APART)
     return sales
+
+
+def _has_hot_group(sales: DataFrame, hot_orders: Splits, grain: Sequence[str]) -> bool:
+    if not hot_orders:
+        return False
+    groups = sales.where(sales[ORDER.key].isin(list(hot_orders))).select(text_key(*grain).alias("grain"))
+    return bool(plan_splits(groups, ["grain"])["grain"])

@@ -80,7 +80,7 @@ def withdraw_loads(
 
     after = fact.read()
     deleted = before.join(after, list(FACT_GRAIN), "left_anti").withColumn("change_kind", F.lit("deleted"))
-    return stack([label_changes(before, after), deleted])
+    return stack([label_changes(before, after, F.lit(True)), deleted])
 
 
 def _tables_of(warehouse: Warehouse, feed: Feed) -> list[LoadTable]:

@@ -35,14 +35,28 @@ def keyed_customers(raw: FeedRows) -> DataFrame:
 
 def keyed_transactions(raw: FeedRows) -> DataFrame:
     """Every copy of every sale, cleaned and with its `ROW_KEY`."""
-    copies = transactions.identify(require_key(raw(TRANSACTIONS), "trans_id"))
+    return _keyed_sales(_copies_of_sales(raw))
+
+
+def _latest_transactions(raw: FeedRows) -> DataFrame:
+    return _keyed_sales(transactions.latest_copies(_copies_of_sales(raw)))
+
+
+def _copies_of_sales(raw: FeedRows) -> DataFrame:
+    return transactions.identify(require_key(raw(TRANSACTIONS), "trans_id"))
+
+
+def _keyed_sales(copies: DataFrame) -> DataFrame:
     keyed = copies.withColumn(ROW_KEY, fingerprint(*transactions.sale_identity()))
     return transactions.tidy_transactions(keyed, ROW_KEY)
 
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How one table takes in new rows of its `feeds`: which `candidates` they give, and which one wins per `key`."""
+    """How one table takes in new rows of its `feeds`: which `candidates` they give, and which one wins per `key`.
+
+    `winners` gives just the best of those, for a new table. It spares the shuffle a key that does not compress.
+    """
 
     feeds: tuple[Feed, ...]
     candidates: Callable[[FeedRows], DataFrame]
@@ -50,6 +64,7 @@ class MergeRule:
     key: str
     preference: Preference
     sorted_by: str | None = None
+    winners: Callable[[FeedRows], DataFrame] | None = None
 
 
 def _cleaned(name: str) -> Callable[[FeedRows], DataFrame]:
@@ -68,6 +83,7 @@ MERGE_RULES = {
         ROW_KEY,
         transactions.LATEST_COPY,
         "transaction_id",
+        _latest_transactions,
     ),
     "customers": MergeRule(
         (CUSTOMERS_A, CUSTOMERS_C),
@@ -106,8 +122,11 @@ class MergedSilver(Silver):
 
     def merge(self, name: str, raw: FeedRows, progress: Progress = ()) -> None:
         """Merge uncleaned rows into one table, atomically."""
-        rule = MERGE_RULES[name]
-        self.keyed(name).merge(rule.candidates(raw), rule.preference, progress)
+        rule, table = MERGE_RULES[name], self.keyed(name)
+        if rule.winners and not table.exists():
+            table.upsert(rule.winners(raw), progress)
+        else:
+            table.merge(rule.candidates(raw), rule.preference, progress)
 
     @scratch_scope()
     def merge_new_loads(self, name: str, extract: Callable[[DataFrame], DataFrame] | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.dedup import Preference, keep_first
-from smeltery.operators.ranges import near_keys
+from smeltery.operators.membership import worth_joining
 from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.table import MAX_LIVE_WRITES, Progress, TableFolder, Write, scan_sql
 
@@ -63,7 +63,7 @@ class KeyedTable(TableFolder):
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the given distinct keys, which come with their `sorted_by` column."""
-        near = near_keys(self.changes(), keys, self.sorted_by)
+        near = worth_joining(self.changes(), keys, self.sorted_by)
         return self.read(lambda rows: rows.where(near).join(keys.select(self.key), self.key, "left_semi"))
 
     def written_rows(self, after: int = 0) -> DataFrame:
