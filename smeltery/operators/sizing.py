@@ -18,6 +18,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_parsed_on_demand(rows: DataFrame) -> bool:
+    """Whether tasks make `rows` in Python, so that every further look at them is costly."""
+    return "MapInArrow" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """Among how many tasks the session divides a shuffle."""
     conf = rows.sparkSession.conf

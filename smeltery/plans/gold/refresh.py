@@ -1,5 +1,7 @@
 """Jobs that store the star schema. Every table is replaced atomically, so a stopped job is just run again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from smeltery.plans.gold.facts import fact_sales, fact_transactions
 from smeltery.plans.inputs import feeds_of
 from smeltery.plans.silver.current import silver_of
 from smeltery.plans.silver.flat import refresh_flat_table
-from smeltery.plans.silver.layer import TABLE_NAMES, StoredSilver
+from smeltery.plans.silver.layer import TABLE_NAMES, Silver, StoredSilver
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import TRANSACTIONS, Feed
 from smeltery.sources.raw import FeedRows
@@ -27,14 +29,21 @@ STAR_SCHEMA = {
 
 
 def refresh_star_schema(
-    raw: FeedRows, warehouse: Warehouse, names: tuple[str, ...] = tuple(STAR_SCHEMA), progress: Progress = ()
+    raw: FeedRows,
+    warehouse: Warehouse,
+    names: tuple[str, ...] = tuple(STAR_SCHEMA),
+    progress: Progress = (),
+    **builders: Callable[[Silver], DataFrame],
 ) -> None:
-    """Replace the named Gold tables, after replacing the stored Silver tables that they are built from."""
+    """Replace the named Gold tables, after replacing the stored Silver tables that they are built from.
+
+    `builders` may give a table a shorter way to the same rows.
+    """
     needed = [table for table in TABLE_NAMES if any(table in STAR_SCHEMA[name][1] for name in names)]
     silver = StoredSilver(warehouse).refresh(raw, needed)
 
     def replace(name: str) -> None:
-        warehouse.store(f"gold/{name}", STAR_SCHEMA[name][0](silver), progress)
+        warehouse.store(f"gold/{name}", builders.get(name, STAR_SCHEMA[name][0])(silver), progress)
 
     run_concurrently(warehouse.spark, replace, names)
 

@@ -5,30 +5,48 @@ done yet, so any run finishes what a stopped one began, and a repeated withdrawa
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day
-from smeltery.operators.relational import literal_rows, stack
+from smeltery.functions.text import fingerprint
+from smeltery.operators.membership import maybe_among
+from smeltery.operators.relational import any_of, literal_rows, stack
 from smeltery.plans.bronze.loading import adopted_sales_table, bronze_table
 from smeltery.plans.bronze.other_formats import DIALECT_CUSTOMERS, json_table
 from smeltery.plans.gold.all_formats import refresh_all_formats
-from smeltery.plans.gold.facts import fact_transactions
+from smeltery.plans.gold.facts import fact_sales, fact_transactions
 from smeltery.plans.gold.incremental import FACT_GRAIN, IncrementalFact, label_changes
 from smeltery.plans.gold.refresh import STAR_SCHEMA, refresh_star_schema
 from smeltery.plans.inputs import feeds_of, read_feed
 from smeltery.plans.silver.current import CurrentSilver
+from smeltery.plans.silver.layer import Silver
+from smeltery.plans.silver.transactions import identify
 from smeltery.session import run_concurrently
-from smeltery.sources.feeds import ALL_FEEDS, CUSTOMERS_C, TRANSACTIONS, Feed
+from smeltery.sources.feeds import (
+    ALL_FEEDS,
+    CUSTOMERS_A,
+    CUSTOMERS_C,
+    ORDERS_A,
+    ORDERS_C,
+    PAYMENTS,
+    PRODUCTS,
+    TRANSACTIONS,
+    Feed,
+)
 from smeltery.sources.raw import read_raw, with_stored_origin
-from smeltery.storage.load_table import LoadTable
+from smeltery.sources.xml.extraction import child_texts, traced
+from smeltery.storage.load_table import REMOVED, LoadTable
 from smeltery.storage.scratch import materialize, scratch_scope
 from smeltery.storage.table import Progress, Table
 from smeltery.storage.warehouse import Warehouse
 
 WITHDRAWN_FILES = "feed string, file_name string"
 
+_DIGEST_BYTES = 16
+
 
 @scratch_scope()
 def withdraw_files(warehouse: Warehouse, files: DataFrame) -> None:
@@ -47,8 +65,9 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> None:
         for table in filter(LoadTable.exists, _tables_of(warehouse, feed)):
             table.withdraw(record.read().where(F.col("feed") == feed.name))
 
+    fact_was_current = _fact_is_current(warehouse)
     run_concurrently(warehouse.spark, withdraw, ALL_FEEDS)
-    _catch_up(warehouse, (record.version(),))
+    _catch_up(warehouse, (record.version(),), fact_was_current)
 
 
 def withdraw_loads(
@@ -79,8 +98,16 @@ def withdraw_loads(
     withdraw_files(warehouse, files)
 
     after = fact.read()
-    deleted = before.join(after, list(FACT_GRAIN), "left_anti").withColumn("change_kind", F.lit("deleted"))
-    return stack([label_changes(before, after, F.lit(True)), deleted])
+    touched = maybe_among(materialize(_differing_orders(before, after)), "order_id")
+    deleted = before.where(touched).join(after.where(touched), list(FACT_GRAIN), "left_anti")
+    return stack([label_changes(before, after, touched), deleted.withColumn("change_kind", F.lit("deleted"))])
+
+
+def _differing_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `order_id` of each row that only one of two facts has. Digests are shuffled in place of the rows."""
+    digest = F.substring(fingerprint(*before.columns), 1, _DIGEST_BYTES).alias("digest")
+    digests = stack([before, after]).select("order_id", digest).repartition("digest")
+    return digests.groupBy("order_id", "digest").count().where("count = 1").select("order_id")
 
 
 def _tables_of(warehouse: Warehouse, feed: Feed) -> list[LoadTable]:
@@ -100,19 +127,72 @@ def _start_from_raw_tables(folder: str, warehouse: Warehouse) -> None:
             bronze_table(warehouse, feed).adopt(rows)
 
     run_concurrently(warehouse.spark, adopt, ALL_FEEDS)
-    refresh_star_schema(feeds_of(warehouse.spark, warehouse.root), warehouse)
+    refresh_star_schema(feeds_of(warehouse.spark, warehouse.root), warehouse, progress=_provenance(warehouse, (0,)))
+
+
+def _bronze_versions(warehouse: Warehouse) -> Progress:
+    """Per feed, a number that grows with every write to the Bronze tables that Silver reads; 0 if it has none."""
+    adopted = {TRANSACTIONS: adopted_sales_table(warehouse).version()}
+    return tuple(bronze_table(warehouse, feed).version() + adopted.get(feed, 0) for feed in ALL_FEEDS)
+
+
+def _provenance(warehouse: Warehouse, withdrawals: Progress) -> Progress:
+    """What the next write of the fact is built from. It names that write, since other jobs' writes inherit the note."""
+    return (*withdrawals, warehouse.table("gold/fact_sales").version() + 1, *_bronze_versions(warehouse))
+
+
+def _fact_is_current(warehouse: Warehouse) -> bool:
+    """Whether the stored fact is known to have been built from Bronze as it is now."""
+    fact, bronze = warehouse.table("gold/fact_sales"), _bronze_versions(warehouse)
+    return all(bronze) and fact.progress()[1:] == (fact.version(), *bronze)
+
+
+def _corrected_fact(warehouse: Warehouse, silver: Silver) -> DataFrame:
+    """`fact_sales` of the refreshed Silver. Orders that no removed row bears on keep their stored rows."""
+
+    def removed(key: str, *feeds: Feed) -> DataFrame:
+        return stack(bronze_table(warehouse, feed).read(REMOVED).select(key) for feed in feeds)
+
+    documents, records = bronze_table(warehouse, TRANSACTIONS), [adopted_sales_table(warehouse).read(REMOVED)]
+    if documents.has_rows(REMOVED):
+        records.append(traced(child_texts(documents.read(REMOVED))))
+    lost_sales = materialize(identify(stack(records)).select("transaction_id", "order_id"))
+    lost = {
+        # The copy of a sale that comes back has the same id, but may have another order.
+        "transaction_id": lost_sales,
+        "customer_id": removed("customer_id", CUSTOMERS_A, CUSTOMERS_C),
+        "sku": removed("sku", PRODUCTS),
+    }
+    referring = silver.table("transactions").where(any_of(maybe_among(rows, key) for key, rows in lost.items()))
+    affected = [lost_sales, referring, removed("order_id", ORDERS_A, ORDERS_C, PAYMENTS)]
+    stale = maybe_among(materialize(stack(rows.select("order_id") for rows in affected).distinct()), "order_id")
+    return stack([warehouse.table("gold/fact_sales").read().where(~stale), fact_sales(_SomeOrders(silver, stale))])
+
+
+class _SomeOrders(Silver):
+    """Silver with only the sales, orders and payments that pass a test on `order_id`."""
+
+    def __init__(self, silver: Silver, is_wanted: Column):
+        self._silver = silver
+        self._is_wanted = is_wanted
+
+    def table(self, name: str) -> DataFrame:
+        rows = self._silver.table(name)
+        return rows.where(self._is_wanted) if "order_id" in rows.columns else rows
 
 
-def _catch_up(warehouse: Warehouse, withdrawals: Progress) -> None:
+def _catch_up(warehouse: Warehouse, withdrawals: Progress, fact_was_current: bool) -> None:
     """Rebuild or merge each star schema that the warehouse keeps. A rebuilt table notes the withdrawals it reflects."""
 
     def is_behind(fact: str) -> bool:
         tables = [warehouse.table(f"gold/{name}") for name in (fact, "dim_customers", "dim_products")]
-        return tables[0].exists() and any(table.exists() and table.progress() != withdrawals for table in tables)
+        return tables[0].exists() and any(table.exists() and table.progress()[:1] != withdrawals for table in tables)
 
     merged = IncrementalFact(warehouse)
     if is_behind("fact_sales"):
-        refresh_star_schema(feeds_of(warehouse.spark, warehouse.root), warehouse, progress=withdrawals)
+        raw, progress = feeds_of(warehouse.spark, warehouse.root), _provenance(warehouse, withdrawals)
+        build = partial(_corrected_fact, warehouse) if fact_was_current else fact_sales
+        refresh_star_schema(raw, warehouse, progress=progress, fact_sales=build)
     if merged.table.exists():
         merged.apply_new_loads()
     if is_behind("fact_transactions"):

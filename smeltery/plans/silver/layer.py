@@ -5,18 +5,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from smeltery.operators.relational import fill_blanks
+from smeltery.operators.relational import fill_blanks, require_key
+from smeltery.operators.sizing import fits_broadcast, is_parsed_on_demand
 from smeltery.operators.skew import Splits, plan_splits
 from smeltery.plans.silver.customers import clean_customers, stack_customers
 from smeltery.plans.silver.markers import TRANSACTION_PLACEHOLDERS
 from smeltery.plans.silver.orders import clean_orders, stack_orders
 from smeltery.plans.silver.payments import clean_payments
 from smeltery.plans.silver.products import clean_products
-from smeltery.plans.silver.transactions import clean_transactions
+from smeltery.plans.silver.transactions import clean_transactions, identify, latest_copies, tidy_transactions
 from smeltery.session import run_concurrently
 from smeltery.sources.feeds import PAYMENTS, PRODUCTS, TRANSACTIONS
 from smeltery.sources.raw import FeedRows
-from smeltery.storage.parquet import in_file_order
+from smeltery.storage.parquet import in_file_order, in_file_ranges
 from smeltery.storage.warehouse import Warehouse
 
 _CLEANERS = {
@@ -87,9 +88,24 @@ class StoredSilver(Silver):
         """Replace the named tables side by side, each from `raw` unless its rows are given already `cleaned`."""
 
         def replace(name: str) -> None:
-            rows = cleaned[name] if name in cleaned else _CLEANERS[name](raw)
-            ordered = in_file_order(rows, *_STORED_ORDER[name]) if name in _STORED_ORDER else rows
+            if name == "transactions" and name not in cleaned:
+                ordered = _sorted_transactions(raw(TRANSACTIONS))
+            else:
+                rows = cleaned[name] if name in cleaned else _CLEANERS[name](raw)
+                ordered = in_file_order(rows, *_STORED_ORDER[name]) if name in _STORED_ORDER else rows
             self._warehouse.store(f"silver/{name}", ordered)
 
         run_concurrently(self._warehouse.spark, replace, names)
         return self
+
+
+def _sorted_transactions(records: DataFrame) -> DataFrame:
+    """`clean_transactions` in their stored order. Copies share their id, so one shuffle serves for both.
+
+    The copies of a hot id are thinned out by a shuffle of their own, as is input that is not worth a look beforehand.
+    """
+    order = _STORED_ORDER["transactions"]
+    copies = identify(require_key(records, "trans_id"))
+    if fits_broadcast(records) or is_parsed_on_demand(records) or plan_splits(copies, order[:1])[order[0]]:
+        return in_file_order(clean_transactions(records), *order)
+    return tidy_transactions(latest_copies(in_file_ranges(copies, order[0]))).sortWithinPartitions(*order)

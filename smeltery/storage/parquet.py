@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
-from smeltery.operators.sizing import shuffle_tasks
+from smeltery.operators.sizing import estimated_bytes, shuffle_tasks
 
 WHOLE_FILE_COLUMNS = frozenset({"content", "src"})
 # Spark writes a task's number into its file's name with five digits.
 MAX_SORTED_FILES = 100_000
 
+_BYTES_PER_RANGE = 16 * 2**20
+
 # By default a writer buffers 100 rows before it looks at their size, and a reader unpacks up to 4,096 rows of a
 # row group at once. With a file in every row, either can take gigabytes.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -20,6 +22,12 @@ def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
 
 
+def in_file_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by ranges of a key, so that sorting within each task later puts them `in_file_order`."""
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_RANGE)
+    return rows.repartitionByRange(min(wanted, shuffle_tasks(rows), MAX_SORTED_FILES), key)
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks a finished folder with `_SUCCESS`, and keeps memory low if the rows hold whole files.
 

@@ -2,8 +2,10 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from smeltery.plans.gold.facts import fact_sales
 from smeltery.plans.silver.layer import StoredSilver
 from smeltery.sources.raw import raw_feeds
 from smeltery.storage.keyed_table import KeyedTable
+from smeltery.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import write_tables
 
@@ -80,3 +83,60 @@ def test_a_hot_order_costs_a_further_shuffle_only_if_its_grain_is_hot(
     assert shuffles.count("order_id") == 2 and shuffles.count("order_id, _salt") == 3
     assert ("order_id, order_date, full_name" in shuffles) == thinned_first
     assert_same_rows(fact, sql_rows("gold_fact_sales", folder))
+
+
+@pytest.fixture
+def shuffles_by_table():
+    """Holds for each table that is replaced the `shuffled_rows` of its last write."""
+    store, seen = Warehouse.store, {}
+
+    def counting(warehouse, name, rows, *args):
+        seen[name] = shuffled_rows(rows)
+        return store(warehouse, name, rows, *args)
+
+    with patch.object(Warehouse, "store", counting):
+        yield seen
+
+
+@pytest.mark.parametrize(("n_copies", "shuffles"), [(10, [1010]), (1000, [1000, 1000])])
+def test_transactions_are_deduplicated_and_sorted_in_one_shuffle_unless_an_id_is_hot(
+    spark, configure, warehouse, tmp_path, shuffles_by_table, n_copies, shuffles
+):
+    configure({MIN_SPLIT_SETTING: "20"})
+    folder = write_tables(tmp_path / "raw", raw_transactions=[*map(sale, range(1000)), *[sale(7)] * n_copies])
+    stored = JOBS["silver_transactions"](spark, folder, warehouse.root)
+    assert shuffles_by_table["silver/transactions"] == shuffles
+    assert_same_rows(stored, sql_rows("silver_transactions", folder))
+    files = sorted(Path(warehouse.folder("silver/transactions")).glob("*/*.parquet"))
+    ids = [value for file in files for value in pq.read_table(file)["transaction_id"].to_pylist()]
+    assert ids == sorted(f"T{n}" for n in range(1000))
+
+
+def test_a_withdrawal_recomputes_and_compares_only_the_orders_that_it_bears_on(spark, tmp_path, shuffles_by_table):
+    bad = {"file_name": "bad", "ingested_at": datetime(2024, 10, 5)}
+    good = {
+        "raw_transactions": list(map(sale, range(2000))),
+        "raw_customers_c": [{"customer_id": "C2", "is_active": "true"}],
+    }
+    withdrawn = {
+        "raw_transactions": sale(1, order_id="moved"),
+        "raw_customers_c": {"customer_id": "C2", "is_active": "false"},
+        "raw_products": {"sku": "S3", "category": "Tools", "is_active": "true"},
+        "raw_orders_a": {"order_id": "O4", "channel": "Web"},
+        "raw_payments": {"payment_id": "P5", "order_id": "O5", "status": "Settled"},
+    }
+    tables = {name: [*good.get(name, []), row | bad] for name, row in withdrawn.items()}
+    labelled = JOBS["withdraw_loads"](spark, write_tables(tmp_path / "all", **tables))
+    assert sum(shuffles_by_table["gold/fact_sales"]) < 100 and sum(shuffled_rows(labelled)) < 100
+    changed = dict(labelled.where("change_kind <> 'unchanged'").select("order_id", "change_kind").collect())
+    assert changed == {"moved": "deleted", "O1": "inserted"} | dict.fromkeys(["O2", "O3", "O4", "O5"], "updated")
+    expected = sql_rows("gold_fact_sales", write_tables(tmp_path / "good", **good))
+    assert_same_rows(labelled.where("change_kind <> 'deleted'"), expected, ignore=["change_kind"])
+
+
+def test_a_withdrawal_keeps_no_row_of_a_fact_that_another_job_wrote(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "raw", raw_transactions=[sale(1), sale(2, file_name="bad")])
+    JOBS["withdraw_loads"](spark, folder, warehouse.root, names=[])
+    warehouse.store("gold/fact_sales", warehouse.table("gold/fact_sales").read().withColumn("amount", F.lit(0.0)))
+    JOBS["withdraw_loads"](spark, folder, warehouse.root, names=["bad"])
+    assert warehouse.table("gold/fact_sales").read().select("order_id", "amount").collect() == [("O1", 5.0)]
