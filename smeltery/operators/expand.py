@@ -10,6 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 4096
+BYTES_PER_BATCH = 4 * 2**20
+
+
+def limit_batches(documents: DataFrame) -> None:
+    """Have Spark pass documents to Python about `BYTES_PER_BATCH` at a time, and not in their thousands.
+
+    Spark has this limit only as a session setting, which it reads when a job runs. So it stays lowered.
+    """
+    spark = documents.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > BYTES_PER_BATCH:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def expand_documents(
@@ -20,6 +31,7 @@ def expand_documents(
     The other columns are repeated on each row. Rows leave in small batches, however large a document is. Only
     a `context` column, which says where in its file a document lies, is passed to `generate` as well.
     """
+    limit_batches(documents)
     arguments = [text, "context"] if "context" in documents.columns else [text]
     carried = documents.drop(*arguments)
     added = StructType.fromDDL(schema)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.expand import limit_batches
 from smeltery.plans.silver.documents import staged_documents
 from smeltery.sources.stage import XML, staged_files
 from smeltery.sources.xml.documents import parse_fault, strip_envelope, triage
@@ -24,6 +25,7 @@ def xml_try_parse(spark: SparkSession, folder: str, strict: bool = False) -> Dat
 def xml_strip_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the markup out of every XML file, and keep the cuts that parse."""
     cuts = staged_files(spark, folder, XML).whole().select("file_name", strip_envelope(F.col("content")).alias("src"))
+    limit_batches(cuts)
     return cuts.where(parse_fault(F.col("src")).isNull())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from smeltery.operators.expand import limit_batches
 from smeltery.operators.relational import stack
 from smeltery.operators.sizing import spread
 from smeltery.sources.stage import FileSet, LooseFiles
@@ -49,6 +50,7 @@ def triage(files: DataFrame, rescue: bool = True) -> DataFrame:
 
     With `rescue`, a file that parses once its envelope is cut away is recovered. Nothing else is repaired.
     """
+    limit_batches(files)
     content = F.col("content")
     faults = {"fault": parse_fault(content)}
     outcome = F.when(F.isnull("fault"), LOADED)

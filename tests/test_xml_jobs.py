@@ -189,3 +189,23 @@ def test_a_strict_parse_fails_on_a_malformed_file_only(spark, tmp_path):
     assert parse(spark, write_tables(tmp_path / "good", landed_xml=[good]), strict=True).count() == 1
     with pytest.raises(Exception, match="bad.xml: mismatched tag at line 2"):
         parse(spark, write_tables(tmp_path / "bad", landed_xml=[good, bad]), strict=True).count()
+
+
+def test_python_is_handed_a_few_megabytes_of_documents_at_a_time(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "256m"})
+    monkeypatch.setattr("smeltery.sources.xml.documents.spread", lambda files, _: files.coalesce(1))
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def weighed(batch):
+        if batch.nbytes > 5 * 2**20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def weighing(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", weighing)
+    content = f"<SalesData><Entry/>{' ' * 100_000}</SalesData>"
+    stage = write_tables(tmp_path, landed_xml=[{"file_name": f"{n}.xml", "content": content} for n in range(200)])
+    assert JOBS["keep_record_tags"](spark, stage).count() == 200
